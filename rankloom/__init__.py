@@ -1 +1,40 @@
-"""Rank graphs with typed edges, and learn how much each type should count."""
+"""Rank graphs with typed edges on Spark, and learn how much each type should count."""
+
+from rankloom.learning.agreement import RankAgreement
+from rankloom.learning.descent import DeltaRate, Descent, ProjectedDescent, UnitRate
+from rankloom.learning.loss import SquaredError
+from rankloom.learning.model import WeightModel
+from rankloom.learning.search import SearchOptions, learn_weights
+from rankloom.operators.graph import usable_edges
+from rankloom.operators.layout import LinkGraph, prepare_graph
+from rankloom.operators.metrics import spearman, squared_errors
+from rankloom.operators.ordering import with_positions
+from rankloom.operators.pagerank import Scenario, pagerank, pagerank_many
+from rankloom.session import build_session
+from rankloom.sources.store import TableStore
+from rankloom.sources.text_files import read_edges, read_vertices
+
+__all__ = [
+    "DeltaRate",
+    "Descent",
+    "LinkGraph",
+    "ProjectedDescent",
+    "RankAgreement",
+    "Scenario",
+    "SearchOptions",
+    "SquaredError",
+    "TableStore",
+    "UnitRate",
+    "WeightModel",
+    "build_session",
+    "learn_weights",
+    "pagerank",
+    "pagerank_many",
+    "prepare_graph",
+    "read_edges",
+    "read_vertices",
+    "spearman",
+    "squared_errors",
+    "usable_edges",
+    "with_positions",
+]

@@ -12,7 +12,7 @@ from rankloom.functions.columns import pick
 from rankloom.functions.weights import Weights, require_valid, weight_grid
 from rankloom.jobs.inputs import GraphSource
 from rankloom.learning.agreement import RankAgreement
-from rankloom.learning.descent import Descent
+from rankloom.learning.descent import Descent, ProjectedDescent
 from rankloom.learning.loss import SquaredError
 from rankloom.learning.model import WeightModel, history_table
 from rankloom.learning.prediction import predict_ranks
@@ -51,8 +51,10 @@ def evaluate_graph(source: GraphSource, output: TableStore, scenario: Scenario)
     return output.publish({"errors": squared_errors(with_positions(pagerank_many(graph, [scenario])))})
 
 
-def fit_graph(source: GraphSource, output: TableStore, start: Weights, descent: Descent) -> WeightModel:
-    """Run a fixed-rate descent and publish its model, with its trace as the table ``history``."""
+def fit_graph(
+    source: GraphSource, output: TableStore, start: Weights, descent: Descent | ProjectedDescent
+) -> WeightModel:
+    """Run a descent and publish its model, with its trace as the table ``history``."""
     require_valid(start)
     model = descent.fit(SquaredError(source.prepare(output, start)), start)
     model.save(output, {"history": history_table(output.spark, model.history)})
