@@ -234,13 +234,14 @@ def analyze(args: Namespace, store: TableStore) -> None:
 
 
 def show(args: Namespace, store: TableStore) -> None:
-    """List a store's tables and saved values, or print the first rows of one table."""
+    """List a store's tables, saved values and unused folders, or print the first rows of one table."""
     stored = store.snapshot()
     if args.table:
         stored.read(args.table).show()
     else:
         tables = {name: stored.folders(name) for name in stored.tables}
-        print(json.dumps({"version": stored.version, "tables": tables, "info": stored.info}, indent=2))
+        summary = {"version": stored.version, "tables": tables, "info": stored.info, "unused": store.unused_folders()}
+        print(json.dumps(summary, indent=2))
 
 
 def _weight(text: str) -> tuple[str, float]:

@@ -30,16 +30,15 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def stable_sum(value: Column | str) -> Column:
-    """Sum non-negative doubles to the same bits whatever order the rows come in.
-
-    A gradient is the difference of two huge sums divided by a tiny step, so rounding noise in the sums
-    would pass for a slope. Decimals add exactly; doubles take over where the total outgrows them.
-    """
+def exact_sum(value: Column | str) -> Column:
+    """Sum non-negative doubles as decimals, so that the order of the rows cannot matter. Null on overflow."""
     value = F.col(value) if isinstance(value, str) else value
-    rough = F.sum(value)
-    exact = F.try_sum(value.try_cast("decimal(38,10)")).cast("double")
-    return F.when(rough < 1e27, exact).otherwise(rough)
+    return F.when(F.sum(value) < 1e27, F.try_sum(value.try_cast("decimal(38,10)")))
+
+
+def stable_sum(value: Column | str) -> Column:
+    """The exact sum as a double, or the ordinary sum where that overflows."""
+    return F.coalesce(exact_sum(value).cast("double"), F.sum(value))
 
 
 def correlation(x: Column | str, y: Column | str) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import reprlib
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankloom.operators.graph import unweighted_types, usable_edges
 from rankloom.operators.layout import LinkGraph, prepare_graph
@@ -14,6 +17,8 @@ from rankloom.sources.store import TableStore
 from rankloom.sources.tables import read_parquet
 from rankloom.sources.text_files import read_edges, read_vertices
 
+logger = logging.getLogger(__name__)
+
 
 class GraphSource(ABC):
     @abstractmethod
@@ -35,7 +40,7 @@ class TextFiles(GraphSource):
     def read(self, output: TableStore, edge_types: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
         vertices = read_vertices(output.spark, self.vertex_path, strict=self.strict)
         edges = read_edges(output.spark, self.edge_path, edge_types, strict=self.strict)
-        output.publish({"quarantine": vertices.rejected.unionByName(edges.rejected)})
+        quarantine(vertices.rejected.unionByName(edges.rejected), output)
         return edges.rows, vertices.rows
 
 
@@ -62,8 +67,19 @@ class StoredGraph(GraphSource):
         return keep_weighted(graph.read("edges"), edge_types, output), graph.read("vertices")
 
 
+def quarantine(rejected: DataFrame, output: TableStore) -> DataFrame:
+    """Publish rejected lines as the table ``quarantine``, warn if there are any, and return them as stored."""
+    stored = output.publish({"quarantine": rejected}).read("quarantine")
+    if lines := stored.count():
+        logger.warning("%d unusable lines are in the table 'quarantine' of %s", lines, output.root)
+    return stored
+
+
 def keep_weighted(edges: DataFrame, edge_types: Collection[str] | None, output: TableStore) -> DataFrame:
-    """The usable edges. The types that ``edge_types`` leaves out are published as ``unweighted_types``."""
+    """The usable edges. Types that ``edge_types`` leaves out are warned of, and published as ``unweighted_types``."""
     if edge_types is not None:
-        output.publish({"unweighted_types": unweighted_types(edges, edge_types)})
+        report = output.publish({"unweighted_types": unweighted_types(edges, edge_types)}).read("unweighted_types")
+        if commonest := report.orderBy(F.desc("edges"), "edge_type").take(5):
+            message = "left out edge types without a weight, such as %s; see the table 'unweighted_types' of %s"
+            logger.warning(message, reprlib.repr([row.edge_type for row in commonest]), output.root)
     return usable_edges(edges, edge_types)

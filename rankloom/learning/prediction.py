@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.columns import best_label_first
 from rankloom.operators.metrics import labelled_only
 from rankloom.operators.ordering import with_row_numbers
-from rankloom.operators.skew import join_groups
+from rankloom.operators.skew import lookup_join
 
 
 def predict_ranks(ranking: DataFrame) -> DataFrame:
@@ -23,6 +23,5 @@ def predict_ranks(ranking: DataFrame) -> DataFrame:
     wanted = numbered.select("id", "position", F.greatest(labelled_ahead, F.lit(1)).alias("true_place"))
 
     labels = with_row_numbers(labelled_only(ranking).select("id", "true_rank"), best_label_first(), "true_place")
-    demand = wanted.groupBy("true_place").agg(F.count("*").alias("group_rows"))
-    predictions = demand.join(labels.select("true_place", F.col("true_rank").alias("predicted_rank")), "true_place")
-    return join_groups(wanted, predictions, ["true_place"]).select("id", "position", "predicted_rank")
+    predictions = lookup_join(wanted, labels.select("true_place", "true_rank"), ["true_place"])
+    return predictions.select("id", "position", F.col("true_rank").alias("predicted_rank"))

@@ -32,11 +32,16 @@ def cut_plan(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=False)
 
 
+def discard(saved: DataFrame) -> None:
+    """Delete the files that ``materialize`` wrote for a frame that nothing will read again."""
+    HadoopPath(saved.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get()).delete()
+
+
 @contextmanager
 def temporary_checkpoints() -> Iterator[None]:
-    """Delete the checkpoints that ``materialize`` writes in this block when it ends.
+    """Discard what ``materialize`` writes in this block when it ends.
 
-    For work whose outcome is a few collected numbers, such as one evaluation in a long fit.
+    For work whose outcome is published or collected, such as one evaluation in a long fit.
     """
     written: list[DataFrame] = []
     token = _written_in_scope.set(written)
@@ -45,5 +50,4 @@ def temporary_checkpoints() -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for saved in written:
-            folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-            HadoopPath(saved.sparkSession, folder).delete()
+            discard(saved)

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import ROUND_FLOOR, Decimal
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.columns import pick
 from rankloom.functions.weights import Weights, relative_weights, require_valid
 from rankloom.operators.layout import LinkGraph
-from rankloom.operators.lineage import cut_plan, materialize
+from rankloom.operators.lineage import cut_plan, discard, materialize
 
 DEFAULT_TOL = 0.01
 DEFAULT_RESET_PROB = 0.15
@@ -169,42 +170,45 @@ def propagate(
 ) -> Propagation:
     """Run rounds until nothing is left to send, or ``max_rounds`` are done.
 
-    ``start`` is a state to continue from (see ``Propagation``); its increments may be negative, and are then
-    judged by their size. With ``settled_below`` the run is also finished once all increments are smaller.
+    ``start`` is a state to continue from (see ``Propagation``); its increments may be negative, and then
+    their size counts. With ``settled_below`` the run is also finished once all increments are smaller.
     """
-    width = len(scenarios)
-    pending = [f"pending_{i}" for i in range(width)]
-    affordable = MAX_VALUES_PER_CHECKPOINT // max(1, graph.link_count * width)
-    longest_stretch = max(1, min(MAX_ROUNDS_PER_CHECKPOINT, affordable))
-
+    pending = [f"pending_{i}" for i in range(len(scenarios))]
     with graph.pinned(), _sender(graph, scenarios) as send:
         if start is None:
-            state = cut_plan(_seeds(graph, scenarios).repartition(graph.partitions, "id"))
-            largest = [scenario.reset_prob for scenario in scenarios]
+            start = _seeds(graph, scenarios)
+            activity = _Activity(graph.vertex_count, [scenario.reset_prob for scenario in scenarios])
         else:
-            state = materialize(start.repartition(graph.partitions, "id"))
-            largest = _largest(state, pending)
-        history = [state.select(F.lit(0).alias("round_no"), "id", *pending)]
-        rounds = 0
-        while (ahead := _rounds_ahead(scenarios, largest, settled_below)) and rounds < max_rounds:
-            receipts = [send(state)]
-            while len(receipts) < min(ahead, longest_stretch, max_rounds - rounds):
-                receipts.append(send(receipts[-1]))
-            steps = [frame.selectExpr(f"{step} AS step", "*") for step, frame in enumerate(receipts, 1)]
-            received = reduce(DataFrame.union, steps)
+            start = materialize(start.withColumn("last_step", F.lit(0)))
+            activity = _activity(start, scenarios)
+        history = [start.select(F.lit(0).alias("round_no"), "id", *pending)]
+        state, saved, rounds = cut_plan(start.repartition(graph.partitions, "id")), None, 0
+
+        while (ahead := _rounds_ahead(scenarios, activity, settled_below)) and rounds < max_rounds:
+            stretch = min(ahead, max_rounds - rounds, _affordable_rounds(graph, activity))
+            received = _run_rounds(send, state, stretch)
             if keep_increments:
-                received = materialize(received)
-                history.append(received.select((F.col("step") + rounds).alias("round_no"), "id", *pending))
-            state = materialize(_add_receipts(state, received, len(receipts), width))
+                history.append(materialize(received.select((F.col("step") + rounds).alias("round_no"), "id", *pending)))
+            state = materialize(_add_receipts(state, received, stretch, len(scenarios)))
             # Garbage collection alone would leave these shuffle files on the executors for a long time.
-            receipts[-1].rdd.cleanShuffleDependencies()
-            last_step, *largest = _largest(state, ["last_step", *pending])
-            rounds += last_step
+            received.rdd.cleanShuffleDependencies()
+            if saved is not None:
+                discard(saved)
+            saved, activity = state, _activity(state, scenarios)
+            rounds += activity.last_step
 
     increments = reduce(DataFrame.union, history) if keep_increments else None
     return Propagation(state.drop("last_step"), rounds, finished=not ahead, increments=increments)
 
 
+class _Activity(NamedTuple):
+    """How many vertices have something to send, each scenario's largest increment, and the last step that sent."""
+
+    senders: int
+    largest: list[float]
+    last_step: int = 0
+
+
 @contextmanager
 def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that turns the increments held before a round into those received in it.
@@ -219,7 +223,7 @@ def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callabl
         .where(" OR ".join(f"share_{i} > 0" for i in indexes))
         .sortWithinPartitions("dst")
     ).persist()
-    active = [f"abs(pending_{i}) >= {_double(scenarios[i].smallest_sent)}" for i in indexes]
+    active = _sending_conditions(scenarios)
     sent = [f"if({active[i]}, pending_{i} * {_double(scenarios[i].damping)}, 0D) AS sent_{i}" for i in indexes]
     any_active, target = F.expr(" OR ".join(active)), F.expr("dst AS id")
     sending = [F.expr(column) for column in ("id AS src", *sent)]
@@ -235,6 +239,15 @@ def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callabl
         links.unpersist()
 
 
+def _run_rounds(send: Callable[[DataFrame], DataFrame], held: DataFrame, count: int) -> DataFrame:
+    """Plan ``count`` rounds in a row. Returns all their receipts, numbered from 1 as ``step``."""
+    receipts = []
+    for step in range(1, count + 1):
+        held = send(held)
+        receipts.append(held.selectExpr(f"{step} AS step", "*"))
+    return reduce(DataFrame.union, receipts)
+
+
 def _seeds(graph: LinkGraph, scenarios: Sequence[Scenario]) -> DataFrame:
     seeds = [
         f"{_double(scenario.reset_prob)} AS {name}_{i}"
@@ -254,14 +267,16 @@ def _add_receipts(state: DataFrame, received: DataFrame, last_step: int, width:
     return so_far.union(received).groupBy("id").agg(*map(F.expr, totals))
 
 
-def _largest(state: DataFrame, columns: Sequence[str]) -> list:
-    return list(state.selectExpr(*[f"coalesce(max(abs({column})), 0)" for column in columns]).first())
+def _activity(state: DataFrame, scenarios: Sequence[Scenario]) -> _Activity:
+    senders = f"count_if({' OR '.join(_sending_conditions(scenarios))})"
+    largest = ", ".join(f"coalesce(max(abs(pending_{i})), 0D)" for i in range(len(scenarios)))
+    return _Activity(*state.selectExpr(senders, f"array({largest})", "coalesce(max(last_step), 0)").first())
 
 
-def _rounds_ahead(scenarios: Sequence[Scenario], largest: Sequence[float], settled_below: float) -> int:
+def _rounds_ahead(scenarios: Sequence[Scenario], activity: _Activity, settled_below: float) -> int:
     """Estimate the rounds left as those in which damping alone would quiet the largest increment; 0 if none."""
     ahead = 0
-    for scenario, increment in zip(scenarios, largest):
+    for scenario, increment in zip(scenarios, activity.largest):
         quiet = max(scenario.smallest_sent, settled_below)
         if increment >= quiet:
             decay = min(scenario.damping, 0.99)
@@ -269,6 +284,15 @@ def _rounds_ahead(scenarios: Sequence[Scenario], largest: Sequence[float], settl
     return ahead
 
 
+def _affordable_rounds(graph: LinkGraph, activity: _Activity) -> int:
+    values_per_round = graph.link_count * len(activity.largest) * activity.senders // max(graph.vertex_count, 1)
+    return max(1, min(MAX_ROUNDS_PER_CHECKPOINT, MAX_VALUES_PER_CHECKPOINT // max(values_per_round, 1)))
+
+
+def _sending_conditions(scenarios: Sequence[Scenario]) -> list[str]:
+    return [f"abs(pending_{i}) >= {_double(scenario.smallest_sent)}" for i, scenario in enumerate(scenarios)]
+
+
 def _double(value: float) -> str:
     """A SQL literal of type double; without the suffix it would be read as a decimal."""
     return f"{float(value)!r}D"

@@ -9,26 +9,38 @@ from pyspark.sql import functions as F
 
 from rankloom.operators.lineage import materialize
 
-HOT_GROUP_ROWS = 50_000
-MAX_HOT_GROUPS = 100_000
+# Rows of a few numbers each, so a few tens of megabytes at most.
+MAX_BROADCAST_ROWS = 500_000
+HOT_KEY_ROWS = 50_000
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Give each row its group's ``group_rows`` and other aggregates, without a window over the group."""
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *totals)
-    return join_groups(rows, groups, keys)
+    """Give each row its group's ``group_rows`` and other numeric aggregates, without a window over the group."""
+    groups = materialize(_grouped(rows, keys, *totals))
+    return lookup_join(rows, groups, keys, sizes=groups)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join ``rows`` to a narrow table with one row per key, whose ``group_rows`` counts its matches.
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join of ``rows`` to a stored ``table`` of a few numeric columns with one row per key.
 
-    The largest groups, at most ``MAX_HOT_GROUPS`` of them, are joined by broadcast so that their rows never
-    move. All others take an ordinary join, and none of those can hold more than a sliver of the rows.
+    A table that proves small is broadcast. Of a larger one only the hottest keys are, so that their rows never
+    move; the rest take an ordinary join, in which no key can hold more than a sliver of the rows. ``sizes``
+    has each key's ``group_rows``, if they are already counted.
     """
-    keys, groups = list(keys), materialize(groups)
-    large = groups.where(F.col("group_rows") >= HOT_GROUP_ROWS)
-    if large.isEmpty():
-        return rows.join(groups, keys)
-    hot = materialize(large.orderBy(F.desc("group_rows"), *keys).limit(MAX_HOT_GROUPS))
-    ordinary = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
-    return rows.join(F.broadcast(hot), keys).unionByName(ordinary.join(groups, keys))
+    keys = list(keys)
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
+
+    large = (_grouped(rows, keys) if sizes is None else sizes).where(F.col("group_rows") >= HOT_KEY_ROWS)
+    hot_keys = materialize(large.orderBy(F.desc("group_rows")).limit(MAX_BROADCAST_ROWS).select(keys))
+    if hot_keys.isEmpty():
+        return rows.join(table, keys, how)
+    hot_rows, hot_table = (side.join(F.broadcast(hot_keys), keys, "left_semi") for side in (rows, table))
+    other_rows = rows.join(F.broadcast(hot_keys), keys, "left_anti")
+    return hot_rows.join(F.broadcast(hot_table), keys, how).unionByName(other_rows.join(table, keys, how))
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *totals)

@@ -14,6 +14,7 @@ from rankloom.operators.layout import prepare_graph
 from rankloom.operators.ordering import with_positions
 from rankloom.operators.pagerank import Scenario, pagerank, propagate
 from rankloom.operators.sequences import with_successors
+from rankloom.operators.skew import lookup_join
 from rankloom.sources.tables import read_table
 
 RETURN_FLAG_WEIGHTS = {"A": 0.6, "N": 0.3, "R": 0.1}
@@ -37,9 +38,14 @@ def trade_nation_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Nations ranked by the order lines that link a buyer's nation to a supplier's, typed by line status."""
     suppliers = read_table(spark, folder, "supplier").selectExpr("s_suppkey AS l_suppkey", "bigint(s_nationkey) AS dst")
     customers = read_table(spark, folder, "customer").selectExpr("c_custkey AS o_custkey", "bigint(c_nationkey) AS src")
-    buyers = read_table(spark, folder, "orders").join(customers, "o_custkey").selectExpr("o_orderkey AS l_orderkey", "src")
-    lines = read_table(spark, folder, "lineitem").join(suppliers, "l_suppkey").join(buyers, "l_orderkey")
-    edges = lines.selectExpr("src", "dst", "l_linestatus AS edge_type")
+    buyers = lookup_join(_orders(spark, folder), customers, ["o_custkey"])
+    # Counted per nation and status, even the longest order brings only a few rows to the join with its buyer.
+    sales = (
+        lookup_join(read_table(spark, folder, "lineitem"), suppliers, ["l_suppkey"])
+        .groupBy("l_orderkey", "dst", F.col("l_linestatus").alias("edge_type"))
+        .agg(F.count("*").alias("copies"))
+    )
+    edges = sales.join(buyers, "l_orderkey")
     nations = read_table(spark, folder, "nation").selectExpr("bigint(n_nationkey) AS id", "n_name")
     ranking = _ranking(edges, nations, LINE_STATUS_WEIGHTS)
     return ranking.join(nations, "id", "left").select("id", "n_name", "score", "position")
@@ -47,8 +53,7 @@ def trade_nation_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def supply_network_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, parts and suppliers scored in one graph of purchases, returns and supplies, placed by kind."""
-    orders = read_table(spark, folder, "orders").selectExpr("o_orderkey AS l_orderkey", "o_custkey")
-    lines = read_table(spark, folder, "lineitem").join(orders, "l_orderkey", "left")
+    lines = lookup_join(read_table(spark, folder, "lineitem"), _orders(spark, folder), ["l_orderkey"], "left")
     customer, part = _entity("customer", "o_custkey"), _entity("part", "l_partkey")
     supplier = _entity("supplier", "l_suppkey")
     links = F.array(
@@ -56,7 +61,9 @@ def supply_network_ranking(spark: SparkSession, folder: str) -> DataFrame:
         _edge(customer, F.when(F.col("l_returnflag") == "R", supplier), "returns_to"),
         _edge(part, supplier, "supplied_by"),
     )
-    listed = [read_table(spark, folder, kind).select(_entity(kind, key).alias("id")) for kind, key in ENTITY_KEYS.items()]
+    listed = [
+        read_table(spark, folder, kind).select(_entity(kind, key).alias("id")) for kind, key in ENTITY_KEYS.items()
+    ]
     graph = prepare_graph(lines.select(F.inline(links)), reduce(DataFrame.union, listed), SUPPLY_WEIGHTS)
 
     # No path is longer than customer, part, supplier, so nothing is sent after the second round.
@@ -65,6 +72,10 @@ def supply_network_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.select(pick(ENTITY_KEYS, "kind").alias("kind"), F.col("id").alias("entity_key"), "score", "position")
 
 
+def _orders(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "orders").selectExpr("o_orderkey AS l_orderkey", "o_custkey")
+
+
 def _ranking(edges: DataFrame, vertices: DataFrame, weights: Weights) -> DataFrame:
     graph = prepare_graph(usable_edges(edges, weights), vertices, weights)
     return with_positions(pagerank(graph, weights).select("id", "score"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.jobs import batch
-from rankloom.jobs.inputs import TextFiles
+from rankloom.jobs.inputs import TextFiles, quarantine
 from rankloom.learning.descent import DeltaRate, Descent, UnitRate
 from rankloom.operators.graph import profile_text
 from rankloom.operators.pagerank import Scenario
@@ -22,14 +22,14 @@ START_WEIGHTS = {"1": 0.5, "2": 0.5}
 def read_vertex_files(spark: SparkSession, folder: str) -> DataFrame:
     """The id and true rank on every usable vertex line. The other lines are quarantined."""
     parsed = read_vertices(spark, _restore(spark, folder, "vertex_lines"))
-    new_store(spark, "vertex-files").publish({"quarantine": parsed.rejected})
+    quarantine(parsed.rejected, new_store(spark, "vertex-files"))
     return parsed.rows
 
 
 def read_edge_files(spark: SparkSession, folder: str) -> DataFrame:
     """The typed edge on every usable edge line, repeats included. The other lines are quarantined."""
     parsed = read_edges(spark, _restore(spark, folder, "edge_lines"))
-    new_store(spark, "edge-files").publish({"quarantine": parsed.rejected})
+    quarantine(parsed.rejected, new_store(spark, "edge-files"))
     return parsed.rows
 
 
@@ -37,8 +37,7 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that would stop a strict ranking run, with its file and the reason."""
     vertices = parse_vertex_lines(read_table(spark, folder, "vertex_lines"))
     edges = parse_edge_lines(read_table(spark, folder, "edge_lines"), START_WEIGHTS)
-    rejected = vertices.rejected.unionByName(edges.rejected)
-    return new_store(spark, "rejected-lines").publish({"quarantine": rejected}).read("quarantine")
+    return quarantine(vertices.rejected.unionByName(edges.rejected), new_store(spark, "rejected-lines"))
 
 
 def load_graph_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,10 +57,10 @@ def top_ranked_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a ranking after three rounds, finish it from the saved state, and give the scores at both points."""
-    graph, store = stored_graph(spark, folder), new_store(spark, "resumed-ranking")
-    continue_ranking(graph, CURRENT, store, max_rounds=3)
+    store = new_store(spark, "resumed-ranking")
+    continue_ranking(stored_graph(spark, folder), CURRENT, store, max_rounds=3)
     at_stop = store.read("state").select("id", F.col("score").alias("score_at_stop"))
-    continue_ranking(graph, CURRENT, store)
+    continue_ranking(stored_graph(spark, folder), CURRENT, store)
     return at_stop.join(store.read("state").select("id", "score"), "id")
 
 
@@ -89,7 +89,8 @@ def simple_graph_ranking(spark: SparkSession, folder: str) -> DataFrame:
     counted_once = (F.col("src") != F.col("dst")).cast("bigint")
     edges = collapse_edges(stored_edges(spark, folder, EDGE_TYPES)).withColumn("simple", counted_once)
     graph = prepare_graph(edges, stored_vertices(spark, folder), EDGE_TYPES, versions=["copies", "simple"])
-    scores = pagerank_many(graph.with_common_vertices(), [CURRENT, Scenario(CURRENT_WEIGHTS, version="simple")], keep=[])
+    scenarios = [CURRENT, Scenario(CURRENT_WEIGHTS, version="simple")]
+    scores = pagerank_many(graph.with_common_vertices(), scenarios, keep=[])
     both = side_by_side(with_positions(scores, ["scenario"]), ["", "simple_"])
     lost = (F.col("simple_position") - F.col("position")).alias("places_lost")
     return both.select("id", "position", "simple_score", "simple_position", lost)

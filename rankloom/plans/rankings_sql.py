@@ -40,7 +40,8 @@ _EACH_ALONE = weight_rows({kept: {t: int(t == kept) for t in CURRENT_WEIGHTS} fo
 POSITIONS_BY_TYPE = f"{with_ranking(_EACH_ALONE)} SELECT scenario AS edge_type, id, score, position FROM ranking"
 
 _SIMPLE = with_ranking(
-    edges=f"SELECT DISTINCT * FROM ({WEIGHTED_EDGES}) WHERE src <> dst", listed="SELECT id, NULL AS true_rank FROM whole"
+    edges=f"SELECT DISTINCT * FROM ({WEIGHTED_EDGES}) WHERE src <> dst",
+    listed="SELECT id, NULL AS true_rank FROM whole",
 )
 
 SIMPLE_GRAPH_POSITIONS = f"""

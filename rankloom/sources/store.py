@@ -64,8 +64,7 @@ class TableStore:
     root: str
 
     def versions(self) -> list[int]:
-        names = HadoopPath(self.spark, f"{self.root}/manifests").children()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return [int(name.removesuffix(".json")) for name in self._children("manifests") if name.endswith(".json")]
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the latest."""
@@ -100,7 +99,7 @@ class TableStore:
         base = self.snapshot()
         folder = self._new_folder(base)
         frame.write.partitionBy(index).parquet(f"{self.root}/{folder}")
-        written = set(HadoopPath(self.spark, f"{self.root}/{folder}").children())
+        written = set(self._children(folder))
         schema = frame.drop(index).schema.jsonValue()
         tables = dict(base.tables)
         for number, name in enumerate(names):
@@ -108,6 +107,17 @@ class TableStore:
             tables[name] = {"schema": schema, "folders": [f"{folder}/{part}"] if part in written else []}
         return self._commit(base, tables, info=None)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not need, for whoever looks after the disk to remove."""
+        latest = self.snapshot()
+        needed = {folder for table in latest.tables for folder in latest.folders(table)}
+        finished = [name for name in self._children("data") if int(name.partition("-")[0]) <= latest.version]
+        written = [f"data/{name}/{table}" for name in finished for table in self._children(f"data/{name}")]
+        return [folder for folder in written if folder not in needed and not folder.endswith("/_SUCCESS")]
+
+    def _children(self, folder: str) -> list[str]:
+        return HadoopPath(self.spark, f"{self.root}/{folder}").children()
+
     def _manifest(self, version: int) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.root}/manifests/{version:08d}.json")
 

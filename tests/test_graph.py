@@ -55,8 +55,8 @@ def test_transitions_refuse_missing_and_invalid_weights(edges):
 def test_hot_sources_take_another_path_to_the_same_transitions(spark, monkeypatch):
     edges = table(spark, "typed_edges", skewed_edges())
     plain = rows_of(graph.edge_transitions(edges, HALVES))
-    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 5)
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 3)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
     assert rows_of(graph.edge_transitions(edges, HALVES)) == plain
     assert len(plain) == edges.count()
 
@@ -104,7 +104,8 @@ def test_reach_estimates_are_close_and_ignore_repeats_and_order(spark):
 
 
 def test_weight_sets_are_checked_and_unusable_ones_logged(spark, edges, caplog):
-    entries = [("a", "1", 2.0), ("a", "2", 0.0), ("a", "9", -1.0), ("A", "1", math.nan), ("A", "2", 1.0), ("b", "1", 1.0)]
+    named = {"a": {"1": 2.0, "2": 0.0, "9": -1.0}, "A": {"1": math.nan, "2": 1.0}, "b": {"1": 1.0}}
+    entries = [(name, *entry) for name, weights in named.items() for entry in weights.items()]
     sets, counts = table(spark, "weight_sets", entries), weight_sets.edges_per_type(edges)
     with caplog.at_level(logging.WARNING):
         assert weight_sets.usable_weight_sets(sets, ["1", "2"]) == {"a": {"1": 2.0, "2": 0.0}}

@@ -85,7 +85,8 @@ def test_a_refresh_shows_the_moves_and_a_rerun_changes_nothing(spark, store):
     scenario = Scenario(HALVES, tol=0.13)
     refresh.refresh_ranking(graph_of(spark, [(1, 2, "1")]), scenario, store)
     refreshed = refresh.refresh_ranking(graph_of(spark, [(2, 3, "1")]), scenario, store)
-    assert rows_of(refreshed.read("moves"), "id", "old_position", "new_position") == [(1, 2, None), (2, 1, 2), (3, None, 1)]
+    moves = rows_of(refreshed.read("moves"), "id", "old_position", "new_position")
+    assert moves == [(1, 2, None), (2, 1, 2), (3, None, 1)]
     assert refresh.refresh_ranking(graph_of(spark, [(2, 3, "1")]), scenario, store) == refreshed
 
 

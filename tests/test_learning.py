@@ -94,7 +94,7 @@ def test_the_estimated_loss_of_a_perfect_fit_is_exact(spark):
 
 def test_models_are_saved_side_by_side(store):
     first = WeightModel({"2": 0.3, "1": 0.7})
-    second = WeightModel(HALVES, 0.1, 0.3, "projected", "converged", 1, (Step(1, HALVES, 4.0, stop_reason="converged"),))
+    second = WeightModel(HALVES, 0.1, 0.3, "projected", "converged", 1, history=(Step(1, HALVES, loss=4.0),))
     with pytest.raises(FileNotFoundError):
         WeightModel.load(store)
     versions = [model.save(store).version for model in (first, second)]
@@ -153,7 +153,8 @@ def test_one_step_refits_spread_like_full_refits(spark):
     dense = DenseGraph.of(edges)
     labels = dense.positions({"1": 0.65, "2": 0.35}) + random.normal(0, 60, len(dense.ids))
     grid = np.arange(0.4, 0.9, 0.005)
-    squared_misses = np.array([dense.positions({"1": w, "2": 1 - w}) - labels.argsort().argsort() - 1 for w in grid]) ** 2
+    true_positions = labels.argsort().argsort() + 1
+    squared_misses = np.array([dense.positions({"1": w, "2": 1 - w}) - true_positions for w in grid]) ** 2
     full_refits = [grid[(squared_misses @ random.poisson(1, len(labels))).argmin()] for _ in range(300)]
     best = float(grid[squared_misses.sum(axis=1).argmin()])
 

@@ -24,6 +24,12 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture(params=[(1000, 1000), (2, 1000), (2, 2)], ids=["broadcast", "shuffled", "hot keys apart"])
+def each_join_path(request, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", request.param[0])
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", request.param[1])
+
+
 @pytest.fixture
 def tied_scores(spark):
     """A third of the rows share one score."""
@@ -51,9 +57,7 @@ def test_approximate_positions_are_close_and_keep_the_order(tied_scores):
     assert all(first[0] < second[0] and first[1] <= second[1] for first, second in pairwise(places))
 
 
-@pytest.mark.parametrize("hot_group_rows", [2, 1000])
-def test_true_positions_average_their_ties(spark, monkeypatch, hot_group_rows):
-    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", hot_group_rows)
+def test_true_positions_average_their_ties(spark, each_join_path):
     labels = small_table(spark, [(1, 70.0), (2, -0.0), (3, 0.0), (4, 0.0), (5, -8.5)], "id bigint, true_rank double")
     renumbered = rows_of(with_true_positions(labels).drop("true_rank"))
     assert renumbered == [(1, 5, 1, 5.0), (2, 2, 3, 3.0), (3, 3, 3, 3.0), (4, 4, 3, 3.0), (5, 1, 1, 1.0)]
@@ -89,9 +93,13 @@ def test_stable_sums_lose_no_small_terms_and_survive_huge_ones(spark):
     assert total([1e40, 1.0]) == 1e40
 
 
-@pytest.mark.parametrize("hot_group_rows", [2, 1000])
-def test_predictions_follow_the_labels_ahead(spark, monkeypatch, hot_group_rows):
-    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", hot_group_rows)
+def test_a_left_lookup_keeps_hot_and_cold_rows_without_a_match(spark, each_join_path):
+    rows = small_table(spark, [(key,) for key in (1, 1, 1, 2, 2, 3, 4, None)], "key int")
+    values = small_table(spark, [(key, 10 * key) for key in (2, 3, 5)], "key int, value int")
+    assert rows_of(skew.lookup_join(rows, values, ["key"], "left")) == rows_of(rows.join(values, "key", "left"))
+
+
+def test_predictions_follow_the_labels_ahead(spark, each_join_path):
     labels = [None, 50.0, None, 7.0, 7.0, None, None]
     rows = [(10 * position, label, position) for position, label in enumerate(labels, 1)]
     predictions = predict_ranks(small_table(spark, rows, "id bigint, true_rank double, position bigint"))
@@ -99,7 +107,9 @@ def test_predictions_follow_the_labels_ahead(spark, monkeypatch, hot_group_rows)
 
 
 def test_a_long_group_gets_the_same_successors_from_blocks(spark, monkeypatch):
-    rows = spark.range(300).selectExpr("if(id % 3 = 0, 4, id % 40) AS basket", "nullif(id % 11, 0) AS step", "id % 7 AS x")
+    rows = spark.range(300).selectExpr(
+        "if(id % 3 = 0, 4, id % 40) AS basket", "nullif(id % 11, 0) AS step", "id % 7 AS x"
+    )
 
     def successors():
         return rows_of(sequences.with_successors(rows, "basket", [F.asc_nulls_last("step"), F.asc("x")], "x", "next"))

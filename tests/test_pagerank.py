@@ -140,6 +140,21 @@ def test_a_hub_is_spread_over_partitions_without_changing_scores(spark, monkeypa
     assert by_id(pagerank(graph, HALVES), "score") == pytest.approx(dense.keyed(dense.scores(HALVES)))
 
 
+def test_a_ranking_survives_the_loss_of_its_shuffle_files_and_cache(spark, monkeypatch):
+    graph, materialize = graph_of(spark, SIX_EDGES, SIX_VERTICES), pagerank_module.materialize
+
+    def materialize_then_lose_executors(frame):
+        saved = materialize(frame)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(cached.id())
+        graph.links.rdd.cleanShuffleDependencies(blocking=True)
+        return saved
+
+    monkeypatch.setattr(pagerank_module, "materialize", materialize_then_lose_executors)
+    monkeypatch.setattr(pagerank_module, "MAX_VALUES_PER_CHECKPOINT", 10)
+    assert by_id(pagerank(graph, HALVES), "score")[3] == pytest.approx(0.976002465)
+
+
 def test_a_round_shuffles_only_the_summed_messages(six):
     state = propagate(six, [Scenario(HALVES)], max_rounds=1).state
     with six.pinned():

@@ -66,7 +66,8 @@ def test_every_line_of_the_files_is_a_row_or_rejected(spark, tmp_path, read, sou
 def test_types_without_a_weight_are_rejected_on_request(spark):
     parsed = parse_edge_lines(lines_table(spark, SOUND_EDGE_LINES), edge_types=["1"])
     assert rows_of(parsed.rows) == [(1, -2, "1"), (1, 2, "1")]
-    assert rows_of(parsed.rejected, "file_kind", "line_id", "reason") == [("edge", i, "unweighted_type") for i in (1, 2, 3)]
+    rejected = rows_of(parsed.rejected, "file_kind", "line_id", "reason")
+    assert rejected == [("edge", line_id, "unweighted_type") for line_id in (1, 2, 3)]
 
 
 def test_a_strict_read_names_the_file_and_line(spark, tmp_path):
