@@ -61,9 +61,14 @@ def best_label_first() -> list[Column]:
     return [F.col("true_rank").asc(), F.col("id").asc()]
 
 
+def look_up(values: Mapping, key: Column) -> Column:
+    """The constant that a small mapping holds for a key column, null if it has none."""
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[key]
+
+
 def type_weight(weights: Mapping[str, float]) -> Column:
     """The weight of a row's ``edge_type``, null for a type without one."""
-    return F.map_from_arrays(F.lit(list(weights)), F.lit([float(w) for w in weights.values()]))[F.col("edge_type")]
+    return look_up(weights, F.col("edge_type")).cast("double")
 
 
 def pick(values: Iterable, index: Column | str) -> Column:

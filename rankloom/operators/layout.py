@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.functions.columns import any_of, pick, sum_or_zero
+from rankloom.functions.columns import any_of, look_up, pick, sum_or_zero
 from rankloom.operators.graph import copies_of, fail_on_unweighted_type, has_both_ends, vertex_rows
 from rankloom.operators.lineage import cut_plan, materialize
 from rankloom.session import sql_settings
@@ -24,18 +24,19 @@ MAX_PARTITIONS = 200_000
 HUB_SLICE_SHARE = 1 / 8
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LinkGraph:
     """A graph whose parallel edges are collapsed into links and partitioned by source.
 
     ``vertices`` has ``id``, ``true_rank``, ``in_degree``, ``out_degree`` and a flag ``member_<version>``
     per version; the degrees are those of the first version. ``links`` has the ``link_key`` columns, ``dst``,
-    ``type_index`` and the number of copies in each version. ``hubs`` has ``src`` and ``slices``.
+    ``type_index`` and the number of copies in each version. If there are hubs, ``slices`` is an expression
+    for the number of slices that the links of a ``src`` are cut into.
     """
 
     vertices: DataFrame
     links: DataFrame
-    hubs: DataFrame | None
+    slices: Column | None
     edge_types: tuple[str, ...]
     partitions: int
     vertex_count: int
@@ -49,7 +50,7 @@ class LinkGraph:
     @property
     def link_key(self) -> list[str]:
         """The columns by which the links are partitioned."""
-        return ["src"] if self.hubs is None else ["src", "slice"]
+        return ["src"] if self.slices is None else ["src", "slice"]
 
     def labelled(self) -> DataFrame:
         """``(id, true_rank)`` of the vertices that have a true rank."""
@@ -77,10 +78,8 @@ class LinkGraph:
 
     def join_sources(self, links: DataFrame, sources: DataFrame) -> DataFrame:
         """Join one row per ``src`` to ``links`` or a table derived from them. A hub's row goes to every slice."""
-        if self.hubs is not None:
-            last_slice = F.coalesce(F.col("slices") - 1, F.lit(0))
-            sliced = sources.join(F.broadcast(self.hubs), "src", "left")
-            sources = sliced.select(*sources.columns, F.explode(F.sequence(F.lit(0), last_slice)).alias("slice"))
+        if self.slices is not None:
+            sources = sources.withColumn("slice", F.explode(F.sequence(F.lit(0), self.slices - 1)))
         return links.join(sources.hint("shuffle_hash"), self.link_key)
 
 
@@ -109,18 +108,14 @@ def prepare_graph(
 
     partitions = _partition_count(spark, link_count + vertex_count)
     hub_links = max(link_count / partitions, MIN_PARTITION_ROWS)
-    hubs, link_key = None, ["src"]
+    slices, link_key = None, ["src"]
     if widest > hub_links:
-        # Each hub has more than a partition's share of the links, so there are fewer hubs than partitions.
-        slices = F.ceil(F.col("out_links") / (hub_links * HUB_SLICE_SHARE)).cast("int").alias("slices")
-        hubs = materialize(known.where(F.col("out_links") > hub_links).select(F.col("id").alias("src"), slices))
-        own_slice = F.coalesce(F.pmod(F.xxhash64("dst", "type_index"), "slices").cast("int"), F.lit(0))
-        links = links.join(F.broadcast(hubs), "src", "left").withColumn("slice", own_slice).drop("slices")
-        link_key = ["src", "slice"]
+        slices, link_key = _slice_counts(known, hub_links), ["src", "slice"]
+        links = links.withColumn("slice", F.pmod(F.xxhash64("dst", "type_index"), slices))
     with _pinned(spark, partitions):
         links = cut_plan(links.repartition(partitions, *link_key))
     return LinkGraph(
-        known.drop("out_links"), links, hubs, edge_types, partitions, vertex_count, labelled_count, link_count
+        known.drop("out_links"), links, slices, edge_types, partitions, vertex_count, labelled_count, link_count
     )
 
 
@@ -161,6 +156,18 @@ def _describe_vertices(links: DataFrame, vertices: DataFrame | None, versions: S
     )
 
 
+def _slice_counts(vertices: DataFrame, hub_links: float) -> Column:
+    """An expression over ``src`` that is 1 except for the sources with more than ``hub_links`` links.
+
+    Each of those holds over a partition's share of the links, so they are fewer than the partitions. They are
+    looked up by the hash of their id, which works for any type of id; a collision costs only needless slices.
+    """
+    slices = F.ceil(F.col("out_links") / (hub_links * HUB_SLICE_SHARE))
+    hubs = dict(vertices.where(F.col("out_links") > hub_links).select(F.xxhash64("id"), slices).collect())
+    key = F.xxhash64("src")
+    return F.when(key.isin(list(hubs)), look_up(hubs, key)).otherwise(1)
+
+
 def _partition_count(spark: SparkSession, rows: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     whole_waves = cores * math.ceil(rows / (MAX_PARTITION_ROWS * cores))

@@ -127,3 +127,20 @@ def side_by_side(rankings: DataFrame, prefixes: Sequence[str]) -> DataFrame:
         for value in ("score", "position")
     ]
     return rankings.groupBy("id").agg(*columns)
+
+
+def position_spread(rankings: DataFrame, variants: int) -> DataFrame:
+    """Each vertex's ``position`` in scenario 0, and its best and worst over that and the next ``variants``.
+
+    ``farthest_scenario`` is the first that moves it the most, so 0 if none moves it.
+    """
+    positions = [F.max(F.when(F.col("scenario") == scenario, F.col("position"))) for scenario in range(variants + 1)]
+    gathered = rankings.groupBy("id").agg(positions[0].alias("position"), F.array(*positions).alias("positions"))
+    moves = F.transform("positions", lambda position: F.abs(position - F.col("position")))
+    return gathered.select(
+        "id",
+        "position",
+        F.array_min("positions").alias("best_position"),
+        F.array_max("positions").alias("worst_position"),
+        (F.array_position(moves, F.array_max(moves)) - 1).cast("int").alias("farthest_scenario"),
+    )

@@ -1,19 +1,23 @@
 """The gradients and single steps of ``fitting``, stated in DuckDB SQL."""
 
-from rankloom.plans.inputs_sql import LOSSES, weight_rows, with_ranking
+from rankloom.plans.inputs_sql import weight_rows, with_ranking
 
 _EQUAL = {"1": 0.25, "2": 0.25, "3": 0.25, "10": 0.25}
 
 
 def _gradient(base: dict[str, float], dependent: str, probe: float, lowered: float) -> str:
+    """The losses are subtracted position by position, since their totals are too large to subtract precisely."""
     probes = {t: {**base, t: base[t] + probe, dependent: lowered} for t in base if t != dependent}
     return f"""{with_ranking(weight_rows({"base": base, **probes}))},
-losses AS (
-    SELECT scenario, unnest(['rank', 'score']) AS loss_kind, unnest([rank_loss, score_loss]) AS loss
-    FROM (SELECT scenario, {LOSSES} FROM ranking GROUP BY scenario)
+terms AS (
+    SELECT scenario, position, unnest(['rank', 'score']) AS loss_kind,
+           unnest([(true_rank - position) ** 2, (score - position) ** 2]) AS term
+    FROM ranking
 )
-SELECT loss_kind, probed.scenario AS edge_type, (probed.loss - base.loss) / {probe} AS gradient, base.loss
-FROM losses AS probed JOIN losses AS base USING (loss_kind) WHERE base.scenario = 'base' AND probed.scenario <> 'base'
+SELECT loss_kind, probed.scenario AS edge_type,
+       fsum(coalesce(probed.term, 0) - coalesce(base.term, 0)) / {probe} AS gradient, fsum(base.term) AS loss
+FROM terms AS probed JOIN terms AS base USING (loss_kind, position)
+WHERE base.scenario = 'base' AND probed.scenario <> 'base' GROUP BY loss_kind, probed.scenario
 """
 
 

@@ -30,7 +30,6 @@ WHERE edge_type IN ('1', '2', '3', '10') AND isfinite(weight) AND weight >= 0
 QUALIFY count(*) OVER (PARTITION BY set_name) = 4
 """
 
-# Gradients subtract these huge sums from each other, so they are taken with compensated summation.
 LOSSES = "fsum((true_rank - position) ** 2) AS rank_loss, fsum((score - position) ** 2) AS score_loss"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.functions.columns import best_score_first, pick
+from rankloom.functions.columns import best_score_first, pick, type_weight
 from rankloom.functions.weights import equal_weights
 from rankloom.jobs.batch import publish_set_rankings
 from rankloom.jobs.resumable import continue_ranking
@@ -13,7 +13,7 @@ from rankloom.operators import flows, seeded
 from rankloom.operators.graph import collapse_edges
 from rankloom.operators.layout import LinkGraph, prepare_graph
 from rankloom.operators.lineage import materialize
-from rankloom.operators.metrics import side_by_side
+from rankloom.operators.metrics import position_spread, side_by_side
 from rankloom.operators.ordering import first_rows, with_approximate_positions, with_positions
 from rankloom.operators.pagerank import Scenario, pagerank, pagerank_many, propagate
 from rankloom.plans.inputs import (
@@ -32,6 +32,7 @@ from rankloom.plans.inputs import (
 TOP_SIZE = 100
 TRUSTED_ONE_IN = 100
 TRUSTED_TOL = 0.0001
+NUDGE_FACTORS = (0.8, 1.2)
 
 
 def vertex_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +78,16 @@ def rank_shift_from_equal_weights(spark: SparkSession, folder: str) -> DataFrame
     return both.select("id", "plain_score", "score", "plain_position", "position", gained)
 
 
+def position_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each vertex could move if one weight were a fifth too high or too low, and which weight that is."""
+    nudged = [(edge_type, factor) for edge_type in sorted(EDGE_TYPES) for factor in NUDGE_FACTORS]
+    scenarios = [Scenario({**CURRENT_WEIGHTS, t: CURRENT_WEIGHTS[t] * factor}) for t, factor in nudged]
+    scores = pagerank_many(stored_graph(spark, folder), [CURRENT, *scenarios], keep=[])
+    spread = position_spread(with_positions(scores, ["scenario"]), len(scenarios))
+    deciding_type = pick([None, *(edge_type for edge_type, _ in nudged)], "farthest_scenario")
+    return spread.withColumn("deciding_type", deciding_type).drop("farthest_scenario")
+
+
 def single_type_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """A ranking of all vertices by each edge type alone."""
     alone = [Scenario({t: float(t == kept) for t in EDGE_TYPES}) for kept in EDGE_TYPES]
@@ -121,6 +132,17 @@ def score_by_incoming_type(spark: SparkSession, folder: str) -> DataFrame:
     return flows.receipts_by_type(_linked_graph(spark, folder), CURRENT)
 
 
+def type_flow_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of all score that each edge type really carries, which can be far from its nominal weight."""
+    shares = flows.flow_by_type(_linked_graph(spark, folder), CURRENT)
+    return shares.select("edge_type", type_weight(CURRENT_WEIGHTS).alias("weight"), "edges", "flow", "flow_share")
+
+
+def score_circulation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hops each vertex's score has travelled, which exposes rings that recycle their own score."""
+    return flows.hops_travelled(stored_graph(spark, folder), CURRENT)
+
+
 def top_score_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """The three neighbours that gave each vertex the most score."""
     return flows.top_contributors(_linked_graph(spark, folder), CURRENT, count=3)

@@ -35,6 +35,19 @@ SELECT id, plain.score AS plain_score, weighted.score, plain.position AS plain_p
 FROM ({POSITIONS}) AS weighted JOIN ({_PLAIN} FROM ranking) AS plain USING (id)
 """
 
+_NUDGED = weight_rows(
+    {f"{t} x{factor}": {**CURRENT_WEIGHTS, t: w * factor} for t, w in CURRENT_WEIGHTS.items() for factor in (0.8, 1.2)}
+)
+
+POSITION_RANGES = f"""
+SELECT id, base.position, least(base.position, min(nudged.position)) AS best_position,
+       greatest(base.position, max(nudged.position)) AS worst_position,
+       first(split_part(scenario, ' ', 1) ORDER BY abs(nudged.position - base.position) DESC, scenario)
+           FILTER (nudged.position <> base.position) AS deciding_type
+FROM ({POSITIONS}) AS base JOIN ({with_ranking(_NUDGED)} FROM ranking) AS nudged USING (id)
+GROUP BY id, base.position
+"""
+
 _EACH_ALONE = weight_rows({kept: {t: int(t == kept) for t in CURRENT_WEIGHTS} for kept in CURRENT_WEIGHTS})
 
 POSITIONS_BY_TYPE = f"{with_ranking(_EACH_ALONE)} SELECT scenario AS edge_type, id, score, position FROM ranking"
@@ -70,6 +83,18 @@ SELECT id, edge_type, sum(amount) AS received, sum(amount / score) AS score_shar
 FROM messages JOIN ranking ON dst = id GROUP BY ALL
 """
 
+FLOW_BY_TYPE = f"""{_RANKED}
+SELECT edge_type, weight, count(*) FILTER (round_no = 1) AS edges, sum(amount) AS flow,
+       sum(amount) / sum(sum(amount)) OVER () AS flow_share
+FROM messages JOIN weights USING (edge_type) GROUP BY edge_type, weight
+"""
+
+HOPS_TRAVELLED = f"""{_RANKED}
+SELECT src AS id, sum(delta) AS score, sum(delta * round_no) / sum(delta) AS mean_hops,
+       count(*) FILTER (round(delta, 12) > 1e-2) AS rounds_active
+FROM increments GROUP BY src
+"""
+
 TOP_CONTRIBUTORS = f"""{_RANKED}
 SELECT dst AS id, row_number() OVER (PARTITION BY dst ORDER BY round(sum(amount), 9) DESC, src)::INT AS place,
        src, sum(amount) AS contribution

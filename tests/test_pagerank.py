@@ -133,7 +133,7 @@ def test_a_hub_is_spread_over_partitions_without_changing_scores(spark, monkeypa
     monkeypatch.setattr(layout, "MAX_PARTITION_ROWS", 300)
     edges = skewed_edges(vertex_count=1000)
     graph, dense = graph_of(spark, edges), DenseGraph.of(edges)
-    assert rows_of(graph.hubs, "src") == [(0,)]
+    assert rows_of(graph.links.where("slice > 0").select("src").distinct()) == [(0,)]
 
     hub_links = [n for _, n in graph.links.where("src = 0").groupBy(F.spark_partition_id()).count().collect()]
     assert max(hub_links) < sum(hub_links) / 3
