@@ -17,6 +17,7 @@ from rankloom.jobs.inputs import GraphSource, ParquetTables, StoredGraph, TextFi
 from rankloom.learning.descent import DeltaRate, Descent, ProjectedDescent, UnitRate
 from rankloom.learning.loss import LOSS_KINDS, SquaredError
 from rankloom.learning.model import WeightModel
+from rankloom.learning.search import SearchOptions
 from rankloom.operators.pagerank import DEFAULT_RESET_PROB, DEFAULT_TOL, Scenario
 from rankloom.plans import commerce, evaluation, files, fitting, learning, rankings, streams, structure, updates
 from rankloom.session import build_session
@@ -74,6 +75,12 @@ def build_parser() -> ArgumentParser:
     descent.add_argument("--max-iter", type=int, default=20)
     descent.add_argument("--loss", choices=LOSS_KINDS, default="rank")
 
+    search = ArgumentParser(add_help=False)
+    search.add_argument("--floor", type=float, default=SearchOptions.floor, help="least weight (default: %(default)s)")
+    search.add_argument(
+        "--min-gain", type=float, default=SearchOptions.min_gain, help="in correlation (default: %(default)s)"
+    )
+
     changes = ArgumentParser(add_help=False)
     changes.add_argument("--changes", required=True, metavar="PATH", help="the change feed, as Parquet")
 
@@ -81,6 +88,7 @@ def build_parser() -> ArgumentParser:
     inbox.add_argument("--inbox", required=True, metavar="PATH", help="the folder that files land in")
     inbox.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes' (default: catch up, stop)")
     inbox.add_argument("--max-files-per-batch", type=int)
+    inbox.add_argument("--compact", action="store_true", help="combine the stored increments once caught up")
 
     parser = ArgumentParser(prog="rankloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -96,8 +104,8 @@ def build_parser() -> ArgumentParser:
     add(rank, graph, scenario)
     add(evaluate, graph, scenario)
     add(fit, graph, descent).add_argument("--rule", choices=["projected", *FIXED_RATE_RULES], default="projected")
-    add(learn, graph, weights)
-    add(refit, graph)
+    add(learn, graph, weights, search)
+    add(refit, graph, search)
     add(predict, graph)
     add(continue_ranking, graph, scenario).add_argument("--stop-after", type=int, default=math.inf, metavar="ROUNDS")
     resumed_fit = add(continue_fit, graph, descent)
@@ -143,12 +151,12 @@ def fit(args: Namespace, store: TableStore) -> None:
 
 def learn(args: Namespace, store: TableStore) -> None:
     """Learn the weights by Spearman correlation, and publish them with their ranking."""
-    _report(batch.learn_and_publish(_source(args), store, dict(args.weights)))
+    _report(batch.learn_and_publish(_source(args), store, dict(args.weights), _search(args)))
 
 
 def refit(args: Namespace, store: TableStore) -> None:
     """Learn on from the store's model, and save a new version of it."""
-    _report(batch.refit_model(_source(args).prepare(store, WeightModel.load(store).weights), store))
+    _report(batch.refit_model(_source(args).prepare(store, WeightModel.load(store).weights), store, _search(args)))
 
 
 def predict(args: Namespace, store: TableStore) -> None:
@@ -272,8 +280,14 @@ def _descent(args: Namespace) -> Descent | ProjectedDescent:
     return Descent(FIXED_RATE_RULES[args.rule](**probe), args.loss, args.conv_tol, args.max_iter)
 
 
+def _search(args: Namespace) -> SearchOptions:
+    return SearchOptions(floor=args.floor, min_gain=args.min_gain)
+
+
 def _stream(args: Namespace, job: StreamJob) -> None:
     job.start(args.every, args.max_files_per_batch).awaitTermination()
+    if args.compact:
+        job.compact()
 
 
 def _report(model: WeightModel) -> None:

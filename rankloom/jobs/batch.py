@@ -16,7 +16,7 @@ from rankloom.learning.descent import Descent, ProjectedDescent
 from rankloom.learning.loss import SquaredError
 from rankloom.learning.model import WeightModel, history_table
 from rankloom.learning.prediction import predict_ranks
-from rankloom.learning.search import Fit, learn_many, learn_weights
+from rankloom.learning.search import Fit, SearchOptions, learn_many, learn_weights
 from rankloom.operators.graph import structured_vertices
 from rankloom.operators.layout import LinkGraph
 from rankloom.operators.metrics import squared_errors
@@ -30,11 +30,7 @@ SCREENING_GRID_STEPS = 20
 def load_graph(source: GraphSource, output: TableStore) -> Snapshot:
     """Publish ``edges``, repeats kept, and ``vertices`` with their true ranks and out-degree profiles."""
     edges, vertices = source.read(output)
-    edges = edges.persist()
-    try:
-        return output.publish({"edges": edges, "vertices": structured_vertices(edges, vertices)})
-    finally:
-        edges.unpersist()
+    return output.publish({"edges": edges, "vertices": structured_vertices(edges, vertices)})
 
 
 def rank_graph(source: GraphSource, output: TableStore, scenario: Scenario) -> Snapshot:
@@ -61,7 +57,9 @@ def fit_graph(
     return model
 
 
-def learn_and_publish(source: GraphSource, output: TableStore, start: Weights) -> WeightModel:
+def learn_and_publish(
+    source: GraphSource, output: TableStore, start: Weights, options: SearchOptions = SearchOptions()
+) -> WeightModel:
     """Learn weights, then publish the model and the table ``ranking`` together.
 
     Where the types are so few that a coarse grid of all weights fits in one pass, that is tried first, so the
@@ -71,15 +69,15 @@ def learn_and_publish(source: GraphSource, output: TableStore, start: Weights) -
     graph = source.prepare(output, start)
     grid_size = math.comb(SCREENING_GRID_STEPS - 1, len(start) - 1)
     grid = weight_grid(graph.edge_types, SCREENING_GRID_STEPS) if grid_size <= MAX_SCENARIOS_PER_PASS else []
-    (model,) = learn_many(RankAgreement(graph), [Fit(start, also_try=grid)])
+    (model,) = learn_many(RankAgreement(graph), [Fit(start, also_try=grid)], options)
     model.save(output, {"ranking": model.rank(graph)})
     return model
 
 
-def refit_model(graph: LinkGraph, models: TableStore) -> WeightModel:
+def refit_model(graph: LinkGraph, models: TableStore, options: SearchOptions = SearchOptions()) -> WeightModel:
     """Learn on from the latest saved model and save the result as a new version beside it."""
     old = WeightModel.load(models)
-    model = learn_weights(RankAgreement(graph, tol=old.tol, reset_prob=old.reset_prob), old.weights)
+    model = learn_weights(RankAgreement(graph, tol=old.tol, reset_prob=old.reset_prob), old.weights, options)
     model.save(models)
     return model
 

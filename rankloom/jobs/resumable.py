@@ -44,7 +44,7 @@ def continue_ranking(
         state = run.state.selectExpr("id", "score_0 AS score", "pending_0 AS pending")
         saved = store.publish({"state": state}, info={"settings": settings, "progress": asdict(progress)})
     if not progress.finished:
-        logger.warning("the ranking in %s hit its round limit after round %d", store.root, progress.rounds)
+        logger.warning("the ranking in %s hit its round limit with %d rounds done", store.root, progress.rounds)
     return progress
 
 

@@ -59,14 +59,23 @@ def listed_vertices(vertices: DataFrame) -> DataFrame:
     return vertex_rows(vertices).groupBy("id").agg(F.min("true_rank").alias("true_rank"))
 
 
+def vertex_mentions(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """A row for each listing of a vertex and each end of an edge, so that one grouping by ``id`` sees them all.
+
+    A listing has a ``true_rank``. An end has the ``edge_type``, ``copies`` and whether the edge is ``outgoing``.
+    """
+    ends = edges.select(F.posexplode(F.array("src", "dst")), "edge_type", copies_of(edges).alias("copies"))
+    described = ends.selectExpr("col AS id", "edge_type", "copies", "pos = 0 AS outgoing")
+    return described.unionByName(vertex_rows(vertices), allowMissingColumns=True)
+
+
 def vertex_set(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """One row per id that is ``listed`` as a vertex or ``linked`` by an edge, with its best ``true_rank``."""
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(False).alias("listed"))
-    mentions = vertex_rows(vertices).withColumn("listed", F.lit(True)).unionByName(ends, allowMissingColumns=True)
+    mentions = vertex_mentions(edges, vertices)
     return mentions.groupBy("id").agg(
         F.min("true_rank").alias("true_rank"),
-        F.bool_or("listed").alias("listed"),
-        F.bool_or(~F.col("listed")).alias("linked"),
+        F.bool_or(F.col("outgoing").isNull()).alias("listed"),
+        F.bool_or(F.col("outgoing").isNotNull()).alias("linked"),
     )
 
 
@@ -95,25 +104,25 @@ def profile_text(profile: str = "profile") -> Column:
 
 def structured_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Every vertex with its ``true_rank``, ``out_degree`` and ``profile``, which is empty at a dead end."""
-    profiles = degree_profiles(edges).withColumnRenamed("src", "id")
-    joined = vertex_set(edges, vertices).join(profiles, "id", "left")
-    return joined.select(
-        "id",
-        "true_rank",
-        F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
-        F.coalesce("profile", F.array()).alias("profile"),
+    out_type = F.when(F.col("outgoing"), F.col("edge_type")).alias("edge_type")
+    per_type = (
+        vertex_mentions(edges, vertices)
+        .groupBy("id", out_type)
+        .agg(F.min("true_rank").alias("true_rank"), F.sum(_outgoing_copies()).alias("n"))
+    )
+    return per_type.groupBy("id").agg(
+        F.min("true_rank").alias("true_rank"),
+        sum_or_zero("n").alias("out_degree"),
+        F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("edge_type", "n")))).alias("profile"),
     )
 
 
 def out_weights(edges: DataFrame, vertices: DataFrame, weights: Weights) -> DataFrame:
     """Every vertex's ``out_degree`` and ``out_weight``. A dead end weighs 1, so it is safe to divide by."""
-    ends = edges.select("edge_type", copies_of(edges).alias("copies"), F.posexplode(F.array("src", "dst")))
-    outgoing = F.when(F.col("pos") == 0, F.col("copies"))
-    mentions = ends.select(
-        F.col("col").alias("id"), outgoing.alias("copies"), (outgoing * _required_weight(weights)).alias("weight")
-    ).unionByName(vertex_rows(vertices).select("id"), allowMissingColumns=True)
+    mentions = vertex_mentions(edges, vertices)
     return mentions.groupBy("id").agg(
-        sum_or_zero("copies").alias("out_degree"), F.coalesce(F.sum("weight"), F.lit(1.0)).alias("out_weight")
+        sum_or_zero(_outgoing_copies()).alias("out_degree"),
+        F.coalesce(F.sum(_outgoing_copies() * _required_weight(weights)), F.lit(1.0)).alias("out_weight"),
     )
 
 
@@ -124,6 +133,10 @@ def edge_transitions(edges: DataFrame, weights: Weights) -> DataFrame:
     return totalled.select(*edges.columns, F.coalesce(F.try_divide("weight", "out_weight"), F.lit(0.0)).alias("prob"))
 
 
+def _outgoing_copies() -> Column:
+    return F.when(F.col("outgoing"), F.col("copies"))
+
+
 def _required_weight(weights: Weights) -> Column:
     require_valid(weights)
     return F.coalesce(type_weight(weights), fail_on_unweighted_type())

@@ -21,7 +21,8 @@ MAX_PARTITION_ROWS = 2_000_000
 MAX_PARTITIONS = 200_000
 
 # A source with more links than an average partition is a hub, and is cut into slices of this share of one.
-HUB_SLICE_SHARE = 1 / 8
+# Slices land in partitions by hash, so it takes many small ones to load the partitions evenly.
+HUB_SLICE_SHARE = 1 / 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,7 +107,7 @@ def prepare_graph(
         F.count("*"), F.count("true_rank"), sum_or_zero("out_links"), F.coalesce(F.max("out_links"), F.lit(0))
     ).first()
 
-    partitions = _partition_count(spark, link_count + vertex_count)
+    partitions = partition_count(spark, link_count + vertex_count)
     hub_links = max(link_count / partitions, MIN_PARTITION_ROWS)
     slices, link_key = None, ["src"]
     if widest > hub_links:
@@ -119,6 +120,13 @@ def prepare_graph(
     )
 
 
+def partition_count(spark: SparkSession, rows: int) -> int:
+    """How many partitions suit that many narrow rows: whole waves of the cluster's cores, or fewer if few rows."""
+    cores = spark.sparkContext.defaultParallelism
+    whole_waves = cores * math.ceil(rows / (MAX_PARTITION_ROWS * cores))
+    return max(2, min(whole_waves, math.ceil(rows / MIN_PARTITION_ROWS), MAX_PARTITIONS))
+
+
 def _collapse(edges: DataFrame, edge_types: Sequence[str], versions: Sequence[str]) -> DataFrame:
     found = F.array_position(F.lit(list(edge_types)), F.col("edge_type"))
     type_index = F.when(found > 0, found - 1).otherwise(fail_on_unweighted_type()).cast("int")
@@ -168,12 +176,6 @@ def _slice_counts(vertices: DataFrame, hub_links: float) -> Column:
     return F.when(key.isin(list(hubs)), look_up(hubs, key)).otherwise(1)
 
 
-def _partition_count(spark: SparkSession, rows: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    whole_waves = cores * math.ceil(rows / (MAX_PARTITION_ROWS * cores))
-    return max(2, min(whole_waves, math.ceil(rows / MIN_PARTITION_ROWS), MAX_PARTITIONS))
-
-
 def _pinned(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     return sql_settings(
         spark,

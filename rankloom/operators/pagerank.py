@@ -79,7 +79,7 @@ class Propagation:
     ``state`` has one row per vertex: ``id`` and, for scenario ``i``, ``score_i`` and ``pending_i``. The latter is
     the latest increment, which is part of the score but has not been sent on. ``rounds`` counts the rounds
     that delivered something. ``increments``, if kept, has ``round_no``, ``id`` and each ``pending_i`` as it was
-    after that round, from round 0 on.
+    after that round; the starting increments have number 0.
     """
 
     state: DataFrame
@@ -133,7 +133,8 @@ def stack_scores(
         for i, scenario in enumerate(scenarios)
         for number in columns[i]
     ]
-    stacked = state.join(graph.vertices, "id").select("id", *keep, F.expr(f"inline(array({', '.join(entries)}))"))
+    described = state.join(graph.vertices.repartition(graph.partitions, "id").hint("shuffle_hash"), "id")
+    stacked = described.select("id", *keep, F.expr(f"inline(array({', '.join(entries)}))"))
     return stacked.where("present").select("scenario", "id", "score", *keep)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.columns import finite, sum_or_zero
-from rankloom.operators.graph import EDGE_KEY, copies_of, has_both_ends, vertex_rows
+from rankloom.operators.graph import EDGE_KEY, copies_of, has_both_ends, vertex_mentions
 
 # 2 ** 14 sketch entries give a standard error of 0.8%.
 SKETCH_LOG_ENTRIES = 14
@@ -67,22 +67,14 @@ def integrity_report(edges: DataFrame, vertices: DataFrame, edge_types: Sequence
 
 def degree_histogram(edges: DataFrame, vertices: DataFrame, edge_types: Sequence[str]) -> DataFrame:
     """How many ``vertices`` have each ``degree``, 0 included, per ``direction`` and ``edge_type``."""
-    ends = edges.select(
-        "edge_type", copies_of(edges).alias("copies"), F.posexplode(F.array("src", "dst")).alias("end", "id")
-    )
-    degrees = [
-        F.struct(
-            F.lit(direction).alias("direction"),
-            F.lit(edge_type).alias("edge_type"),
-            sum_or_zero(F.when((F.col("end") == end) & (F.col("edge_type") == edge_type), F.col("copies"))).alias(
-                "degree"
-            ),
-        )
-        for end, direction in enumerate(("out", "in"))
-        for edge_type in edge_types
-    ]
-    mentions = ends.unionByName(vertex_rows(vertices).select("id"), allowMissingColumns=True)
-    per_vertex = mentions.groupBy("id").agg(F.array(*degrees).alias("degrees")).select(F.inline("degrees"))
+
+    def degree(direction: str, edge_type: str) -> Column:
+        counts = (F.col("outgoing") == (direction == "out")) & (F.col("edge_type") == edge_type)
+        total = sum_or_zero(F.when(counts, F.col("copies")))
+        return F.struct(F.lit(direction).alias("direction"), F.lit(edge_type).alias("edge_type"), total.alias("degree"))
+
+    degrees = F.array(*[degree(direction, edge_type) for direction in ("in", "out") for edge_type in edge_types])
+    per_vertex = vertex_mentions(edges, vertices).groupBy("id").agg(degrees.alias("all")).select(F.inline("all"))
     return per_vertex.groupBy("direction", "edge_type", "degree").agg(F.count("*").alias("vertices"))
 
 

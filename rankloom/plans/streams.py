@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankloom.operators.layout import partition_count
 from rankloom.plans.inputs import CURRENT, new_store, stored_edges, stored_vertices
 from rankloom.session import scratch_folder
 from rankloom.sources.landing import deliver
@@ -54,6 +55,8 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, TableStore]:
 
 
 def _replay(job: StreamJob, feed: DataFrame, file_format: str = "parquet") -> DataFrame:
+    state_partitions = partition_count(feed.sparkSession, feed.count())
     for _ in deliver(feed, job.inbox, DELIVERIES, file_format):
-        job.catch_up()
+        job.start(state_partitions=state_partitions).awaitTermination()
+    job.compact()
     return job.result()

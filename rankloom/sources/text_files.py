@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rankloom.errors import MalformedLineError
 from rankloom.functions.columns import finite
@@ -40,7 +41,7 @@ class ParsedLines:
 
 def read_vertices(spark: SparkSession, path: str, *, strict: bool = False) -> ParsedLines:
     """Read vertex files into ``(id, true_rank)``. With ``strict``, fail on an unusable line."""
-    parsed = parse_vertex_lines(with_file_names(spark.read.text(path, recursiveFileLookup=True)))
+    parsed = parse_vertex_lines(read_lines(spark.read, path))
     return parsed.require_clean() if strict else parsed
 
 
@@ -51,13 +52,14 @@ def read_edges(
 
     If ``edge_types`` is given, a line of any other type is unusable too.
     """
-    parsed = parse_edge_lines(with_file_names(spark.read.text(path, recursiveFileLookup=True)), edge_types)
+    parsed = parse_edge_lines(read_lines(spark.read, path), edge_types)
     return parsed.require_clean() if strict else parsed
 
 
-def with_file_names(text: DataFrame) -> DataFrame:
-    """Turn a batch or streaming text source into ``(file_name, line)``."""
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``(file_name, line)`` for all text files under ``path``, as a table or as a stream."""
+    text = reader.schema("line string").text(path, recursiveFileLookup=True)
+    return text.select(F.col("_metadata.file_path").alias("file_name"), "line")
 
 
 def parse_vertex_lines(lines: DataFrame) -> ParsedLines:

@@ -35,13 +35,15 @@ class StreamJob(ABC):
 
     A batch's tables and its number are published in one step, so a batch that is replayed after a crash is
     recognized and skipped. The tables in ``combiners`` are not rewritten for every batch: the batch appends its
-    increment, ``current`` combines the increments, and once there are many they are combined on disk.
+    increment, ``current`` combines the increments, and once there are many they are combined on disk. The
+    tables in ``logs`` are only ever appended to.
     """
 
     inbox: str
     store: TableStore
 
     combiners: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]]
+    logs: ClassVar[Sequence[str]] = ()
 
     @abstractmethod
     def source(self, reader: DataStreamReader) -> DataFrame:
@@ -53,17 +55,30 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
-        """A batch's increments for the tables in ``combiners``, and the new content of any others."""
+        """A batch's increments for the tables in ``combiners`` and ``logs``, and the new content of any others."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as of the last published batch."""
 
     def current(self, table: str) -> DataFrame:
-        return self.combiners[table](self.store.read(table))
+        """One of the tables in ``combiners``, with its increments combined."""
+        stored = self.store.snapshot()
+        return self.combiners[table](stored.read(table)) if len(stored.folders(table)) > 1 else stored.read(table)
+
+    def compact(self) -> None:
+        """Combine all increments on disk, so that any reader sees plain tables. The stream must be stopped."""
+        stored = self.store.snapshot()
+        if scattered := [table for table in self.combiners if len(stored.folders(table)) > 1]:
+            self.store.publish({table: self.current(table) for table in scattered})
+
+    def start(
+        self, every: str | None = None, max_files_per_batch: int | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or restart the job. It stops once it has caught up, unless told to look ``every`` so often.
 
-    def start(self, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
-        """Start or restart the job. It stops once it has caught up, unless told to look ``every`` so often."""
+        The first start fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
+        """
         spark = self.store.spark
         if "batch_id" not in self.store.snapshot().info:
             self.store.publish(self.initial_tables(), info={"batch_id": -1})
@@ -72,7 +87,8 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source(reader).writeStream.foreachBatch(self.publish_batch).trigger(**trigger)
-        with sql_settings(spark, STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with sql_settings(spark, STATE_SETTINGS | partitions):
             return writer.start(checkpointLocation=f"{self.store.root}/progress")
 
     def catch_up(self) -> None:
@@ -88,12 +104,12 @@ class StreamJob(ABC):
         with temporary_checkpoints():
             replace, append = {}, {}
             for name, rows in self.process(batch, stored).items():
-                if name not in self.combiners:
-                    replace[name] = rows
-                elif len(stored.folders(name)) < MAX_INCREMENTS:
+                if name in self.combiners and len(stored.folders(name)) >= MAX_INCREMENTS:
+                    replace[name] = self.combiners[name](stored.read(name).unionByName(rows))
+                elif name in self.combiners or name in self.logs:
                     append[name] = rows
                 else:
-                    replace[name] = self.combiners[name](stored.read(name).unionByName(rows))
+                    replace[name] = rows
             self.store.publish(replace, append, info={"batch_id": batch_id})
 
 

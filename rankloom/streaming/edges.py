@@ -13,7 +13,7 @@ from rankloom.operators.graph import EDGE_KEY, collapse_edges, edge_type_counts,
 from rankloom.operators.lineage import materialize
 from rankloom.sources.store import Snapshot
 from rankloom.sources.tables import SCHEMAS, small_table
-from rankloom.sources.text_files import parse_edge_lines, with_file_names
+from rankloom.sources.text_files import parse_edge_lines, read_lines
 from rankloom.streaming.base import StreamJob, distinct_edge_changes, rows_touched
 
 
@@ -30,10 +30,11 @@ def _add_hours(increments: DataFrame) -> DataFrame:
 class EdgeFileIngest(StreamJob):
     """Collapses tab-separated edge files into ``edges``. Malformed lines go to ``quarantine``."""
 
-    combiners = {"edges": collapse_edges, "quarantine": lambda lines: lines}
+    combiners = {"edges": collapse_edges}
+    logs = ("quarantine",)
 
     def source(self, reader: DataStreamReader) -> DataFrame:
-        return with_file_names(reader.text(self.inbox))
+        return read_lines(reader, self.inbox)
 
     def initial_tables(self) -> dict[str, DataFrame]:
         no_lines = small_table(self.store.spark, [], "file_name string, line string")

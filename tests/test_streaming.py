@@ -73,6 +73,8 @@ def test_edge_files_are_ingested_one_batch_at_a_time(inbox, store):
     job.catch_up()
     assert store.snapshot().info["batch_id"] == 1
     assert rows_of(job.result()) == [(1, 2, "x", 3)]
+    job.compact()
+    assert rows_of(store.read("edges")) == rows_of(job.result()) == [(1, 2, "x", 3)]
     ((file_name, reason),) = rows_of(store.read("quarantine"), "file_name", "reason")
     assert file_name.endswith("b.tsv") and reason == "bad_id"
 
