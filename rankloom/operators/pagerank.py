@@ -175,7 +175,7 @@ def propagate(
     their size counts. With ``settled_below`` the run is also finished once all increments are smaller.
     """
     pending = [f"pending_{i}" for i in range(len(scenarios))]
-    with graph.pinned(), _sender(graph, scenarios) as send:
+    with graph.pinned(), _sender(graph, scenarios) as run_rounds:
         if start is None:
             start = _seeds(graph, scenarios)
             activity = _Activity(graph.vertex_count, [scenario.reset_prob for scenario in scenarios])
@@ -187,9 +187,9 @@ def propagate(
 
         while (ahead := _rounds_ahead(scenarios, activity, settled_below)) and rounds < max_rounds:
             stretch = min(ahead, max_rounds - rounds, _affordable_rounds(graph, activity))
-            received = _run_rounds(send, state, stretch)
+            received = run_rounds(state, stretch)
             if keep_increments:
-                history.append(materialize(received.select((F.col("step") + rounds).alias("round_no"), "id", *pending)))
+                history.append(materialize(received.selectExpr(f"int(step) + {rounds} AS round_no", "id", *pending)))
             state = materialize(_add_receipts(state, received, stretch, len(scenarios)))
             # Garbage collection alone would leave these shuffle files on the executors for a long time.
             received.rdd.cleanShuffleDependencies()
@@ -211,8 +211,8 @@ class _Activity(NamedTuple):
 
 
 @contextmanager
-def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that turns the increments held before a round into those received in it.
+def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
+    """Yield a function that plans some rounds from the increments held, and returns all their receipts by ``step``.
 
     The links stay cached in place. Sorted by target, they fill the map-side sums one target at a time, and
     however many links point at a vertex, each partition sends it one row.
@@ -230,25 +230,21 @@ def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callabl
     sending = [F.expr(column) for column in ("id AS src", *sent)]
     sums = [F.expr(f"sum(sent_{i} * share_{i}) AS pending_{i}") for i in indexes]
 
-    def send(held: DataFrame) -> DataFrame:
-        messages = graph.join_sources(links, held.where(any_active).select(sending))
-        return cut_plan(messages.groupBy(target).agg(*sums))
+    def run_rounds(held: DataFrame, count: int) -> DataFrame:
+        receipts = []
+        for step in range(1, count + 1):
+            messages = graph.join_sources(links, held.where(any_active).select(sending))
+            # A number would be inlined in the generated code, which would then be compiled anew for each step.
+            held = cut_plan(messages.groupBy(target).agg(F.expr(f"'{step}' AS step"), *sums))
+            receipts.append(held)
+        return reduce(DataFrame.union, receipts)
 
     try:
-        yield send
+        yield run_rounds
     finally:
         links.unpersist()
 
 
-def _run_rounds(send: Callable[[DataFrame], DataFrame], held: DataFrame, count: int) -> DataFrame:
-    """Plan ``count`` rounds in a row. Returns all their receipts, numbered from 1 as ``step``."""
-    receipts = []
-    for step in range(1, count + 1):
-        held = send(held)
-        receipts.append(held.selectExpr(f"{step} AS step", "*"))
-    return reduce(DataFrame.union, receipts)
-
-
 def _seeds(graph: LinkGraph, scenarios: Sequence[Scenario]) -> DataFrame:
     seeds = [
         f"{_double(scenario.reset_prob)} AS {name}_{i}"
@@ -259,11 +255,11 @@ def _seeds(graph: LinkGraph, scenarios: Sequence[Scenario]) -> DataFrame:
 
 
 def _add_receipts(state: DataFrame, received: DataFrame, last_step: int, width: int) -> DataFrame:
-    so_far = state.selectExpr("0 AS step", "id", *[f"score_{i} AS amount_{i}" for i in range(width)])
+    so_far = state.selectExpr("id", "'0' AS step", *[f"score_{i} AS amount_{i}" for i in range(width)])
     totals = [
         *[f"sum(amount_{i}) AS score_{i}" for i in range(width)],
-        *[f"sum(if(step = {last_step}, amount_{i}, 0D)) AS pending_{i}" for i in range(width)],
-        "max(step) AS last_step",
+        *[f"sum(if(step = '{last_step}', amount_{i}, 0D)) AS pending_{i}" for i in range(width)],
+        "max(int(step)) AS last_step",
     ]
     return so_far.union(received).groupBy("id").agg(*map(F.expr, totals))
 
