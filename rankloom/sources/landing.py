@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from rankloom.session import scratch_folder
 from rankloom.sources.filesystem import HadoopPath
 
+MAX_NAME_LENGTH = 100
+
 
 def write_line_files(lines: DataFrame, folder: str) -> str:
     """Write ``(file_name, line)`` rows as text, one subfolder per file, and return ``folder``.
 
-    Lines stay in the task that read them, so a large file comes out in several parts.
+    Lines stay in the task that read them, so a large file comes out in several parts. Names are reduced to
+    what any file system accepts.
     """
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    portable_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "_"), F.lit(MAX_NAME_LENGTH))
+    lines.select(portable_name.alias("file_name"), "line").write.partitionBy("file_name").text(folder)
     return folder
 
 

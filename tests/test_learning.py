@@ -1,6 +1,7 @@
 """Losses, descents, searches and resampling on small graphs."""
 
 import logging
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,12 @@ import pytest
 from rankloom.errors import NotEnoughLabelsError
 from rankloom.functions.weights import equal_weights
 from rankloom.learning import loss as loss_module
+from rankloom.learning import screening
 from rankloom.learning.agreement import Outcome, RankAgreement
 from rankloom.learning.descent import DeltaRate, Descent, ProjectedDescent, UnitRate
-from rankloom.learning.loss import SquaredError, estimate_rank_losses
+from rankloom.learning.loss import SquaredError
 from rankloom.learning.model import Step, WeightModel
+from rankloom.learning.screening import estimate_rank_losses
 from rankloom.learning.search import learn_weights
 from rankloom.learning.subgraph import sample_subgraph
 from rankloom.learning.validation import bootstrap_intervals, cross_validate
@@ -92,6 +95,16 @@ def test_the_estimated_loss_of_a_perfect_fit_is_exact(spark):
     assert estimate_rank_losses(graph, [Scenario(HALVES)]) == [0]
 
 
+def test_a_poor_fit_with_many_labels_is_estimated_from_the_first_rounds(spark, monkeypatch):
+    edges = skewed_edges(3000, 30_000)
+    dense = DenseGraph.of(edges, [(vertex, float(vertex)) for vertex in range(3000)])
+    graph, propagate = graph_of(spark, edges, dense.keyed(dense.labels).items()), Mock(wraps=screening.propagate)
+    monkeypatch.setattr(screening, "propagate", propagate)
+    (estimate,) = estimate_rank_losses(graph, [Scenario(HALVES)])
+    assert estimate == pytest.approx(dense.rank_loss(HALVES), rel=0.05)
+    assert estimate != dense.rank_loss(HALVES) and propagate.call_count == 1
+
+
 def test_models_are_saved_side_by_side(store):
     first = WeightModel({"2": 0.3, "1": 0.7})
     second = WeightModel(HALVES, 0.1, 0.3, "projected", "converged", 1, history=(Step(1, HALVES, loss=4.0),))

@@ -48,8 +48,8 @@ FAULTY_EDGE_LINES = {
 
 
 def lines_table(spark, lines):
-    names = ["plain.tsv", "_hidden/name=[1].tsv", ""]
-    return table(spark, "edge_lines", [(i, names[i % 3], line) for i, line in enumerate(lines)])
+    names = ["plain.tsv", "_hidden/name=[1].tsv", "", "\u00e9" * 300]
+    return table(spark, "edge_lines", [(i, names[i % len(names)], line) for i, line in enumerate(lines)])
 
 
 @pytest.mark.parametrize(
