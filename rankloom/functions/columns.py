@@ -42,8 +42,11 @@ def stable_sum(value: Column | str) -> Column:
 
 
 def correlation(x: Column | str, y: Column | str) -> Column:
-    """Pearson correlation, null instead of an error when either side is constant."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    """Pearson correlation, null instead of an error when either side is constant.
+
+    It is rounded to twelve decimals, so that the same rows give the same value in whatever order they come.
+    """
+    return F.round(F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))), 12)
 
 
 def score_key(score: str = "score") -> Column:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.columns import sum_or_zero
-from rankloom.operators.changes import LABEL_COLUMNS, latest_labels, rejected_changes, signed_copies, usable_changes
+from rankloom.operators.changes import (
+    LABEL_COLUMNS,
+    latest_labels,
+    rejected_changes,
+    signed_copies,
+    split_off_touched,
+    usable_changes,
+)
 from rankloom.operators.graph import EDGE_KEY, collapse_edges, listed_vertices, usable_edges
 from rankloom.operators.lineage import materialize, temporary_checkpoints
 from rankloom.sources.store import Snapshot, TableStore
@@ -30,18 +37,18 @@ def merge_edges(changes: DataFrame, store: TableStore) -> Snapshot:
         fresh = materialize(_unseen(changes, stored, "seen_changes", "change_id"))
         if fresh.isEmpty():
             return stored
-        entries = (
-            stored.read("edges")
-            .withColumn("copies_before", F.col("copies"))
-            .unionByName(usable_changes(fresh).select(*EDGE_KEY, signed_copies()), allowMissingColumns=True)
-        )
+        edges = stored.read("edges").withColumn("copies_before", F.col("copies"))
+        touched, untouched = split_off_touched(edges, fresh, ["src", "dst"])
+        signed = usable_changes(fresh).select(*EDGE_KEY, signed_copies())
+        entries = touched.unionByName(signed, allowMissingColumns=True)
         if "early_removes" in stored.tables:
             entries = entries.unionByName(stored.read("early_removes"), allowMissingColumns=True)
         totals = [sum_or_zero(column).alias(column) for column in ("copies_before", "copies")]
         merged = materialize(entries.groupBy(EDGE_KEY).agg(*totals))
+        remaining = merged.where(F.col("copies") > 0).unionByName(untouched)
         early_removes = merged.where(F.col("copies") < 0).drop("copies_before")
         return store.publish(
-            replace={"edges": merged.where(F.col("copies") > 0), "early_removes": early_removes},
+            replace={"edges": remaining, "early_removes": early_removes},
             append={"seen_changes": fresh.select("change_id"), "rejected_changes": rejected_changes(fresh)},
         )
 

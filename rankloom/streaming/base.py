@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from rankloom.operators.changes import usable_changes
@@ -18,7 +17,6 @@ from rankloom.sources.store import Snapshot, TableStore
 from rankloom.sources.tables import SCHEMAS
 
 MAX_INCREMENTS = 16
-MAX_BROADCAST_KEYS = 2_000_000
 
 # A redelivery may come at any time, so change ids are remembered for good. RocksDB keeps them off the heap.
 STATE_SETTINGS = {
@@ -116,9 +114,3 @@ class StreamJob(ABC):
 def distinct_edge_changes(reader: DataStreamReader, inbox: str) -> DataFrame:
     """The stream of usable edge changes, each once. There is no watermark, so none is dropped for being late."""
     return usable_changes(reader.schema(SCHEMAS["edge_changes"]).parquet(inbox)).dropDuplicates(["change_id"])
-
-
-def rows_touched(table: DataFrame, batch: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """The rows of a large table that share the numeric ``ids`` with a batch. A small batch spares it a shuffle."""
-    keys = batch.select(*ids).distinct()
-    return table.join(F.broadcast(keys) if batch.count() <= MAX_BROADCAST_KEYS else keys, list(ids), "left_semi")

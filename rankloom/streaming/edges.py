@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rankloom.operators.changes import hourly_activity, signed_copies
+from rankloom.operators.changes import hourly_activity, signed_copies, split_off_touched
 from rankloom.operators.graph import EDGE_KEY, collapse_edges, edge_type_counts, usable_edges
 from rankloom.operators.lineage import materialize
 from rankloom.sources.store import Snapshot
 from rankloom.sources.tables import SCHEMAS, small_table
 from rankloom.sources.text_files import parse_edge_lines, read_lines
-from rankloom.streaming.base import StreamJob, distinct_edge_changes, rows_touched
+from rankloom.streaming.base import StreamJob, distinct_edge_changes
 
 
 def _add_counts(increments: DataFrame) -> DataFrame:
@@ -68,10 +68,11 @@ class TypeCountStream(StreamJob):
 
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
         net = materialize(collapse_edges(batch.select(*EDGE_KEY, signed_copies())))
-        earlier = collapse_edges(rows_touched(stored.read("balances"), net, ["src", "dst"]))
+        touched, _ = split_off_touched(stored.read("balances"), net, ["src", "dst"])
+        earlier = collapse_edges(touched).withColumnRenamed("copies", "before")
         before, zero = F.coalesce("before", F.lit(0)), F.lit(0)
         gained = F.greatest(before + F.col("copies"), zero) - F.greatest(before, zero)
-        effects = net.join(earlier.withColumnRenamed("copies", "before"), EDGE_KEY, "left").withColumn("copies", gained)
+        effects = net.join(earlier, EDGE_KEY, "left").withColumn("copies", gained)
         return {"balances": net, "counts": edge_type_counts(effects)}
 
     def result(self) -> DataFrame:

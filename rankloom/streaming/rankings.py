@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rankloom.functions.columns import best_score_first
-from rankloom.operators.changes import latest_labels, signed_copies
+from rankloom.operators.changes import latest_labels, signed_copies, split_off_touched
 from rankloom.operators.graph import EDGE_KEY, collapse_edges, usable_edges
 from rankloom.operators.layout import prepare_graph
 from rankloom.operators.lineage import materialize
@@ -17,7 +17,7 @@ from rankloom.operators.ordering import first_rows, with_positions
 from rankloom.operators.pagerank import Scenario, pagerank_many
 from rankloom.sources.store import Snapshot
 from rankloom.sources.tables import SCHEMAS, small_table
-from rankloom.streaming.base import StreamJob, distinct_edge_changes, rows_touched
+from rankloom.streaming.base import StreamJob, distinct_edge_changes
 
 RESIDUAL_SCHEMA = (
     "id bigint, changed_at timestamp, update_id bigint, true_rank double, position bigint, rank_residual double"
@@ -52,7 +52,7 @@ class ResidualStream(StreamJob):
         return {"ranking": ranking, "residuals": small_table(self.store.spark, [], RESIDUAL_SCHEMA)}
 
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
-        positions = rows_touched(stored.read("ranking"), batch, ["id"]).select("id", "position")
+        positions, _ = split_off_touched(stored.read("ranking").select("id", "position"), batch, ["id"])
         checked = latest_labels(batch).join(positions, "id", "left")
         return {"residuals": checked.withColumn("rank_residual", (F.col("true_rank") - F.col("position")) ** 2)}
 

@@ -6,7 +6,7 @@ import pytest
 
 from rankloom.cli import main
 from rankloom.learning.model import WeightModel
-from tests.helpers import SIX_EDGES, SIX_VERTICES, by_id, edge_changes, rows_of, table
+from tests.helpers import SIX_EDGES, SIX_VERTICES, by_id, edge_changes, rank_changes, rows_of, table
 
 WEIGHTS = ["--weights", "1=0.5", "2=0.5"]
 
@@ -18,6 +18,28 @@ def files(tmp_path):
     return ["--vertices", str(tmp_path / "vertices"), "--edges", str(tmp_path / "edges")]
 
 
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("inputs")
+    table(spark, "typed_edges", [(1, 2, "1")]).write.parquet(f"{folder}/edges")
+    table(spark, "graph_vertices", [(1, 2.0), (2, 1.0), (3, None)]).write.parquet(f"{folder}/vertices")
+    table(spark, "edge_lines", [(1, "a.tsv", "1\t2\t1")]).select("line").write.text(f"{folder}/edge_files")
+    edge_changes(spark, [(1, "add", 1, 2, "1")]).write.parquet(f"{folder}/edge_changes")
+    rank_changes(spark, [(1, 3, 3, 7.0)]).write.parquet(f"{folder}/rank_changes")
+    return folder
+
+
+@pytest.fixture
+def run(inputs, store):
+    """Runs a command in which ``@name`` stands for one of the inputs, and ``GRAPH`` for its vertices and edges."""
+
+    def run_command(command):
+        words = command.replace("GRAPH", "--format parquet --vertices @vertices --edges @edges").split()
+        main([*(word.replace("@", f"{inputs}/") for word in words), "--store", store.root])
+
+    return run_command
+
+
 def test_a_graph_is_loaded_twice_without_duplicates_and_then_ranked(files, store):
     for _ in range(2):
         main(["load", *files, "--store", store.root])
@@ -53,11 +75,36 @@ def test_bad_input_ends_with_a_message_and_publishes_nothing(files, store, capsy
     assert store.versions() == []
 
 
-def test_a_feed_is_merged_into_parquet_edges(spark, store, tmp_path):
-    table(spark, "typed_edges", [(1, 2, "1")]).write.parquet(edges := str(tmp_path / "edges"))
-    edge_changes(spark, [(1, "add", 1, 2, "1")]).write.parquet(changes := str(tmp_path / "changes"))
-    main(["merge-edges", "--initial", edges, "--changes", changes, "--store", store.root])
-    assert rows_of(store.read("edges")) == [(1, 2, "1", 1, 2)]
+@pytest.mark.parametrize(
+    ("command", "published", "columns", "expected"),
+    [
+        ("evaluate GRAPH --weights 1=1", "errors", "vertices rank_loss", [(3, 0)]),
+        ("fit GRAPH --weights 1=1", "history", "weight stop_reason", [(1, "flat_gradient")]),
+        ("continue-ranking GRAPH --weights 1=1 --tol 1", "state", "score", [(0.15,)] * 3),
+        ("continue-fit GRAPH --weights 1=1 --stop-after 1", "history", "iteration run_no", [(1, 1)]),
+        ("merge-edges --initial @edges --changes @edge_changes", "edges", "copies_before copies", [(1, 2)]),
+        ("upsert-labels --initial @vertices --changes @rank_changes", "vertices", "true_rank", [(1,), (2,), (7,)]),
+        ("refresh-ranking GRAPH --weights 1=1", "ranking", "id position", [(1, 2), (2, 1), (3, 3)]),
+        ("refresh-fixed-point GRAPH --weights 1=1", "scores", "id", [(1,), (2,), (3,)]),
+        ("backfill GRAPH --weights 1=1 --changes @edge_changes", "2025-03-03", "position", [(1,), (2,), (3,)]),
+        ("stream-edge-files --inbox @edge_files --compact", "edges", "src dst copies", [(1, 2, 1)]),
+        ("stream-hourly-changes --inbox @edge_changes --compact", "hours", "adds removes", [(1, 0)]),
+        ("stream-type-counts GRAPH --inbox @edge_changes --compact", "counts", "src n", [(1, 2)]),
+        ("stream-residuals GRAPH --weights 1=1 --inbox @rank_changes", "residuals", "id rank_residual", [(3, 16)]),
+        ("stream-top GRAPH --weights 1=1 --inbox @edge_changes --size 1", "top", "position id", [(1, 2)]),
+    ],
+    ids=lambda value: value.split()[0] if isinstance(value, str) else "",
+)
+def test_each_command_publishes_its_table(run, store, command, published, columns, expected):
+    run(command)
+    assert rows_of(store.read(published), *columns.split()) == expected
+
+
+def test_a_learned_model_is_refitted_and_used_to_predict(run, store):
+    for command in ("learn GRAPH --weights 1=1", "refit GRAPH", "predict GRAPH"):
+        run(command)
+    assert WeightModel.load(store).final_spearman == pytest.approx(1)
+    assert rows_of(store.read("predictions")) == [(3, 3, 2.0)]
 
 
 def test_an_analysis_is_published_under_its_name(tables, store, capsys):

@@ -56,7 +56,9 @@ def test_a_fit_resumes_where_it_stopped(six, store):
         continue_fit(SquaredError(six), {"2": 0.5, "1": 0.5}, descent, store)
 
 
-def test_edge_merges_ignore_repeats_and_remember_early_removes(spark, store):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_edge_merges_ignore_repeats_and_remember_early_removes(spark, store, monkeypatch, max_broadcast):
+    monkeypatch.setattr("rankloom.operators.changes.MAX_BROADCAST_CHANGES", max_broadcast)
     merges.store_edges(table(spark, "typed_edges", [(1, 2, "a"), (1, 2, "a"), (1, 3, "a"), (1, 4, "a")]), store)
     first = [(1, "remove", 1, 2, "a"), (2, "remove", 1, 3, "a"), (3, "add", 1, 2, "A"), (4, "remove", 5, 6, "a")]
     unusable = [(5, "ADD", 1, 2, "a"), (6, None, 1, 2, "a"), (7, "add", None, 2, "a"), (8, "add", 1, 2, None)]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rankloom.operators import changes
 from rankloom.operators.pagerank import Scenario
 from rankloom.session import sql_settings
 from rankloom.sources.store import TableStore
@@ -27,7 +28,7 @@ def land(job, feed):
 
 def test_counts_ignore_redeliveries_and_removes_of_absent_edges(spark, inbox, store, monkeypatch):
     monkeypatch.setattr(base, "MAX_INCREMENTS", 2)
-    monkeypatch.setattr(base, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(changes, "MAX_BROADCAST_CHANGES", 1)
     job = TypeCountStream(inbox, store, table(spark, "typed_edges", [(1, 2, "a"), (4, 2, "b"), (None, 2, "a")]))
     early_remove, add = (1, "remove", 1, 3, "a"), (2, "add", 1, 2, "a")
 
