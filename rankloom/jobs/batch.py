@@ -6,7 +6,6 @@ import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankloom.functions.columns import pick
 from rankloom.functions.weights import Weights, require_valid, weight_grid
@@ -90,5 +89,5 @@ def publish_predictions(graph: LinkGraph, models: TableStore, output: TableStore
 def publish_set_rankings(graph: LinkGraph, weight_sets: Mapping[str, Weights], output: TableStore) -> DataFrame:
     """Publish one table per named set of weights, leaving other sets' tables alone. Returns all stored sets."""
     rankings = with_positions(pagerank_many(graph, [Scenario(w) for w in weight_sets.values()], keep=[]), ["scenario"])
-    named = rankings.select(pick(weight_sets, F.col("scenario")).cast("string").alias("set_name"), "*")
+    named = rankings.select(pick(weight_sets, "scenario").cast("string").alias("set_name"), "*")
     return output.publish_split(named, "scenario", list(weight_sets)).read_all(named.drop("scenario").schema)

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rankloom.functions.columns import any_of, look_up, pick, sum_or_zero
 from rankloom.operators.graph import copies_of, fail_on_unweighted_type, has_both_ends, vertex_rows
@@ -103,6 +104,7 @@ def prepare_graph(
     spark, edge_types = edges.sparkSession, tuple(edge_types)
     links = cut_plan(_collapse(edges, edge_types, versions))
     known = materialize(_describe_vertices(links, vertices, versions))
+    links = _with_id_type(links, known.schema["id"].dataType)
     vertex_count, labelled_count, link_count, widest = known.agg(
         F.count("*"), F.count("true_rank"), sum_or_zero("out_links"), F.coalesce(F.max("out_links"), F.lit(0))
     ).first()
@@ -164,6 +166,15 @@ def _describe_vertices(links: DataFrame, vertices: DataFrame | None, versions: S
     )
 
 
+def _with_id_type(links: DataFrame, id_type: DataType) -> DataFrame:
+    """Links and vertices meet by hash, so their ids must be of one type.
+
+    Ends that have it already are left alone: after a needless cast, a checkpoint forgets its partitioning.
+    """
+    narrower = [end for end in ("src", "dst") if links.schema[end].dataType.simpleString() != id_type.simpleString()]
+    return links.withColumns({end: F.col(end).cast(id_type) for end in narrower})
+
+
 def _slice_counts(vertices: DataFrame, hub_links: float) -> Column:
     """An expression over ``src`` that is 1 except for the sources with more than ``hub_links`` links.
 

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A fit cycles through more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Edge tables compress so well that a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

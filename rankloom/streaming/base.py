@@ -10,9 +10,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from rankloom.errors import StateMismatchError
 from rankloom.operators.changes import usable_changes
 from rankloom.operators.lineage import temporary_checkpoints
 from rankloom.session import sql_settings
+from rankloom.sources.filesystem import HadoopPath
 from rankloom.sources.store import Snapshot, TableStore
 from rankloom.sources.tables import SCHEMAS
 
@@ -59,6 +61,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last published batch."""
 
+    @property
+    def progress_folder(self) -> str:
+        return f"{self.store.root}/progress"
+
     def current(self, table: str) -> DataFrame:
         """One of the tables in ``combiners``, with its increments combined."""
         stored = self.store.snapshot()
@@ -78,22 +84,31 @@ class StreamJob(ABC):
         The first start fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
         """
         spark = self.store.spark
-        if "batch_id" not in self.store.snapshot().info:
-            self.store.publish(self.initial_tables(), info={"batch_id": -1})
+        self._initialize()
         reader = spark.readStream.option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.source(reader).writeStream.foreachBatch(self.publish_batch).trigger(**trigger)
+        writer = self.source(reader).writeStream.foreachBatch(self._publish_batch).trigger(**trigger)
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         with sql_settings(spark, STATE_SETTINGS | partitions):
-            return writer.start(checkpointLocation=f"{self.store.root}/progress")
+            return writer.start(checkpointLocation=self.progress_folder)
 
     def catch_up(self) -> None:
         """Process everything that has landed so far, then stop."""
         self.start().awaitTermination()
 
-    def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _initialize(self) -> None:
+        """Publish the initial tables, or make sure that the stored ones go with this job and its progress."""
+        info, job = self.store.snapshot().info, type(self).__name__
+        if "stream" not in info:
+            self.store.publish(self.initial_tables(), info={"stream": job, "batch_id": -1})
+        elif info["stream"] != job:
+            raise StateMismatchError(f"{self.store.root} belongs to a {info['stream']}, not a {job}")
+        elif info["batch_id"] >= 0 and not HadoopPath(self.store.spark, self.progress_folder).exists():
+            raise StateMismatchError(f"{self.progress_folder} is missing, so batches would be lost or counted twice")
+
+    def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.store.snapshot()
         if batch_id <= stored.info["batch_id"]:
             # The rows must still be pulled through, or the stream's own state would miss this batch.

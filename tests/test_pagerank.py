@@ -89,6 +89,12 @@ def test_a_graph_without_edges(spark, vertices):
     assert by_id(pagerank(graph_of(spark, [], vertices), HALVES), "score") == {vertex: 0.15 for vertex, _ in vertices}
 
 
+def test_ids_may_be_text(spark):
+    edges = small_table(spark, [("b", "a", "1")], "src string, dst string, edge_type string")
+    scores = pagerank(prepare_graph(edges, None, ["1"]), HALVES)
+    assert by_id(scores, "score") == pytest.approx({"a": 0.2775, "b": 0.15})
+
+
 def test_versions_have_their_own_edges_and_vertices(spark):
     rows = [(1, 2, "1", 1, 1), (1, 2, "1", 0, -3), (1, 3, "1", 0, 2), (1, 4, "1", 1, 1)]
     edges = small_table(spark, rows, "src bigint, dst bigint, edge_type string, before bigint, after bigint")
@@ -128,11 +134,13 @@ def test_transition_probabilities_are_per_copy(six):
     assert transitions == [(1, 2, "1", 2, pytest.approx(4 / 9)), (1, 3, "2", 1, pytest.approx(1 / 9))]
 
 
-def test_a_hub_is_spread_over_partitions_without_changing_scores(spark, monkeypatch):
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+def test_a_hub_is_spread_over_partitions_without_changing_scores(spark, monkeypatch, id_type):
     monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 10)
     monkeypatch.setattr(layout, "MAX_PARTITION_ROWS", 300)
     edges = skewed_edges(vertex_count=1000)
-    graph, dense = graph_of(spark, edges), DenseGraph.of(edges)
+    edge_table = small_table(spark, edges, f"src {id_type}, dst {id_type}, edge_type string")
+    graph, dense = prepare_graph(edge_table, spark.range(1), HALVES), DenseGraph.of(edges)
     assert rows_of(graph.links.where("slice > 0").select("src").distinct()) == [(0,)]
 
     hub_links = [n for _, n in graph.links.where("src = 0").groupBy(F.spark_partition_id()).count().collect()]
@@ -163,6 +171,16 @@ def test_a_round_shuffles_only_the_summed_messages(six):
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
 
+def test_a_whole_ranking_shuffles_once_per_round(six, monkeypatch):
+    plans = []
+    for name in ("cut_plan", "materialize"):
+        original = getattr(pagerank_module, name)
+        monkeypatch.setattr(pagerank_module, name, lambda f, run=original: plans.append(executed_plan(f)) or run(f))
+    propagate(six, [Scenario(HALVES), Scenario({"1": 1, "2": 4})], max_rounds=12)
+    placing_the_seeds = 1
+    assert sum(plan.count("Exchange") for plan in plans) == placing_the_seeds + 12
+
+
 def test_a_ranking_leaves_no_cache_or_setting_behind(spark, six):
     settings, cached = spark.conf.getAll, len(spark.sparkContext._jsc.getPersistentRDDs())
     pagerank(six, HALVES, tol=0.1)

@@ -1,10 +1,12 @@
 """Streams that are restarted, crash and see the same change twice."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rankloom.errors import StateMismatchError
 from rankloom.operators import changes
 from rankloom.operators.pagerank import Scenario
 from rankloom.session import sql_settings
@@ -80,6 +82,15 @@ def test_edge_files_are_ingested_one_batch_at_a_time(inbox, store):
     assert file_name.endswith("b.tsv") and reason == "bad_id"
 
 
+def test_a_store_is_refused_without_its_progress_or_by_another_job(spark, inbox, store, tmp_path):
+    land(HourlyChangeStream(inbox, store), edge_changes(spark, [(1, "add", 1, 2, "a")]))
+    with pytest.raises(StateMismatchError, match="belongs to"):
+        EdgeFileIngest(inbox, store).catch_up()
+    tables_only = shutil.copytree(store.root, f"{tmp_path}/copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(StateMismatchError, match="missing"):
+        HourlyChangeStream(inbox, TableStore(spark, tables_only)).catch_up()
+
+
 def test_residuals_follow_the_latest_revision_not_the_last_to_arrive(spark, inbox, store):
     edges, vertices = table(spark, "typed_edges", [(1, 2, "1")]), table(spark, "graph_vertices", [])
     job = ResidualStream(inbox, store, edges, vertices, Scenario(HALVES))
