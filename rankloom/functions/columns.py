@@ -50,8 +50,12 @@ def correlation(x: Column | str, y: Column | str) -> Column:
 
 
 def score_key(score: str = "score") -> Column:
-    """A score in whole billionths, so that noise from the order of summation cannot break a tie."""
-    return F.rint(F.col(score) * 1e9)
+    """A score in whole billionths, so that noise from the order of summation cannot break a tie.
+
+    Sparse graphs give scores such as 0.3276234375 that lie exactly on a half. A nudge of a few last bits rounds
+    them all up, whichever side of it the noise has left them on.
+    """
+    return F.rint(F.col(score) * (1e9 * (1 + 4e-15)))
 
 
 def best_score_first(score: str = "score") -> list[Column]:

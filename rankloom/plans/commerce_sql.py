@@ -1,6 +1,6 @@
 """The results of ``commerce``, stated in DuckDB SQL."""
 
-from rankloom.plans.inputs_sql import weight_rows, with_ranking
+from rankloom.plans.inputs_sql import at_nine_decimals, weight_rows, with_ranking
 
 _BASKETS = with_ranking(
     weight_rows({"flags": {"A": 0.6, "N": 0.3, "R": 0.1}}),
@@ -48,6 +48,6 @@ UNION ALL SELECT 'part ' || p_partkey FROM part UNION ALL SELECT 'supplier ' ||
 )
 
 ENTITY_POSITIONS = f"""{_SUPPLY}
-SELECT *, row_number() OVER (PARTITION BY kind ORDER BY round(score, 9) DESC, entity_key) AS position
+SELECT *, row_number() OVER (PARTITION BY kind ORDER BY {at_nine_decimals("score")} DESC, entity_key) AS position
 FROM (SELECT split_part(id, ' ', 1) AS kind, split_part(id, ' ', 2)::BIGINT AS entity_key, score FROM ranking)
 """

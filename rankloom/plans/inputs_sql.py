@@ -33,6 +33,11 @@ QUALIFY count(*) OVER (PARTITION BY set_name) = 4
 LOSSES = "fsum((true_rank - position) ** 2) AS rank_loss, fsum((score - position) ** 2) AS score_loss"
 
 
+def at_nine_decimals(value: str) -> str:
+    """Round as exact arithmetic would: a half goes up even if summation has left it a last bit short."""
+    return f"round({value} * (1 + 4e-15), 9)"
+
+
 def weight_rows(scenarios: dict[str, dict[str, float]]) -> str:
     """A query for ``(scenario, edge_type, weight)``."""
     rows = [f"('{name}', '{t}', {w!r}::DOUBLE)" for name, weights in scenarios.items() for t, w in weights.items()]
@@ -80,7 +85,7 @@ messages AS (
     FROM increments JOIN transitions USING (scenario, src) WHERE round(delta, 12) > {tol}
 ),
 ranking AS (
-    SELECT *, row_number() OVER (PARTITION BY scenario ORDER BY round(score, 9) DESC, id) AS position
+    SELECT *, row_number() OVER (PARTITION BY scenario ORDER BY {at_nine_decimals("score")} DESC, id) AS position
     FROM (SELECT scenario, src AS id, sum(delta) AS score FROM increments GROUP BY ALL) LEFT JOIN listed USING (id)
 )
 """

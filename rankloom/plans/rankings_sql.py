@@ -5,6 +5,7 @@ from rankloom.plans.inputs_sql import (
     LISTED_VERTICES,
     USABLE_SETS,
     WEIGHTED_EDGES,
+    at_nine_decimals,
     weight_rows,
     with_ranking,
 )
@@ -96,7 +97,8 @@ FROM increments GROUP BY src
 """
 
 TOP_CONTRIBUTORS = f"""{_RANKED}
-SELECT dst AS id, row_number() OVER (PARTITION BY dst ORDER BY round(sum(amount), 9) DESC, src)::INT AS place,
+SELECT dst AS id,
+       row_number() OVER (PARTITION BY dst ORDER BY {at_nine_decimals("sum(amount)")} DESC, src)::INT AS place,
        src, sum(amount) AS contribution
 FROM messages GROUP BY dst, src QUALIFY place <= 3
 """

@@ -1,5 +1,6 @@
 """Global numbering, and the measures and predictions that rest on it."""
 
+import math
 import random
 from itertools import combinations, pairwise
 
@@ -50,6 +51,12 @@ def test_scores_that_differ_beyond_nine_decimals_are_tied(spark):
     assert by_id(with_positions(scores), "position") == {4: 1, 2: 2, 3: 3}
 
 
+@pytest.mark.parametrize("half", [0.3276234375, 0.1575703125])
+def test_noise_does_not_split_scores_that_lie_on_a_rounding_half(spark, half):
+    scores = small_table(spark, [(bits, half + bits * math.ulp(half), None) for bits in range(-3, 4)], SCORES)
+    assert rows_of(with_positions(scores), "id", "position") == list(zip(range(-3, 4), range(1, 8)))
+
+
 def test_approximate_positions_are_close_and_keep_the_order(tied_scores):
     exact = F.rank().over(Window.orderBy(F.desc("score")))
     places = rows_of(with_approximate_positions(tied_scores).select(exact, "approx_position").distinct())
