@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import math
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -93,9 +93,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rankloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable[[Namespace, TableStore], None], *parents: ArgumentParser) -> ArgumentParser:
+    def add(run: Callable[[Namespace, TableStore], None], *parents: ArgumentParser, **options) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__, **options)
         command.add_argument("--store", required=True, metavar="PATH", help="the folder of published tables")
         command.set_defaults(run=run)
         return command
@@ -122,8 +122,9 @@ def build_parser() -> ArgumentParser:
     add(stream_type_counts, inbox, graph)
     add(stream_residuals, inbox, graph, scenario)
     add(stream_top, inbox, graph, scenario).add_argument("--size", type=int, default=100)
-    analysis = add(analyze)
-    analysis.add_argument("name", choices=sorted(analyses()), metavar="NAME", help="one of: %(choices)s")
+    catalogue = "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in analyses().items())
+    analysis = add(analyze, epilog=catalogue, formatter_class=RawDescriptionHelpFormatter)
+    analysis.add_argument("name", choices=sorted(analyses()), metavar="NAME", help="one of those below")
     analysis.add_argument("--tables", required=True, metavar="PATH", help="the folder of input tables")
     add(show).add_argument("--table")
     return parser
