@@ -18,6 +18,10 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's listings give it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
