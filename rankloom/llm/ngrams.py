@@ -106,12 +106,14 @@ def count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def choose_vocabulary(words: DataFrame, texts: int, size: int, repeats_are_rare: bool = False) -> Vocabulary:
-    """The ``size`` most frequent words of a stored result of ``count_words`` over that many ``texts``."""
+def choose_vocabulary(
+    words: DataFrame, texts: int, size: int, min_count: int = 1, repeats_are_rare: bool = False
+) -> Vocabulary:
+    """Up to ``size`` of the most frequent words in a stored result of ``count_words`` over that many ``texts``."""
     if not 0 < size <= ID_MASK - FIRST_WORD:
         raise ValueError(f"the vocabulary size must lie between 1 and {ID_MASK - FIRST_WORD}, got {size}")
     distinct, total = words.agg(F.count("*"), sum_or_zero("count")).first()
-    top = settle(words.orderBy(F.desc("count"), "word").limit(size)).toArrow()
+    top = settle(words.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(size)).toArrow()
     top = top.sort_by([("count", "descending"), ("word", "ascending")])
     known = top["count"].to_numpy()
     counts = np.concatenate([[0, texts, total - known.sum()], known])
