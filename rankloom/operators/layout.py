@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
@@ -13,46 +13,80 @@ from pyspark.sql.types import DataType
 
 from rankloom.functions.columns import any_of, look_up, pick, sum_or_zero
 from rankloom.operators.graph import copies_of, fail_on_unweighted_type, has_both_ends, vertex_rows
-from rankloom.operators.lineage import cut_plan, materialize
-from rankloom.session import sql_settings
+from rankloom.operators.lineage import cut_plan, materialize, planned_in
+from rankloom.session import child_session
 
 # Links and vertices per partition: enough to outweigh the cost of a task, few enough to hash in memory.
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 2_000_000
-MAX_PARTITIONS = 200_000
 
 # A source with more links than an average partition is a hub, and is cut into slices of this share of one.
 # Slices land in partitions by hash, so it takes many small ones to load the partitions evenly.
 HUB_SLICE_SHARE = 1 / 100
 
 
+@dataclass(frozen=True, eq=False)
+class PlacedLinks:
+    """Links that stay in their partitions while rows about their sources come to them.
+
+    ``ordinary`` is partitioned by ``src``. The links of hubs lie apart in ``sliced``, partitioned by ``src`` and
+    ``slice``. ``slices`` is an expression for the number of slices of a ``src``; it is null except for hubs.
+    """
+
+    ordinary: DataFrame
+    sliced: DataFrame | None = None
+    slices: Column | None = None
+
+    def rows(self) -> DataFrame:
+        """All links as one table."""
+        return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop("slice"))
+
+    def each(self, change: Callable[[DataFrame], DataFrame]) -> PlacedLinks:
+        """Apply a change that leaves rows in their partitions to both tables."""
+        return PlacedLinks(change(self.ordinary), None if self.sliced is None else change(self.sliced), self.slices)
+
+    def join_sources(self, sources: DataFrame) -> PlacedLinks:
+        """Join one row per ``src``. Only the few rows of hubs move again, to each of their slices."""
+        return self._joined(lambda _: sources)
+
+    def with_source_totals(self, *totals: Column) -> PlacedLinks:
+        """Give each link aggregates over all the links of its source."""
+        return self._joined(lambda links: links.groupBy("src").agg(*totals))
+
+    def _joined(self, sources_for: Callable[[DataFrame], DataFrame]) -> PlacedLinks:
+        ordinary = self.ordinary.join(sources_for(self.ordinary).hint("shuffle_hash"), "src")
+        if self.sliced is None:
+            return PlacedLinks(ordinary)
+        hubs = sources_for(self.sliced).withColumn("slice", F.explode(F.sequence(F.lit(0), self.slices - 1)))
+        return PlacedLinks(ordinary, self.sliced.join(hubs.hint("shuffle_hash"), ["src", "slice"]), self.slices)
+
+
 @dataclass(frozen=True, eq=False)
 class LinkGraph:
-    """A graph whose parallel edges are collapsed into links and partitioned by source.
+    """A graph whose parallel edges are collapsed into links, partitioned by source and kept in the shared folder.
 
     ``vertices`` has ``id``, ``true_rank``, ``in_degree``, ``out_degree`` and a flag ``member_<version>``
-    per version; the degrees are those of the first version. ``links`` has the ``link_key`` columns, ``dst``,
-    ``type_index`` and the number of copies in each version. If there are hubs, ``slices`` is an expression
-    for the number of slices that the links of a ``src`` are cut into.
+    per version; the degrees are those of the first version. A link has ``src``, ``dst``, ``type_index`` and the
+    number of copies in each version. ``type_counts`` has their sums by source and type, if those were stored.
     """
 
     vertices: DataFrame
-    links: DataFrame
-    slices: Column | None
+    placed: PlacedLinks
     edge_types: tuple[str, ...]
     partitions: int
     vertex_count: int
     labelled_count: int
     link_count: int
+    planner: SparkSession
+    type_counts: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
-        return self.links.sparkSession
+        return self.vertices.sparkSession
 
     @property
-    def link_key(self) -> list[str]:
-        """The columns by which the links are partitioned."""
-        return ["src"] if self.slices is None else ["src", "slice"]
+    def links(self) -> DataFrame:
+        return self.placed.rows()
 
     def labelled(self) -> DataFrame:
         """``(id, true_rank)`` of the vertices that have a true rank."""
@@ -70,19 +104,13 @@ class LinkGraph:
 
     def fingerprint(self) -> int:
         """A checksum of the links, vertices and labels, to tell whether saved results belong to this graph."""
-        links = self.links.drop("slice").withColumn("type_index", pick(self.edge_types, "type_index"))
+        links = self.links.withColumn("type_index", pick(self.edge_types, "type_index"))
         hashes = links.select(F.xxhash64("*").alias("hash")).union(self.vertices.select(F.xxhash64("id", "true_rank")))
         return materialize(hashes.agg(F.bit_xor("hash"))).first()[0] or 0
 
     def pinned(self) -> AbstractContextManager[None]:
-        """Session settings under which joins with the links leave them where they are."""
-        return _pinned(self.spark, self.partitions)
-
-    def join_sources(self, links: DataFrame, sources: DataFrame) -> DataFrame:
-        """Join one row per ``src`` to ``links`` or a table derived from them. A hub's row goes to every slice."""
-        if self.slices is not None:
-            sources = sources.withColumn("slice", F.explode(F.sequence(F.lit(0), self.slices - 1)))
-        return links.join(sources.hint("shuffle_hash"), self.link_key)
+        """A block whose checkpoints are planned so that joins with the links leave them where they are."""
+        return planned_in(self.planner)
 
 
 def prepare_graph(
@@ -90,6 +118,7 @@ def prepare_graph(
     vertices: DataFrame | None,
     edge_types: Iterable[str],
     versions: Sequence[str] = ("copies",),
+    collapsed: bool = False,
 ) -> LinkGraph:
     """Arrange a graph for any number of rankings.
 
@@ -99,43 +128,67 @@ def prepare_graph(
 
     ``versions`` names the columns of ``edges`` that count copies, so that variants of a graph, such as its
     state in several weeks, can share one arrangement. Counts may be negative, to cancel other rows: a link
-    has the sum of its counts, but never less than 0.
+    has the sum of its counts, but never less than 0. If the edges are ``collapsed`` already, to one row with
+    positive counts each, saying so saves a shuffle.
     """
-    spark, edge_types = edges.sparkSession, tuple(edge_types)
-    links = cut_plan(_collapse(edges, edge_types, versions))
-    known = materialize(_describe_vertices(links, vertices, versions))
+    edge_types = tuple(edge_types)
+    links = _indexed(edges, edge_types, versions)
+    if not collapsed:
+        links = cut_plan(_collapse(links, versions))
+    return _place(links, _describe_vertices(links, vertices, versions), edge_types)
+
+
+def restore_graph(links: DataFrame, vertices: DataFrame, edge_types: Iterable[str]) -> LinkGraph:
+    """Arrange collapsed edges and their ``described_vertices`` for ranking, without counting anything again."""
+    edge_types = tuple(edge_types)
+    known = vertices.select("id", "true_rank", "out_links", "in_degree", "out_degree", F.expr("true AS member_copies"))
+    profiles = vertices.select(F.col("id").alias("src"), F.inline("profile"))
+    type_counts = profiles.select("src", _type_index(edge_types), F.col("n").alias("copies"))
+    return replace(_place(_indexed(links, edge_types, ["copies"]), known, edge_types), type_counts=type_counts)
+
+
+def partition_count(spark: SparkSession, rows: int) -> int:
+    """How many partitions suit that many narrow rows: whole waves of the cluster's cores, or fewer if few rows."""
+    cores = spark.sparkContext.defaultParallelism
+    whole_waves = cores * math.ceil(rows / (MAX_PARTITION_ROWS * cores))
+    return max(2, min(whole_waves, math.ceil(rows / MIN_PARTITION_ROWS)))
+
+
+def _place(links: DataFrame, described: DataFrame, edge_types: tuple[str, ...]) -> LinkGraph:
+    known = materialize(described)
     links = _with_id_type(links, known.schema["id"].dataType)
     vertex_count, labelled_count, link_count, widest = known.agg(
         F.count("*"), F.count("true_rank"), sum_or_zero("out_links"), F.coalesce(F.max("out_links"), F.lit(0))
     ).first()
 
-    partitions = partition_count(spark, link_count + vertex_count)
+    partitions = partition_count(links.sparkSession, link_count + vertex_count)
     hub_links = max(link_count / partitions, MIN_PARTITION_ROWS)
-    slices, link_key = None, ["src"]
+    placed = PlacedLinks(links.repartition(partitions, "src"))
     if widest > hub_links:
-        slices, link_key = _slice_counts(known, hub_links), ["src", "slice"]
-        links = links.withColumn("slice", F.pmod(F.xxhash64("dst", "type_index"), slices))
-    with _pinned(spark, partitions):
-        links = cut_plan(links.repartition(partitions, *link_key))
-    return LinkGraph(
-        known.drop("out_links"), links, slices, edge_types, partitions, vertex_count, labelled_count, link_count
-    )
+        slices = _slice_counts(known, hub_links)
+        sliced = links.where(slices.isNotNull()).withColumn("slice", F.pmod(F.xxhash64("dst", "type_index"), slices))
+        ordinary = links.where(slices.isNull()).repartition(partitions, "src")
+        placed = PlacedLinks(ordinary, sliced.repartition(partitions, "src", "slice"), slices)
+    planner = _planner(links.sparkSession, partitions)
+    with planned_in(planner):
+        placed = placed.each(materialize)
+    counts = vertex_count, labelled_count, link_count
+    return LinkGraph(known.drop("out_links"), placed, edge_types, partitions, *counts, planner)
+
+
+def _type_index(edge_types: Sequence[str]) -> Column:
+    found = F.array_position(F.lit(list(edge_types)), F.col("edge_type"))
+    return F.when(found > 0, found - 1).otherwise(fail_on_unweighted_type()).cast("int").alias("type_index")
 
 
-def partition_count(spark: SparkSession, rows: int) -> int:
-    """How many partitions suit that many narrow rows: whole waves of the cluster's cores, or fewer if few rows."""
-    cores = spark.sparkContext.defaultParallelism
-    whole_waves = cores * math.ceil(rows / (MAX_PARTITION_ROWS * cores))
-    return max(2, min(whole_waves, math.ceil(rows / MIN_PARTITION_ROWS), MAX_PARTITIONS))
+def _indexed(edges: DataFrame, edge_types: Sequence[str], versions: Sequence[str]) -> DataFrame:
+    counted = edges.withColumn("copies", copies_of(edges))
+    return counted.where(has_both_ends()).select("src", "dst", _type_index(edge_types), *versions)
 
 
-def _collapse(edges: DataFrame, edge_types: Sequence[str], versions: Sequence[str]) -> DataFrame:
-    found = F.array_position(F.lit(list(edge_types)), F.col("edge_type"))
-    type_index = F.when(found > 0, found - 1).otherwise(fail_on_unweighted_type()).cast("int")
+def _collapse(edges: DataFrame, versions: Sequence[str]) -> DataFrame:
     return (
-        edges.withColumn("copies", copies_of(edges))
-        .where(has_both_ends())
-        .groupBy("src", "dst", type_index.alias("type_index"))
+        edges.groupBy("src", "dst", "type_index")
         .agg(*[F.greatest(F.sum(version), F.lit(0)).alias(version) for version in versions])
         .where(any_of(F.col(version) > 0 for version in versions))
     )
@@ -176,7 +229,7 @@ def _with_id_type(links: DataFrame, id_type: DataType) -> DataFrame:
 
 
 def _slice_counts(vertices: DataFrame, hub_links: float) -> Column:
-    """An expression over ``src`` that is 1 except for the sources with more than ``hub_links`` links.
+    """An expression over ``src`` that is null except for the sources with more than ``hub_links`` links.
 
     Each of those holds over a partition's share of the links, so they are fewer than the partitions. They are
     looked up by the hash of their id, which works for any type of id; a collision costs only needless slices.
@@ -184,11 +237,11 @@ def _slice_counts(vertices: DataFrame, hub_links: float) -> Column:
     slices = F.ceil(F.col("out_links") / (hub_links * HUB_SLICE_SHARE))
     hubs = dict(vertices.where(F.col("out_links") > hub_links).select(F.xxhash64("id"), slices).collect())
     key = F.xxhash64("src")
-    return F.when(key.isin(list(hubs)), look_up(hubs, key)).otherwise(1)
+    return F.when(key.isin(list(hubs)), look_up(hubs, key))
 
 
-def _pinned(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    return sql_settings(
+def _planner(spark: SparkSession, partitions: int) -> SparkSession:
+    return child_session(
         spark,
         {
             # Adaptive plans forget their partitioning at a checkpoint, which would move the links every round.
@@ -198,6 +251,7 @@ def _pinned(spark: SparkSession, partitions: int) -> AbstractContextManager[None
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             # Every round has the same plan: compile it once and spend no time on inferring filters for it.
             "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.constraintPropagation.enabled": "false",
             # Sparse ids and probabilities hardly compress, and the cache is read every round.
             "spark.sql.inMemoryColumnarStorage.compressed": "false",

@@ -6,18 +6,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.session import shared_folder
 from rankloom.sources.filesystem import HadoopPath
 
 _written_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("written_in_scope", default=None)
+_planner: ContextVar[SparkSession | None] = ContextVar("planner", default=None)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep its rows in the shared folder."""
-    shared_folder(frame.sparkSession)
-    saved = frame.checkpoint(eager=True)
+    saved = _checkpoint(frame, eager=True)
     if (written := _written_in_scope.get()) is not None:
         written.append(saved)
     return saved
@@ -28,8 +28,7 @@ def cut_plan(frame: DataFrame) -> DataFrame:
 
     The lineage stays whole until a later checkpoint is written, so lost partitions are recomputed.
     """
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint(eager=False)
+    return _checkpoint(frame, eager=False)
 
 
 def discard(saved: DataFrame) -> None:
@@ -51,3 +50,30 @@ def temporary_checkpoints() -> Iterator[None]:
         _written_in_scope.reset(token)
         for saved in written:
             discard(saved)
+
+
+@contextmanager
+def planned_in(session: SparkSession) -> Iterator[None]:
+    """Let this thread plan its checkpoints under the settings of ``session``. They come back in their own session."""
+    token = _planner.set(session)
+    try:
+        yield
+    finally:
+        _planner.reset(token)
+
+
+def as_planned(frame: DataFrame) -> DataFrame:
+    """The frame in the session that plans for this thread."""
+    return _moved(frame, _planner.get() or frame.sparkSession)
+
+
+def _checkpoint(frame: DataFrame, eager: bool) -> DataFrame:
+    shared_folder(frame.sparkSession)
+    return _moved(as_planned(frame).checkpoint(eager), frame.sparkSession)
+
+
+def _moved(frame: DataFrame, session: SparkSession) -> DataFrame:
+    if session is frame.sparkSession:
+        return frame
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.columns import pick
 from rankloom.functions.weights import Weights, relative_weights, require_valid
-from rankloom.operators.layout import LinkGraph
-from rankloom.operators.lineage import cut_plan, discard, materialize
+from rankloom.operators.layout import LinkGraph, PlacedLinks
+from rankloom.operators.lineage import as_planned, cut_plan, discard, materialize
+from rankloom.operators.skew import lookup_join
 
 DEFAULT_TOL = 0.01
 DEFAULT_RESET_PROB = 0.15
@@ -95,6 +96,25 @@ def pagerank(
     return pagerank_many(graph, [Scenario(weights, tol, reset_prob)]).select("id", "score", "true_rank")
 
 
+class RankedGraph(NamedTuple):
+    """The ``scores`` of all vertices, as from ``pagerank``, and the ``transitions`` of all links."""
+
+    scores: DataFrame
+    transitions: DataFrame
+
+    def scored_links(self) -> DataFrame:
+        """The transitions with the ``src_score`` and ``dst_score`` of their ends."""
+        links = self.transitions
+        for end in ("src", "dst"):
+            links = lookup_join(links, self.scores.selectExpr(f"id AS {end}", f"score AS {end}_score"), [end])
+        return links.select(*self.transitions.columns, "src_score", "dst_score")
+
+
+def ranked_graph(graph: LinkGraph, scenario: Scenario) -> RankedGraph:
+    """Score every vertex, and give the probability of every edge with it."""
+    return RankedGraph(pagerank_many(graph, [scenario]).drop("scenario"), link_transitions(graph, scenario.weights))
+
+
 def pagerank_many(graph: LinkGraph, scenarios: Sequence[Scenario], keep: Sequence[str] = ("true_rank",)) -> DataFrame:
     """Score every vertex under each scenario. Returns ``(scenario, id, score)`` and the vertex columns ``keep``.
 
@@ -138,20 +158,25 @@ def stack_scores(
     return stacked.where("present").select("scenario", "id", "score", *keep)
 
 
-def link_shares(graph: LinkGraph, scenarios: Sequence[Scenario]) -> DataFrame:
+def link_shares(graph: LinkGraph, scenarios: Sequence[Scenario]) -> PlacedLinks:
     """The links with ``share_i``: the part of its source's out-weight that a link has in scenario ``i``."""
     weighed = []
     for scenario in scenarios:
         ratios = ", ".join(map(_double, relative_weights(scenario.weights, graph.edge_types)))
         weighed.append(f"array({ratios})[type_index] * `{scenario.version}`")
-    totals = graph.links.groupBy("src").agg(*[F.expr(f"sum({w}) AS total_{i}") for i, w in enumerate(weighed)])
+    totals = [F.expr(f"sum({w}) AS total_{i}") for i, w in enumerate(weighed)]
+    if graph.type_counts is None:
+        totalled = graph.placed.with_source_totals(*totals)
+    else:
+        totalled = graph.placed.join_sources(graph.type_counts.repartition(graph.partitions, "src").groupBy("src").agg(*totals))
     shares = [f"coalesce(try_divide({w}, total_{i}), 0D) AS share_{i}" for i, w in enumerate(weighed)]
-    return graph.join_sources(graph.links, totals).selectExpr(*graph.links.columns, *shares)
+    return totalled.each(lambda links: links.selectExpr("*", *shares))
 
 
 def link_transitions(graph: LinkGraph, weights: Weights) -> DataFrame:
     """``(src, dst, edge_type, copies, prob)``, where ``prob`` is the transition probability of each copy."""
-    return link_shares(graph, [Scenario(weights)]).select(
+    links = link_shares(graph, [Scenario(weights)]).rows()
+    return links.select(
         "src",
         "dst",
         pick(graph.edge_types, "type_index").alias("edge_type"),
@@ -218,12 +243,15 @@ def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callabl
     however many links point at a vertex, each partition sends it one row.
     """
     indexes = range(len(scenarios))
-    links = cut_plan(
-        link_shares(graph, scenarios)
-        .select(*graph.link_key, "dst", *[f"share_{i}" for i in indexes])
-        .where(" OR ".join(f"share_{i} > 0" for i in indexes))
-        .sortWithinPartitions("dst")
-    ).persist()
+
+    def cached(part: DataFrame) -> DataFrame:
+        needed = [name for name in part.columns if name in ("src", "slice", "dst") or name.startswith("share_")]
+        carrying = part.select(needed).where(" OR ".join(f"share_{i} > 0" for i in indexes))
+        in_order = cut_plan(carrying.sortWithinPartitions("dst"))
+        as_planned(in_order).persist()
+        return in_order
+
+    links = link_shares(graph, scenarios).each(cached)
     active = _sending_conditions(scenarios)
     sent = [f"if({active[i]}, pending_{i} * {_double(scenarios[i].damping)}, 0D) AS sent_{i}" for i in indexes]
     any_active, target = F.expr(" OR ".join(active)), F.expr("dst AS id")
@@ -233,7 +261,7 @@ def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callabl
     def run_rounds(held: DataFrame, count: int) -> DataFrame:
         receipts = []
         for step in range(1, count + 1):
-            messages = graph.join_sources(links, held.where(any_active).select(sending))
+            messages = links.join_sources(held.where(any_active).select(sending)).rows()
             # A number would be inlined in the generated code, which would then be compiled anew for each step.
             held = cut_plan(messages.groupBy(target).agg(F.expr(f"'{step}' AS step"), *sums))
             receipts.append(held)
@@ -242,7 +270,7 @@ def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callabl
     try:
         yield run_rounds
     finally:
-        links.unpersist()
+        links.each(lambda part: part.unpersist())
 
 
 def _seeds(graph: LinkGraph, scenarios: Sequence[Scenario]) -> DataFrame:

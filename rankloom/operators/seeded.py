@@ -63,7 +63,9 @@ def _restart(graph: LinkGraph, scenario: Scenario, previous: DataFrame) -> DataF
     """Apply the equation once to the previous scores; the change that this makes is what remains to be sent."""
     guess = previous.select(F.col("id").alias("src"), F.col("score").alias("guess"))
     inflow = (
-        graph.join_sources(link_shares(graph, [scenario]), guess)
+        link_shares(graph, [scenario])
+        .join_sources(guess)
+        .rows()
         .groupBy(F.col("dst").alias("id"))
         .agg(F.sum(F.col("guess") * F.col("share_0")).alias("inflow"))
     )

@@ -65,9 +65,7 @@ def supply_network_ranking(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, kind).select(_entity(kind, key).alias("id")) for kind, key in ENTITY_KEYS.items()
     ]
     graph = prepare_graph(lines.select(F.inline(links)), reduce(DataFrame.union, listed), SUPPLY_WEIGHTS)
-
-    # No path is longer than customer, part, supplier, so nothing is sent after the second round.
-    state = propagate(graph, [Scenario(SUPPLY_WEIGHTS)], max_rounds=2).state
+    state = propagate(graph, [Scenario(SUPPLY_WEIGHTS)]).state
     ranking = with_positions(state.selectExpr("id.kind AS kind", "id.key AS id", "score_0 AS score"), ["kind"])
     return ranking.select(pick(ENTITY_KEYS, "kind").alias("kind"), F.col("id").alias("entity_key"), "score", "position")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -43,18 +42,26 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the caller's SQL settings and some of its own, which the caller never sees."""
+    child = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if key.startswith("spark.sql.")}
+    for key, value in (inherited | dict(settings)).items():
+        if child.conf.isModifiable(key):
+            child.conf.set(key, value)
+    return child
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's checkpoint folder, which every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset; it then gets a
-    temporary folder.
+    It lies under ``spark.checkpoint.dir``, which must be set.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not (configured := spark.conf.get(CHECKPOINT_DIR, None)):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rankloom-"))
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from rankloom.session import build_session
+from rankloom.session import CHECKPOINT_DIR, build_session
 from rankloom.sources.store import TableStore
 from tests.helpers import SIX_EDGES, SIX_VERTICES, duckdb_over, graph_of
 
@@ -21,12 +21,22 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get(CHECKPOINT_DIR, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
 @pytest.fixture(scope="session")
-def tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tables(data_folder):
+    """The sample tables that the analyses are tested on; ``TEST_TABLES`` names another set."""
+    return os.path.join(data_folder, os.environ.get("TEST_TABLES", "sf0.001"))
 
 
 @pytest.fixture(scope="session")

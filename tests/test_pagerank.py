@@ -1,6 +1,7 @@
 """The ranking on graphs with known answers, and on skewed ones against NumPy."""
 
 import math
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from rankloom.operators import layout
 from rankloom.operators import pagerank as pagerank_module
 from rankloom.operators.layout import prepare_graph
+from rankloom.operators.lineage import as_planned
 from rankloom.operators.pagerank import Scenario, link_transitions, pagerank, pagerank_many, propagate, scenario_passes
 from rankloom.operators.seeded import fixed_point, personalized_pagerank
 from rankloom.sources.tables import small_table
@@ -141,7 +143,7 @@ def test_a_hub_is_spread_over_partitions_without_changing_scores(spark, monkeypa
     edges = skewed_edges(vertex_count=1000)
     edge_table = small_table(spark, edges, f"src {id_type}, dst {id_type}, edge_type string")
     graph, dense = prepare_graph(edge_table, spark.range(1), HALVES), DenseGraph.of(edges)
-    assert rows_of(graph.links.where("slice > 0").select("src").distinct()) == [(0,)]
+    assert rows_of(graph.placed.sliced.select("src").distinct()) == [(0,)]
 
     hub_links = [n for _, n in graph.links.where("src = 0").groupBy(F.spark_partition_id()).count().collect()]
     assert max(hub_links) < sum(hub_links) / 3
@@ -166,21 +168,49 @@ def test_a_ranking_survives_the_loss_of_its_shuffle_files_and_cache(spark, monke
 def test_a_round_shuffles_only_the_summed_messages(six):
     state = propagate(six, [Scenario(HALVES)], max_rounds=1).state
     with six.pinned():
-        messages = six.join_sources(six.links, state.withColumnRenamed("id", "src"))
-        plan = executed_plan(messages.groupBy("dst").sum("pending_0"))
+        messages = six.placed.join_sources(state.withColumnRenamed("id", "src")).rows()
+        plan = executed_plan(as_planned(messages.groupBy("dst").sum("pending_0")))
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
 
-def test_a_whole_ranking_shuffles_once_per_round(six, monkeypatch):
-    plans = []
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of every checkpoint of a ranking, during which the caller's settings must stay as they are."""
+    recorded, settings = [], spark.conf.getAll
+
+    def recording(checkpoint):
+        def record(frame):
+            assert spark.conf.getAll == settings
+            recorded.append(executed_plan(as_planned(frame)))
+            return checkpoint(frame)
+
+        return record
+
     for name in ("cut_plan", "materialize"):
-        original = getattr(pagerank_module, name)
-        monkeypatch.setattr(pagerank_module, name, lambda f, run=original: plans.append(executed_plan(f)) or run(f))
+        monkeypatch.setattr(pagerank_module, name, recording(getattr(pagerank_module, name)))
+    return recorded
+
+
+def test_a_whole_ranking_shuffles_once_per_round(six, plans):
     propagate(six, [Scenario(HALVES), Scenario({"1": 1, "2": 4})], max_rounds=12)
     placing_the_seeds = 1
     assert sum(plan.count("Exchange") for plan in plans) == placing_the_seeds + 12
 
 
+def test_with_a_hub_only_its_own_row_is_shuffled_a_second_time(spark, monkeypatch, plans):
+    monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 10)
+    monkeypatch.setattr(layout, "MAX_PARTITION_ROWS", 300)
+    graph = graph_of(spark, skewed_edges(vertex_count=1000))
+    propagate(graph, [Scenario(HALVES)], max_rounds=3)
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", "".join(plans[-4:]))
+    assert sorted("slice" in key for key in keys) == [False] * 3 + [True] * 3
+    assert rows_of(graph.vertices.selectExpr("id AS src").where(graph.placed.slices.isNotNull())) == [(0,)]
+
+
+def test_the_links_are_kept_in_the_shared_folder(six):
+    assert six.links._jdf.logicalPlan().rdd().isCheckpointed()
+
+
 def test_a_ranking_leaves_no_cache_or_setting_behind(spark, six):
     settings, cached = spark.conf.getAll, len(spark.sparkContext._jsc.getPersistentRDDs())
     pagerank(six, HALVES, tol=0.1)
