@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+DIGIT_BASE = 2.0**50
+PLACE_VALUES = tuple(DIGIT_BASE**power for power in range(-1, 4))
+
 
 def finite(value: Column | str) -> Column:
     """The value if it is a finite number, else null. Spark orders NaN above infinity."""
@@ -30,15 +34,21 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def exact_sum(value: Column | str) -> Column:
-    """Sum non-negative doubles as decimals, so that the order of the rows cannot matter. Null on overflow."""
+def sum_digits(value: Column | str) -> list[Column]:
+    """Sum non-negative doubles digit by digit, so that neither their order nor their number can matter.
+
+    The total is the sum of each result times its entry in ``PLACE_VALUES``. The digits are whole numbers and add up
+    exactly. They cover every term below 2**150, far beyond the square of any position; the last result takes the rest.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.sum(value) < 1e27, F.try_sum(value.try_cast("decimal(38,10)")))
+    wholes = [_rounded_down(value / place) for place in PLACE_VALUES]
+    digits = [F.nanvl(whole - above * DIGIT_BASE, F.lit(0.0)) for whole, above in pairwise(wholes)]
+    return [*(F.sum(digit.cast("bigint").cast("decimal(18,0)")) for digit in digits), F.sum(wholes[-1])]
 
 
 def stable_sum(value: Column | str) -> Column:
-    """The exact sum as a double, or the ordinary sum where that overflows."""
-    return F.coalesce(exact_sum(value).cast("double"), F.sum(value))
+    """The total of ``sum_digits`` as a double."""
+    return sum(digit.cast("double") * place for digit, place in zip(sum_digits(value), PLACE_VALUES))
 
 
 def correlation(x: Column | str, y: Column | str) -> Column:
@@ -98,3 +108,8 @@ def utc_week_start(moment: str) -> Column:
     """The Monday of a timestamp's UTC week, whatever the session's time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
     return F.date_sub(day, F.weekday(day))
+
+
+def _rounded_down(value: Column) -> Column:
+    """Like ``floor``, but as a double, so that it cannot overflow."""
+    return F.rint(value) - (F.rint(value) > value).cast("double")

@@ -66,7 +66,7 @@ class WeightModel:
 
     def rank(self, graph: LinkGraph) -> DataFrame:
         """``(id, score, true_rank, position)`` for every vertex, under this model."""
-        return with_positions(pagerank(graph, self.weights, self.tol, self.reset_prob))
+        return with_positions(pagerank(graph, self.weights, self.tol, self.reset_prob), rows=graph.vertex_count)
 
     def save(self, store: TableStore, tables: Mapping[str, DataFrame] | None = None) -> Snapshot:
         """Publish the model as a new version of the store, in one step with any ``tables`` made from it."""

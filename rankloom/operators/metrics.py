@@ -7,15 +7,19 @@ unlabelled vertex. ``by`` names the columns that tell several rankings in one ta
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.functions.columns import best_label_first, best_score_first, correlation, stable_sum, sum_or_zero
+from rankloom.operators.layout import partition_count
 from rankloom.operators.lineage import materialize
 from rankloom.operators.ordering import first_rows, with_positions, with_row_numbers, with_true_positions
 from rankloom.sources.tables import small_table
 
+MAX_BIGINT = 2**63 - 1
+
 
 def labelled_only(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("true_rank").isNotNull())
@@ -51,10 +55,11 @@ def spearman(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def pair_agreement(scores: DataFrame) -> DataFrame:
+def pair_agreement(scores: DataFrame, decimal_counts: bool = False) -> DataFrame:
     """Count ``concordant``, ``discordant`` and ``tied`` pairs of labelled vertices, and give Kendall's ``tau_b``.
 
-    The counts are exact, yet no pair is ever formed: discordant pairs are the inversions of a permutation.
+    The counts are exact, yet no pair is ever formed: discordant pairs are the inversions of a permutation. Beyond
+    about four billion labels they outgrow a ``bigint``, which is an error unless ``decimal_counts`` is set.
     """
     labelled = labelled_only(scores).select("id", "score", "true_rank")
     in_true_order = with_row_numbers(labelled, [F.col("true_rank"), *best_score_first()], "true_place")
@@ -66,26 +71,49 @@ def pair_agreement(scores: DataFrame) -> DataFrame:
     discordant = _inversions(in_true_order, count) if pairs > tied else 0
     concordant = pairs - tied - discordant
     tau_b = (concordant - discordant) / (pairs * (pairs - tied)) ** 0.5 if pairs > tied else None
-    counts = [n if n < 2**63 else None for n in (concordant, discordant, tied)]
-    schema = "concordant bigint, discordant bigint, tied bigint, tau_b double"
-    return small_table(scores.sparkSession, [(*counts, tau_b)], schema)
+    counts = (concordant, discordant, tied)
+    if not decimal_counts and max(counts) > MAX_BIGINT:
+        raise OverflowError(f"{max(counts)} pairs do not fit a bigint; ask for decimal_counts")
+    number, kind = (Decimal, "decimal(38,0)") if decimal_counts else (int, "bigint")
+    schema = f"concordant {kind}, discordant {kind}, tied {kind}, tau_b double"
+    return small_table(scores.sparkSession, [(*map(number, counts), tau_b)], schema)
 
 
 def _inversions(rows: DataFrame, count: int) -> int:
-    """Count the pairs that ``true_place`` and the score put in opposite orders, with one sort of n log n rows.
+    """Count the pairs that ``true_place`` and the score put in opposite orders, shuffling each row a few times.
+
+    Both orders are cut into bands of a few times the square root of the count. A pair shares a band of true places,
+    or else a band of places by score, or else lies in cells whose counts alone decide it.
+    """
+    bits = count.bit_length() // 2 + 1
+    placed = with_positions(rows, rows=count).selectExpr("true_place - 1 AS x", "position - 1 AS y")
+    cells = placed.withColumns({"row": F.shiftright("x", bits), "column": F.shiftright("y", bits)})
+    in_rows = cells.selectExpr("2 * row AS band", "x AS index", "row", "y")
+    bands = in_rows.union(cells.selectExpr("2 * column + 1", "y", "row", "y"))
+    within = _inversions_within(bands.repartition(partition_count(rows.sparkSession, 2 * count * bits), "band"), bits)
+    return int(within.union(_inversions_across(cells, (count >> bits) + 1)).agg(F.sum("pairs")).first()[0])
+
+
+def _inversions_within(bands: DataFrame, bits: int) -> DataFrame:
+    """The ``pairs`` of a ``band`` that ``index`` and ``(row, y)`` put in opposite orders, without a further shuffle.
 
-    At each level, true places fall into blocks of ``2 ** (level + 1)``; every pair is split between the two
-    halves of a block at exactly one level. Sort each block by score: a row from the front half moves back by
-    one place for every row from the back half that overtakes it, and moves within a half cancel out.
+    At each level, indexes fall into blocks of ``2 ** (level + 1)``; every pair is split between the two halves of a
+    block at exactly one level. Sort each block the other way: a row from the front half moves back by one place for
+    every row from the back half that overtakes it, and moves within a half cancel out.
     """
-    levels = (count - 1).bit_length()
-    index = F.col("true_place") - 1
-    blocks = rows.select("id", "score", index.alias("index"), F.explode(F.lit(list(range(levels)))).alias("level"))
-    block = F.expr("shiftright(index, level + 1)")
-    resorted = with_row_numbers(blocks, [block, *best_score_first()], "place", within=["level"])
-    front_halves = resorted.where(F.getbit("index", "level") == 0)
-    moved_back = (F.col("place") - 1 - F.col("index")).cast("decimal(28,0)")
-    return int(front_halves.agg(F.sum(moved_back)).first()[0])
+    block = Window.partitionBy("band", "level", F.expr("shiftright(index, level + 1)")).orderBy("row", "y")
+    moved_back = F.row_number().over(block) - 1 - F.expr("index % shiftleft(2L, level)")
+    moves = bands.withColumn("level", F.explode(F.lit(list(range(bits))))).withColumn("pairs", moved_back)
+    return moves.where(F.getbit("index", "level") == 0).select(F.col("pairs").cast("decimal(38,0)"))
+
+
+def _inversions_across(cells: DataFrame, side: int) -> DataFrame:
+    """The ``pairs`` between each cell and those in earlier rows and later columns, by running sums over the grid."""
+    grid = cells.sparkSession.range(side * side).selectExpr(f"id DIV {side} AS row", f"id % {side} AS column")
+    counts = grid.join(cells.groupBy("row", "column").count(), ["row", "column"], "left").fillna(0)
+    right = F.sum("count").over(Window.partitionBy("row").orderBy(F.desc("column"))) - F.col("count")
+    above_right = F.sum("right").over(Window.partitionBy("column").orderBy("row")) - F.col("right")
+    return counts.withColumn("right", right).select((above_right.cast("decimal(19,0)") * F.col("count")).alias("pairs"))
 
 
 def top_agreement(scores: DataFrame, cutoffs: Sequence[int]) -> DataFrame:

@@ -12,22 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rankloom.functions.columns import best_label_first, best_score_first, score_key
+from rankloom.operators.layout import partition_count
 from rankloom.operators.lineage import materialize
 from rankloom.operators.skew import with_group_totals
 from rankloom.sources.tables import small_table
 
 
-def with_row_numbers(frame: DataFrame, order: Sequence[Column], name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_row_numbers(
+    frame: DataFrame, order: Sequence[Column], name: str, within: Sequence[str] = (), rows: int | None = None
+) -> DataFrame:
     """Number the rows from 1 in ``order``, starting again for each value of the ``within`` columns.
 
     Rows are range-partitioned and counted off inside each partition; only the length of each partition's run
     of a group is collected and broadcast. That is at most one row per partition plus one per group, so
-    ``within`` is for a few large groups with non-null keys, such as scenarios.
+    ``within`` is for a few large groups with non-null keys, such as scenarios. The number of partitions follows that
+    of the ``rows`` if it is known, and else the session.
     """
     keys = [*within, *order]
     run_key = ["_partition", *within]
+    partitions = [] if rows is None else [partition_count(frame.sparkSession, rows)]
     counted = materialize(
-        frame.repartitionByRange(*keys)
+        frame.repartitionByRange(*partitions, *keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
@@ -42,9 +47,9 @@ def with_row_numbers(frame: DataFrame, order: Sequence[Column], name: str, withi
     return counted.join(F.broadcast(shift), run_key).select(*frame.columns, number)
 
 
-def with_positions(scores: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_positions(scores: DataFrame, within: Sequence[str] = (), rows: int | None = None) -> DataFrame:
     """Add ``position``: 1 for the highest ``score``, with tied vertices in ``id`` order."""
-    return with_row_numbers(scores, best_score_first(), "position", within)
+    return with_row_numbers(scores, best_score_first(), "position", within, rows)
 
 
 def with_true_positions(labelled: DataFrame, within: Sequence[str] = ()) -> DataFrame:

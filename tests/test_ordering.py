@@ -98,6 +98,16 @@ def test_stable_sums_lose_no_small_terms_and_survive_huge_ones(spark):
 
     assert total([1e16, *[1.0] * 100]) == total([*[1.0] * 100, 1e16]) == 1e16 + 100
     assert total([1e40, 1.0]) == 1e40
+    assert total([2.0**100, *[2.0**46] * 64]) == total([*[2.0**46] * 64, 2.0**100]) == 2.0**100 + 2.0**52
+    assert total([1e300, 0.5]) == 1e300 and total([math.inf, 0.5]) == math.inf and total([0.25, None, 0.5]) == 0.75
+
+
+def test_pair_counts_that_outgrow_their_type_are_refused_or_given_as_decimals(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "MAX_BIGINT", 2)
+    scores = small_table(spark, [(i, 0.5, 1.0) for i in range(3)], SCORES)
+    with pytest.raises(OverflowError, match="decimal_counts"):
+        metrics.pair_agreement(scores)
+    assert rows_of(metrics.pair_agreement(scores, decimal_counts=True)) == [(0, 0, 3, None)]
 
 
 def test_a_left_lookup_keeps_hot_and_cold_rows_without_a_match(spark, each_join_path):
