@@ -1,9 +1,9 @@
-"""Estimate the rank loss of many candidates to within a few percent, from rankings that are stopped early.
+"""Estimate the rank loss of many candidates to within a proven share, without sorting their rankings.
 
-The order settles long before the scores do, and the worse a ranking fits, the less its last movements matter.
-A run stops once two tests agree. The score that is still to be sent must be small next to the typical rank
-error. And the loss must hardly change if each vertex is credited with the score that it can still expect. So a
-near-perfect fit, or a graph so small that single swaps count, runs to the end and gets its exact loss.
+Every ranking runs to its end. A sample of the vertices then cuts it into buckets, whose sizes say which positions
+each one covers, and every vertex is given the middle of its bucket. By the triangle inequality, that moves the root
+of the loss by no more than the root of the summed squared displacements, which the bucket sizes bound. Where that
+bound is too loose, the buckets are made finer, and a fit too close even for those gets its exact loss.
 """
 
 from __future__ import annotations
@@ -11,68 +11,64 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.functions.columns import sum_or_zero
+from rankloom.functions.columns import score_key, unit_hash
 from rankloom.learning.loss import collect_losses
 from rankloom.operators.layout import LinkGraph
 from rankloom.operators.lineage import temporary_checkpoints
-from rankloom.operators.pagerank import Scenario, propagate, scenario_passes, stack_scores
+from rankloom.operators.pagerank import Scenario, pagerank_many, scenario_passes
 
-ROUNDS_PER_ESTIMATE = 10
-MAX_LOOKAHEAD_CHANGE = 0.025
+# The sketches that are tried in turn have up to two to the power of this many buckets.
+SKETCH_BITS = (10, 15)
 
-# The unsent share of all score may reach this fraction of the typical rank error, taken as a share of all
-# vertices. With fewer labels than are ample, late swaps no longer average out and the allowance shrinks.
-MAX_UNSENT_PER_ERROR = 0.5
-AMPLE_LABELS = 10_000
 
-
-def estimate_rank_losses(graph: LinkGraph, scenarios: Sequence[Scenario]) -> list[float | None]:
-    """Each scenario's estimated rank loss, or ``None`` if the graph has no labels."""
+def estimate_rank_losses(graph: LinkGraph, scenarios: Sequence[Scenario], accuracy: float = 0.05) -> list[float | None]:
+    """Each scenario's rank loss to within ``accuracy`` of itself, or ``None`` if the graph has no labels."""
+    if not 0 <= accuracy < 1:
+        raise ValueError(f"the accuracy must lie in [0, 1), got {accuracy}")
     losses: dict[int, float] = {}
     for columns in scenario_passes(graph, scenarios) if graph.labelled_count else ():
         with temporary_checkpoints():
-            estimates = _estimate_pass(graph, [scenarios[twins[0]] for twins in columns])
-        losses.update({index: estimate for twins, estimate in zip(columns, estimates) for index in twins})
+            scores = pagerank_many(graph, [scenarios[twins[0]] for twins in columns])
+            estimates = _estimate(scores, len(columns), graph.vertex_count, accuracy)
+        losses.update({index: estimates[column] for column, twins in enumerate(columns) for index in twins})
     return [losses.get(index) for index in range(len(scenarios))]
 
 
-def _estimate_pass(graph: LinkGraph, scenarios: Sequence[Scenario]) -> list[float]:
-    state = None
-    while True:
-        run = propagate(graph, scenarios, start=state, max_rounds=ROUNDS_PER_ESTIMATE)
-        state = run.state
-        losses, lookaheads = _losses_now_and_ahead(graph, scenarios, state)
-        figures = zip(losses, lookaheads, _unsent_shares(scenarios, state))
-        if run.finished or all(_settled(graph, *of_scenario) for of_scenario in figures):
-            return losses
-
-
-def _losses_now_and_ahead(
-    graph: LinkGraph, scenarios: Sequence[Scenario], state: DataFrame
-) -> tuple[list[float], list[float]]:
-    """The losses as they are, and as they would be if every vertex kept receiving its latest increment, damped."""
-    width = len(scenarios)
-    expected = {
-        f"score_{width + i}": F.col(f"score_{i}") + F.col(f"pending_{i}") * s.damping / (s.reset_prob or 1)
-        for i, s in enumerate(scenarios)
-    }
-    found = collect_losses(stack_scores(graph, [*scenarios, *scenarios], state.withColumns(expected)))
-    losses = [float(found[i]["rank"]) for i in range(2 * width)]
-    return losses[:width], losses[width:]
-
-
-def _unsent_shares(scenarios: Sequence[Scenario], state: DataFrame) -> Sequence[float]:
-    shares = []
-    for i, scenario in enumerate(scenarios):
-        unsent = F.when(F.col(f"pending_{i}") >= scenario.smallest_sent, F.col(f"pending_{i}"))
-        shares.append(F.try_divide(sum_or_zero(unsent), F.sum(f"score_{i}")))
-    return state.agg(*shares).first()
-
-
-def _settled(graph: LinkGraph, loss: float, lookahead: float, unsent_share: float) -> bool:
-    typical_error = math.sqrt(loss / graph.labelled_count) / graph.vertex_count
-    allowance = MAX_UNSENT_PER_ERROR * math.sqrt(min(1, graph.labelled_count / AMPLE_LABELS))
-    return unsent_share <= allowance * typical_error and abs(lookahead - loss) <= MAX_LOOKAHEAD_CHANGE * loss
+def _estimate(scores: DataFrame, scenarios: int, vertices: int, accuracy: float) -> dict[int, float]:
+    estimates: dict[int, float] = {}
+    for bits in SKETCH_BITS:
+        for scenario, loss, displacement in _sketch(scores, vertices, bits).collect():
+            if math.sqrt(displacement) <= math.sqrt(loss) * (1 - 1 / math.sqrt(1 + accuracy)):
+                estimates[scenario] = loss
+        if len(estimates) == scenarios:
+            return estimates
+        scores = scores.where(~F.col("scenario").isin(list(estimates)))
+    exact = collect_losses(scores, vertices * (scenarios - len(estimates)))
+    return estimates | {scenario: float(losses["rank"]) for scenario, losses in exact.items()}
+
+
+def _sketch(scores: DataFrame, vertices: int, bits: int) -> DataFrame:
+    """Per scenario, the loss at the middles of the buckets and a bound on the labels' summed squared displacements."""
+    keyed = scores.withColumn("place", F.struct((-score_key()).alias("key"), "id"))
+    sample = keyed.where(unit_hash("id") < 0.9 * 2**bits / vertices)
+    splitters = sample.groupBy("scenario").agg(F.slice(F.sort_array(F.collect_list("place")), 1, 2**bits).alias("cuts"))
+
+    bucketed = keyed.join(F.broadcast(splitters), "scenario", "left").withColumn("bucket", F.lit(0))
+    for step in (2**bit for bit in reversed(range(bits))):
+        bucketed = bucketed.withColumn("bucket", F.expr(f"bucket + if(get(cuts, bucket + {step - 1}) < place, {step}, 0)"))
+    buckets = bucketed.groupBy("scenario", "bucket").agg(
+        F.count("*").cast("double").alias("size"),
+        F.count("true_rank").alias("labels"),
+        F.avg("true_rank").alias("mean"),
+        F.var_pop("true_rank").alias("variance"),
+    )
+
+    size, labels = F.col("size"), F.col("labels")
+    middle = F.sum(size).over(Window.partitionBy("scenario").orderBy("bucket")) - (size - 1) / 2
+    loss = labels * (F.col("variance") + (F.col("mean") - middle) ** 2)
+    displacement = F.least(labels * ((size - 1) / 2) ** 2, size * (size**2 - 1) / 12)
+    terms = buckets.select("scenario", F.nanvl(loss, F.lit(math.inf)).alias("loss"), displacement.alias("displacement"))
+    return terms.groupBy("scenario").sum("loss", "displacement")
