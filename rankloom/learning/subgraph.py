@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rankloom.errors import NotEnoughLabelsError
 from rankloom.functions.columns import pick, unit_hash
 from rankloom.operators.layout import LinkGraph, prepare_graph
 
 
-def sample_subgraph(graph: LinkGraph, fraction: float, seed: int = 0) -> LinkGraph:
+def sample_subgraph(graph: LinkGraph, fraction: float, seed: int = 0, min_labels: int = 10) -> LinkGraph:
     """Sample about ``fraction`` of the vertices and keep all the edges that lead to them.
 
     Weights act through each source's mix of out-edges, which an induced subgraph would distort. So the other
     edges are not dropped but led to one unsampled vertex, where they collapse to one link per source and type.
-    Every kept edge thus keeps its transition probability. Only sampled vertices keep their labels.
+    Every kept edge thus keeps its transition probability. Only sampled vertices keep their labels, and fewer
+    than ``min_labels`` of those are an error.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must lie in (0, 1], got {fraction}")
@@ -22,6 +24,8 @@ def sample_subgraph(graph: LinkGraph, fraction: float, seed: int = 0) -> LinkGra
     def sampled(vertex: str) -> Column:
         return unit_hash(vertex, F.lit(seed)) < fraction
 
+    if (labels := graph.labelled().where(sampled("id")).count()) < min_labels:
+        raise NotEnoughLabelsError(f"the sample has only {labels} true ranks; take a larger fraction than {fraction}")
     # The drain must pass nothing on, so the vertex with the fewest out-edges gives them up to become it.
     drain = graph.vertices.where(~sampled("id")).agg(F.min(F.struct("out_degree", "id")).id).first()[0]
     if drain is None:

@@ -1,7 +1,7 @@
 """Losses, descents, searches and resampling on small graphs."""
 
 import logging
-from unittest.mock import Mock
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -11,14 +11,15 @@ from rankloom.errors import NotEnoughLabelsError
 from rankloom.functions.weights import equal_weights
 from rankloom.learning import loss as loss_module
 from rankloom.learning import screening
-from rankloom.learning.agreement import Outcome, RankAgreement
+from rankloom.learning.agreement import Outcome, RankAgreement, Trial
 from rankloom.learning.descent import DeltaRate, Descent, ProjectedDescent, UnitRate
 from rankloom.learning.loss import SquaredError
 from rankloom.learning.model import Step, WeightModel
+from rankloom.learning.resampling import bootstrap_intervals, refit_together
 from rankloom.learning.screening import estimate_rank_losses
-from rankloom.learning.search import learn_weights
+from rankloom.learning.search import SearchOptions, learn_weights
 from rankloom.learning.subgraph import sample_subgraph
-from rankloom.learning.validation import bootstrap_intervals, cross_validate
+from rankloom.learning.validation import cross_validate
 from rankloom.operators.pagerank import Scenario, link_transitions
 from tests.brute_force import DenseGraph
 from tests.helpers import HALVES, SIX_EDGES, SIX_VERTICES, graph_of, rows_of, skewed_edges
@@ -88,21 +89,26 @@ def test_fits_need_labels(spark):
         cross_validate(graph_of(spark, SIX_EDGES, SIX_VERTICES[:5]))
 
 
-def test_the_estimated_loss_of_a_perfect_fit_is_exact(spark):
+@pytest.mark.parametrize("noise", [0, 2])
+def test_a_fit_too_close_for_any_sketch_gets_its_exact_loss(spark, monkeypatch, noise):
+    monkeypatch.setattr(screening, "SKETCH_BITS", (2, 4))
     edges = skewed_edges()
     dense = DenseGraph.of(edges)
-    graph = graph_of(spark, edges, dense.keyed(dense.positions(HALVES).astype(float)).items())
-    assert estimate_rank_losses(graph, [Scenario(HALVES)]) == [0]
+    dense = dense.with_labels(dense.positions(HALVES) + noise * (dense.ids % 2))
+    graph = graph_of(spark, edges, dense.keyed(dense.labels).items())
+    assert estimate_rank_losses(graph, [Scenario(HALVES)]) == [dense.rank_loss(HALVES)]
 
 
-def test_a_poor_fit_with_many_labels_is_estimated_from_the_first_rounds(spark, monkeypatch):
-    edges = skewed_edges(3000, 30_000)
-    dense = DenseGraph.of(edges, [(vertex, float(vertex)) for vertex in range(3000)])
-    graph, propagate = graph_of(spark, edges, dense.keyed(dense.labels).items()), Mock(wraps=screening.propagate)
-    monkeypatch.setattr(screening, "propagate", propagate)
-    (estimate,) = estimate_rank_losses(graph, [Scenario(HALVES)])
-    assert estimate == pytest.approx(dense.rank_loss(HALVES), rel=0.05)
-    assert estimate != dense.rank_loss(HALVES) and propagate.call_count == 1
+def test_an_estimate_sees_score_that_arrives_late_and_needs_no_sort(spark, monkeypatch):
+    """Two hubs feed half of the labels each, and the one that wins gets its score over a chain of twelve vertices."""
+    edges = [(2000 + target // 1000, target, "1") for target in range(2000)]
+    edges += [(leaf, 2001 if leaf < 3020 else 4000, "1") for leaf in range(3000, 3320)]
+    edges += [(src, dst, "1") for src, dst in pairwise([*range(4000, 4012), 2000])]
+    labels = list(enumerate((np.arange(2000) + np.random.default_rng(0).normal(0, 300, 2000)).argsort().argsort() + 1.0))
+    monkeypatch.delattr(screening, "collect_losses")
+    monkeypatch.setattr(screening, "SKETCH_BITS", (9,))
+    (estimate,) = estimate_rank_losses(graph_of(spark, edges, labels), [Scenario(HALVES)])
+    assert estimate == pytest.approx(DenseGraph.of(edges, labels).rank_loss(HALVES), rel=0.05)
 
 
 def test_models_are_saved_side_by_side(store):
@@ -151,6 +157,30 @@ def test_the_search_ends_at_a_local_optimum_whatever_the_labels(seed):
     assert dense.best_shift_gain(model.weights) <= 0.001 + 1e-12
 
 
+def test_a_search_that_runs_out_of_trials_says_so(caplog):
+    dense = DenseGraph.of(skewed_edges())
+    agreement = InMemoryAgreement(dense.with_labels(dense.positions({"1": 9, "2": 1})), ["1", "2"])
+    with caplog.at_level(logging.WARNING):
+        assert learn_weights(agreement, options=SearchOptions(max_iter=1)).stop_reason == "max_iter"
+    assert "before it had converged" in caplog.text
+
+
+def test_a_point_is_never_ranked_again_just_for_its_correlation(six, monkeypatch):
+    agreement, ranked = RankAgreement(six, tol=0.1), []
+    positions, heavy, light = agreement.positions, {"1": 4, "2": 1}, {"1": 1, "2": 4}
+    monkeypatch.setattr(agreement, "positions", lambda trials, runs: ranked.append(len(runs)) or positions(trials, runs))
+    (first,) = agreement.evaluate([Trial([HALVES, heavy])], leading=2)
+    (second,) = agreement.evaluate([Trial([HALVES, heavy, light])], leading=2)
+    (third,) = agreement.evaluate([Trial([light, {"1": 3, "2": 3}])])
+    assert ranked == [2, 1] and second.covariance is first.covariance
+    assert third.spearman == [second.spearman[2], first.spearman[0]]
+
+
+def test_a_sample_with_too_few_labels_is_refused(six):
+    with pytest.raises(NotEnoughLabelsError, match="larger fraction"):
+        sample_subgraph(six, 0.1)
+
+
 def test_a_subgraph_keeps_the_in_edges_of_its_sample_with_their_probabilities(spark):
     graph = graph_of(spark, skewed_edges(), [(vertex, float(vertex)) for vertex in range(160)])
     sample = sample_subgraph(graph, 0.3)
@@ -161,17 +191,30 @@ def test_a_subgraph_keeps_the_in_edges_of_its_sample_with_their_probabilities(sp
     assert rows_of(part) == rows_of(whole)
 
 
-def test_one_step_refits_spread_like_full_refits(spark):
-    random, edges = np.random.default_rng(1), skewed_edges(400, 6000)
+@pytest.mark.parametrize(("sign", "noise"), [(1, 60), (1, 400), (-1, 400)], ids=["strong", "weak", "negative"])
+def test_shared_refits_equal_refits_over_a_fine_grid(sign, noise):
+    random, dense = np.random.default_rng(1), DenseGraph.of(skewed_edges(400, 6000))
+    labels = sign * dense.positions({"1": 0.65, "2": 0.35}) + random.normal(0, noise, len(dense.ids))
+    places, draws = labels.argsort().argsort(), random.poisson(1, (200, len(labels)))
+
+    def correlations(candidates):
+        def centred(values):
+            return values - (draws @ values / draws.sum(axis=1))[:, None]
+
+        pairs = [(centred(places), centred(dense.positions(weights))) for weights in candidates]
+        return np.array([(draws * x * y).sum(1) / np.sqrt((draws * x * x).sum(1) * (draws * y * y).sum(1)) for x, y in pairs])
+
+    grid = np.linspace(0.01, 0.99, 197)
+    on_grid = grid[correlations([{"1": weight, "2": 1 - weight} for weight in grid]).argmax(axis=0)]
+    refits = refit_together(correlations, HALVES, 0.01)[:, 0]
+    assert refits.std() == pytest.approx(on_grid.std(), rel=0.15)
+    assert np.quantile(refits, [0.025, 0.975]) == pytest.approx(np.quantile(on_grid, [0.025, 0.975]), abs=0.02)
+
+
+def test_labels_that_no_weights_fit_give_a_wide_interval(spark):
+    edges = skewed_edges(400, 6000)
     dense = DenseGraph.of(edges)
-    labels = dense.positions({"1": 0.65, "2": 0.35}) + random.normal(0, 60, len(dense.ids))
-    grid = np.arange(0.4, 0.9, 0.005)
-    true_positions = labels.argsort().argsort() + 1
-    squared_misses = np.array([dense.positions({"1": w, "2": 1 - w}) - true_positions for w in grid]) ** 2
-    full_refits = [grid[(squared_misses @ random.poisson(1, len(labels))).argmin()] for _ in range(300)]
-    best = float(grid[squared_misses.sum(axis=1).argmin()])
-
-    agreement = RankAgreement(graph_of(spark, edges, dense.keyed(labels).items()))
-    interval = bootstrap_intervals(agreement, {"1": best, "2": 1 - best})["1"]
-    assert interval.low < 0.65 < interval.high
-    assert interval.std_error == pytest.approx(np.std(full_refits), rel=0.5)
+    dense = dense.with_labels(np.random.default_rng(1).normal(0, 400, 400) - dense.positions(HALVES))
+    agreement = RankAgreement(graph_of(spark, edges, dense.keyed(dense.labels).items()))
+    interval = bootstrap_intervals(agreement, HALVES)["1"]
+    assert (interval.low, interval.high) == pytest.approx((0.01, 0.99)) and interval.std_error > 0.2

@@ -14,7 +14,7 @@ from rankloom.plans.inputs_sql import CHANGED_EDGES, LISTED_VERTICES, USABLE_EDG
 from rankloom.plans.structure_sql import EXACT_TYPE_REACH
 from rankloom.plans.updates_sql import LABELS_AFTER_UPSERT
 from tests.brute_force import DenseGraph
-from tests.helpers import HALVES, by_id, rows_of
+from tests.helpers import HALVES, by_id, duckdb_over, rows_of
 
 EQUAL = equal_weights(EDGE_TYPES)
 
@@ -211,8 +211,11 @@ def test_refit_after_changes(spark, tables, duck, changed):
     assert_sound_fit(relabelled, CURRENT_WEIGHTS, learning.refit_after_changes(spark, tables).collect())
 
 
-def test_learn_weights_on_subgraph(spark, tables, stored):
-    rows = learning.learn_weights_on_subgraph(spark, tables).collect()
+def test_learn_weights_on_subgraph(spark, data_folder):
+    with duckdb_over(f"{data_folder}/sf0.01") as duck:
+        stored = DenseGraph.from_sql(duck, USABLE_EDGES, LISTED_VERTICES, EDGE_TYPES)
+    rows = learning.learn_weights_on_subgraph(spark, f"{data_folder}/sf0.01").collect()
+    assert rows[0].sample_labelled == pytest.approx(np.count_nonzero(~np.isnan(stored.labels)) / 10, rel=0.2)
     assert rows[0].sample_links < rows[0].graph_links
     assert rows[0].start_spearman == pytest.approx(stored.spearman(EQUAL))
     assert rows[0].final_spearman == pytest.approx(stored.spearman(weights_of(rows)))
