@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.session import scratch_folder
 from rankloom.sources.filesystem import HadoopPath
+from rankloom.sources.text_files import NAMES_TABLE
 
-MAX_NAME_LENGTH = 100
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_line_files(lines: DataFrame, folder: str) -> str:
     """Write ``(file_name, line)`` rows as text, one subfolder per file, and return ``folder``.
 
-    Lines stay in the task that read them, so a large file comes out in several parts. Names are reduced to
-    what any file system accepts.
+    Lines stay in the task that read them, so a large file comes out in several parts. A subfolder is named by a hash,
+    which any file system accepts; the readers find the original names in a table beside them.
     """
-    portable_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "_"), F.lit(MAX_NAME_LENGTH))
-    lines.select(portable_name.alias("file_name"), "line").write.partitionBy("file_name").text(folder)
+    key = F.sha2(F.col("file_name"), 256).alias("file_key")
+    _write_text(lines.select(key, "line"), "file_key", folder)
+    lines.select("file_name").distinct().select(key, "file_name").write.parquet(f"{folder}/{NAMES_TABLE}")
     return folder
 
 
@@ -33,10 +35,27 @@ def deliver(feed: DataFrame, inbox: str, deliveries: int, file_format: str = "pa
     spark = feed.sparkSession
     staging = scratch_folder(spark, "deliveries")
     turn = F.pmod(F.col("_metadata.row_index"), F.lit(deliveries))
-    feed.withColumn("delivery", turn).write.partitionBy("delivery").format(file_format).save(staging)
+    if file_format == "text":
+        _write_text(feed.withColumn("delivery", turn), "delivery", staging)
+    else:
+        feed.withColumn("delivery", turn).write.partitionBy("delivery").format(file_format).save(staging)
     HadoopPath(spark, inbox).make_folder()
     for number in range(deliveries):
         staged = HadoopPath(spark, f"{staging}/delivery={number}")
         if staged.exists() and not staged.move_to(HadoopPath(spark, f"{inbox}/delivery-{number}")):
             raise FileExistsError(f"{inbox} already holds delivery {number}")
         yield number
+
+
+def _write_text(lines: DataFrame, subfolder: str, folder: str) -> None:
+    """Write every ``line`` so that it reads back as it is, wherever it lands.
+
+    Readers drop a byte order mark that opens a file. So lines that start with one go to files of their own, which get
+    a further mark to lose.
+    """
+    marked, task = F.col("line").startswith(BYTE_ORDER_MARK), F.spark_partition_id()
+    opens_file = F.row_number().over(Window.partitionBy(subfolder, "part").orderBy("line")) == 1
+    apart = lines.where(marked).withColumn("part", task + 1).withColumn("later", ~opens_file)
+    guarded = apart.withColumn("line", F.concat(F.when(F.col("later"), "").otherwise(BYTE_ORDER_MARK), "line"))
+    parts = lines.where(~marked).withColumns({"part": F.lit(0), "later": F.lit(True)}).union(guarded)
+    parts.sortWithinPartitions(subfolder, "part", "later").drop("later").write.partitionBy(subfolder, "part").text(folder)

@@ -2,13 +2,13 @@
 
 Vertex lines are ``id<TAB>true rank`` and edge lines ``src<TAB>dst<TAB>type``; further fields are ignored.
 The files are read as plain text because Spark's CSV reader skips blank lines, pads short ones and cannot
-say which field was wrong.
+say which field was wrong. A byte order mark that opens a file is not part of its first line; any other is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,17 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rankloom.errors import MalformedLineError
 from rankloom.functions.columns import finite
+from rankloom.operators.lineage import materialize
+from rankloom.operators.skew import lookup_join
+from rankloom.sources.filesystem import HadoopPath
 
 # An id is an optionally signed run of ASCII digits. A rank may add a point, an exponent and outer spaces.
 ID_PATTERN = r"\A[+-]?[0-9]++\z"
 RANK_PATTERN = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 
+# Where restored files keep their original names, by the ``file_key`` of their folders.
+NAMES_TABLE = "_restored/names"
+
 
 @dataclass(frozen=True)
 class ParsedLines:
@@ -41,7 +47,7 @@ class ParsedLines:
 
 def read_vertices(spark: SparkSession, path: str, *, strict: bool = False) -> ParsedLines:
     """Read vertex files into ``(id, true_rank)``. With ``strict``, fail on an unusable line."""
-    parsed = parse_vertex_lines(read_lines(spark.read, path))
+    parsed = _with_original_names(parse_vertex_lines(read_lines(spark.read, path), once=True), path)
     return parsed.require_clean() if strict else parsed
 
 
@@ -52,7 +58,7 @@ def read_edges(
 
     If ``edge_types`` is given, a line of any other type is unusable too.
     """
-    parsed = parse_edge_lines(read_lines(spark.read, path), edge_types)
+    parsed = _with_original_names(parse_edge_lines(read_lines(spark.read, path), edge_types, once=True), path)
     return parsed.require_clean() if strict else parsed
 
 
@@ -62,19 +68,19 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return text.select(F.col("_metadata.file_path").alias("file_name"), "line")
 
 
-def parse_vertex_lines(lines: DataFrame) -> ParsedLines:
-    """Parse the ``line`` column of a table of vertex lines."""
+def parse_vertex_lines(lines: DataFrame, *, once: bool = False) -> ParsedLines:
+    """Parse the ``line`` column of a table of vertex lines: now and ``once``, or whenever a result is read."""
     parsed = _parse(lines, id=_id(_field(0)), true_rank=_rank(_field(1)))
     reason = (
         F.when(F.col("too_short"), "too_few_fields")
         .when(F.col("id").isNull(), "bad_id")
         .when(F.col("true_rank").isNull(), "bad_rank")
     )
-    return _sort_out(lines, parsed.withColumn("reason", reason), "vertex", ["id", "true_rank"])
+    return _sort_out(lines, parsed.withColumn("reason", reason), "vertex", ["id", "true_rank"], once)
 
 
-def parse_edge_lines(lines: DataFrame, edge_types: Collection[str] | None = None) -> ParsedLines:
-    """Parse the ``line`` column of a table of edge lines. Types are kept exactly as written."""
+def parse_edge_lines(lines: DataFrame, edge_types: Collection[str] | None = None, *, once: bool = False) -> ParsedLines:
+    """The same for edge lines. Types are kept exactly as written."""
     parsed = _parse(lines, src=_id(_field(0)), dst=_id(_field(1)), edge_type=_field(2))
     reason = (
         F.when(F.col("too_short"), "too_few_fields")
@@ -83,7 +89,17 @@ def parse_edge_lines(lines: DataFrame, edge_types: Collection[str] | None = None
     )
     if edge_types is not None:
         reason = reason.when(~F.col("edge_type").isin(list(edge_types)), "unweighted_type")
-    return _sort_out(lines, parsed.withColumn("reason", reason), "edge", ["src", "dst", "edge_type"])
+    return _sort_out(lines, parsed.withColumn("reason", reason), "edge", ["src", "dst", "edge_type"], once)
+
+
+def _with_original_names(parsed: ParsedLines, path: str) -> ParsedLines:
+    spark, table = parsed.rows.sparkSession, f"{path}/{NAMES_TABLE}"
+    if not HadoopPath(spark, table).exists():
+        return parsed
+    key = F.regexp_extract("file_name", ".*/file_key=([0-9a-f]+)/", 1)
+    keyed = parsed.rejected.withColumn("file_key", key).drop("file_name")
+    named = lookup_join(keyed, spark.read.parquet(table), ["file_key"], "left")
+    return replace(parsed, rejected=named.select(parsed.rejected.columns))
 
 
 def _field(index: int) -> Column:
@@ -106,8 +122,10 @@ def _parse(lines: DataFrame, **values: Column) -> DataFrame:
     return split.select(*lines.columns, F.inline(F.array(record)))
 
 
-def _sort_out(lines: DataFrame, parsed: DataFrame, file_kind: str, columns: list[str]) -> ParsedLines:
+def _sort_out(lines: DataFrame, parsed: DataFrame, file_kind: str, columns: list[str], once: bool) -> ParsedLines:
     sound = F.col("reason").isNull()
+    if once:
+        parsed = materialize(parsed.select(*columns, "reason", *[F.when(~sound, lines[c]).alias(c) for c in lines.columns]))
     return ParsedLines(
         rows=parsed.where(sound).select(columns),
         rejected=parsed.where(~sound).select(F.lit(file_kind).alias("file_kind"), *lines.columns, "reason"),

@@ -63,6 +63,22 @@ def test_every_line_of_the_files_is_a_row_or_rejected(spark, tmp_path, read, sou
     assert rows_of(parsed.rejected, "line", "reason") == sorted([*faulty.items()] * 2)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_neither_a_files_name_nor_a_lines_place_decides_its_fate(spark, tmp_path, step):
+    names = ["f.tsv._COPYING_", "a" + "x" * 200, "b" + "x" * 200, "a b", "a_b"]
+    lines = [(0, name, line) for name in names for line in ["\ufeff1\t2\t1", "\ufeff1\t2\t1", "3\t4\t1"][::step]]
+    parsed = read_edges(spark, write_line_files(table(spark, "edge_lines", lines).coalesce(1), str(tmp_path / "files")))
+    assert rows_of(parsed.rows) == [(3, 4, "1")] * len(names)
+    assert rows_of(parsed.rejected, "file_name", "line") == sorted((name, "\ufeff1\t2\t1") for name in names * 2)
+
+
+def test_files_are_read_once(spark, tmp_path):
+    (tmp_path / "edges.tsv").write_text("1\t2\t1\nbad\n")
+    parsed = read_edges(spark, str(tmp_path))
+    (tmp_path / "edges.tsv").write_text("")
+    assert (parsed.rows.count(), parsed.rejected.count()) == (1, 1)
+
+
 def test_types_without_a_weight_are_rejected_on_request(spark):
     parsed = parse_edge_lines(lines_table(spark, SOUND_EDGE_LINES), edge_types=["1"])
     assert rows_of(parsed.rows) == [(1, -2, "1"), (1, 2, "1")]
