@@ -5,52 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.columns import sum_or_zero
-from rankloom.operators.changes import (
-    LABEL_COLUMNS,
-    latest_labels,
-    rejected_changes,
-    signed_copies,
-    split_off_touched,
-    usable_changes,
-)
-from rankloom.operators.graph import EDGE_KEY, collapse_edges, listed_vertices, usable_edges
+from rankloom.operators.changes import LABEL_COLUMNS, latest_labels, rejected_changes, signed_copies, usable_changes
+from rankloom.operators.graph import EDGE_KEY, collapse_edges, counted_edges, listed_vertices, usable_edges
 from rankloom.operators.lineage import materialize, temporary_checkpoints
+from rankloom.sources.keyed import MergeRule
 from rankloom.sources.store import Snapshot, TableStore
 
+EDGE_COPIES = MergeRule(EDGE_KEY, shown_by="copies")
+
 
 def store_edges(edges: DataFrame, store: TableStore) -> Snapshot:
     """Publish ``edges``, one row per distinct typed edge with its ``copies``, as a fresh start for merges."""
-    table = collapse_edges(usable_edges(edges)).withColumn("copies_before", F.col("copies"))
-    return store.publish({"edges": table}, retire=["early_removes", "seen_changes", "rejected_changes"])
+    table = counted_edges(usable_edges(edges)).selectExpr(*EDGE_KEY, "copies AS copies_before", "copies")
+    history = ["last_merge", "seen_changes", "rejected_changes"]
+    return store.publish({"edges": table}, retire=history, rules={"edges": EDGE_COPIES})
 
 
 def merge_edges(changes: DataFrame, store: TableStore) -> Snapshot:
     """Insert, update and delete rows of ``edges``; ``copies_before`` gives each count before this merge.
 
-    ``seen_changes`` remembers the change ids, so that none is applied twice. ``early_removes`` holds removes
-    that found nothing to remove, so that they still cancel an add in a later feed. Unusable changes go to
-    ``rejected_changes``.
+    Only the net changes are written, as an increment, and the stored edges are not even read. A remove that finds
+    nothing to remove still cancels an add in a later feed. ``seen_changes`` remembers the change ids, so that none is
+    applied twice. Unusable changes go to ``rejected_changes``.
     """
     stored = store.snapshot()
+    if stored.rule("edges") is None:
+        raise FileNotFoundError(f"no edges to merge into are stored in {store.root}")
     with temporary_checkpoints():
         fresh = materialize(_unseen(changes, stored, "seen_changes", "change_id"))
         if fresh.isEmpty():
             return stored
-        edges = stored.read("edges").withColumn("copies_before", F.col("copies"))
-        touched, untouched = split_off_touched(edges, fresh, ["src", "dst"])
-        signed = usable_changes(fresh).select(*EDGE_KEY, signed_copies())
-        entries = touched.unionByName(signed, allowMissingColumns=True)
-        if "early_removes" in stored.tables:
-            entries = entries.unionByName(stored.read("early_removes"), allowMissingColumns=True)
-        totals = [sum_or_zero(column).alias(column) for column in ("copies_before", "copies")]
-        merged = materialize(entries.groupBy(EDGE_KEY).agg(*totals))
-        remaining = merged.where(F.col("copies") > 0).unionByName(untouched)
-        early_removes = merged.where(F.col("copies") < 0).drop("copies_before")
-        return store.publish(
-            replace={"edges": remaining, "early_removes": early_removes},
-            append={"seen_changes": fresh.select("change_id"), "rejected_changes": rejected_changes(fresh)},
-        )
+        net = collapse_edges(usable_changes(fresh).select(*EDGE_KEY, signed_copies()))
+        increment = net.selectExpr(*EDGE_KEY, "0L AS copies_before", "copies")
+        if "last_merge" in stored.tables:
+            increment = increment.union(stored.read("last_merge").selectExpr(*EDGE_KEY, "copies", "0L"))
+        logs = {"seen_changes": fresh.select("change_id"), "rejected_changes": rejected_changes(fresh)}
+        return store.publish(replace={"last_merge": net}, append={"edges": increment, **logs})
 
 
 def store_labels(vertices: DataFrame, store: TableStore) -> Snapshot:

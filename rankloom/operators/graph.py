@@ -44,6 +44,11 @@ def fail_on_unweighted_type() -> Column:
     return F.raise_error(F.format_string("no weight for edge type '%s'", "edge_type"))
 
 
+def counted_edges(edges: DataFrame) -> DataFrame:
+    """Just the key and the ``copies`` of every row."""
+    return edges.select(*EDGE_KEY, copies_of(edges).alias("copies"))
+
+
 def collapse_edges(edges: DataFrame) -> DataFrame:
     """One row per distinct typed edge, with its number of ``copies``."""
     return edges.groupBy(EDGE_KEY).agg(F.sum(copies_of(edges)).alias("copies"))
@@ -104,16 +109,25 @@ def profile_text(profile: str = "profile") -> Column:
 
 def structured_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Every vertex with its ``true_rank``, ``out_degree`` and ``profile``, which is empty at a dead end."""
+    return described_vertices(edges, vertices).drop("in_degree", "out_links")
+
+
+def described_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The ``structured_vertices`` with their ``in_degree`` and ``out_links``, the rows of ``edges`` that leave them."""
     out_type = F.when(F.col("outgoing"), F.col("edge_type")).alias("edge_type")
-    per_type = (
-        vertex_mentions(edges, vertices)
-        .groupBy("id", out_type)
-        .agg(F.min("true_rank").alias("true_rank"), F.sum(_outgoing_copies()).alias("n"))
+    mentions = vertex_mentions(edges, vertices).groupBy("id", out_type)
+    per_type = mentions.agg(
+        F.min("true_rank").alias("true_rank"),
+        F.sum(_outgoing_copies()).alias("n"),
+        F.sum("copies").alias("ends"),
+        F.count_if("outgoing").alias("out_links"),
     )
     return per_type.groupBy("id").agg(
         F.min("true_rank").alias("true_rank"),
         sum_or_zero("n").alias("out_degree"),
         F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("edge_type", "n")))).alias("profile"),
+        (sum_or_zero("ends") - sum_or_zero("n")).alias("in_degree"),
+        F.sum("out_links").alias("out_links"),
     )
 
 

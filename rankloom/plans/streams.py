@@ -58,5 +58,4 @@ def _replay(job: StreamJob, feed: DataFrame, file_format: str = "parquet") -> Da
     state_partitions = partition_count(feed.sparkSession, feed.count())
     for _ in deliver(feed, job.inbox, DELIVERIES, file_format):
         job.start(state_partitions=state_partitions).awaitTermination()
-    job.compact()
     return job.result()

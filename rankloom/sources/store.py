@@ -7,7 +7,8 @@ and a job may read the very table that it is replacing. Nothing is ever overwrit
     <root>/manifests/00000002.json
     <root>/data/00000002-<random>/<table>/part-....parquet
 
-A store expects one writer at a time.
+A keyed table has its ``MergeRule`` in the manifest, so every reader sees one row per key however many
+increments were appended. A store expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,18 +17,24 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rankloom.errors import ConcurrentWriteError
+from rankloom.operators.layout import partition_count
 from rankloom.sources.filesystem import HadoopPath
+from rankloom.sources.keyed import MergeRule, read_buckets, write_buckets
 from rankloom.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
+# This many increments of a keyed table are combined into one, or into its base if they reach this share of it.
+MAX_INCREMENTS = 16
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -42,15 +49,44 @@ class Snapshot:
         """The folders that make up a table, relative to the store's root."""
         return self.tables[table]["folders"] if table in self.tables else []
 
-    def read(self, table: str) -> DataFrame:
-        if table not in self.tables:
-            raise FileNotFoundError(f"no table {table!r} is published in {self.store.root}")
-        return self._read(self.folders(table), StructType.fromJson(self.tables[table]["schema"]))
+    def rule(self, table: str) -> MergeRule | None:
+        """How a keyed table merges its rows; ``None`` for any other."""
+        return MergeRule(**rule) if (rule := self.tables.get(table, {}).get("rule")) else None
+
+    def read(self, table: str, plus: DataFrame | None = None) -> DataFrame:
+        """A table as published, or as it would be with the rows ``plus`` appended."""
+        schema, rule = self._schema(table), self.rule(table)
+        appended = self._read(self.folders(table)[bool(rule) :], schema)
+        if plus is not None:
+            appended = appended.unionByName(plus)
+        if rule is None:
+            return appended
+        if plus is None and len(self.folders(table)) == 1:
+            return rule.shown(self._read(self.folders(table), schema))
+        return rule.shown(rule.overlay(self._base(table), appended, self.tables[table]["buckets"]))
+
+    def look_up(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table for the distinct keys of ``wanted``, with counts below 0 as they are."""
+        schema, rule = self._schema(table), self.rule(table)
+        keys = wanted.select([wanted[key].cast(schema[key].dataType) for key in rule.keys])
+        in_place = keys.repartition(self.tables[table]["buckets"], *rule.keys).hint("merge")
+        parts = self._base(table, keys), self._read(self.folders(table)[1:], schema)
+        base, increments = (part.join(in_place, list(rule.keys), "left_semi") for part in parts)
+        return rule.combine(base.union(increments))
 
     def read_all(self, schema: str | StructType) -> DataFrame:
         """All tables as one, in a store that holds only the like tables of ``publish_split``."""
         return self._read([folder for table in self.tables for folder in self.folders(table)], schema)
 
+    def _schema(self, table: str) -> StructType:
+        if table not in self.tables:
+            raise FileNotFoundError(f"no table {table!r} is published in {self.store.root}")
+        return StructType.fromJson(self.tables[table]["schema"])
+
+    def _base(self, table: str, wanted: DataFrame | None = None) -> DataFrame:
+        path, buckets = self.store.path_of(self.folders(table)[0]), self.tables[table]["buckets"]
+        return read_buckets(self.store.spark, path, self._schema(table), self.rule(table).keys, buckets, wanted)
+
     def _read(self, folders: Sequence[str], schema: str | StructType) -> DataFrame:
         spark, paths = self.store.spark, [f"{self.store.root}/{folder}" for folder in folders]
         return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
@@ -83,17 +119,41 @@ class TableStore:
         append: Mapping[str, DataFrame] | None = None,
         retire: Collection[str] = (),
         info: Mapping[str, Any] | None = None,
+        rules: Mapping[str, MergeRule] | None = None,
     ) -> Snapshot:
-        """Replace, append to and stop listing tables, and set ``info`` values, all as one new version."""
-        base, append = self.snapshot(), append or {}
+        """Replace, append to and stop listing tables, and set ``info`` values, all as one new version.
+
+        A table that is replaced and has one of the ``rules`` becomes a keyed table.
+        """
+        base = self.snapshot()
         folder = self._new_folder(base)
         tables = {name: table for name, table in base.tables.items() if name not in retire}
-        for name, frame in {**(replace or {}), **append}.items():
-            frame.write.parquet(f"{self.root}/{folder}/{name}")
-            kept = base.folders(name) if name in append else []
-            tables[name] = {"schema": frame.schema.jsonValue(), "folders": [*kept, f"{folder}/{name}"]}
+        for name, frame in (replace or {}).items():
+            if rule := (rules or {}).get(name):
+                buckets = partition_count(self.spark, frame.count())
+                rows = rule.combine(frame).repartition(buckets, *rule.keys)
+                tables[name] = self._write_base(rows, f"{folder}/{name}", rule, buckets)
+            else:
+                tables[name] = self._write(frame, f"{folder}/{name}")
+        for name, frame in (append or {}).items():
+            if base.rule(name) and len(base.folders(name)) >= MAX_INCREMENTS:
+                tables[name] = self._combine(base, name, f"{folder}/{name}", frame)
+            else:
+                tables[name] = self._write(frame, f"{folder}/{name}", base.tables.get(name))
         return self._commit(base, tables, info)
 
+    def compact(self) -> Snapshot:
+        """Fold all increments into their bases. Readers see the same rows, a little faster."""
+        base = self.snapshot()
+        folder = self._new_folder(base)
+        scattered = [name for name in base.tables if base.rule(name) and len(base.folders(name)) > 1]
+        folded = {name: self._combine(base, name, f"{folder}/{name}") for name in scattered}
+        return self._commit(base, {**base.tables, **folded}, info=None) if folded else base
+
+    def path_of(self, folder: str) -> str:
+        """The absolute path of a folder that a manifest lists."""
+        return HadoopPath(self.spark, f"{self.root}/{folder}").qualified()
+
     def publish_split(self, frame: DataFrame, index: str, names: Sequence[str]) -> Snapshot:
         """Replace several tables in one write: a row goes to ``names[row[index]]``. Others stay untouched."""
         base = self.snapshot()
@@ -115,6 +175,30 @@ class TableStore:
         written = [f"data/{name}/{table}" for name in finished for table in self._children(f"data/{name}")]
         return [folder for folder in written if folder not in needed and not folder.endswith("/_SUCCESS")]
 
+    def _write(self, rows: DataFrame, folder: str, earlier: dict | None = None) -> dict:
+        rows.write.parquet(f"{self.root}/{folder}")
+        table = earlier or {"schema": rows.schema.jsonValue(), "folders": []}
+        return {**table, "folders": [*table["folders"], folder]}
+
+    def _write_base(self, rows: DataFrame, folder: str, rule: MergeRule, buckets: int) -> dict:
+        write_buckets(rows, self.path_of(folder), rule.keys, buckets)
+        return {"schema": rows.schema.toNullable().jsonValue(), "folders": [folder], "rule": asdict(rule), "buckets": buckets}
+
+    def _combine(self, base: Snapshot, name: str, folder: str, more: DataFrame | None = None) -> dict:
+        """Combine the increments of a keyed table. Unless they come with ``more`` and are small, the base joins them."""
+        table, rule, schema = base.tables[name], base.rule(name), base._schema(name)
+        first, *later = table["folders"]
+        increments = base._read(later, schema) if more is None else base._read(later, schema).unionByName(more)
+        old_rows, new_rows = base._read([first], schema).count(), increments.count()
+        if more is not None and new_rows < REWRITE_SHARE * old_rows:
+            return self._write(rule.combine(increments), folder, {**table, "folders": [first]})
+
+        buckets, needed = table["buckets"], partition_count(self.spark, old_rows + new_rows)
+        rows = rule.overlay(base._base(name), increments, buckets)
+        if needed >= 2 * buckets:
+            rows, buckets = rows.repartition(needed, *rule.keys), needed
+        return self._write_base(rows, folder, rule, buckets)
+
     def _children(self, folder: str) -> list[str]:
         return HadoopPath(self.spark, f"{self.root}/{folder}").children()
 

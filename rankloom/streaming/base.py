@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,11 +15,10 @@ from rankloom.operators.changes import usable_changes
 from rankloom.operators.lineage import temporary_checkpoints
 from rankloom.session import sql_settings
 from rankloom.sources.filesystem import HadoopPath
+from rankloom.sources.keyed import MergeRule
 from rankloom.sources.store import Snapshot, TableStore
 from rankloom.sources.tables import SCHEMAS
 
-MAX_INCREMENTS = 16
-
 # A redelivery may come at any time, so change ids are remembered for good. RocksDB keeps them off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,15 +33,14 @@ class StreamJob(ABC):
     """Reads the files that land under ``inbox`` and publishes to ``store`` after each batch.
 
     A batch's tables and its number are published in one step, so a batch that is replayed after a crash is
-    recognized and skipped. The tables in ``combiners`` are not rewritten for every batch: the batch appends its
-    increment, ``current`` combines the increments, and once there are many they are combined on disk. The
-    tables in ``logs`` are only ever appended to.
+    recognized and skipped. A batch only appends to the keyed tables in ``rules`` and to the tables in ``logs``, so
+    its cost follows its own size, and the store shows one row per key after every batch.
     """
 
     inbox: str
     store: TableStore
 
-    combiners: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]]
+    rules: ClassVar[Mapping[str, MergeRule]]
     logs: ClassVar[Sequence[str]] = ()
 
     @abstractmethod
@@ -55,7 +53,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
-        """A batch's increments for the tables in ``combiners`` and ``logs``, and the new content of any others."""
+        """A batch's increments for the tables in ``rules`` and ``logs``, and the new content of any others."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -65,17 +63,6 @@ class StreamJob(ABC):
     def progress_folder(self) -> str:
         return f"{self.store.root}/progress"
 
-    def current(self, table: str) -> DataFrame:
-        """One of the tables in ``combiners``, with its increments combined."""
-        stored = self.store.snapshot()
-        return self.combiners[table](stored.read(table)) if len(stored.folders(table)) > 1 else stored.read(table)
-
-    def compact(self) -> None:
-        """Combine all increments on disk, so that any reader sees plain tables. The stream must be stopped."""
-        stored = self.store.snapshot()
-        if scattered := [table for table in self.combiners if len(stored.folders(table)) > 1]:
-            self.store.publish({table: self.current(table) for table in scattered})
-
     def start(
         self, every: str | None = None, max_files_per_batch: int | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
@@ -102,7 +89,7 @@ class StreamJob(ABC):
         """Publish the initial tables, or make sure that the stored ones go with this job and its progress."""
         info, job = self.store.snapshot().info, type(self).__name__
         if "stream" not in info:
-            self.store.publish(self.initial_tables(), info={"stream": job, "batch_id": -1})
+            self.store.publish(self.initial_tables(), info={"stream": job, "batch_id": -1}, rules=self.rules)
         elif info["stream"] != job:
             raise StateMismatchError(f"{self.store.root} belongs to a {info['stream']}, not a {job}")
         elif info["batch_id"] >= 0 and not HadoopPath(self.store.spark, self.progress_folder).exists():
@@ -115,14 +102,8 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         with temporary_checkpoints():
-            replace, append = {}, {}
-            for name, rows in self.process(batch, stored).items():
-                if name in self.combiners and len(stored.folders(name)) >= MAX_INCREMENTS:
-                    replace[name] = self.combiners[name](stored.read(name).unionByName(rows))
-                elif name in self.combiners or name in self.logs:
-                    append[name] = rows
-                else:
-                    replace[name] = rows
+            replace = self.process(batch, stored)
+            append = {name: replace.pop(name) for name in (*self.rules, *self.logs) if name in replace}
             self.store.publish(replace, append, info={"batch_id": batch_id})
 
 

@@ -8,29 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rankloom.operators.changes import hourly_activity, signed_copies, split_off_touched
-from rankloom.operators.graph import EDGE_KEY, collapse_edges, edge_type_counts, usable_edges
+from rankloom.jobs.merges import EDGE_COPIES
+from rankloom.operators.changes import hourly_activity, signed_copies
+from rankloom.operators.graph import EDGE_KEY, collapse_edges, counted_edges, edge_type_counts, usable_edges
 from rankloom.operators.lineage import materialize
+from rankloom.sources.keyed import MergeRule
 from rankloom.sources.store import Snapshot
 from rankloom.sources.tables import SCHEMAS, small_table
 from rankloom.sources.text_files import parse_edge_lines, read_lines
 from rankloom.streaming.base import StreamJob, distinct_edge_changes
 
 
-def _add_counts(increments: DataFrame) -> DataFrame:
-    return increments.groupBy("src", "edge_type").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
-
-
-def _add_hours(increments: DataFrame) -> DataFrame:
-    totals = [F.sum(column).alias(column) for column in ("adds", "removes", "late")]
-    return increments.groupBy("hour_start", "edge_type").agg(*totals)
-
-
 @dataclass(frozen=True)
 class EdgeFileIngest(StreamJob):
     """Collapses tab-separated edge files into ``edges``. Malformed lines go to ``quarantine``."""
 
-    combiners = {"edges": collapse_edges}
+    rules = {"edges": EDGE_COPIES}
     logs = ("quarantine",)
 
     def source(self, reader: DataStreamReader) -> DataFrame:
@@ -41,11 +34,11 @@ class EdgeFileIngest(StreamJob):
         return self.process(no_lines, self.store.snapshot())
 
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
-        parsed = parse_edge_lines(batch)
+        parsed = parse_edge_lines(batch, once=True)
         return {"edges": collapse_edges(parsed.rows), "quarantine": parsed.rejected}
 
     def result(self) -> DataFrame:
-        return self.current("edges")
+        return self.store.read("edges")
 
 
 @dataclass(frozen=True)
@@ -57,33 +50,32 @@ class TypeCountStream(StreamJob):
 
     edges: DataFrame
 
-    combiners = {"balances": collapse_edges, "counts": _add_counts}
+    rules = {"balances": EDGE_COPIES, "counts": MergeRule(["src", "edge_type"], shown_by="n")}
 
     def source(self, reader: DataStreamReader) -> DataFrame:
         return distinct_edge_changes(reader, self.inbox)
 
     def initial_tables(self) -> dict[str, DataFrame]:
-        edges = usable_edges(self.edges)
-        return {"balances": collapse_edges(edges), "counts": edge_type_counts(edges)}
+        edges = counted_edges(usable_edges(self.edges))
+        return {"balances": edges, "counts": edges.selectExpr("src", "edge_type", "copies AS n")}
 
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
         net = materialize(collapse_edges(batch.select(*EDGE_KEY, signed_copies())))
-        touched, _ = split_off_touched(stored.read("balances"), net, ["src", "dst"])
-        earlier = collapse_edges(touched).withColumnRenamed("copies", "before")
+        earlier = stored.look_up("balances", net).withColumnRenamed("copies", "before")
         before, zero = F.coalesce("before", F.lit(0)), F.lit(0)
         gained = F.greatest(before + F.col("copies"), zero) - F.greatest(before, zero)
         effects = net.join(earlier, EDGE_KEY, "left").withColumn("copies", gained)
         return {"balances": net, "counts": edge_type_counts(effects)}
 
     def result(self) -> DataFrame:
-        return self.current("counts")
+        return self.store.read("counts")
 
 
 @dataclass(frozen=True)
 class HourlyChangeStream(StreamJob):
     """Counts adds, removes and late arrivals per hour and type in ``hours``. A late change corrects its hour."""
 
-    combiners = {"hours": _add_hours}
+    rules = {"hours": MergeRule(["hour_start", "edge_type"])}
 
     def source(self, reader: DataStreamReader) -> DataFrame:
         return distinct_edge_changes(reader, self.inbox)
@@ -92,7 +84,7 @@ class HourlyChangeStream(StreamJob):
         return {"hours": hourly_activity(small_table(self.store.spark, [], SCHEMAS["edge_changes"]))}
 
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
-        return {"hours": hourly_activity(batch)}
+        return {"hours": materialize(hourly_activity(batch))}
 
     def result(self) -> DataFrame:
-        return self.current("hours")
+        return self.store.read("hours")

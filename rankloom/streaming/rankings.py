@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rankloom.functions.columns import best_score_first
-from rankloom.operators.changes import latest_labels, signed_copies, split_off_touched
-from rankloom.operators.graph import EDGE_KEY, collapse_edges, usable_edges
+from rankloom.jobs.merges import EDGE_COPIES
+from rankloom.operators.changes import latest_labels, signed_copies
+from rankloom.operators.graph import EDGE_KEY, collapse_edges, counted_edges, usable_edges
 from rankloom.operators.layout import prepare_graph
 from rankloom.operators.lineage import materialize
 from rankloom.operators.ordering import first_rows, with_positions
 from rankloom.operators.pagerank import Scenario, pagerank_many
+from rankloom.sources.keyed import MergeRule
 from rankloom.sources.store import Snapshot
 from rankloom.sources.tables import SCHEMAS, small_table
 from rankloom.streaming.base import StreamJob, distinct_edge_changes
@@ -24,13 +26,8 @@ RESIDUAL_SCHEMA = (
 )
 
 
-def _latest_residuals(increments: DataFrame) -> DataFrame:
-    residual = F.struct("changed_at", "update_id", "true_rank", "position", "rank_residual")
-    return increments.groupBy("id").agg(F.max(residual).alias("latest")).select("id", "latest.*")
-
-
-def _scores(edges: DataFrame, vertices: DataFrame, scenario: Scenario) -> DataFrame:
-    graph = prepare_graph(usable_edges(edges, scenario.weights), vertices, scenario.weights)
+def _scores(edges: DataFrame, vertices: DataFrame, scenario: Scenario, collapsed: bool = False) -> DataFrame:
+    graph = prepare_graph(usable_edges(edges, scenario.weights), vertices, scenario.weights, collapsed=collapsed)
     return pagerank_many(graph, [scenario]).select("id", "score")
 
 
@@ -42,7 +39,7 @@ class ResidualStream(StreamJob):
     vertices: DataFrame
     scenario: Scenario
 
-    combiners = {"residuals": _latest_residuals}
+    rules = dict.fromkeys(["ranking", "residuals"], MergeRule(["id"], latest=True))
 
     def source(self, reader: DataStreamReader) -> DataFrame:
         return reader.schema(SCHEMAS["rank_changes"]).parquet(self.inbox)
@@ -52,12 +49,12 @@ class ResidualStream(StreamJob):
         return {"ranking": ranking, "residuals": small_table(self.store.spark, [], RESIDUAL_SCHEMA)}
 
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
-        positions, _ = split_off_touched(stored.read("ranking").select("id", "position"), batch, ["id"])
-        checked = latest_labels(batch).join(positions, "id", "left")
+        labels = materialize(latest_labels(batch))
+        checked = labels.join(stored.look_up("ranking", labels).select("id", "position"), "id", "left")
         return {"residuals": checked.withColumn("rank_residual", (F.col("true_rank") - F.col("position")) ** 2)}
 
     def result(self) -> DataFrame:
-        return self.current("residuals").drop("changed_at")
+        return self.store.read("residuals").drop("changed_at")
 
 
 @dataclass(frozen=True)
@@ -72,21 +69,21 @@ class TopRankingStream(StreamJob):
     scenario: Scenario
     size: int = 100
 
-    combiners = {"balances": collapse_edges}
+    rules = {"balances": EDGE_COPIES}
 
     def source(self, reader: DataStreamReader) -> DataFrame:
         return distinct_edge_changes(reader, self.inbox)
 
     def initial_tables(self) -> dict[str, DataFrame]:
-        return {"balances": collapse_edges(usable_edges(self.edges))}
+        return {"balances": counted_edges(usable_edges(self.edges))}
 
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
         net = materialize(collapse_edges(batch.select(*EDGE_KEY, signed_copies())))
-        return {"balances": net, "top": self._top(stored.read("balances").unionByName(net))}
+        return {"balances": net, "top": self._top(stored.read("balances", plus=net))}
 
     def result(self) -> DataFrame:
         stored = self.store.snapshot()
         return stored.read("top") if "top" in stored.tables else self._top(stored.read("balances"))
 
     def _top(self, balances: DataFrame) -> DataFrame:
-        return first_rows(_scores(balances, self.vertices, self.scenario), best_score_first(), self.size)
+        return first_rows(_scores(balances, self.vertices, self.scenario, collapsed=True), best_score_first(), self.size)

@@ -7,11 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rankloom.errors import StateMismatchError
-from rankloom.operators import changes
 from rankloom.operators.pagerank import Scenario
 from rankloom.session import sql_settings
+from rankloom.sources import store as store_module
 from rankloom.sources.store import TableStore
-from rankloom.streaming import base
 from rankloom.streaming.edges import EdgeFileIngest, HourlyChangeStream, TypeCountStream
 from rankloom.streaming.rankings import ResidualStream, TopRankingStream
 from tests.helpers import HALVES, edge_changes, rank_changes, rows_of, table
@@ -29,13 +28,12 @@ def land(job, feed):
 
 
 def test_counts_ignore_redeliveries_and_removes_of_absent_edges(spark, inbox, store, monkeypatch):
-    monkeypatch.setattr(base, "MAX_INCREMENTS", 2)
-    monkeypatch.setattr(changes, "MAX_BROADCAST_CHANGES", 1)
+    monkeypatch.setattr(store_module, "MAX_INCREMENTS", 2)
     job = TypeCountStream(inbox, store, table(spark, "typed_edges", [(1, 2, "a"), (4, 2, "b"), (None, 2, "a")]))
     early_remove, add = (1, "remove", 1, 3, "a"), (2, "add", 1, 2, "a")
 
     land(job, edge_changes(spark, [early_remove, add, add, (3, "touch", 1, 2, "a")]))
-    assert rows_of(job.result()) == [(1, "a", 2), (4, "b", 1)]
+    assert rows_of(store.read("counts")) == [(1, "a", 2), (4, "b", 1)]
     land(job, edge_changes(spark, [add, (4, "remove", 4, 2, "b")]))
     assert rows_of(store.read("counts")) == [(1, "a", 2)]
     land(job, edge_changes(spark, [early_remove, (5, "add", 1, 3, "a"), (6, "add", 1, 3, "a")]))
@@ -76,7 +74,7 @@ def test_edge_files_are_ingested_one_batch_at_a_time(inbox, store):
     job.catch_up()
     assert store.snapshot().info["batch_id"] == 1
     assert rows_of(job.result()) == [(1, 2, "x", 3)]
-    job.compact()
+    store.compact()
     assert rows_of(store.read("edges")) == rows_of(job.result()) == [(1, 2, "x", 3)]
     ((file_name, reason),) = rows_of(store.read("quarantine"), "file_name", "reason")
     assert file_name.endswith("b.tsv") and reason == "bad_id"
@@ -97,6 +95,7 @@ def test_residuals_follow_the_latest_revision_not_the_last_to_arrive(spark, inbo
     land(job, rank_changes(spark, [(1, 20, 1, 5.0), (2, 20, 2, 1.0), (3, 20, 7, 1.0), (4, 20, None, 1.0)]))
     land(job, rank_changes(spark, [(5, 19, 1, 2.0), (6, 21, 2, None)]))
     assert rows_of(job.result()) == [(1, 1, 5.0, 2, 9.0), (2, 6, None, 1, None), (7, 3, 1.0, None, None)]
+    assert rows_of(store.read("residuals"), "id", "update_id") == [(1, 1), (2, 6), (7, 3)]
 
 
 def test_the_top_list_is_published_after_every_batch(spark, inbox, store):
