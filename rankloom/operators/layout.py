@@ -251,7 +251,6 @@ def _planner(spark: SparkSession, partitions: int) -> SparkSession:
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             # Every round has the same plan: compile it once and spend no time on inferring filters for it.
             "spark.sql.codegen.useIdInClassName": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.constraintPropagation.enabled": "false",
             # Sparse ids and probabilities hardly compress, and the cache is read every round.
             "spark.sql.inMemoryColumnarStorage.compressed": "false",

@@ -15,9 +15,9 @@ _written_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("written_in_s
 _planner: ContextVar[SparkSession | None] = ContextVar("planner", default=None)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and keep its rows in the shared folder."""
-    saved = _checkpoint(frame, eager=True)
+def materialize(frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute a frame now and keep its rows in the shared folder, optionally in place of the shuffles it read."""
+    saved = _checkpoint(frame, eager=True, free_shuffles=free_shuffles)
     if (written := _written_in_scope.get()) is not None:
         written.append(saved)
     return saved
@@ -67,9 +67,13 @@ def as_planned(frame: DataFrame) -> DataFrame:
     return _moved(frame, _planner.get() or frame.sparkSession)
 
 
-def _checkpoint(frame: DataFrame, eager: bool) -> DataFrame:
+def _checkpoint(frame: DataFrame, eager: bool, free_shuffles: bool = False) -> DataFrame:
     shared_folder(frame.sparkSession)
-    return _moved(as_planned(frame).checkpoint(eager), frame.sparkSession)
+    planned = as_planned(frame)
+    saved = planned.checkpoint(eager)
+    if free_shuffles:
+        planned.rdd.cleanShuffleDependencies(blocking=True)
+    return _moved(saved, frame.sparkSession)
 
 
 def _moved(frame: DataFrame, session: SparkSession) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# A session with a class loader of its own would compile all its generated code again.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC with the web UI off. Leave ``master`` to ``spark-submit`` on a cluster."""
@@ -44,9 +48,14 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
 
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with the caller's SQL settings and some of its own, which the caller never sees."""
-    child = spark.newSession()
     inherited = {key: value for key, value in spark.conf.getAll.items() if key.startswith("spark.sql.")}
-    for key, value in (inherited | dict(settings)).items():
+    return _session_with(spark, tuple(sorted({**inherited, **SHARED_CODE, **settings}.items())))
+
+
+@lru_cache(maxsize=8)
+def _session_with(spark: SparkSession, settings: tuple[tuple[str, str], ...]) -> SparkSession:
+    child = spark.newSession()
+    for key, value in settings:
         if child.conf.isModifiable(key):
             child.conf.set(key, value)
     return child
