@@ -9,7 +9,7 @@ from rankloom.operators.graph import usable_edges
 from rankloom.operators.layout import LinkGraph, prepare_graph
 from rankloom.operators.metrics import spearman, squared_errors
 from rankloom.operators.ordering import with_positions
-from rankloom.operators.pagerank import Scenario, pagerank, pagerank_many
+from rankloom.operators.pagerank import RankedGraph, Scenario, link_transitions, pagerank, pagerank_many, ranked_graph
 from rankloom.session import build_session
 from rankloom.sources.store import TableStore
 from rankloom.sources.text_files import read_edges, read_vertices
@@ -20,6 +20,7 @@ __all__ = [
     "LinkGraph",
     "ProjectedDescent",
     "RankAgreement",
+    "RankedGraph",
     "Scenario",
     "SearchOptions",
     "SquaredError",
@@ -28,9 +29,11 @@ __all__ = [
     "WeightModel",
     "build_session",
     "learn_weights",
+    "link_transitions",
     "pagerank",
     "pagerank_many",
     "prepare_graph",
+    "ranked_graph",
     "read_edges",
     "read_vertices",
     "spearman",

@@ -57,7 +57,7 @@ def build_parser() -> ArgumentParser:
     graph.add_argument("--vertices", metavar="PATH", help="vertex files: id, true rank")
     graph.add_argument("--edges", metavar="PATH", help="edge files: source, target, type")
     graph.add_argument("--format", choices=["text", "parquet"], default="text", help="of both (default: text)")
-    graph.add_argument("--strict", action="store_true", help="fail on a bad text line instead of quarantining it")
+    graph.add_argument("--strict", action="store_true", help="fail on a bad text line or an unweighted stored type")
     graph.add_argument("--graph", metavar="STORE", help="a stored graph, in place of --vertices and --edges")
 
     weights = ArgumentParser(add_help=False)
@@ -100,11 +100,11 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(load, graph)
+    add(load, graph).add_argument("--types", nargs="+", metavar="TYPE", help="the edge types to keep (default: all)")
     add(rank, graph, scenario)
     add(evaluate, graph, scenario)
     add(fit, graph, descent).add_argument("--rule", choices=["projected", *FIXED_RATE_RULES], default="projected")
-    add(learn, graph, weights, search)
+    add(learn, graph, weights, search).add_argument("--grid-steps", type=int, help="first try all weights on this grid")
     add(refit, graph, search)
     add(predict, graph)
     add(continue_ranking, graph, scenario).add_argument("--stop-after", type=int, default=math.inf, metavar="ROUNDS")
@@ -117,6 +117,7 @@ def build_parser() -> ArgumentParser:
     add(refresh_fixed_point, graph, weights).add_argument("--accuracy", type=float, default=0.001)
     backfill_command = add(backfill, graph, weights, changes)
     backfill_command.add_argument("--redo", type=date.fromisoformat, nargs="+", default=[], metavar="MONDAY")
+    add(relearn, graph, weights, changes).add_argument("--revisions", required=True, metavar="PATH", help="of ranks")
     add(stream_edge_files, inbox)
     add(stream_hourly_changes, inbox)
     add(stream_type_counts, inbox, graph)
@@ -132,7 +133,7 @@ def build_parser() -> ArgumentParser:
 
 def load(args: Namespace, store: TableStore) -> None:
     """Store a graph for reuse, with each vertex's true rank and out-degree profile."""
-    batch.load_graph(_source(args), store)
+    batch.load_graph(_source(args), store, args.types)
 
 
 def rank(args: Namespace, store: TableStore) -> None:
@@ -152,7 +153,7 @@ def fit(args: Namespace, store: TableStore) -> None:
 
 def learn(args: Namespace, store: TableStore) -> None:
     """Learn the weights by Spearman correlation, and publish them with their ranking."""
-    _report(batch.learn_and_publish(_source(args), store, dict(args.weights), _search(args)))
+    _report(batch.learn_and_publish(_source(args), store, dict(args.weights), _search(args), args.grid_steps))
 
 
 def refit(args: Namespace, store: TableStore) -> None:
@@ -211,6 +212,14 @@ def backfill(args: Namespace, store: TableStore) -> None:
     refresh.backfill_weeks(edges, vertices, changes, dict(args.weights), store, args.redo)
 
 
+def relearn(args: Namespace, store: TableStore) -> None:
+    """Learn the weights anew at the end of each week of the feeds, and save a model version for each."""
+    graph = _source(args).read(store)
+    feeds = read_parquet(store.spark, args.changes, "edge_changes"), read_parquet(store.spark, args.revisions, "rank_changes")
+    for weekly in refresh.relearn_weekly(*graph, *feeds, dict(args.weights), store):
+        _report(weekly.model)
+
+
 def stream_edge_files(args: Namespace, store: TableStore) -> None:
     """Ingest edge files into a compact edge table as they land."""
     _stream(args, EdgeFileIngest(args.inbox, store))
@@ -262,7 +271,7 @@ def _weight(text: str) -> tuple[str, float]:
 
 def _source(args: Namespace) -> GraphSource:
     if args.graph and not (args.vertices or args.edges):
-        return StoredGraph(args.graph)
+        return StoredGraph(args.graph, args.strict)
     if args.graph or not (args.vertices and args.edges):
         raise ValueError("give either --graph, or both --vertices and --edges")
     if args.format == "parquet":
@@ -288,7 +297,7 @@ def _search(args: Namespace) -> SearchOptions:
 def _stream(args: Namespace, job: StreamJob) -> None:
     job.start(args.every, args.max_files_per_batch).awaitTermination()
     if args.compact:
-        job.compact()
+        job.store.compact()
 
 
 def _report(model: WeightModel) -> None:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankloom.functions.columns import pick
 from rankloom.functions.weights import Weights, require_valid, weight_grid
@@ -16,28 +16,33 @@ from rankloom.learning.loss import SquaredError
 from rankloom.learning.model import WeightModel, history_table
 from rankloom.learning.prediction import predict_ranks
 from rankloom.learning.search import Fit, SearchOptions, learn_many, learn_weights
-from rankloom.operators.graph import structured_vertices
+from rankloom.operators.graph import collapse_edges, described_vertices
 from rankloom.operators.layout import LinkGraph
+from rankloom.operators.lineage import materialize, temporary_checkpoints
 from rankloom.operators.metrics import squared_errors
 from rankloom.operators.ordering import with_positions
-from rankloom.operators.pagerank import MAX_SCENARIOS_PER_PASS, Scenario, link_transitions, pagerank_many
+from rankloom.operators.pagerank import Scenario, pagerank_many, ranked_graph
 from rankloom.sources.store import Snapshot, TableStore
 
-SCREENING_GRID_STEPS = 20
 
+def load_graph(source: GraphSource, output: TableStore, edge_types: Collection[str] | None = None) -> Snapshot:
+    """Publish all that rankings need and weights do not change, for the edges of ``edge_types`` or of any type.
 
-def load_graph(source: GraphSource, output: TableStore) -> Snapshot:
-    """Publish ``edges``, repeats kept, and ``vertices`` with their true ranks and out-degree profiles."""
-    edges, vertices = source.read(output)
-    return output.publish({"edges": edges, "vertices": structured_vertices(edges, vertices)})
+    ``edges`` keeps repeats, ``links`` has each distinct edge with its copies, ``vertices`` has true ranks, degrees
+    and out-degree profiles, and ``edge_types`` counts the edges of each type.
+    """
+    with temporary_checkpoints():
+        edges, vertices = source.read(output, edge_types)
+        links = materialize(collapse_edges(edges))
+        types = links.groupBy("edge_type").agg(F.sum("copies").alias("edges"))
+        described = described_vertices(links, vertices)
+        return output.publish({"edges": edges, "links": links, "vertices": described, "edge_types": types})
 
 
 def rank_graph(source: GraphSource, output: TableStore, scenario: Scenario) -> Snapshot:
     """Publish each vertex's score as ``scores`` and each edge's probability as ``transitions``."""
-    graph = source.prepare(output, scenario.weights)
-    scores = pagerank_many(graph, [scenario]).drop("scenario")
-    with graph.pinned():
-        return output.publish({"scores": scores, "transitions": link_transitions(graph, scenario.weights)})
+    with temporary_checkpoints():
+        return output.publish(ranked_graph(source.prepare(output, scenario.weights), scenario)._asdict())
 
 
 def evaluate_graph(source: GraphSource, output: TableStore, scenario: Scenario) -> Snapshot:
@@ -57,17 +62,20 @@ def fit_graph(
 
 
 def learn_and_publish(
-    source: GraphSource, output: TableStore, start: Weights, options: SearchOptions = SearchOptions()
+    source: GraphSource,
+    output: TableStore,
+    start: Weights,
+    options: SearchOptions = SearchOptions(),
+    grid_steps: int | None = None,
 ) -> WeightModel:
     """Learn weights, then publish the model and the table ``ranking`` together.
 
-    Where the types are so few that a coarse grid of all weights fits in one pass, that is tried first, so the
-    search cannot settle on a lesser peak.
+    With ``grid_steps``, all weights in multiples of ``1 / grid_steps`` are tried first, in as many passes as that
+    takes, so that the search cannot settle on a lesser peak.
     """
     require_valid(start)
     graph = source.prepare(output, start)
-    grid_size = math.comb(SCREENING_GRID_STEPS - 1, len(start) - 1)
-    grid = weight_grid(graph.edge_types, SCREENING_GRID_STEPS) if grid_size <= MAX_SCENARIOS_PER_PASS else []
+    grid = weight_grid(graph.edge_types, grid_steps) if grid_steps else []
     (model,) = learn_many(RankAgreement(graph), [Fit(start, also_try=grid)], options)
     model.save(output, {"ranking": model.rank(graph)})
     return model
@@ -88,6 +96,7 @@ def publish_predictions(graph: LinkGraph, models: TableStore, output: TableStore
 
 def publish_set_rankings(graph: LinkGraph, weight_sets: Mapping[str, Weights], output: TableStore) -> DataFrame:
     """Publish one table per named set of weights, leaving other sets' tables alone. Returns all stored sets."""
-    rankings = with_positions(pagerank_many(graph, [Scenario(w) for w in weight_sets.values()], keep=[]), ["scenario"])
+    scores = pagerank_many(graph, [Scenario(weights) for weights in weight_sets.values()], keep=[])
+    rankings = with_positions(scores, ["scenario"], graph.vertex_count * len(weight_sets))
     named = rankings.select(pick(weight_sets, "scenario").cast("string").alias("set_name"), "*")
     return output.publish_split(named, "scenario", list(weight_sets)).read_all(named.drop("scenario").schema)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.operators.graph import unweighted_types, usable_edges
-from rankloom.operators.layout import LinkGraph, prepare_graph
-from rankloom.sources.store import TableStore
+from rankloom.operators.layout import LinkGraph, prepare_graph, restore_graph
+from rankloom.sources.store import Snapshot, TableStore
 from rankloom.sources.tables import read_parquet
 from rankloom.sources.text_files import read_edges, read_vertices
 
@@ -58,13 +58,30 @@ class ParquetTables(GraphSource):
 
 @dataclass(frozen=True)
 class StoredGraph(GraphSource):
-    """A graph that ``load_graph`` published. Types without a weight are counted in ``unweighted_types``."""
+    """A graph that ``load_graph`` published, which is ranked without collapsing edges or counting degrees again.
+
+    A stored type without a weight is an error if ``strict``. Otherwise it is counted in ``unweighted_types``, and
+    the graph is prepared anew without it.
+    """
 
     root: str
+    strict: bool = False
 
     def read(self, output: TableStore, edge_types: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
-        graph = TableStore(output.spark, self.root).snapshot()
-        return keep_weighted(graph.read("edges"), edge_types, output), graph.read("vertices")
+        graph = self._snapshot(output)
+        return keep_weighted(graph.read("links"), edge_types, output), graph.read("vertices")
+
+    def prepare(self, output: TableStore, edge_types: Collection[str]) -> LinkGraph:
+        graph = self._snapshot(output)
+        unweighted = graph.read("edge_types").where(~F.col("edge_type").isin(list(edge_types)))
+        if not (names := [row.edge_type for row in unweighted.orderBy("edge_type").take(20)]):
+            return restore_graph(graph.read("links"), graph.read("vertices"), edge_types)
+        if self.strict:
+            raise ValueError(f"no weight for {unweighted.count()} edge types of {self.root}, starting with {names}")
+        return super().prepare(output, edge_types)
+
+    def _snapshot(self, output: TableStore) -> Snapshot:
+        return TableStore(output.spark, self.root).snapshot()
 
 
 def quarantine(rejected: DataFrame, output: TableStore) -> DataFrame:

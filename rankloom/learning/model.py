@@ -45,7 +45,7 @@ def history_table(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
 class WeightModel:
     """Valid type weights, the ranking settings they go with, and the fit that led to them, if any.
 
-    ``stop_reason`` is ``converged``, ``max_iter``, ``flat_gradient`` or ``invalid_weights``.
+    ``stop_reason`` is ``converged``, ``max_iter``, ``flat_gradient``, ``invalid_weights`` or ``too_few_labels``.
     """
 
     weights: dict[str, float]

@@ -7,20 +7,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankloom.errors import NotEnoughLabelsError
 from rankloom.functions.columns import pick
 from rankloom.functions.weights import Weights
+from rankloom.learning.search import SearchOptions, learn_weights
+from rankloom.learning.validation import planted_agreement
 from rankloom.operators.graph import usable_edges
 from rankloom.operators.layout import prepare_graph
+from rankloom.operators.lineage import materialize
 from rankloom.operators.ordering import with_positions
 from rankloom.operators.pagerank import Scenario, pagerank, propagate
 from rankloom.operators.sequences import with_successors
 from rankloom.operators.skew import lookup_join
-from rankloom.sources.tables import read_table
+from rankloom.plans.inputs import new_store
+from rankloom.sources.tables import collect_at_most, read_table, small_table
 
 RETURN_FLAG_WEIGHTS = {"A": 0.6, "N": 0.3, "R": 0.1}
 LINE_STATUS_WEIGHTS = {"F": 0.8, "O": 0.2}
 SUPPLY_WEIGHTS = {"buys": 0.6, "returns_to": 0.3, "supplied_by": 0.1}
 ENTITY_KEYS = {"customer": "c_custkey", "part": "p_partkey", "supplier": "s_suppkey"}
+MAX_TYPES = 100_000
 
 
 def basket_part_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +40,30 @@ def basket_part_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return _ranking(edges, parts, RETURN_FLAG_WEIGHTS)
 
 
+def learn_many_type_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether tens of weights can be learned: type each purchase by the buyer's nation, plant weights, find them."""
+    lines = read_table(spark, folder, "lineitem").selectExpr("l_orderkey", "l_linenumber", "bigint(l_partkey) AS src")
+    in_order = [F.asc_nulls_last("l_linenumber"), F.asc("src")]
+    steps = with_successors(lines.dropna(subset="src"), "l_orderkey", in_order, "src", "dst").dropna(subset="dst")
+    customers = read_table(spark, folder, "customer").selectExpr("c_custkey AS o_custkey", "bigint(c_nationkey) AS nation")
+    buyers = materialize(lookup_join(_orders(spark, folder), customers.dropna(), ["o_custkey"]).drop("o_custkey"))
+    edges = materialize(lookup_join(steps, buyers, ["l_orderkey"]).select("src", "dst", "nation"))
+
+    counts = sorted(collect_at_most(edges.groupBy("nation").count(), MAX_TYPES, "edge types"))
+    types, parts = len(counts), len(counts) * (len(counts) + 1) / 2
+    if not types:
+        raise NotEnoughLabelsError("no order links two parts")
+    planted = {str(nation): place / parts for place, (nation, _) in enumerate(counts, 1)}
+    graph = prepare_graph(edges.withColumn("edge_type", F.col("nation").cast("string")), None, planted)
+    model = learn_weights(planted_agreement(graph, planted), options=SearchOptions.for_types(types))
+    model.save(new_store(spark, "model"))
+
+    quality = model.start_spearman, model.final_spearman
+    rows = [(nation, n, planted[str(nation)], model.weights[str(nation)], *quality) for nation, n in counts]
+    schema = "edge_type bigint, edges bigint, planted_weight double, weight double"
+    return small_table(spark, rows, f"{schema}, start_spearman double, final_spearman double")
+
+
 def trade_nation_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Nations ranked by the order lines that link a buyer's nation to a supplier's, typed by line status."""
     suppliers = read_table(spark, folder, "supplier").selectExpr("s_suppkey AS l_suppkey", "bigint(s_nationkey) AS dst")

@@ -14,6 +14,16 @@ FROM lineitem WHERE l_partkey IS NOT NULL QUALIFY dst IS NOT NULL
 
 PART_POSITIONS = f"{_BASKETS} SELECT id, score, position FROM ranking"
 
+PURCHASE_EDGES = """
+SELECT src, dst, c_nationkey::BIGINT AS edge_type
+FROM (
+    SELECT l_orderkey, l_partkey AS src,
+           lead(l_partkey) OVER (PARTITION BY l_orderkey ORDER BY l_linenumber, l_partkey) AS dst
+    FROM lineitem WHERE l_partkey IS NOT NULL QUALIFY dst IS NOT NULL
+)
+JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey WHERE c_nationkey IS NOT NULL
+"""
+
 _TRADE = with_ranking(
     weight_rows({"statuses": {"F": 0.8, "O": 0.2}}),
     edges="""

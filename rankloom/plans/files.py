@@ -17,6 +17,7 @@ from rankloom.sources.tables import read_table, small_table
 from rankloom.sources.text_files import parse_edge_lines, parse_vertex_lines, read_edges, read_vertices
 
 START_WEIGHTS = {"1": 0.5, "2": 0.5}
+GRID_STEPS = 20
 
 
 def read_vertex_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 def load_graph_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the files as a reusable graph, and list its vertices with true rank and out-degree profile."""
     graph = batch.load_graph(_files(spark, folder), new_store(spark, "graph"))
-    return graph.read("vertices").withColumn("profile", profile_text())
+    return graph.read("vertices").select("id", "true_rank", "out_degree", profile_text().alias("profile"))
 
 
 def rank_graph_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,7 @@ def fit_graph_files_delta_rate(spark: SparkSession, folder: str) -> DataFrame:
 def learn_and_publish_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Learn weights from the files, publish them with their ranking, and return that ranking."""
     output = new_store(spark, "published")
-    model = batch.learn_and_publish(_files(spark, folder), output, START_WEIGHTS)
+    model = batch.learn_and_publish(_files(spark, folder), output, START_WEIGHTS, grid_steps=GRID_STEPS)
     weights = [F.lit(weight).alias(f"weight_{edge_type}") for edge_type, weight in model.weights.items()]
     return output.read("ranking").select("id", "true_rank", "score", "position", *weights)
 

@@ -17,6 +17,7 @@ from rankloom.sources.store import TableStore
 from rankloom.sources.tables import read_table
 
 CURRENT_WEIGHTS = {"1": 0.45, "2": 0.3, "3": 0.15, "10": 0.1}
+TRIAL_WEIGHTS = {"1": 0.6, "2": 0.3, "3": 0.1, "10": 0.0}
 CURRENT = Scenario(CURRENT_WEIGHTS)
 EDGE_TYPES = tuple(CURRENT_WEIGHTS)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.columns import best_score_first, pick, type_weight
 from rankloom.functions.weights import equal_weights
-from rankloom.jobs.batch import publish_set_rankings
+from rankloom.jobs.batch import load_graph, publish_set_rankings, rank_graph
+from rankloom.jobs.inputs import StoredGraph
 from rankloom.jobs.resumable import continue_ranking
 from rankloom.operators import flows, seeded
 from rankloom.operators.graph import collapse_edges
@@ -15,11 +16,12 @@ from rankloom.operators.layout import LinkGraph, prepare_graph
 from rankloom.operators.lineage import materialize
 from rankloom.operators.metrics import position_spread, side_by_side
 from rankloom.operators.ordering import first_rows, with_approximate_positions, with_positions
-from rankloom.operators.pagerank import Scenario, pagerank, pagerank_many, propagate
+from rankloom.operators.pagerank import RankedGraph, Scenario, pagerank, pagerank_many, propagate
 from rankloom.plans.inputs import (
     CURRENT,
     CURRENT_WEIGHTS,
     EDGE_TYPES,
+    TRIAL_WEIGHTS,
     candidate_sets,
     current_scores,
     new_store,
@@ -40,6 +42,17 @@ def vertex_scores(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(stored_tables(folder).prepare(new_store(spark, "scores"), EDGE_TYPES), CURRENT_WEIGHTS)
 
 
+def rank_stored_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the graph once, rank it twice from that store alone, and give each edge its probability and scores."""
+    graph, runs = new_store(spark, "graph"), []
+    load_graph(stored_tables(folder), graph, EDGE_TYPES)
+    for run_no, weights in enumerate([CURRENT_WEIGHTS, TRIAL_WEIGHTS], 1):
+        published = rank_graph(StoredGraph(graph.root, strict=True), new_store(spark, "ranked"), Scenario(weights))
+        ranked = RankedGraph(published.read("scores"), published.read("transitions"))
+        runs.append(ranked.scored_links().select(F.lit(run_no).alias("run_no"), "*"))
+    return runs[0].union(runs[1])
+
+
 def rank_positions(spark: SparkSession, folder: str) -> DataFrame:
     """All vertices numbered from 1 in one order by score."""
     return with_positions(current_scores(spark, folder).select("id", "score"))

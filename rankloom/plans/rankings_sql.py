@@ -16,6 +16,14 @@ SCORES = f"{_RANKED} SELECT id, score, true_rank FROM ranking"
 
 POSITIONS = f"{_RANKED} SELECT id, score, position FROM ranking"
 
+SCORED_LINKS = f"""{with_ranking(weight_rows({"1": CURRENT_WEIGHTS, "2": {"1": 0.6, "2": 0.3, "3": 0.1, "10": 0.0}}))}
+SELECT scenario::INT AS run_no, src, dst, edge_type, count(*) AS copies, prob, src_score, dst_score
+FROM transitions
+JOIN (SELECT scenario, id AS src, score AS src_score FROM ranking) USING (scenario, src)
+JOIN (SELECT scenario, id AS dst, score AS dst_score FROM ranking) USING (scenario, dst)
+GROUP BY ALL
+"""
+
 TOP_VERTICES = f"""{_RANKED}
 SELECT position, id, score, true_rank, (SELECT count(*) FROM transitions WHERE dst = id) AS in_degree,
        (SELECT count(*) FROM transitions WHERE src = id) AS out_degree

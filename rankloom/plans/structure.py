@@ -9,11 +9,17 @@ from rankloom.jobs.merges import store_edges
 from rankloom.operators import graph, profiling, weight_sets
 from rankloom.operators.metrics import labelled_only
 from rankloom.operators.ordering import with_true_positions
-from rankloom.plans.inputs import CURRENT_WEIGHTS, EDGE_TYPES, new_store, stored_edges, stored_tables, stored_vertices
+from rankloom.plans.inputs import (
+    CURRENT_WEIGHTS,
+    EDGE_TYPES,
+    TRIAL_WEIGHTS,
+    new_store,
+    stored_edges,
+    stored_tables,
+    stored_vertices,
+)
 from rankloom.sources.tables import read_table
 
-TRANSITION_WEIGHTS = {"1": 0.6, "2": 0.3, "3": 0.1, "10": 0.0}
-
 
 def graph_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of null ends, repeats, conflicting labels, dead ends and other special cases."""
@@ -63,8 +69,8 @@ def out_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def edge_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Each edge's transition probability. The types without a weight are stored as a report."""
-    edges = keep_weighted(read_table(spark, folder, "typed_edges"), TRANSITION_WEIGHTS, new_store(spark, "transitions"))
-    return graph.edge_transitions(edges, TRANSITION_WEIGHTS)
+    edges = keep_weighted(read_table(spark, folder, "typed_edges"), TRIAL_WEIGHTS, new_store(spark, "transitions"))
+    return graph.edge_transitions(edges, TRIAL_WEIGHTS)
 
 
 def renumber_true_ranks(spark: SparkSession, folder: str) -> DataFrame:

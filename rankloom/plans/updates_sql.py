@@ -34,7 +34,7 @@ USING (id)
 _WEEK = "date_trunc('week', make_timestamp(epoch_us(changed_at)))::DATE"
 _EACH_WEEK = f"unnest((SELECT list(DISTINCT {_WEEK}) FROM edge_changes)) AS scenario"
 
-_WEEKLY_EDGES = f"""
+WEEKLY_EDGES = f"""
 SELECT scenario, src, dst, edge_type, unnest(range(sum(sign)::BIGINT)) AS copy
 FROM (
     SELECT {_EACH_WEEK}, src, dst, edge_type, 1 AS sign, DATE '-infinity' AS since FROM ({WEIGHTED_EDGES})
@@ -43,19 +43,24 @@ FROM (
 WHERE since <= scenario GROUP BY scenario, src, dst, edge_type
 """
 
-_RANKED_WEEKLY = with_ranking(f"SELECT {_EACH_WEEK}, edge_type, weight FROM ({CURRENT_WEIGHT_ROWS})", _WEEKLY_EDGES)
+_RANKED_WEEKLY = with_ranking(f"SELECT {_EACH_WEEK}, edge_type, weight FROM ({CURRENT_WEIGHT_ROWS})", WEEKLY_EDGES)
 
 WEEKLY_POSITIONS = f"{_RANKED_WEEKLY} SELECT scenario AS week_start, id, score, position FROM ranking"
 
-WEEKLY_SPEARMAN = f"""{_RANKED_WEEKLY},
+_RELABELLED_WEEKLY = f"""{_RANKED_WEEKLY},
 revised AS (
     SELECT scenario, id, update_id, if(isfinite(true_rank), true_rank, NULL) AS label
     FROM (SELECT {_EACH_WEEK}, * FROM rank_changes) WHERE {_WEEK} <= scenario
     QUALIFY row_number() OVER (PARTITION BY scenario, id ORDER BY changed_at DESC, update_id DESC) = 1
 ),
 relabelled AS (
-    SELECT scenario, position, if(update_id IS NULL, true_rank, label) AS true_rank
+    SELECT scenario, id, position, if(update_id IS NULL, true_rank, label) AS true_rank
     FROM ranking LEFT JOIN revised USING (scenario, id)
 )
+"""
+
+WEEKLY_LABELS = f"{_RELABELLED_WEEKLY} SELECT scenario, id, true_rank FROM relabelled"
+
+WEEKLY_SPEARMAN = f"""{_RELABELLED_WEEKLY}
 SELECT scenario AS week_start, vertices, labelled, spearman FROM ({spearman_of("relabelled")})
 """

@@ -59,10 +59,10 @@ class DenseGraph:
         both = pd.DataFrame({"label": self.labels, "position": self.positions(weights, **settings)})
         return both.dropna().rank().corr().iloc[0, 1]
 
-    def best_shift_gain(self, weights, **settings) -> float:
-        """The most that moving 0.05 from one type to another, but leaving it 0.01, adds to the correlation."""
+    def best_shift_gain(self, weights, shift=0.05, **settings) -> float:
+        """The most that moving ``shift`` from one type to another, but leaving it 0.01, adds to the correlation."""
         shifted = []
         for giver, taker in permutations(weights, 2):
-            amount = min(0.05, weights[giver] - 0.01)
+            amount = min(shift, weights[giver] - 0.01)
             shifted.append({**weights, giver: weights[giver] - amount, taker: weights[taker] + amount})
         return max(self.spearman(other, **settings) for other in shifted) - self.spearman(weights, **settings)

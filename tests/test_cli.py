@@ -107,6 +107,11 @@ def test_a_learned_model_is_refitted_and_used_to_predict(run, store):
     assert rows_of(store.read("predictions")) == [(3, 3, 2.0)]
 
 
+def test_weights_are_relearned_week_by_week(run, store):
+    run("relearn GRAPH --weights 1=1 --changes @edge_changes --revisions @rank_changes")
+    assert store.snapshot().info["week"] == "2025-03-03" and WeightModel.load(store).stop_reason == "converged"
+
+
 def test_an_analysis_is_published_under_its_name(tables, store, capsys):
     main(["analyze", "type_pair_overlap", "--tables", tables, "--store", store.root])
     capsys.readouterr()

@@ -4,18 +4,23 @@ import logging
 import math
 from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from rankloom.errors import StateMismatchError
 from rankloom.jobs import batch, merges, refresh
+from rankloom.jobs.inputs import ParquetTables, StoredGraph
 from rankloom.jobs.resumable import RankingProgress, continue_fit, continue_ranking
 from rankloom.learning.descent import DeltaRate, Descent
 from rankloom.learning.loss import SquaredError
+from rankloom.learning.model import WeightModel
+from rankloom.operators import pagerank
 from rankloom.operators.changes import change_weeks, weekly_labels
 from rankloom.operators.pagerank import Scenario
 from rankloom.session import sql_settings
-from tests.helpers import HALVES, by_id, edge_changes, graph_of, rank_changes, rows_of, table
+from rankloom.sources.store import TableStore
+from tests.helpers import HALVES, SIX_EDGES, SIX_VERTICES, by_id, edge_changes, graph_of, rank_changes, rows_of, table
 
 
 def test_a_ranking_resumes_where_it_stopped(spark, six, store, caplog):
@@ -56,9 +61,46 @@ def test_a_fit_resumes_where_it_stopped(six, store):
         continue_fit(SquaredError(six), {"2": 0.5, "1": 0.5}, descent, store)
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 100])
-def test_edge_merges_ignore_repeats_and_remember_early_removes(spark, store, monkeypatch, max_broadcast):
-    monkeypatch.setattr("rankloom.operators.changes.MAX_BROADCAST_CHANGES", max_broadcast)
+def test_a_stored_graph_is_ranked_without_being_prepared_or_changed(spark, store, tmp_path, monkeypatch):
+    for name, rows in {"typed_edges": SIX_EDGES, "graph_vertices": SIX_VERTICES}.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}")
+    source, output = StoredGraph(store.root, strict=True), TableStore(spark, f"{tmp_path}/ranked")
+    with pytest.raises(FileNotFoundError):
+        batch.rank_graph(source, output, Scenario(HALVES))
+    loaded = batch.load_graph(ParquetTables(f"{tmp_path}/graph_vertices", f"{tmp_path}/typed_edges"), store)
+
+    for step in ("_collapse", "_describe_vertices", "PlacedLinks.with_source_totals"):
+        monkeypatch.delattr(f"rankloom.operators.layout.{step}")
+    ranked = batch.rank_graph(source, output, Scenario(HALVES))
+    assert rows_of(ranked.read("scores"))[::5] == [(1, pytest.approx(0.690329948), 2.0), (6, 0.15, 6.0)]
+    assert rows_of(ranked.read("transitions"))[0] == (1, 2, "1", 2, pytest.approx(1 / 3))
+    with pytest.raises(ValueError, match=r"no weight .*\['2'\]"):
+        batch.rank_graph(source, output, Scenario({"1": 1}))
+    assert store.snapshot() == loaded
+
+
+def test_a_grid_of_three_types_is_screened_in_as_many_passes_as_it_takes(spark, store, monkeypatch):
+    edges, passes = [(1, 2, "a"), (1, 3, "b"), (1, 4, "c")], []
+    source = Mock(prepare=lambda *_: graph_of(spark, edges, [(2, 2.0), (3, 3.0), (4, 1.0)], "abc"))
+    monkeypatch.setattr(pagerank, "propagate", lambda *args, run=pagerank.propagate: passes.append(len(args[1])) or run(*args))
+    model = batch.learn_and_publish(source, store, dict.fromkeys("abc", 1), grid_steps=8)
+    assert sum(passes[:2]) == math.comb(7, 2) + 3 and model.final_spearman == pytest.approx(1)
+
+
+def test_a_week_without_distinct_labels_keeps_its_weights(spark, store):
+    graph = table(spark, "typed_edges", [(1, 2, "1")]), table(spark, "graph_vertices", [(1, 1.0), (2, 2.0)])
+    (fit,) = refresh.relearn_weekly(*graph, edge_changes(spark, []), rank_changes(spark, [(1, 4, 2, None)]), HALVES, store)
+    assert fit == refresh.WeeklyFit(date(2025, 3, 3), 1, HALVES, WeightModel.load(store), None)
+    assert (fit.model.weights, fit.model.final_spearman) == (HALVES, None)
+
+
+def test_a_merge_of_one_edge_writes_one_row(spark, store):
+    (base,) = merges.store_edges(table(spark, "typed_edges", SIX_EDGES), store).folders("edges")
+    kept, increment = merges.merge_edges(edge_changes(spark, [(1, "add", 1, 2, "1")]), store).folders("edges")
+    assert kept == base and spark.read.parquet(store.path_of(increment)).count() == 1
+
+
+def test_edge_merges_ignore_repeats_and_remember_early_removes(spark, store):
     merges.store_edges(table(spark, "typed_edges", [(1, 2, "a"), (1, 2, "a"), (1, 3, "a"), (1, 4, "a")]), store)
     first = [(1, "remove", 1, 2, "a"), (2, "remove", 1, 3, "a"), (3, "add", 1, 2, "A"), (4, "remove", 5, 6, "a")]
     unusable = [(5, "ADD", 1, 2, "a"), (6, None, 1, 2, "a"), (7, "add", None, 2, "a"), (8, "add", 1, 2, None)]
@@ -67,7 +109,7 @@ def test_edge_merges_ignore_repeats_and_remember_early_removes(spark, store, mon
     assert merges.merge_edges(edge_changes(spark, first + unusable), store) == merged
 
     later = merges.merge_edges(edge_changes(spark, [*first, (9, "add", 5, 6, "a"), (10, "add", 1, 3, "a")]), store)
-    assert rows_of(later.read("edges"), "src", "dst", "copies") == [(1, 2, 1), (1, 2, 1), (1, 3, 1), (1, 4, 1)]
+    assert rows_of(later.read("edges"), "dst", "copies_before", "copies") == [(2, 1, 1), (2, 1, 1), (3, 0, 1), (4, 1, 1)]
     reasons = [reason for _, reason in rows_of(later.read("rejected_changes"), "change_id", "reason")]
     assert reasons == ["unknown_op", "unknown_op", "null_endpoint", "empty_type"]
 

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from rankloom.functions.weights import equal_weights, project_to_simplex
-from rankloom.plans import evaluation, files, fitting, learning, rankings, structure, updates
+from rankloom.plans import commerce, evaluation, files, fitting, learning, rankings, structure, updates
+from rankloom.plans.commerce_sql import PURCHASE_EDGES
 from rankloom.plans.evaluation_sql import LOSSES_BY_SET
 from rankloom.plans.files_sql import LISTED_FILE_VERTICES, PARSED_EDGES
 from rankloom.plans.inputs import CURRENT_WEIGHTS, EDGE_TYPES
 from rankloom.plans.inputs_sql import CHANGED_EDGES, LISTED_VERTICES, USABLE_EDGES
 from rankloom.plans.structure_sql import EXACT_TYPE_REACH
-from rankloom.plans.updates_sql import LABELS_AFTER_UPSERT
+from rankloom.plans.updates_sql import LABELS_AFTER_UPSERT, WEEKLY_EDGES, WEEKLY_LABELS
 from tests.brute_force import DenseGraph
 from tests.helpers import HALVES, by_id, duckdb_over, rows_of
 
@@ -211,6 +212,31 @@ def test_refit_after_changes(spark, tables, duck, changed):
     assert_sound_fit(relabelled, CURRENT_WEIGHTS, learning.refit_after_changes(spark, tables).collect())
 
 
+def test_weekly_weight_drift(spark, tables, duck):
+    weeks, start = grouped(updates.weekly_weight_drift(spark, tables), "week_start"), CURRENT_WEIGHTS
+    assert len(weeks) == 4
+    for week, rows in sorted(weeks.items()):
+        edges, labels = (f"SELECT * EXCLUDE scenario FROM ({sql}) WHERE scenario = '{week}'" for sql in (WEEKLY_EDGES, WEEKLY_LABELS))
+        graph = DenseGraph.from_sql(duck, edges, labels, EDGE_TYPES)
+        assert_sound_fit(graph, start, rows)
+        assert graph.best_shift_gain(weights_of(rows), shift=0.01) <= 0.0001
+        assert rows[0].labelled == np.count_nonzero(~np.isnan(graph.labels))
+        assert rows[0].baseline_spearman == pytest.approx(graph.spearman(CURRENT_WEIGHTS))
+        assert {row.edge_type: row.start_weight for row in rows} == start
+        start = weights_of(rows)
+
+
+def test_learn_many_type_weights(spark, tables, duck):
+    rows, graph = commerce.learn_many_type_weights(spark, tables).collect(), DenseGraph.of(duck.sql(PURCHASE_EDGES).fetchall())
+    assert {row.edge_type: row.edges for row in rows} == graph.types.value_counts().to_dict()
+    planted = {edge_type: place for place, edge_type in enumerate(sorted(set(graph.types)), 1)}
+    assert [row.planted_weight * sum(planted.values()) for row in rows] == pytest.approx(list(planted.values()))
+    graph = graph.with_labels(graph.positions(planted))
+    assert sum(weights_of(rows).values()) == pytest.approx(1) and min(weights_of(rows).values()) > 0
+    assert rows[0].start_spearman == pytest.approx(graph.spearman(dict.fromkeys(planted, 1)))
+    assert 0.998 <= rows[0].final_spearman == pytest.approx(graph.spearman(weights_of(rows)))
+
+
 def test_learn_weights_on_subgraph(spark, data_folder):
     with duckdb_over(f"{data_folder}/sf0.01") as duck:
         stored = DenseGraph.from_sql(duck, USABLE_EDGES, LISTED_VERTICES, EDGE_TYPES)
