@@ -8,16 +8,19 @@ of any short gram inside them. Equal windows have equal anchors, hence:
 2. The other stretches are dealt into shards by anchor, which brings equal windows together. Each shard's suffix
    array puts them side by side, and all but the earliest are marked.
 3. Hot groups are reduced beforehand. Of identical stretches only the first two are sorted and the rest are marked
-   whole. An anchor that would still overfill a shard has its windows grouped one by one.
+   whole. An anchor that would still overfill a shard is spread over all of them, and those of its windows that come
+   first in their shard are then grouped by content.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ from rankloom.llm.frames import documents, settle
 from rankloom.llm.suffix_array import SuffixSorter
 from rankloom.llm.text import ODD_MULTIPLIER, hash_spans, text_bytes, text_slices
 from rankloom.operators.lineage import discard
+from rankloom.operators.skew import lookup_join
 
 SORTED_COPIES = 2
 
@@ -34,9 +38,14 @@ SORTED_COPIES = 2
 PIECE_WINDOWS = 1 << 16
 PLACE_BITS = 20
 
-# What a batch knows of a stretch: nothing yet; that it has its anchor twice; that enough other stretches already
-# announce its anchor; that enough identical stretches precede it.
-UNKNOWN, ECHOING, CROWDED, COPY = range(4)
+# Anchors are compared in groups that stand for about this much text each.
+TEXT_BYTES_PER_GROUP = 1 << 24
+
+# What is known of a stretch: nothing yet; that its anchor repeats; that enough other stretches already announce its
+# anchor; that enough identical stretches precede it.
+UNKNOWN, REPEATED, CROWDED, COPY = range(4)
+
+STRETCH = {"doc_id": "bigint", "start": "int", "length": "int", "anchor": "bigint", "digest": "bigint", "kind": "tinyint"}
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 20) -> DataFrame:
@@ -56,7 +65,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 <
 
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
     ends = F.concat(F.col("spans.start"), F.array(F.length("text")))
-    parts = F.zip_with(starts, ends, lambda start, end: _bytes_at(start, end - start).cast("string"))
+    parts = _from_text(lambda text: F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start)))
+    parts = parts.cast("array<string>")
     mended = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}")))
     kept_text = F.when(F.size("spans") == 0, F.col("text").cast("string")).otherwise(F.array_join(mended, ""))
     return cut.select(
@@ -71,39 +81,51 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 <
 def _repeated_spans(corpus: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     if not 16 <= window <= PIECE_WINDOWS:
         raise ValueError(f"the minimum length must lie between 16 and {PIECE_WINDOWS} bytes, got {window}")
-    suspects = settle(_with_repeated_anchors(_stretches(corpus, window)))
-    marked, unsettled = suspects.where("copy").select("doc_id", "start", "length"), suspects.where("NOT copy")
-
-    loads = unsettled.groupBy("anchor").agg(F.sum("length").alias("load"))
-    hot = settle(loads.where(F.col("load") > shard_bytes).select("anchor"))
-    if not hot.isEmpty():
-        marked = marked.union(_group_windows(_with_bytes(unsettled.join(hot, "anchor"), corpus), window))
-        unsettled = unsettled.join(hot, "anchor", "left_anti")
-
-    shards = 1 + math.floor(unsettled.agg(sum_or_zero("length")).first()[0] / shard_bytes)
-    spans = settle(_merge(marked.union(_sort_windows(_with_bytes(unsettled, corpus), window, shards))))
+    suspects = settle(_stretches_with_repeated_anchors(corpus, window))
+    copies, unsettled = suspects.where(F.col("kind") == COPY), suspects.where(F.col("kind") != COPY)
+    sorted_out = settle(_sort_windows(_deal(unsettled, corpus, shard_bytes), window))
+
+    leading = sorted_out.where("content IS NOT NULL").withColumn("place", F.struct("doc_id", "start"))
+    groups = leading.groupBy("content").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
+    outrun = leading.join(settle(groups.where("size > 1")), "content").where("place != earliest")
+    marked = [part.select("doc_id", "start", "length") for part in (copies, sorted_out.where("content IS NULL"), outrun)]
+    spans = settle(_merge(reduce(DataFrame.union, marked)))
     discard(suspects)
+    discard(sorted_out)
     return spans
 
 
-def _bytes_at(start: Column, length: Column | int) -> Column:
-    return F.col("text").substr(start + 1, F.lit(length))
+def _from_text(use: Callable[[Column], Column]) -> Column:
+    """Fetch a row's ``text`` once for an expression that cuts it many times; every mention of it would copy it."""
+    return F.transform(F.array("text"), use)[0]
 
 
-def _stretches(corpus: DataFrame, window: int) -> DataFrame:
-    """Every window of every text, in stretches. Their bytes are replaced by a ``digest``."""
+def _stretches_with_repeated_anchors(corpus: DataFrame, window: int) -> DataFrame:
+    """The stretches that may hold a repeat. They are many, so each batch sends one row of lists to each group."""
+    groups = 2 + corpus.agg(sum_or_zero(F.length("text"))).first()[0] // TEXT_BYTES_PER_GROUP
 
-    def piece(start: Column) -> Column:
-        return F.struct(start.alias("start"), _bytes_at(start, PIECE_WINDOWS + window - 1).alias("text"))
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scans = [_scan(pieces, window) for pieces in text_slices([batch], PIECE_WINDOWS)]
-            yield from _classify(pa.Table.from_batches(scans).combine_chunks()).to_batches(1 << 16)
+            stretches = _classify(pa.Table.from_batches(scans))
+            doc_ids, starts, _, anchors, digests, kinds = (column.to_numpy() for column in stretches.columns)
+            routes = np.select([kinds == COPY, kinds == CROWDED], [doc_ids + starts, digests], anchors)
+            dealt = stretches.append_column("group", pa.array(mix(routes.view(np.uint64)) % groups, pa.int64()))
+            lists = dealt.group_by("group", use_threads=False).aggregate([(name, "list") for name in STRETCH])
+            yield from lists.rename_columns({f"{name}_list": name for name in STRETCH}).to_batches()
+
+    def compare(lists: pa.Table) -> pa.Table:
+        stretches = _classify(pa.table({name: pc.list_flatten(lists[name]) for name in STRETCH}))
+        return stretches.drop_columns("digest").filter(stretches["kind"].to_numpy() != UNKNOWN)
+
+    def pieces_of(text: Column) -> Column:
+        starts, length = F.sequence(F.lit(0), F.length(text) - window, F.lit(PIECE_WINDOWS)), PIECE_WINDOWS + window - 1
+        return F.transform(starts, lambda start: F.struct(start, text.substr(start + 1, F.lit(length))))
 
-    starts = F.sequence(F.lit(0), F.length("text") - window, F.lit(PIECE_WINDOWS))
-    pieces = corpus.where(F.length("text") >= window).select("doc_id", F.inline(F.transform(starts, piece)))
-    return pieces.mapInArrow(cut, "doc_id bigint, start int, length int, anchor bigint, digest bigint, kind tinyint")
+    pieces = corpus.where(F.length("text") >= window).select("doc_id", F.inline(_from_text(pieces_of)).alias("start", "text"))
+    sent = pieces.mapInArrow(send, ", ".join(["group bigint", *(f"{name} array<{kind}>" for name, kind in STRETCH.items())]))
+    schema = ", ".join(f"{name} {kind}" for name, kind in STRETCH.items() if name != "digest")
+    return sent.groupBy("group").applyInArrow(compare, schema)
 
 
 def _scan(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -137,84 +159,71 @@ def _scan(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
             "length": lengths.astype(np.int32),
             "anchor": anchors.view(np.int64),
             "digest": hash_spans(data.tobytes() + bytes(8), starts, lengths).view(np.int64),
-            "kind": np.where(echoing, ECHOING, UNKNOWN).astype(np.int8),
+            "kind": np.where(echoing, REPEATED, UNKNOWN).astype(np.int8),
         }
     )
 
 
 def _classify(stretches: pa.Table) -> pa.Table:
-    """Note what repeats within one batch, so that the batch sends only a few rows to any one key."""
-    doc_ids, starts, _, anchors, digests, kinds = (column.to_numpy() for column in stretches.columns)
+    """Raise the ``kind`` of stretches by what these rows show. Done per batch too, it leaves no key hot."""
+    doc_ids, starts, _, anchors, digests, known = (column.to_numpy() for column in stretches.columns)
     order = np.argsort(anchors)
     first = run_starts(anchors[order])
     order = order[~(first & np.append(first[1:], True))]
     order = order[np.lexsort([column[order] for column in (starts, doc_ids, digests, anchors)])]
 
-    kinds = kinds.copy()
-    kinds[order[place_in_run(run_starts(anchors[order])) >= 2]] = CROWDED
+    kinds = np.full_like(known, UNKNOWN)
+    kinds[order] = np.where(place_in_run(run_starts(anchors[order])) < 2, REPEATED, CROWDED)
     kinds[order[place_in_run(run_starts(anchors[order], digests[order])) >= SORTED_COPIES]] = COPY
-    return stretches.drop_columns("kind").append_column("kind", pa.array(kinds))
+    return stretches.drop_columns("kind").append_column("kind", pa.array(np.maximum(known, kinds)))
 
 
-def _with_repeated_anchors(stretches: DataFrame) -> DataFrame:
-    """The stretches that may hold a repeat. A ``copy`` follows enough identical ones to be removed unsorted."""
-    kind = F.col("kind")
-    route = (
-        F.when(kind == COPY, F.xxhash64("doc_id", "start"))
-        .when(kind == CROWDED, F.xxhash64("anchor", "digest"))
-        .otherwise(F.col("anchor"))
-    )
-    peers = Window.partitionBy(route).orderBy("digest", "doc_id", "start")
-    shared = (kind != UNKNOWN) | F.coalesce(F.lag("kind").over(peers), F.lead("kind").over(peers)).isNotNull()
-    copy = (kind == COPY) | F.lag("digest", SORTED_COPIES).over(peers).eqNullSafe(F.col("digest"))
-    judged = stretches.select("doc_id", "start", "length", "anchor", copy.alias("copy"), shared.alias("shared"))
-    return judged.where("shared").drop("shared")
+def _deal(stretches: DataFrame, corpus: DataFrame, shard_bytes: int) -> DataFrame:
+    """Give stretches their ``text`` and their ``shard``: that of their anchor, or any if the anchor is ``hot``."""
+    shards = 1 + stretches.agg(sum_or_zero("length")).first()[0] // shard_bytes
+    loads = stretches.groupBy("anchor").agg((F.sum("length") > shard_bytes).alias("hot"))
+    flagged = lookup_join(stretches, settle(loads.where("hot")), ["anchor"], "left").fillna(False, "hot")
+    shard = F.pmod(F.when(F.col("hot"), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("anchor")), F.lit(shards))
+    order = F.struct(shard.alias("shard"), "start", "length", "hot")
+    wanted = flagged.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(order).alias("wanted"))
+
+    def filled(text: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("text", text.substr(one["start"] + 1, one["length"])))
 
+    return corpus.join(wanted, "doc_id").select("doc_id", F.inline(_from_text(filled))).drop("length")
 
-def _with_bytes(stretches: DataFrame, corpus: DataFrame) -> DataFrame:
-    wanted = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("wanted"))
-    filled = F.transform("wanted", lambda one: one.withField("text", _bytes_at(one["start"], one["length"])))
-    return corpus.join(wanted, "doc_id").select("doc_id", F.inline(filled))
 
+def _sort_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """``(doc_id, start, length)`` of the runs of windows that follow an equal one, by one suffix array per shard.
 
-def _sort_windows(stretches: DataFrame, window: int, shards: int) -> DataFrame:
-    """``(doc_id, start, length)`` of the runs of windows that follow an equal one, by one suffix array per shard."""
+    A window of a hot anchor that follows none in its shard is returned too, with a digest of its ``content``.
+    """
 
     def mark(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         data, bounds = text_bytes(shard["text"].combine_chunks())
         windows, is_later = sliding(data, f"S{window}"), np.zeros(len(data), bool)
-        positions = ranges(bounds[:-1], np.diff(bounds) - window + 1)
+        counts = np.diff(bounds) - window + 1
+        positions = ranges(bounds[:-1], counts)
         for bucket in SuffixSorter(data.tobytes()).sorted_buckets(positions):
             is_later[bucket] = True
             is_later[np.minimum.reduceat(bucket, np.flatnonzero(run_starts(windows[bucket])))] = False
 
         starts, ends = np.flatnonzero(np.diff(is_later, prepend=False)).reshape(-1, 2).T
+        leading = positions[np.repeat(shard["hot"].to_numpy(), counts) & ~is_later[positions]]
+        contents = [None] * len(starts) + [hashlib.sha256(data[at : at + window]).digest()[:16] for at in leading.tolist()]
+        starts, ends = np.append(starts, leading), np.append(ends, leading + 1)
         rows = np.searchsorted(bounds, starts, side="right") - 1
         return pa.table(
             {
                 "doc_id": shard["doc_id"].to_numpy()[rows],
                 "start": (shard["start"].to_numpy()[rows] + starts - bounds[rows]).astype(np.int32),
                 "length": (ends - starts + window - 1).astype(np.int32),
+                "content": pa.array(contents, pa.binary()),
             }
         )
 
-    dealt = stretches.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "doc_id", "start", "text")
-    return dealt.groupBy("shard").applyInArrow(mark, "doc_id bigint, start int, length int")
-
-
-def _group_windows(stretches: DataFrame, window: int) -> DataFrame:
-    """The same result for stretches that fit in no shard, by a map-side minimum over single windows."""
-
-    def window_at(offset: Column) -> Column:
-        place = F.struct("doc_id", (F.col("start") + offset).alias("start"))
-        return F.struct(F.unhex(F.md5(_bytes_at(offset, window))).alias("content"), place.alias("place"))
-
-    offsets = F.sequence(F.lit(0), F.col("length") - window)
-    windows = settle(stretches).select(F.inline(F.transform(offsets, window_at)))
-    groups = windows.groupBy("content").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
-    later = windows.join(settle(groups.where("size > 1")), "content").where("place != earliest")
-    return settle(later.select("place.*", F.lit(window).alias("length")))
+    return stretches.groupBy("shard").applyInArrow(mark, "doc_id bigint, start int, length int, content binary")
 
 
 def _merge(marked: DataFrame) -> DataFrame:
