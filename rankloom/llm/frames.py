@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.operators.lineage import materialize
+from rankloom.operators.lineage import materialize, planned_in
+from rankloom.session import child_session
+
+# Spark sizes its batches for narrow rows. With documents in them, each would take tens of megabytes three times
+# over: on the heap, beside it and in the Python worker.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame in the shared folder and free the shuffle files that it was computed from."""
-    saved = materialize(frame)
-    frame.rdd.cleanShuffleDependencies(blocking=True)
-    return saved
+    with planned_in(child_session(frame.sparkSession, SMALL_BATCHES)):
+        return materialize(frame, free_shuffles=True)
 
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:

@@ -24,7 +24,7 @@ from rankloom.functions.columns import sum_or_zero
 from rankloom.llm.arrays import mix, rows_by_key, run_starts
 from rankloom.llm.files import map_arrays, save_arrays
 from rankloom.llm.frames import settle
-from rankloom.llm.text import Words, split_words, text_slices
+from rankloom.llm.text import Words, slice_groups, split_words, text_slices
 
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
@@ -66,12 +66,12 @@ class Vocabulary:
             places[~run_starts(words.hashes, np.repeat(np.arange(len(words.counts)), words.counts))] = -1
         return np.where(places < 0, RARE, places + FIRST_WORD).astype(np.uint32)
 
-    def histories(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all tokens of a batch, below them those that precede them, and each text's number of tokens.
+    def histories(self, slices: Iterable[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all tokens of some texts, below them those that precede them, and each text's number of tokens.
 
         A text's tokens are its words and an end mark.
         """
-        parts = [split_words(part["text"]) for part in text_slices([batch])]
+        parts = [split_words(part["text"]) for part in slices]
         rows = [np.concatenate([np.insert(self.ids(words), np.cumsum(words.counts), BOUNDARY) for words in parts])]
         for back in range(1, order):
             earlier = np.roll(rows[-1], 1)
@@ -98,9 +98,11 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``(word, count)`` for the hash of every distinct word."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 * SLICE_BYTES):
-            hashes = np.concatenate([split_words(part["text"]).hashes for part in text_slices([batch])])
-            yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), ["word", "count"])
+        for slices in slice_groups(text_slices(batches), 4 * SLICE_BYTES):
+            hashes = np.concatenate([split_words(part["text"]).hashes.view(np.int64) for part in slices])
+            hashes.sort()
+            starts = np.flatnonzero(run_starts(hashes))
+            yield pa.record_batch({"word": hashes[starts], "count": np.diff(starts, append=len(hashes))})
 
     partial = docs.select("text").mapInArrow(count, "word bigint, count bigint")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
@@ -130,8 +132,8 @@ def count_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int, min_count:
     shards = max(MIN_SHARDS, math.ceil(vocabulary.counts.sum() * (order - 1) / COUNTED_PER_SHARD))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            histories, _ = vocabulary.histories(batch, order)
+        for slices in slice_groups(text_slices(batches), SLICE_BYTES):
+            histories, _ = vocabulary.histories(slices, order)
             keys, found = histories[0].astype(np.uint64), []
             for earlier in histories[1:]:
                 keys = keys << ID_BITS | earlier
@@ -225,9 +227,9 @@ class ShardedModel:
         vocabulary, order, folder, shards, look_up = self.vocabulary, self.order, self.folder, self.shards, self.look_up
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, SLICE_BYTES):
-                histories, counts = vocabulary.histories(batch, order)
-                owners, packets = np.repeat(batch["doc_id"].to_numpy(), counts), []
+            for slices in map(list, slice_groups(text_slices(batches), SLICE_BYTES)):
+                histories, counts = vocabulary.histories(slices, order)
+                owners, packets = np.repeat(np.concatenate([part["doc_id"] for part in slices]), counts), []
                 for shard, rows in rows_by_key(_shard_of(histories[0].astype(np.int64), histories[1], shards)):
                     starts = np.flatnonzero(run_starts(owners[rows]))
                     runs = np.stack([owners[rows[starts]], np.diff(starts, append=len(rows))])

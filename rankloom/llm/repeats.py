@@ -28,7 +28,7 @@ from rankloom.functions.columns import sum_or_zero
 from rankloom.llm.arrays import mix, place_in_run, ranges, run_starts, sliding
 from rankloom.llm.frames import documents, settle
 from rankloom.llm.suffix_array import SuffixSorter
-from rankloom.llm.text import ODD_MULTIPLIER, hash_spans, text_bytes, text_slices
+from rankloom.llm.text import ODD_MULTIPLIER, hash_spans, slice_groups, text_bytes, text_slices
 from rankloom.operators.lineage import discard
 from rankloom.operators.skew import lookup_join
 
@@ -105,9 +105,8 @@ def _stretches_with_repeated_anchors(corpus: DataFrame, window: int) -> DataFram
     groups = 2 + corpus.agg(sum_or_zero(F.length("text"))).first()[0] // TEXT_BYTES_PER_GROUP
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scans = [_scan(pieces, window) for pieces in text_slices([batch], PIECE_WINDOWS)]
-            stretches = _classify(pa.Table.from_batches(scans))
+        for slices in slice_groups(text_slices(batches, PIECE_WINDOWS), TEXT_BYTES_PER_GROUP):
+            stretches = _classify(pa.Table.from_batches(_scan(pieces, window) for pieces in slices))
             doc_ids, starts, _, anchors, digests, kinds = (column.to_numpy() for column in stretches.columns)
             routes = np.select([kinds == COPY, kinds == CROWDED], [doc_ids + starts, digests], anchors)
             dealt = stretches.append_column("group", pa.array(mix(routes.view(np.uint64)) % groups, pa.int64()))

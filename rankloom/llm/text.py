@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,9 @@ from rankloom.llm.arrays import bounds_of, mix, ranges, run_starts, sliding
 WHITE_SPACE = b" \t\n\v\f\r"
 PUNCTUATION = string.punctuation.encode()
 
+# What a row counts for in a group, even if its text is empty.
+ROW_BYTES = 16
+
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -45,6 +48,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 19) ->
             yield batch.slice(start, end - start)
 
 
+def slice_groups(slices: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Gather slices into groups of about ``max_bytes`` of text, for work that pays off over more than one."""
+    seen = 0
+
+    def group_of(batch: pa.RecordBatch) -> int:
+        nonlocal seen
+        seen += len(text_bytes(batch["text"])[0]) + ROW_BYTES * len(batch)
+        return seen // max_bytes
+
+    return (group for _, group in groupby(slices, group_of))
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Lower-case A-Z and hash each longest run of bytes that are not ``separators``, which must include the space."""
     data, bounds = text_bytes(texts)

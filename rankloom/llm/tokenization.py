@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from rankloom.llm.arrays import binary_column, bounds_of, ranges, run_starts
+from rankloom.llm.arrays import binary_column, bounds_of, ranges
 from rankloom.llm.frames import texts_of
-from rankloom.llm.text import PUNCTUATION, WHITE_SPACE, text_bytes, text_slices
+from rankloom.llm.text import PUNCTUATION, WHITE_SPACE, slice_groups, text_bytes, text_slices
 
-SLICE_BYTES = 1 << 25
-WORDS_PER_STEP = 1 << 16
+# Each distinct word is tokenized once in this much text.
+DICTIONARY_BYTES = 1 << 25
 WORDS_PER_CALL = 128
 
 # What a byte is on either side of a possible cut. A cut is safe where the two sides share a flag.
@@ -40,9 +40,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode = _encode_by_words if _splits_into_words(tokenizer) else _encode_whole
-        for batch in text_slices(batches, SLICE_BYTES):
-            for doc_ids, ids, counts in encode(tokenizer, batch):
-                yield _cut(doc_ids, np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_tokens)
+        for slices in map(list, slice_groups(text_slices(batches), DICTIONARY_BYTES)):
+            for part, (ids, counts) in zip(slices, encode(tokenizer, [part["text"] for part in slices])):
+                yield _cut(part["doc_id"].to_numpy(), np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_tokens)
 
     return texts_of(docs).mapInArrow(tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
@@ -77,26 +77,29 @@ def _splits_into_words(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _encode_whole(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for part in text_slices([batch]):
-        encoded = [one.ids for one in tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)]
-        yield part["doc_id"].to_numpy(), np.fromiter(chain(*encoded), "<u4"), np.array(list(map(len, encoded)))
+def _encode_whole(tokenizer: Tokenizer, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each column, the ids of its texts end to end and how many each has."""
+    for texts in columns:
+        encoded = [one.ids for one in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        yield np.fromiter(chain(*encoded), "<u4"), np.array(list(map(len, encoded)))
 
 
-def _encode_by_words(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _encode_by_words(tokenizer: Tokenizer, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Give the same ids as ``_encode_whole`` several times faster, by tokenizing each distinct word once."""
-    data, bounds = text_bytes(batch["text"])
-    cuts = _safe_cuts(tokenizer, data, bounds)
-    words = binary_column(data, cuts).dictionary_encode()
-    word_ids, word_bounds = _encode_words(tokenizer, words.dictionary)
-    occurrences, first_words, doc_ids = words.indices.to_numpy(), np.searchsorted(cuts, bounds), batch["doc_id"].to_numpy()
-
-    steps = np.flatnonzero(run_starts(first_words[:-1] // WORDS_PER_STEP))
-    for first, last in pairwise([*steps, len(batch)]):
-        chosen = occurrences[first_words[first] : first_words[last]]
+    words, first_words = [], []
+    for data, bounds in map(text_bytes, columns):
+        cuts = _safe_cuts(tokenizer, data, bounds)
+        words.append(binary_column(data, cuts))
+        first_words.append(np.searchsorted(cuts, bounds))
+    # Arrow skips empty chunks, so one empty word makes sure that there is a dictionary.
+    words = pa.chunked_array([*words, pa.array([b""])]).dictionary_encode()
+    word_ids, word_bounds = _encode_words(tokenizer, words.chunks[-1].dictionary)
+    occurrences = pa.chunked_array(chunk.indices for chunk in words.chunks)
+
+    for firsts in first_words:
+        chosen, occurrences = occurrences[: firsts[-1]].to_numpy(), occurrences[firsts[-1] :]
         lengths = word_bounds[chosen + 1] - word_bounds[chosen]
-        counts = np.diff(bounds_of(lengths)[first_words[first : last + 1] - first_words[first]])
-        yield doc_ids[first:last], word_ids[ranges(word_bounds[chosen], lengths)], counts
+        yield word_ids[ranges(word_bounds[chosen], lengths)], np.diff(bounds_of(lengths)[firsts])
 
 
 def _safe_cuts(tokenizer: Tokenizer, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -105,16 +108,14 @@ def _safe_cuts(tokenizer: Tokenizer, data: np.ndarray, bounds: np.ndarray) -> np
     marks = PUNCTUATION.translate(None, in_added_tokens)
     left = bytes(BEFORE_SPACE * (0x20 < byte < 0x7F) + BEFORE_MARK * bytes([byte]).isalnum() for byte in range(256))
     right = bytes(BEFORE_SPACE * (byte in WHITE_SPACE) + BEFORE_MARK * (byte in marks) for byte in range(256))
+    before, after = (np.frombuffer(data.tobytes().translate(table), np.uint8) for table in (left, right))
+    # No character of two bytes from U+00C0 on is white space.
+    ends_letter = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
 
     is_cut = np.zeros(len(data) + 1, bool)
-    for start in range(2, len(data), 1 << 20):
-        block = data[start - 2 : start + (1 << 20)]
-        before, after = (np.frombuffer(block.tobytes().translate(table), np.uint8) for table in (left, right))
-        # No character of two bytes from U+00C0 on is white space.
-        ends_letter = (block[:-2] >= 0xC3) & (block[:-2] <= 0xDF)
-        is_cut[start : start + len(block) - 2] = (before[1:-1] | ends_letter * np.uint8(BEFORE_SPACE)) & after[2:]
+    is_cut[2:-1] = (before[1:-1] | ends_letter * np.uint8(BEFORE_SPACE)) & after[2:]
     is_cut[bounds] = True
-    return np.flatnonzero(is_cut).astype(np.int32)
+    return np.flatnonzero(is_cut)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -34,8 +34,9 @@ def sequences_in(plan):
 def test_tokenizing_distinct_words_gives_the_ids_of_whole_texts(tokenizer):
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(5000)]
-    parts = list(tokenization._encode_by_words(tokenizer, pa.record_batch({"doc_id": range(5000), "text": texts})))
-    _, ids, counts = map(np.concatenate, zip(*parts))
+    texts[2000] = ""
+    columns = [pa.array(part) for part in (texts[:2000], texts[2000:2001], texts[2001:])]
+    ids, counts = map(np.concatenate, zip(*tokenization._encode_by_words(tokenizer, columns)))
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
