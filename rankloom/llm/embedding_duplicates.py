@@ -56,7 +56,8 @@ def embedding_duplicates(
     meetings = _meetings(pages, subspaces)
     tiles = pages.select("id", "block", "page").join(points, "id").join(meetings, ["block", "page"])
     schema = "id bigint, links bigint, root bigint"
-    found = settle(tiles.groupBy("block", "first", "second").applyInArrow(lambda key, tile: subspaces.join(key, tile), schema))
+    by_tile = tiles.groupBy("block", "first", "second")
+    found = settle(by_tile.applyInArrow(lambda key, tile: subspaces.join(key, tile), schema))
 
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     described = points.join(degrees, "id", "left").join(connected_components(found.select("id", "root")), "id", "left")
@@ -132,7 +133,8 @@ class _Subspaces:
         targets, along = ends[right], axis[right]
         for offset in range(0, len(left), STRIP_ROWS):
             strip = left[offset : offset + STRIP_ROWS]
-            low, high = np.searchsorted(along, np.float32([axis[strip[0]] - self.radius, axis[strip[-1]] + self.radius + 1]))
+            reach = np.float32([axis[strip[0]] - self.radius, axis[strip[-1]] + self.radius + 1])
+            low, high = np.searchsorted(along, reach)
             low = offset if same_page else low
             rows, columns = np.divmod(np.flatnonzero(starts[strip] @ targets[low:high].T <= self._budget), high - low)
             once = columns > rows if same_page else slice(None)
@@ -151,7 +153,7 @@ def _pages(points: DataFrame, subspaces: _Subspaces, page_rows: int) -> DataFram
     """``(id, block, place, page)`` for every point in every block."""
     count = points.count()
     page_rows = max(1, math.ceil(count / max(2, math.ceil(count / page_rows))))
-    located = settle(points.select("id", "embedding").mapInArrow(subspaces.locate, "id bigint, block int, place array<int>"))
+    located = settle(points.drop("copies").mapInArrow(subspaces.locate, "id bigint, block int, place array<int>"))
     cells = [F.floor(F.col("place")[axis] / subspaces.radius) for axis in range(subspaces.block_size)]
     numbered = with_row_numbers(located, [*cells, F.col("id")], "number", ["block"])
     return numbered.withColumn("page", F.expr(f"(number - 1) DIV {page_rows}"))

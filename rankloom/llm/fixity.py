@@ -62,7 +62,8 @@ class MerkleForest:
 def audit_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Audit the replicas that ``folders`` names, most trusted first. See ``audit_records``."""
     copies = [
-        read_warc(spark, folder, with_content=False).withColumn("replica", F.lit(name)) for name, folder in folders.items()
+        read_warc(spark, folder, with_content=False).withColumn("replica", F.lit(name))
+        for name, folder in folders.items()
     ]
     return audit_records(reduce(DataFrame.union, copies), list(folders))
 

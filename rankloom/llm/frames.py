@@ -44,7 +44,8 @@ def one_row_per(rows: DataFrame, key: str, preference: Column | None = None) ->
     """
     if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
-    keyed = rows.select(key, F.struct("*").alias("row"), (F.struct("*") if preference is None else preference).alias("by"))
+    preference = F.struct("*") if preference is None else preference
+    keyed = rows.select(key, F.struct("*").alias("row"), preference.alias("by"))
     return settle(keyed.groupBy(key).agg(F.max_by("row", "by").alias("row")).select("row.*"))
 
 

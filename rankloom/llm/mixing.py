@@ -71,7 +71,7 @@ def mix_sources(
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``(source, weight)``: the sources, in the order of their code points and with null last, take turns at ``cycle``."""
+    """``(source, weight)``: the sources, by code point and with null last, take turns at ``cycle``."""
     sources = settle(documents(docs, F.col("source").cast("string")).select("source").distinct())
     numbered = with_row_numbers(sources, [F.col("source").asc_nulls_last()], "number")
     turn = ((F.col("number") - 1) % len(cycle)).cast("int")

@@ -164,7 +164,8 @@ def _leaves(members: DataFrame, classes: DataFrame, sets: DataFrame, join: Chose
         if step == MAX_STEPS or mixed.where(~small).isEmpty():
             break
         leaves.append(mixed.where(small))
-        members = _branch(mixed.where(~small).drop("size", "main").join(sets.select("id", "tokens"), "id"), join.fan_out)
+        large = mixed.where(~small).drop("size", "main")
+        members = _branch(large.join(sets.select("id", "tokens"), "id"), join.fan_out)
     return reduce(DataFrame.unionByName, leaves, mixed)
 
 

@@ -140,7 +140,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, dimension: int, k: int, rera
         vectors, rows = unit_vectors(shard["vectors"], dimension), np.arange(len(ids))
         reranked = min(len(ids), max(math.ceil(rerank_share * len(ids)), LEAST_RERANKED * k))
         orders = block["nearest"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        for query_id, query, nearest in zip(block["vec_id"].to_numpy(), unit_vectors(block["embedding"], dimension), orders):
+        queries = unit_vectors(block["embedding"], dimension)
+        for query_id, query, nearest in zip(block["vec_id"].to_numpy(), queries, orders):
             keys = footrule_distances(nearest, file_bounds, postings) * len(ids) + rows
             close = np.sort(np.partition(keys, reranked - 1)[:reranked] % len(ids))
             close = close[ids[close] != query_id]

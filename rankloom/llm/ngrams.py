@@ -209,7 +209,8 @@ class ShardedModel:
         def write(key: Sequence[pa.Scalar], ngrams: pa.Table, number: pa.Table) -> pa.Table:
             keys, values = (ngrams[name].to_numpy() for name in ("key", "gain"))
             in_order = np.argsort(keys)
-            save_arrays(_shard_file(folder, key[0].as_py()), arrange(word_gains, keys[in_order], values[in_order], order))
+            arrays = arrange(word_gains, keys[in_order], values[in_order], order)
+            save_arrays(_shard_file(folder, key[0].as_py()), arrays)
             return number
 
         pair = F.call_function("shiftright", F.col("key"), (order_of() - 2) * ID_BITS)

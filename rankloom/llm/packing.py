@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.llm.arrays import bounds_of
-from rankloom.operators.lineage import discard, materialize
+from rankloom.llm.frames import settle
+from rankloom.operators.lineage import discard
 from rankloom.operators.ordering import with_row_numbers
 from rankloom.sources.tables import small_table
 
@@ -34,7 +35,7 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     ties = [F.xxhash64(F.to_json("row")).alias("hash"), F.monotonically_increasing_id().alias("serial")]
-    rows = materialize(pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("row")).select("*", *ties))
+    rows = settle(pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("row")).select("*", *ties))
 
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
@@ -57,7 +58,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, ids, offsets)`` from packed pieces that carry their ``ids``; ``offsets`` are where they start."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias("ids")
-    return packed.groupBy("sequence_id").agg(in_order).select("sequence_id", ids, F.col("pieces.offset").alias("offsets"))
+    sequences = packed.groupBy("sequence_id").agg(in_order)
+    return sequences.select("sequence_id", ids, F.col("pieces.offset").alias("offsets"))
 
 
 def plan_sequences(counts: np.ndarray) -> Plan:

@@ -1,5 +1,7 @@
 """DuckDB SQL that states the results of the corpus reports which have exactly one right answer."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _SMALLEST_REACHABLE = """
 reachable(id, other) AS (
     SELECT id, id FROM items
@@ -12,7 +14,7 @@ components AS (SELECT id, min(other) AS component_id FROM reachable GROUP BY id)
 NEAR_DUPLICATE_CLASSES = rf"""
 WITH RECURSIVE
 lowered AS (
-    SELECT doc_id AS id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id AS id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
     FROM documents
 ),
 split AS (SELECT id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered),

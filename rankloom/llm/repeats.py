@@ -45,7 +45,7 @@ TEXT_BYTES_PER_GROUP = 1 << 24
 # anchor; that enough identical stretches precede it.
 UNKNOWN, REPEATED, CROWDED, COPY = range(4)
 
-STRETCH = {"doc_id": "bigint", "start": "int", "length": "int", "anchor": "bigint", "digest": "bigint", "kind": "tinyint"}
+STRETCH = dict(doc_id="bigint", start="int", length="int", anchor="bigint", digest="bigint", kind="tinyint")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 20) -> DataFrame:
@@ -88,7 +88,8 @@ def _repeated_spans(corpus: DataFrame, window: int, shard_bytes: int) -> DataFra
     leading = sorted_out.where("content IS NOT NULL").withColumn("place", F.struct("doc_id", "start"))
     groups = leading.groupBy("content").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
     outrun = leading.join(settle(groups.where("size > 1")), "content").where("place != earliest")
-    marked = [part.select("doc_id", "start", "length") for part in (copies, sorted_out.where("content IS NULL"), outrun)]
+    later = sorted_out.where("content IS NULL")
+    marked = [part.select("doc_id", "start", "length") for part in (copies, later, outrun)]
     spans = settle(_merge(reduce(DataFrame.union, marked)))
     discard(suspects)
     discard(sorted_out)
@@ -121,8 +122,11 @@ def _stretches_with_repeated_anchors(corpus: DataFrame, window: int) -> DataFram
         starts, length = F.sequence(F.lit(0), F.length(text) - window, F.lit(PIECE_WINDOWS)), PIECE_WINDOWS + window - 1
         return F.transform(starts, lambda start: F.struct(start, text.substr(start + 1, F.lit(length))))
 
-    pieces = corpus.where(F.length("text") >= window).select("doc_id", F.inline(_from_text(pieces_of)).alias("start", "text"))
-    sent = pieces.mapInArrow(send, ", ".join(["group bigint", *(f"{name} array<{kind}>" for name, kind in STRETCH.items())]))
+    long_enough = corpus.where(F.length("text") >= window)
+    pieces = long_enough.select("doc_id", F.inline(_from_text(pieces_of)).alias("start", "text"))
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in STRETCH.items())
+    # Routes depend on what shares a batch, so a task that is run again must see its rows in the same order.
+    sent = pieces.sortWithinPartitions("doc_id", "start").mapInArrow(send, f"group bigint, {lists}")
     schema = ", ".join(f"{name} {kind}" for name, kind in STRETCH.items() if name != "digest")
     return sent.groupBy("group").applyInArrow(compare, schema)
 
@@ -210,7 +214,8 @@ def _sort_windows(stretches: DataFrame, window: int) -> DataFrame:
 
         starts, ends = np.flatnonzero(np.diff(is_later, prepend=False)).reshape(-1, 2).T
         leading = positions[np.repeat(shard["hot"].to_numpy(), counts) & ~is_later[positions]]
-        contents = [None] * len(starts) + [hashlib.sha256(data[at : at + window]).digest()[:16] for at in leading.tolist()]
+        digests = [hashlib.sha256(data[at : at + window]).digest()[:16] for at in leading.tolist()]
+        contents = [None] * len(starts) + digests
         starts, ends = np.append(starts, leading), np.append(ends, leading + 1)
         rows = np.searchsorted(bounds, starts, side="right") - 1
         return pa.table(

@@ -200,7 +200,7 @@ def _telling_words(sample: DataFrame, max_words: int) -> tuple[pd.Index, np.ndar
 
     cells = sample.select("text", "weight", (2 * F.col("variant") + F.col("toxic")).alias("cell"))
     names = [f"cell_{cell}" for cell in range(2 * FOLDS)]
-    sums = [sum_or_zero(F.when(F.col("cell") == cell, F.col("weight_sum"))).alias(name) for cell, name in enumerate(names)]
+    sums = [F.expr(f"sum(if(cell = {cell}, weight_sum, 0D)) AS {name}") for cell, name in enumerate(names)]
     words = settle(cells.mapInArrow(count, "word bigint, cell int, weight_sum double").groupBy("word").agg(*sums))
     totals = np.array(words.agg(*map(sum_or_zero, names)).first())
 

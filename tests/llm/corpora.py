@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ WORDS = [a + b + c for c in ("", *SYLLABLES) for b in SYLLABLES for a in SYLLABL
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "a\x00b c d e", "É é", "漢字" * 3, "x" * 3000]
 
 # Names that the operators use for their own columns.
-CLASHING = ["id", "row", "key", "size", "count", "score", "start", "length", "kept", "spans", "copies", "weight", "shard"]
+CLASHING = "id row key size count score start length kept spans copies weight shard".split()
 
 
 def prose(draw: random.Random, words: int) -> str:
@@ -45,7 +46,8 @@ def untidy(frame: DataFrame, key: str) -> DataFrame:
 
 def corpus(spark, texts: Iterable[str | None], langs=("en",), sources=("web",)) -> DataFrame:
     """An untidy table of documents numbered from 0, which take turns at the languages and sources."""
-    rows = [(i, text, langs[i % len(langs)], sources[i % len(sources)], len(text or "")) for i, text in enumerate(texts)]
+    described = enumerate(zip(texts, cycle(langs), cycle(sources)))
+    rows = [(i, text, lang, source, len(text or "")) for i, (text, lang, source) in described]
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     return untidy(small_table(spark, rows, schema), "doc_id")
 

@@ -22,14 +22,16 @@ RECORDS = "replica string, archive string, offset bigint, length bigint, digest
 def archived(spark, tmp_path_factory):
     draw, folder = random.Random(0), tmp_path_factory.mktemp("archives") / "first copy"
     pages = [(i, f"http://example.org/{i}", f"<p>{prose(draw, draw.randrange(2000))}</p>") for i in range(120)]
-    odd = [(120, None, None), (121, "http://example.org/a b\r\nX: é", "\r\n\r\nWARC/1.1\r\n"), (122, "", prose(draw, 100_000))]
+    odd = [(120, None, None), (121, "http://example.org/a b\r\nX: é", "\r\n\r\nWARC/1.1\r\n")]
+    odd.append((122, "", prose(draw, 100_000)))
     write_warc(untidy(small_table(spark, pages + odd, PAGES), "page_id"), str(folder), DATE, max_file_bytes=80_000)
     return folder, pages + odd, read_warc(spark, str(folder)).orderBy("archive", "offset").collect()
 
 
 def test_pages_come_back_from_standard_files(spark, archived):
     folder, pages, records = archived
-    assert sorted(record.content.decode() for record in records) == sorted(html or "" for *_, html in pages + pages[:1] * 2)
+    written = [html or "" for *_, html in pages + pages[:1] * 2]
+    assert sorted(record.content.decode() for record in records) == sorted(written)
     assert {"about:blank", "http://example.org/a%20b%0D%0AX:%20%C3%A9"} < {record.url for record in records}
     assert sum(record.length for record in records) == sum(file.stat().st_size for file in folder.iterdir())
     for record in records:
@@ -51,7 +53,8 @@ def test_the_audit_names_exactly_the_damaged_records(spark, archived, tmp_path):
     (mirror / records[0].archive).write_bytes(data[: first_file[-2].offset + 30])
 
     faults = audit_folders(spark, {"mirror": str(mirror), "a": str(folder), "b": str(folder)})
-    expected = [(first_file[i], fault) for i, fault in {1: "damaged", 3: "damaged", 5: "changed", -2: "damaged", -1: "missing"}.items()]
+    by_place = {1: "damaged", 3: "damaged", 5: "changed", -2: "damaged", -1: "missing"}
+    expected = [(first_file[place], fault) for place, fault in by_place.items()]
     expected += [(record, "missing") for record in records if record.archive == records[-1].archive]
     assert rows_of(faults, "archive", "offset", "replica", "fault", "url", "repair_from") == [
         (record.archive, record.offset, "mirror", fault, record.url, "a") for record, fault in expected
@@ -77,7 +80,8 @@ def test_ties_between_two_replicas_and_odd_rows(spark):
 
 def test_the_descent_never_opens_a_branch_that_agrees(spark):
     def records(changed):
-        rows = [(r, "f", at, 4, bytes([r == "b" and at in changed]), True, None) for r in "ab" for at in range(0, 256, 4)]
+        digests = {(name, at): bytes([name == "b" and at in changed]) for name in "ab" for at in range(0, 256, 4)}
+        rows = [(name, "f", at, 4, digest, True, None) for (name, at), digest in digests.items()]
         return small_table(spark, rows, RECORDS)
 
     forest, decayed = (MerkleForest.build(records(changed), range_bits=(4, 63)) for changed in ([100], [100, 200]))

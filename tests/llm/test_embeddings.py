@@ -28,12 +28,14 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, dimension, block_size
     scattered = draw.standard_normal((200, dimension))
     around_threshold = scattered[:100] + 0.48 * draw.standard_normal((100, dimension))
     crowd = scattered[0] + 0.01 * draw.standard_normal((150, dimension))
-    vectors = np.vstack([scattered, around_threshold, crowd, crowd[:5], crowd[:5], 3 * scattered[150:155], scattered[160:162]])
+    copies = [crowd[:5], crowd[:5], 3 * scattered[150:155], scattered[160:162]]
+    vectors = np.vstack([scattered, around_threshold, crowd, *copies])
     extreme = [*vectors[:-2], vectors[-2] * 1e300, vectors[-1] * 1e-300]
 
     linked, count = cosines(vectors) >= threshold, len(vectors) + len(unusable(dimension))
     labels, links = components_of(count, zip(*np.nonzero(linked))), np.bincount(np.nonzero(linked)[0], minlength=count)
-    found = embedding_duplicates(vector_table(spark, extreme + unusable(dimension)), threshold, block_size, page_rows=50)
+    table = vector_table(spark, extreme + unusable(dimension))
+    found = embedding_duplicates(table, threshold, block_size, page_rows=50)
     assert rows_of(found) == [(i, links[i], labels[i], i == labels[i]) for i in range(count)]
 
 
@@ -63,7 +65,7 @@ def test_the_search_finds_nine_tenths_of_the_true_neighbours_without_clusters_to
     rows = rows_of(index.search(queries))
 
     assert [row[:2] for row in rows] == [(query, rank) for query in range(0, 5000, 50) for rank in range(1, 6)]
-    assert [score for *_, score in rows] == pytest.approx([exact[query, other] for query, _, other, _ in rows], abs=1e-12)
+    assert all(score == pytest.approx(exact[query, other], abs=1e-12) for query, _, other, score in rows)
     recall = np.mean([other in np.argsort(-exact[query])[:5] for query, _, other, _ in rows])
     assert 0.9 <= recall == pytest.approx(index.recall(queries))
 

@@ -24,7 +24,13 @@ def test_excess_is_reshared_until_no_source_is_over_its_limit(spark):
     docs = corpus(spark, ["w " * 10] * 200, sources=sources)
     mix = mix_sources(docs, small_table(spark, weights, WEIGHTS))
     totals = mix.groupBy("source", "source_size", "target").agg({"copies": "sum"})
-    expected = [(None, 700, 2200 / 3, 73), ("large", 800, 4400 / 3, 147), ("small", 300, 600, 60), ("tiny", 100, 200, 20), ("unweighted", 100, 0, 0)]
+    expected = [
+        (None, 700, 2200 / 3, 73),
+        ("large", 800, 4400 / 3, 147),
+        ("small", 300, 600, 60),
+        ("tiny", 100, 200, 20),
+        ("unweighted", 100, 0, 0),
+    ]
     assert rows_of(totals) == [pytest.approx(row) for row in expected]
     assert rows_of(mix.where("source = 'large'").select("copies").distinct()) == [(1,), (2,)]
 
@@ -34,7 +40,8 @@ def test_good_documents_are_drawn_first_and_reruns_agree(spark):
     texts = [*ODD_TEXTS, *("w " * draw.randrange(1, 20) for _ in range(3000))]
     docs, weights = corpus(spark, texts), small_table(spark, [("web", 1.0)], WEIGHTS)
     qualities = spark.range(len(texts)).selectExpr("id AS doc_id", "if(id % 2 = 0, 4, NULL) AS quality")
-    mix, again = (rows_of(mix_sources(table, weights, 0.1, qualities=qualities), "doc_id", "size", "copies") for table in (docs, docs.repartition(5)))
+    runs = [mix_sources(table, weights, 0.1, qualities=qualities) for table in (docs, docs.repartition(5))]
+    mix, again = (rows_of(run, "doc_id", "size", "copies") for run in runs)
 
     sizes = [len(words_of(text)) for text in texts]
     assert mix == again and [size for _, size, _ in mix] == sizes
@@ -46,4 +53,5 @@ def test_good_documents_are_drawn_first_and_reruns_agree(spark):
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_a_corpus_without_words_gives_nothing(spark, texts):
     docs = corpus(spark, texts)
-    assert rows_of(mix_sources(docs, cycled_weights(docs, [1]))) == [(i, "web", 0, 0, 0.0, 0) for i in range(len(texts))]
+    expected = [(i, "web", 0, 0, 0.0, 0) for i in range(len(texts))]
+    assert rows_of(mix_sources(docs, cycled_weights(docs, [1]))) == expected

@@ -61,7 +61,8 @@ def test_classes_equal_those_of_all_pairs(spark):
     chain = [prose(draw, 80)]
     for _ in range(12):
         chain.append(edited(draw, chain[-1], 1))
-    numbers = [" ".join(map(str, range(1000 * group, 1000 * group + count))) for group, count in [(0, 103), (0, 83), (1, 103), (1, 82)]]
+    # The first two share 80 of 100 shingles, and the other two 79.
+    numbers = [" ".join(map(str, range(*ends))) for ends in [(0, 103), (0, 83), (1000, 1103), (1000, 1082)]]
     texts = [
         *(edited(draw, template, draw.randrange(5)) for _ in range(120)),
         *draw.sample(chain, len(chain)),

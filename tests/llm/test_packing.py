@@ -19,7 +19,7 @@ from rankloom.sources.tables import small_table
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\u0085", "　", "a", "It", "'s", "'", "7", ".", "!?", "é", "×", "漢", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t \u0085　a'7.é×漢", "  ", "It", "'s", "!?", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -75,9 +75,10 @@ def test_natural_lengths_pack_almost_without_waste(typical):
 
 def test_sequences_give_back_every_token_of_every_row(spark, tokenizer, tokenizer_file):
     draw = random.Random(1)
-    texts = [prose(draw, 3000), " a" * 63, " a" * 64, *ODD_TEXTS, *(prose(draw, draw.randrange(40)) for _ in range(150))]
+    texts = [prose(draw, 3000), " a" * 63, " a" * 64, *ODD_TEXTS]
+    texts += [prose(draw, draw.randrange(40)) for _ in range(150)]
     packed = pack_sequences(token_pieces(corpus(spark, texts), tokenizer_file, max_tokens=64), capacity=64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assemble_sequences(packed).collect()}
     pieces = packed.collect()
 
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]

@@ -72,19 +72,22 @@ def test_repeated_bytes(spark, tables, texts):
 def test_toxicity_scores(spark, tables, texts, labels):
     rows = rows_of(queries.toxicity_scores(spark, tables), "doc_id", "held_out", "predicted")
     assert [row[:2] for row in rows] == [(doc_id, fold(doc_id, 5) == 0) for doc_id in texts]
-    right = [labels["toxic"][doc_id] == predicted for doc_id, held_out, predicted in rows if held_out and doc_id in labels["toxic"]]
+    unseen = {doc_id: predicted for doc_id, held_out, predicted in rows if held_out}
+    right = [unseen[doc_id] == label for doc_id, label in labels["toxic"].items() if doc_id in unseen]
     assert np.mean(right) >= 0.8
 
 
 def test_nearest_neighbours(spark, tables, duck):
     ids, vectors = map(np.array, zip(*duck.sql("SELECT vec_id, embedding FROM embeddings ORDER BY vec_id").fetchall()))
-    true = {(query, other) for query, row in zip(ids, cosines(vectors)) for other in ids[np.argsort(-row)[:5]] if query % 50 == 0}
+    nearest = zip(ids, ids[np.argsort(-cosines(vectors))[:, :5]])
+    true = {(query, other) for query, others in nearest for other in others if query % 50 == 0}
     found = rows_of(queries.nearest_neighbours(spark, tables), "query_id", "vec_id")
     assert len(found) == len(true) and len(true.intersection(found)) >= 0.9 * len(true)
 
 
 def test_language_model_scores(spark, tables, texts):
-    counts = Counter(token for doc_id, text in texts.items() if fold(doc_id, 7) != 2 for token in [*words_of(text), None])
+    training = [text for doc_id, text in texts.items() if fold(doc_id, 7) != 2]
+    counts = Counter(token for text in training for token in [*words_of(text), None])
     mass = counts.total() + len(counts) + 1
     rows = queries.language_model_scores(spark, tables).orderBy("doc_id").collect()
     for row, (doc_id, text) in zip(rows, texts.items(), strict=True):
@@ -103,7 +106,9 @@ def test_mixed_words(spark, tables, texts):
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
 
 
-def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tables, texts, labels, tokenizer_file, tmp_path, monkeypatch):
+def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(
+    spark, tables, texts, labels, tokenizer_file, tmp_path, monkeypatch
+):
     untidy(read_table(spark, tables, "documents"), "doc_id").write.parquet(f"{tmp_path}/documents.parquet")
     read_table(spark, tables, "labels").write.parquet(f"{tmp_path}/labels.parquet")
     monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: f"{tmp_path}/stages")
@@ -114,9 +119,11 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, table
     fluent, distinct, cut, mixed = (rows_of(result, "doc_id", "text") for result in results)
 
     assert set(fluent) < set(texts.items()) and len(dict(fluent)) == len(fluent)
-    kept_share = [np.mean([doc_id in dict(fluent) for doc_id, label in labels["quality"].items() if label == good]) for good in (0, 1)]
+    by_label = [[doc_id for doc_id, label in labels["quality"].items() if label == good] for good in (0, 1)]
+    kept_share = [np.isin(doc_ids, list(dict(fluent))).mean() for doc_ids in by_label]
     assert kept_share[0] <= 0.1 and kept_share[1] >= 0.95
-    assert distinct == [row for row, (*_, kept) in zip(fluent, classes_by_all_pairs([text for _, text in fluent], 5)) if kept]
+    classes = classes_by_all_pairs([text for _, text in fluent], 5)
+    assert distinct == [row for row, (*_, kept) in zip(fluent, classes) if kept]
     remains = [kept.decode(errors="ignore") for *_, kept in repeats_by_all_windows([text for _, text in distinct], 100)]
     assert cut == [(doc_id, text) for (doc_id, _), text in zip(distinct, remains) if text] != distinct
     assert results[2].where("n_chars != length(text)").isEmpty()
