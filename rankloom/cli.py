@@ -215,7 +215,8 @@ def backfill(args: Namespace, store: TableStore) -> None:
 def relearn(args: Namespace, store: TableStore) -> None:
     """Learn the weights anew at the end of each week of the feeds, and save a model version for each."""
     graph = _source(args).read(store)
-    feeds = read_parquet(store.spark, args.changes, "edge_changes"), read_parquet(store.spark, args.revisions, "rank_changes")
+    paths = {"edge_changes": args.changes, "rank_changes": args.revisions}
+    feeds = [read_parquet(store.spark, path, name) for name, path in paths.items()]
     for weekly in refresh.relearn_weekly(*graph, *feeds, dict(args.weights), store):
         _report(weekly.model)
 

@@ -58,7 +58,8 @@ def _sketch(scores: DataFrame, vertices: int, bits: int) -> DataFrame:
 
     bucketed = keyed.join(F.broadcast(splitters), "scenario", "left").withColumn("bucket", F.lit(0))
     for step in (2**bit for bit in reversed(range(bits))):
-        bucketed = bucketed.withColumn("bucket", F.expr(f"bucket + if(get(cuts, bucket + {step - 1}) < place, {step}, 0)"))
+        further = F.expr(f"bucket + if(get(cuts, bucket + {step - 1}) < place, {step}, 0)")
+        bucketed = bucketed.withColumn("bucket", further)
     buckets = bucketed.groupBy("scenario", "bucket").agg(
         F.count("*").cast("double").alias("size"),
         F.count("true_rank").alias("labels"),

@@ -168,7 +168,8 @@ def link_shares(graph: LinkGraph, scenarios: Sequence[Scenario]) -> PlacedLinks:
     if graph.type_counts is None:
         totalled = graph.placed.with_source_totals(*totals)
     else:
-        totalled = graph.placed.join_sources(graph.type_counts.repartition(graph.partitions, "src").groupBy("src").agg(*totals))
+        by_source = graph.type_counts.repartition(graph.partitions, "src").groupBy("src")
+        totalled = graph.placed.join_sources(by_source.agg(*totals))
     shares = [f"coalesce(try_divide({w}, total_{i}), 0D) AS share_{i}" for i, w in enumerate(weighed)]
     return totalled.each(lambda links: links.selectExpr("*", *shares))
 

@@ -45,7 +45,7 @@ def learn_many_type_weights(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "lineitem").selectExpr("l_orderkey", "l_linenumber", "bigint(l_partkey) AS src")
     in_order = [F.asc_nulls_last("l_linenumber"), F.asc("src")]
     steps = with_successors(lines.dropna(subset="src"), "l_orderkey", in_order, "src", "dst").dropna(subset="dst")
-    customers = read_table(spark, folder, "customer").selectExpr("c_custkey AS o_custkey", "bigint(c_nationkey) AS nation")
+    customers = read_table(spark, folder, "customer").selectExpr("c_custkey AS o_custkey", "c_nationkey AS nation")
     buyers = materialize(lookup_join(_orders(spark, folder), customers.dropna(), ["o_custkey"]).drop("o_custkey"))
     edges = materialize(lookup_join(steps, buyers, ["l_orderkey"]).select("src", "dst", "nation"))
 

@@ -69,12 +69,13 @@ def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], buckets: int)
 
 
 def read_buckets(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int, wanted: DataFrame | None = None
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int, wanted: DataFrame | None
 ) -> DataFrame:
-    """Read what ``write_buckets`` wrote, with its partitioning; given ``wanted`` keys, only the buckets that hold them."""
+    """Read what ``write_buckets`` wrote, with its partitioning; given ``wanted`` keys, only their buckets."""
     layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
     with _passing_table(spark) as name:
-        spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :path", {"path": path})
+        columns = schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path", {"path": path})
         table = spark.table(name)
     if wanted is None:
         return table

@@ -58,4 +58,5 @@ def _write_text(lines: DataFrame, subfolder: str, folder: str) -> None:
     apart = lines.where(marked).withColumn("part", task + 1).withColumn("later", ~opens_file)
     guarded = apart.withColumn("line", F.concat(F.when(F.col("later"), "").otherwise(BYTE_ORDER_MARK), "line"))
     parts = lines.where(~marked).withColumns({"part": F.lit(0), "later": F.lit(True)}).union(guarded)
-    parts.sortWithinPartitions(subfolder, "part", "later").drop("later").write.partitionBy(subfolder, "part").text(folder)
+    in_order = parts.sortWithinPartitions(subfolder, "part", "later").drop("later")
+    in_order.write.partitionBy(subfolder, "part").text(folder)

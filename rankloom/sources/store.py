@@ -182,10 +182,11 @@ class TableStore:
 
     def _write_base(self, rows: DataFrame, folder: str, rule: MergeRule, buckets: int) -> dict:
         write_buckets(rows, self.path_of(folder), rule.keys, buckets)
-        return {"schema": rows.schema.toNullable().jsonValue(), "folders": [folder], "rule": asdict(rule), "buckets": buckets}
+        schema = rows.schema.toNullable().jsonValue()
+        return {"schema": schema, "folders": [folder], "rule": asdict(rule), "buckets": buckets}
 
     def _combine(self, base: Snapshot, name: str, folder: str, more: DataFrame | None = None) -> dict:
-        """Combine the increments of a keyed table. Unless they come with ``more`` and are small, the base joins them."""
+        """Combine a keyed table's increments. Unless they come with ``more`` and are small, the base joins them."""
         table, rule, schema = base.tables[name], base.rule(name), base._schema(name)
         first, *later = table["folders"]
         increments = base._read(later, schema) if more is None else base._read(later, schema).unionByName(more)

@@ -125,7 +125,8 @@ def _parse(lines: DataFrame, **values: Column) -> DataFrame:
 def _sort_out(lines: DataFrame, parsed: DataFrame, file_kind: str, columns: list[str], once: bool) -> ParsedLines:
     sound = F.col("reason").isNull()
     if once:
-        parsed = materialize(parsed.select(*columns, "reason", *[F.when(~sound, lines[c]).alias(c) for c in lines.columns]))
+        if_rejected = [F.when(~sound, F.col(name)).alias(name) for name in lines.columns]
+        parsed = materialize(parsed.select(*columns, "reason", *if_rejected))
     return ParsedLines(
         rows=parsed.where(sound).select(columns),
         rejected=parsed.where(~sound).select(F.lit(file_kind).alias("file_kind"), *lines.columns, "reason"),

@@ -86,4 +86,5 @@ class TopRankingStream(StreamJob):
         return stored.read("top") if "top" in stored.tables else self._top(stored.read("balances"))
 
     def _top(self, balances: DataFrame) -> DataFrame:
-        return first_rows(_scores(balances, self.vertices, self.scenario, collapsed=True), best_score_first(), self.size)
+        scores = _scores(balances, self.vertices, self.scenario, collapsed=True)
+        return first_rows(scores, best_score_first(), self.size)

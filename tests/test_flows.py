@@ -27,7 +27,8 @@ def assert_rows(frame, expected):
 
 def test_each_type_carries_what_went_over_its_edges(triangle):
     first, total = TO_TWO + OWN + RELAYED, TO_TWO + OWN + RELAYED + TO_THREE
-    assert_rows(flows.flow_by_type(triangle, SCENARIO), [("1", 2, first, first / total), ("2", 1, TO_THREE, TO_THREE / total)])
+    expected = [("1", 2, first, first / total), ("2", 1, TO_THREE, TO_THREE / total)]
+    assert_rows(flows.flow_by_type(triangle, SCENARIO), expected)
 
 
 def test_hops_are_weighed_by_the_score_that_they_brought(triangle):

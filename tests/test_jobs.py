@@ -80,16 +80,18 @@ def test_a_stored_graph_is_ranked_without_being_prepared_or_changed(spark, store
 
 
 def test_a_grid_of_three_types_is_screened_in_as_many_passes_as_it_takes(spark, store, monkeypatch):
-    edges, passes = [(1, 2, "a"), (1, 3, "b"), (1, 4, "c")], []
+    edges, propagate = [(1, 2, "a"), (1, 3, "b"), (1, 4, "c")], Mock(wraps=pagerank.propagate)
     source = Mock(prepare=lambda *_: graph_of(spark, edges, [(2, 2.0), (3, 3.0), (4, 1.0)], "abc"))
-    monkeypatch.setattr(pagerank, "propagate", lambda *args, run=pagerank.propagate: passes.append(len(args[1])) or run(*args))
+    monkeypatch.setattr(pagerank, "propagate", propagate)
     model = batch.learn_and_publish(source, store, dict.fromkeys("abc", 1), grid_steps=8)
+    passes = [len(call.args[1]) for call in propagate.call_args_list]
     assert sum(passes[:2]) == math.comb(7, 2) + 3 and model.final_spearman == pytest.approx(1)
 
 
 def test_a_week_without_distinct_labels_keeps_its_weights(spark, store):
     graph = table(spark, "typed_edges", [(1, 2, "1")]), table(spark, "graph_vertices", [(1, 1.0), (2, 2.0)])
-    (fit,) = refresh.relearn_weekly(*graph, edge_changes(spark, []), rank_changes(spark, [(1, 4, 2, None)]), HALVES, store)
+    feeds = edge_changes(spark, []), rank_changes(spark, [(1, 4, 2, None)])
+    (fit,) = refresh.relearn_weekly(*graph, *feeds, HALVES, store)
     assert fit == refresh.WeeklyFit(date(2025, 3, 3), 1, HALVES, WeightModel.load(store), None)
     assert (fit.model.weights, fit.model.final_spearman) == (HALVES, None)
 
@@ -109,7 +111,7 @@ def test_edge_merges_ignore_repeats_and_remember_early_removes(spark, store):
     assert merges.merge_edges(edge_changes(spark, first + unusable), store) == merged
 
     later = merges.merge_edges(edge_changes(spark, [*first, (9, "add", 5, 6, "a"), (10, "add", 1, 3, "a")]), store)
-    assert rows_of(later.read("edges"), "dst", "copies_before", "copies") == [(2, 1, 1), (2, 1, 1), (3, 0, 1), (4, 1, 1)]
+    assert rows_of(later.read("edges")) == [(1, 2, "A", 1, 1), (1, 2, "a", 1, 1), (1, 3, "a", 0, 1), (1, 4, "a", 1, 1)]
     reasons = [reason for _, reason in rows_of(later.read("rejected_changes"), "change_id", "reason")]
     assert reasons == ["unknown_op", "unknown_op", "null_endpoint", "empty_type"]
 

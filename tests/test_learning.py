@@ -2,6 +2,7 @@
 
 import logging
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -104,7 +105,8 @@ def test_an_estimate_sees_score_that_arrives_late_and_needs_no_sort(spark, monke
     edges = [(2000 + target // 1000, target, "1") for target in range(2000)]
     edges += [(leaf, 2001 if leaf < 3020 else 4000, "1") for leaf in range(3000, 3320)]
     edges += [(src, dst, "1") for src, dst in pairwise([*range(4000, 4012), 2000])]
-    labels = list(enumerate((np.arange(2000) + np.random.default_rng(0).normal(0, 300, 2000)).argsort().argsort() + 1.0))
+    noisy_ids = np.arange(2000) + np.random.default_rng(0).normal(0, 300, 2000)
+    labels = list(enumerate(noisy_ids.argsort().argsort() + 1.0))
     monkeypatch.delattr(screening, "collect_losses")
     monkeypatch.setattr(screening, "SKETCH_BITS", (9,))
     (estimate,) = estimate_rank_losses(graph_of(spark, edges, labels), [Scenario(HALVES)])
@@ -166,13 +168,13 @@ def test_a_search_that_runs_out_of_trials_says_so(caplog):
 
 
 def test_a_point_is_never_ranked_again_just_for_its_correlation(six, monkeypatch):
-    agreement, ranked = RankAgreement(six, tol=0.1), []
-    positions, heavy, light = agreement.positions, {"1": 4, "2": 1}, {"1": 1, "2": 4}
-    monkeypatch.setattr(agreement, "positions", lambda trials, runs: ranked.append(len(runs)) or positions(trials, runs))
+    agreement = RankAgreement(six, tol=0.1)
+    positions, heavy, light = Mock(wraps=agreement.positions), {"1": 4, "2": 1}, {"1": 1, "2": 4}
+    monkeypatch.setattr(agreement, "positions", positions)
     (first,) = agreement.evaluate([Trial([HALVES, heavy])], leading=2)
     (second,) = agreement.evaluate([Trial([HALVES, heavy, light])], leading=2)
     (third,) = agreement.evaluate([Trial([light, {"1": 3, "2": 3}])])
-    assert ranked == [2, 1] and second.covariance is first.covariance
+    assert [len(call.args[1]) for call in positions.call_args_list] == [2, 1] and second.covariance is first.covariance
     assert third.spearman == [second.spearman[2], first.spearman[0]]
 
 
@@ -202,7 +204,8 @@ def test_shared_refits_equal_refits_over_a_fine_grid(sign, noise):
             return values - (draws @ values / draws.sum(axis=1))[:, None]
 
         pairs = [(centred(places), centred(dense.positions(weights))) for weights in candidates]
-        return np.array([(draws * x * y).sum(1) / np.sqrt((draws * x * x).sum(1) * (draws * y * y).sum(1)) for x, y in pairs])
+        moments = [[(draws * product).sum(axis=1) for product in (x * y, x * x, y * y)] for x, y in pairs]
+        return np.array([xy / np.sqrt(xx * yy) for xy, xx, yy in moments])
 
     grid = np.linspace(0.01, 0.99, 197)
     on_grid = grid[correlations([{"1": weight, "2": 1 - weight} for weight in grid]).argmax(axis=0)]

@@ -216,7 +216,8 @@ def test_weekly_weight_drift(spark, tables, duck):
     weeks, start = grouped(updates.weekly_weight_drift(spark, tables), "week_start"), CURRENT_WEIGHTS
     assert len(weeks) == 4
     for week, rows in sorted(weeks.items()):
-        edges, labels = (f"SELECT * EXCLUDE scenario FROM ({sql}) WHERE scenario = '{week}'" for sql in (WEEKLY_EDGES, WEEKLY_LABELS))
+        of_week = f"SELECT * EXCLUDE scenario FROM ({{}}) WHERE scenario = '{week}'"
+        edges, labels = map(of_week.format, (WEEKLY_EDGES, WEEKLY_LABELS))
         graph = DenseGraph.from_sql(duck, edges, labels, EDGE_TYPES)
         assert_sound_fit(graph, start, rows)
         assert graph.best_shift_gain(weights_of(rows), shift=0.01) <= 0.0001
@@ -227,7 +228,8 @@ def test_weekly_weight_drift(spark, tables, duck):
 
 
 def test_learn_many_type_weights(spark, tables, duck):
-    rows, graph = commerce.learn_many_type_weights(spark, tables).collect(), DenseGraph.of(duck.sql(PURCHASE_EDGES).fetchall())
+    rows = commerce.learn_many_type_weights(spark, tables).collect()
+    graph = DenseGraph.of(duck.sql(PURCHASE_EDGES).fetchall())
     assert {row.edge_type: row.edges for row in rows} == graph.types.value_counts().to_dict()
     planted = {edge_type: place for place, edge_type in enumerate(sorted(set(graph.types)), 1)}
     assert [row.planted_weight * sum(planted.values()) for row in rows] == pytest.approx(list(planted.values()))
