@@ -38,7 +38,7 @@ class PermutationIndex:
     shards: DataFrame
     shard_count: int
 
-    def search(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.06) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.1) -> DataFrame:
         """The ``k`` nearest vectors found for each ``(vec_id, embedding)`` of ``queries``, other than its own id.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine; ties go to the smaller
@@ -66,7 +66,7 @@ class PermutationIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def recall(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.06) -> float:
+    def recall(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.1) -> float:
         """The share of the true ``k`` nearest neighbours that a search finds; 1 if there are none."""
         found = self.search(queries, k, rerank_share).select("query_id", "vec_id", F.lit(1.0).alias("hit"))
         exact = self.search(queries, k, rerank_share=1.0).join(found, ["query_id", "vec_id"], "left")
@@ -74,7 +74,7 @@ class PermutationIndex:
 
 
 def build_index(
-    embeddings: DataFrame, max_pivots: int = 2048, prefix: int = 48, shard_rows: int = 1 << 12
+    embeddings: DataFrame, max_pivots: int = 1024, prefix: int = 96, shard_rows: int = 1 << 12
 ) -> PermutationIndex:
     """Index every vector under its ``prefix`` nearest of ``max_pivots`` pivots, which are sampled from the vectors.
 
