@@ -60,8 +60,11 @@ def slice_groups(slices: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[I
     return (group for _, group in groupby(slices, group_of))
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Lower-case A-Z and hash each longest run of bytes that are not ``separators``, which must include the space."""
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, stem_bytes: int | None = None) -> Words:
+    """Lower-case A-Z and hash each longest run of bytes that are not ``separators``, which must include the space.
+
+    With ``stem_bytes``, words that begin with the same that many bytes get the same hash.
+    """
     data, bounds = text_bytes(texts)
     folding = bytes.maketrans(separators, b" " * len(separators)).lower()
     folded = data.tobytes().translate(folding) + b" " * 8
@@ -74,7 +77,8 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
 
     counts = np.diff(np.searchsorted(starts, bounds))
     origins = np.repeat(bounds[:-1], counts)
-    return Words(hash_spans(folded, starts, ends - starts), counts, starts - origins, ends - origins)
+    hashes = hash_spans(folded, starts, (ends - starts).clip(max=stem_bytes))
+    return Words(hashes, counts, starts - origins, ends - origins)
 
 
 def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -24,11 +24,23 @@ from pyspark.sql import functions as F
 from rankloom.functions.columns import sum_or_zero
 from rankloom.llm.arrays import bounds_of, list_rows
 from rankloom.llm.frames import documents, hash_sample, settle
-from rankloom.llm.text import PUNCTUATION, WHITE_SPACE, minhashes, shingle_sets, split_words, text_slices
+from rankloom.llm.text import (
+    PUNCTUATION,
+    WHITE_SPACE,
+    Words,
+    minhashes,
+    shingle_sets,
+    slice_groups,
+    split_words,
+    text_slices,
+)
 from rankloom.operators.lineage import temporary_checkpoints
 
 SEPARATORS = WHITE_SPACE + PUNCTUATION
 
+# A word that tells nothing itself may tell by its beginning, as the rare forms of a known insult do.
+STEM_BYTES = (5, 4)
+
 # Calibration scores each fold of the labelled documents with the lexicon of the other folds.
 FOLDS = 4
 
@@ -43,10 +55,11 @@ SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """Log-odds by word: one row of ``scores`` per variant, whose last column serves all other words."""
+    """Log-odds by word or stem, NaN where they tell nothing, and of ordinary words. Each variant has a row."""
 
     hashes: pd.Index
     scores: np.ndarray
+    ordinary: np.ndarray
 
     def segments(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_words`` and its maximal ``segments`` under the row's ``variant`` of the scores."""
@@ -55,9 +68,12 @@ class Lexicon:
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                words = split_words(batch["text"], SEPARATORS)
+                words, forms = _words_and_stems(batch["text"])
                 variants = np.repeat(batch["variant"].to_numpy(), words.counts)
-                scores = self.scores[variants, self.hashes.get_indexer(words.hashes.view(np.int64))]
+                scores = self.ordinary[variants]
+                for form in forms[::-1]:
+                    told = self.scores[variants, self.hashes.get_indexer(form)]
+                    scores = np.where(np.isnan(told), scores, told)
                 found = [
                     [
                         (words.starts[first + start], words.ends[first + end - 1], total)
@@ -89,6 +105,11 @@ class ExtremeValueLaw:
 
         return F.filter(F.transform("segments", judge), lambda passage: passage["p_value"] <= self.significance)
 
+    def evidence(self) -> Column:
+        """By how much all the ``passages`` together are more surprising than significance asks, on a log scale."""
+        least = -math.log(-math.log1p(-self.significance))
+        return F.log1p(F.aggregate("passages.surprise", F.lit(0.0), lambda total, surprise: total + surprise - least))
+
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
@@ -107,8 +128,9 @@ class ToxicityModel:
         count once, and other columns are ignored.
         """
         scanned = self.lexicon.segments(documents(docs).withColumn("variant", F.lit(0)))
-        score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence()))
-        return scanned.withColumn("passages", self.law.passages()).select("doc_id", score.alias("score"), "passages")
+        score = 1 / (1 + F.exp(-self.intercept - self.slope * self.law.evidence()))
+        judged = scanned.withColumn("passages", self.law.passages())
+        return settle(judged.select("doc_id", score.alias("score"), "passages"))
 
 
 def fit_toxicity(
@@ -125,6 +147,8 @@ def fit_toxicity(
     classes have a Dirichlet prior with the same mean, worth ``prior`` sightings per word in all. Null labels are
     ignored, and a document with conflicting ones is toxic. Without labels of both kinds no passage is found.
     """
+    if not (prior > 0 and 0 < significance < 1):
+        raise ValueError(f"unusable prior {prior} or significance {significance}")
     with temporary_checkpoints():
         docs = documents(docs)
         marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
@@ -135,11 +159,11 @@ def fit_toxicity(
 
         hashes, counts = _telling_words(sample, max_words)
         whole = counts.sum(axis=0, keepdims=True)
-        held_out = settle(Lexicon(hashes, _log_odds(whole - counts, prior)).segments(sample))
+        held_out = settle(Lexicon(hashes, *_log_odds(whole - counts, prior)).segments(sample))
         law = _fit_law(held_out.where("toxic = 0"), significance)
         judged = held_out.withColumn("passages", law.passages())
-        histogram = judged.groupBy(F.round(_evidence(), 2), "toxic").agg(F.sum("weight")).collect()
-    return ToxicityModel(Lexicon(hashes, _log_odds(whole, prior)), law, *_fit_logistic(sorted(histogram)))
+        histogram = judged.groupBy(F.round(law.evidence(), 2), "toxic").agg(F.sum("weight")).collect()
+    return ToxicityModel(Lexicon(hashes, *_log_odds(whole, prior)), law, *_fit_logistic(sorted(histogram)))
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -164,8 +188,10 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, high - low) for start, end, low, high, _ in stack]
 
 
-def _evidence() -> Column:
-    return F.log1p(F.aggregate("passages.surprise", F.lit(0.0), lambda total, one: total + F.greatest(one, F.lit(0))))
+def _words_and_stems(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and a row of hashes for them and for each length of stem."""
+    splits = [split_words(texts, SEPARATORS, length) for length in (None, *STEM_BYTES)]
+    return splits[0], np.stack([words.hashes.view(np.int64) + form for form, words in enumerate(splits)])
 
 
 def _family_weights(sample: DataFrame) -> DataFrame:
@@ -179,7 +205,7 @@ def _family_weights(sample: DataFrame) -> DataFrame:
     sketches = settle(sample.mapInArrow(sketch, "doc_id bigint, toxic int, keys array<bigint>"))
     members = sketches.select("doc_id", "toxic", F.posexplode("keys").alias("draw", "key"))
     family = ["toxic", "draw", "key"]
-    sized = members.join(F.broadcast(members.groupBy(family).count()), family)
+    sized = members.join(members.groupBy(family).count(), family)
     return settle(sized.groupBy("doc_id").agg((1 / F.max("count")).alias("weight")))
 
 
@@ -189,12 +215,15 @@ def _telling_words(sample: DataFrame, max_words: int) -> tuple[pd.Index, np.ndar
     A word counts once per document.
     """
 
+    def sightings(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, forms = _words_and_stems(batch["text"])
+        distinct = [pd.unique(one.ravel()) for one in np.split(forms, np.cumsum(words.counts)[:-1], axis=1)]
+        rows = batch.select(["cell", "weight"]).take(np.repeat(np.arange(len(batch)), list(map(len, distinct))))
+        return rows.append_column("word", pa.array(np.concatenate(distinct)))
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1 << 22):
-            words = split_words(batch["text"], SEPARATORS)
-            distinct = [pd.unique(one) for one in np.split(words.hashes.view(np.int64), np.cumsum(words.counts)[:-1])]
-            rows = batch.select(["cell", "weight"]).take(np.repeat(np.arange(len(batch)), list(map(len, distinct))))
-            seen = pa.table(rows).append_column("word", pa.array(np.concatenate(distinct)))
+        for slices in slice_groups(text_slices(batches), 1 << 22):
+            seen = pa.Table.from_batches(map(sightings, slices))
             summed = seen.group_by(["word", "cell"], use_threads=False).aggregate([("weight", "sum")])
             yield from summed.select(["word", "cell", "weight_sum"]).to_batches()
 
@@ -212,9 +241,12 @@ def _telling_words(sample: DataFrame, max_words: int) -> tuple[pd.Index, np.ndar
     return pd.Index(top["word"].to_numpy()), counts.reshape(FOLDS, 2, -1)
 
 
-def _log_odds(counts: np.ndarray, prior: float) -> np.ndarray:
-    """Scores from ``counts[variant, class, word]``. Words that fail a likelihood-ratio test share the score of all
-    ordinary words; the bar rises with the amount of text, as the number of words tested does."""
+def _log_odds(counts: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """The scores of telling and of ordinary words, from ``counts[variant, class, word]``.
+
+    A word tells if it passes a likelihood-ratio test, whose bar rises with the amount of text as the number of words
+    tested does.
+    """
     sizes = counts.sum(axis=2, keepdims=True) + 1
     shares = sizes / sizes.sum(axis=1, keepdims=True)
     expected = shares * counts.sum(axis=1, keepdims=True)
@@ -223,8 +255,8 @@ def _log_odds(counts: np.ndarray, prior: float) -> np.ndarray:
     telling[:, -1] = False
 
     own = np.log((counts + prior * shares) / sizes)
-    ordinary = np.log(((counts * ~telling[:, None]).sum(axis=2, keepdims=True) + 1) / sizes)
-    return np.where(telling, own[:, 1] - own[:, 0], np.minimum(ordinary[:, 1] - ordinary[:, 0], -LEAST_DRIFT))
+    ordinary = np.log(((counts * ~telling[:, None]).sum(axis=2) + 1) / sizes[:, :, 0])
+    return np.where(telling, own[:, 1] - own[:, 0], np.nan), np.minimum(np.diff(ordinary)[:, 0], -LEAST_DRIFT)
 
 
 def _fit_law(clean: DataFrame, significance: float) -> ExtremeValueLaw:
