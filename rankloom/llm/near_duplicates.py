@@ -5,26 +5,29 @@ documents tend to share a node. Small nodes are compared exhaustively, large one
 independent trees are grown to reach the wanted recall (Christiani, Pagh and Sivertsen, "Scalable and Robust Set
 Similarity Join", ICDE 2018).
 
-Only the classes are wanted, so a pair that is already in one class is never compared. Equal sets are merged at the
-start and every member of a node is first tried against the node's leader, which settles a large group of copies
-with a number of comparisons in proportion to its size.
+Only the classes are wanted, so members of one class are not compared with each other. Equal sets are merged at the
+start, and every member of a node is first tried against the node's leader, its smallest id. That settles a large
+group of copies with a number of comparisons in proportion to its size. Pairs never become rows: tasks compare blocks
+of full sets and return only the links that join classes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.llm.arrays import binary_rows, list_rows, mix
+from rankloom.functions.columns import sum_or_zero
+from rankloom.llm.arrays import binary_rows, bounds_of, mix, rows_by_key
 from rankloom.llm.components import connected_components
 from rankloom.llm.frames import documents, settle
 from rankloom.llm.text import minhashes, shingle_sets, text_slices
@@ -33,11 +36,11 @@ TOKENS = 128
 TOKENS_PER_STEP = 3
 MAX_STEPS = 4
 
-# A sketch holds this many bits of every token, one bit plane after the other.
-SKETCH_BITS = 4
+# A member that meets its node's leader in this many nodes is close to it: branching would hardly part them.
+CLOSE_MEETINGS = 3
 
-# Pairs are confirmed in tiles of at most two to the power of this many shingles on either side.
-TILE_BITS = 20
+# Sets are compared in blocks of about this many shingles.
+BLOCK_SHINGLES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -66,18 +69,11 @@ class ChosenPathJoin:
 
     @property
     def trees(self) -> int:
-        """Enough that a pair at the threshold shares a node at full depth, but for half of the misses allowed."""
+        """Enough that a pair at the threshold shares a node at full depth with probability ``recall``."""
         together = 1.0
         for _ in range(MAX_STEPS):
             together = 1 - (1 - together * self.threshold**TOKENS_PER_STEP) ** self.fan_out
-        return 1 if together == 1 else math.ceil(math.log((1 - self.recall) / 2, 1 - together))
-
-    @property
-    def max_differing_tokens(self) -> int:
-        """How many tokens of a pair at the threshold differ at most, but for the other half of the misses."""
-        same = self.threshold
-        chances = (math.comb(TOKENS, k) * (1 - same) ** k * same ** (TOKENS - k) for k in range(TOKENS))
-        return sum(total < (1 + self.recall) / 2 for total in accumulate(chances))
+        return 1 if together == 1 else math.ceil(math.log(1 - self.recall, 1 - together))
 
 
 def near_duplicates(docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin()) -> DataFrame:
@@ -91,15 +87,13 @@ def near_duplicates(docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin()) ->
     docs = documents(docs)
     sketches = settle(_sketch(docs, join.shingle_words))
     filled = sketches.where(F.col("n_shingles") > 0)
-    sets = settle(filled.groupBy("fingerprint", "n_shingles", "tokens", "sketch").agg(F.min("doc_id").alias("id")))
+    sets = settle(filled.groupBy("fingerprint", "n_shingles", "tokens").agg(F.min("doc_id").alias("id")))
 
     members = _shared_nodes(sets, join)
     texts = settle(docs.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id"))
-    with_leaders = members.where("id != leader").select("id", F.col("leader").alias("other"), "leader", "largest")
-    classes = connected_components(_confirm(with_leaders, texts, join))
-
-    leaves = _leaves(members, classes, sets, join)
-    more_links = settle(_confirm(_close_pairs(leaves, sets, join), texts, join))
+    with_leaders = members.withColumns({"component": F.col("id"), "probe": F.col("id") == F.col("leader")})
+    classes = connected_components(_compare(with_leaders, texts, join))
+    more_links = _compare(_leaves(members, classes, sets, join), texts, join)
     if not more_links.isEmpty():
         classes = connected_components(classes.union(more_links))
 
@@ -111,26 +105,23 @@ def near_duplicates(docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin()) ->
 
 
 def _sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each document's set as a 128-bit fingerprint, its minwise tokens of two bytes, and a sketch of those."""
+    """Each document's set as a 128-bit fingerprint, and its minwise tokens of two bytes each."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shingles, bounds = shingle_sets(batch["text"], shingle_words)
             totals = [np.insert(np.cumsum(terms), 0, 0)[bounds] for terms in (shingles, mix(shingles))]
-            tokens = (mix(minhashes(shingles, bounds, TOKENS).astype(np.uint64))).astype(np.uint16)
-            planes = np.hstack([np.packbits(tokens >> bit & 1, axis=1) for bit in range(SKETCH_BITS)])
+            tokens = mix(minhashes(shingles, bounds, TOKENS).astype(np.uint64)).astype(np.uint16)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.diff(bounds),
                     "fingerprint": binary_rows(np.diff(totals).T),
                     "tokens": binary_rows(tokens),
-                    "sketch": list_rows(planes.view(np.int64)),
                 }
             )
 
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, tokens binary, sketch array<bigint>"
-    return docs.mapInArrow(sketch, schema)
+    return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, fingerprint binary, tokens binary")
 
 
 def _branch(members: DataFrame, children: int) -> DataFrame:
@@ -142,96 +133,96 @@ def _branch(members: DataFrame, children: int) -> DataFrame:
 
 
 def _shared_nodes(sets: DataFrame, join: ChosenPathJoin) -> DataFrame:
-    """The members of all first-level nodes that have several, with the node's smallest id and largest set size."""
+    """The members of all first-level nodes that have several, each with the node's ``leader``."""
     members = _branch(sets.withColumn("node", F.lit(join.seed)), join.trees * join.fan_out)
-    nodes = members.groupBy("node").agg(
-        F.min("id").alias("leader"), F.max("n_shingles").alias("largest"), F.count("*").alias("size")
-    )
-    return settle(members.select("node", "id").join(settle(nodes.where("size > 1").drop("size")), "node"))
+    nodes = members.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+    return settle(members.select("node", "id", "n_shingles").join(settle(nodes.where("size > 1").drop("size")), "node"))
 
 
 def _leaves(members: DataFrame, classes: DataFrame, sets: DataFrame, join: ChosenPathJoin) -> DataFrame:
-    """Branch the nodes that hold several classes until they are small. At full depth every node is a leaf."""
+    """Branch the nodes that hold several classes. A member outside its node's largest class is a ``probe``.
+
+    A node is a leaf if it has few probes, if most of them are close to its leader, or at full depth.
+    """
     members = members.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    small = F.col("size") - F.col("main.count") <= join.leaf_size
-    leaves = []
+    probe, leaves = F.col("component") != F.col("main.component"), []
     for step in range(1, MAX_STEPS + 1):
-        shares = members.groupBy("node", "component").count()
-        nodes = shares.groupBy("node").agg(
-            F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main")
-        )
-        mixed = settle(members.join(settle(nodes.where("size > main.count")), "node"))
-        if step == MAX_STEPS or mixed.where(~small).isEmpty():
+        shares = members.groupBy("node", "component").agg(F.count("*").alias("size"), F.min("id").alias("id"))
+        nodes = shares.groupBy("node").agg(F.min("id"), F.max(F.struct("size", "component")), F.count("*"))
+        contested = settle(nodes.toDF("node", "leader", "main", "classes").where("classes > 1"))
+        joined = members.select("node", "id", "n_shingles", "component").join(contested, "node")
+        mixed = settle(joined.withColumn("probe", probe).drop("main", "classes"))
+        if step == MAX_STEPS or (large := _large_nodes(mixed.where("probe"), join.leaf_size)).isEmpty():
             break
-        leaves.append(mixed.where(small))
-        large = mixed.where(~small).drop("size", "main")
-        members = _branch(large.join(sets.select("id", "tokens"), "id"), join.fan_out)
+        leaves.append(mixed.join(large, "node", "left_anti"))
+        members = _branch(mixed.join(large, "node").join(sets.select("id", "tokens"), "id"), join.fan_out)
     return reduce(DataFrame.unionByName, leaves, mixed)
 
 
-def _close_pairs(leaves: DataFrame, sets: DataFrame, join: ChosenPathJoin) -> DataFrame:
-    """Compare the sketch of each member outside a leaf's largest class with those of all the other classes.
-
-    A leaf is cut into blocks, so that a class of any size is spread over many tasks.
-    """
-    described = leaves.join(sets.select("id", "n_shingles", "sketch"), "id")
-    blocks = F.ceil(F.col("size") / join.leaf_size)
-    outside = F.col("component") != F.col("main.component")
-    profile = F.struct("id", "component", "n_shingles", "sketch", outside.alias("outside"))
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    probes = described.where(outside).select("node", every_block, "leader", profile.alias("a"))
-    targets = described.select("node", F.pmod(F.xxhash64("id"), blocks).alias("block"), profile.alias("b"))
-
-    smallest, largest = (pick("a.n_shingles", "b.n_shingles") for pick in (F.least, F.greatest))
-    return (
-        probes.join(targets, ["node", "block"])
-        .where("a.component != b.component AND (a.id > b.id OR NOT b.outside)")
-        .where((smallest + 1 > join.threshold * largest) & (_differing_tokens() <= join.max_differing_tokens))
-        .select(F.greatest("a.id", "b.id"), F.least("a.id", "b.id"), "leader", largest)
-        .toDF("id", "other", "leader", "largest")
-    )
+def _large_nodes(probes: DataFrame, leaf_size: int) -> DataFrame:
+    is_close = F.count("*").over(Window.partitionBy("id", "leader")) >= CLOSE_MEETINGS
+    is_large = F.count_if(~F.col("close")) > F.greatest(F.count_if("close"), F.lit(leaf_size))
+    nodes = probes.withColumn("close", is_close).groupBy("node").agg(is_large.alias("large"))
+    return settle(nodes.where("large").select("node"))
 
 
-def _differing_tokens() -> Column:
-    words = TOKENS // 64
-    flipped = [F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i]) for i in range(words * SKETCH_BITS)]
-    return sum(F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), flipped[word::words])) for word in range(words))
+def _compare(members: DataFrame, texts: DataFrame, join: ChosenPathJoin) -> DataFrame:
+    """Compare each ``probe`` with all members that have its ``leader``, and return links that join their classes.
 
-
-def _confirm(pairs: DataFrame, texts: DataFrame, join: ChosenPathJoin) -> DataFrame:
-    """The distinct pairs ``(id, other)`` whose full sets are similar enough.
-
-    Pairs are sorted by their node's leader and cut into tiles of bounded size. Related pairs thus share a tile, and
-    a text travels once per tile rather than once per pair.
+    Nodes with one leader overlap heavily, so they are compared as one. Probes and members are cut into blocks, each
+    pair of blocks is a tile, and tiles are dealt into bundles of even size.
     """
-    size_class = F.ceil(F.log2(F.min("largest"))).cast("int").alias("size_class")
-    distinct = pairs.groupBy("id", "other").agg(size_class, F.min("leader").alias("leader"))
-    order = ["size_class", "leader", "id", "other"]
-    ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
-    run = F.expr(f"shiftright(monotonically_increasing_id(), greatest({TILE_BITS} - size_class, 0))")
-    tiled = settle(ordered.select(F.xxhash64("size_class", run).alias("tile"), "id", "other"))
-
-    ends = tiled.union(tiled.select("tile", "other", F.lit(None)))
-    needed = ends.groupBy("tile", "id").agg(F.collect_list("other").alias("others"))
-    least, shingle_words = Fraction(str(join.threshold)), join.shingle_words
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        sets = {}
-        for batch in text_slices(tile.to_batches()):
-            shingles, bounds = shingle_sets(batch["text"], shingle_words)
-            sets.update(zip(batch["id"].to_pylist(), np.split(shingles, bounds[1:-1])))
-        links = [
-            {"id": one, "other": other}
-            for one, others in zip(tile["id"].to_pylist(), tile["others"].to_pylist())
-            for other in others
-            if _jaccard(sets[one], sets[other]) >= least
-        ]
-        return pa.Table.from_pylist(links, pa.schema({"id": pa.int64(), "other": pa.int64()}))
-
-    return needed.join(texts, "id").groupBy("tile").applyInArrow(confirm, "id bigint, other bigint")
-
-
-def _jaccard(one: np.ndarray, other: np.ndarray) -> Fraction:
-    merged = np.sort(np.concatenate([one, other]), kind="stable")
-    shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-    return Fraction(shared, len(merged) - shared)
+    roles = settle(members.groupBy("leader", "id", "n_shingles", "component").agg(F.max("probe").alias("probe")))
+    probing, total = F.sum(F.col("n_shingles") * F.col("probe").cast("int")), F.sum("n_shingles")
+    rows, columns = F.ceil(probing / BLOCK_SHINGLES), F.ceil(total / BLOCK_SHINGLES)
+    load = (rows * total + columns * probing).alias("load")
+    grids = settle(roles.groupBy("leader").agg(rows.alias("rows"), columns.alias("columns"), load))
+    bundles = 2 + grids.agg(sum_or_zero("load")).first()[0] // (2 * BLOCK_SHINGLES)
+
+    own_row, own_column = (F.pmod(F.xxhash64("id"), side) for side in ("rows", "columns"))
+    every_row, every_column = (F.sequence(F.lit(0), F.col(side) - 1) for side in ("rows", "columns"))
+    as_member = F.transform(every_row, lambda row: F.xxhash64("leader", row, own_column))
+    as_probe = F.when(F.col("probe"), F.transform(every_column, lambda column: F.xxhash64("leader", own_row, column)))
+    sides = roles.join(grids, "leader").select("id", "component", F.posexplode(F.array(as_member, as_probe)))
+    seats = sides.withColumn("tile", F.explode("col")).withColumn("bundle", F.pmod("tile", F.lit(bundles)))
+    seated = seats.groupBy("bundle", "id", "component").agg(F.collect_list(F.struct("tile", "pos")).alias("seats"))
+
+    by_bundle = seated.join(texts, "id").groupBy("bundle")
+    return settle(by_bundle.applyInArrow(lambda bundle: _compare_bundle(bundle, join), "one bigint, other bigint"))
+
+
+def _compare_bundle(bundle: pa.Table, join: ChosenPathJoin) -> pa.Table:
+    parts = [shingle_sets(batch["text"], join.shingle_words) for batch in text_slices(bundle.to_batches())]
+    numbers, distinct = pd.factorize(np.concatenate([shingles for shingles, _ in parts]))
+    sets = np.split(numbers, np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in parts]))[:-1])
+    classes, marks = bundle["component"].to_numpy(), np.zeros(len(distinct), np.int32)
+
+    seats = bundle["seats"].combine_chunks()
+    owners, (tiles, is_probe) = pc.list_parent_indices(seats).to_numpy(), map(np.asarray, seats.flatten().flatten())
+    least, links = Fraction(join.threshold).limit_denominator(), set()
+    for _, in_tile in rows_by_key(pd.factorize(tiles)[0]):
+        members, probes = (owners[in_tile[is_probe[in_tile] == side]] for side in (0, 1))
+        if len(members) and len(probes):
+            links.update(_compare_tile(sets, classes, probes, members, marks, least))
+    return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["one", "other"])
+
+
+def _compare_tile(
+    sets: Sequence[np.ndarray],
+    classes: np.ndarray,
+    probes: np.ndarray,
+    members: np.ndarray,
+    marks: np.ndarray,
+    least: Fraction,
+) -> Iterator[tuple[int, int]]:
+    """Links between classes. Members that a probe has joined count as one class from then on, so links stay few."""
+    shingles, sizes = np.concatenate([sets[row] for row in members]), np.array([len(sets[row]) for row in members])
+    starts, labels = bounds_of(sizes)[:-1], classes[members]
+    for probe in probes:
+        marks[sets[probe]] = 1
+        shared = np.add.reduceat(marks[shingles], starts)
+        marks[sets[probe]] = 0
+        similar = shared * least.denominator >= (sizes + len(sets[probe]) - shared) * least.numerator
+        if linked := set(labels[similar].tolist()) - {classes[probe]}:
+            yield from ((classes[probe], label) for label in linked)
+            labels[np.isin(labels, list(linked))] = classes[probe]

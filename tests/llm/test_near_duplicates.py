@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +56,10 @@ def test_components_span_partitions_chains_and_hubs(spark, monkeypatch):
     assert rows_of(found) == [(i, label) for i, label in enumerate(components_of(400, links)) if i != label]
 
 
-def test_classes_equal_those_of_all_pairs(spark):
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(join_module, "BLOCK_SHINGLES", 5000)
     draw = random.Random(1)
-    template, long_text = prose(draw, 100), prose(draw, 150_000)
+    template, long_text = prose(draw, 100), prose(draw, 30_000)
     chain = [prose(draw, 80)]
     for _ in range(12):
         chain.append(edited(draw, chain[-1], 1))
@@ -70,33 +72,40 @@ def test_classes_equal_those_of_all_pairs(spark):
         *numbers,
         *ODD_TEXTS * 2,
         long_text,
-        edited(draw, long_text, 3000),
+        edited(draw, long_text, 600),
     ]
     found = near_duplicates(corpus(spark, texts), ChosenPathJoin(shingle_words=4, leaf_size=20))
     assert rows_of(found) == classes_by_all_pairs(texts, 4)
 
 
 def test_a_large_group_of_near_copies_is_settled_without_all_its_pairs(spark, monkeypatch):
-    draw, compared, confirm = random.Random(2), [], join_module._confirm
+    draw, compare = random.Random(2), Mock(wraps=join_module._compare)
     template = prose(draw, 200)
-
-    def counting_confirm(pairs, *others):
-        compared.append(pairs.select("id", "other").distinct().count())
-        return confirm(pairs, *others)
-
-    monkeypatch.setattr(join_module, "_confirm", counting_confirm)
+    monkeypatch.setattr(join_module, "_compare", compare)
     found = near_duplicates(corpus(spark, [edited(draw, template, i % 2) for i in range(3000)]))
     assert rows_of(found.groupBy("component_id").count()) == [(0, 3000)]
-    assert sum(compared) < 5 * 1500
+    for call in compare.call_args_list:
+        roles = call.args[0].select("leader", "id", "probe").distinct()
+        assert roles.where("probe").join(roles, "leader").count() < 10 * 1500
+
+
+def test_nodes_that_a_common_passage_fills_branch_and_keep_their_close_pairs(spark, monkeypatch):
+    draw, branch = random.Random(3), Mock(wraps=join_module._branch)
+    passage = prose(draw, 40)
+    texts = [f"{passage} {prose(draw, 60)}" for _ in range(300)]
+    texts += [edited(draw, text, 2) for text in texts[::5]]
+    monkeypatch.setattr(join_module, "_branch", branch)
+    found = near_duplicates(corpus(spark, texts), ChosenPathJoin(leaf_size=5))
+    assert rows_of(found) == classes_by_all_pairs(texts, 5) and branch.call_count > 1
 
 
 def test_no_documents_give_no_classes(spark):
     assert rows_of(near_duplicates(corpus(spark, []))) == []
 
 
-def test_a_higher_recall_takes_more_trees_and_a_wider_sketch_filter():
+def test_a_higher_recall_takes_more_trees():
     loose, strict = ChosenPathJoin(recall=0.9), ChosenPathJoin(recall=0.9999)
-    assert loose.trees < strict.trees and 128 * 0.2 < loose.max_differing_tokens < strict.max_differing_tokens
+    assert loose.trees < strict.trees
     assert ChosenPathJoin(threshold=1).trees == 1
     with pytest.raises(ValueError):
         ChosenPathJoin(threshold=0)
