@@ -25,6 +25,7 @@ from rankloom.llm.arrays import mix, rows_by_key, run_starts
 from rankloom.llm.files import map_arrays, save_arrays
 from rankloom.llm.frames import settle
 from rankloom.llm.text import Words, slice_groups, split_words, text_slices
+from rankloom.sources.filesystem import HadoopPath
 
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
@@ -200,7 +201,7 @@ class ShardedModel:
         look_up: Callable[[Arrays, np.ndarray], np.ndarray],
     ) -> ShardedModel:
         """Write a table of ``gains``. ``arrange(word gains, sorted keys, their gains, order)`` lays out a shard."""
-        table = settle(table)
+        table, folder = settle(table), HadoopPath(table.sparkSession, folder).qualified()
         shards = max(MIN_SHARDS, math.ceil(table.count() / STORED_PER_SHARD))
         words = table.where(order_of() == 1).toArrow()
         word_gains = np.zeros(len(vocabulary), np.float32)

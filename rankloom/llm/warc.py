@@ -46,9 +46,11 @@ def write_warc(pages: DataFrame, folder: str, date: str, max_file_bytes: int = 1
     address is ``about:blank``, and characters that an address may not hold are percent-encoded. A task that is run
     again writes the same files. The folder must not exist yet.
     """
-    if HadoopPath(pages.sparkSession, folder).exists():
+    target = HadoopPath(pages.sparkSession, folder)
+    if target.exists():
         raise FileExistsError(f"{folder} exists already")
-    HadoopPath(pages.sparkSession, folder).make_folder()
+    target.make_folder()
+    folder = target.qualified()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
