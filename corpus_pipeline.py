@@ -7,6 +7,8 @@ the mix, rows that share one count once. An empty table passes through every sta
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from rankloom.llm.near_duplicates import ChosenPathJoin, near_duplicates
 from rankloom.llm.quality import classify_quality
 from rankloom.llm.queries import packing_manifest, training_mix, trusted_documents
 from rankloom.llm.repeats import remove_repeats
-from rankloom.session import scratch_folder
+from rankloom.session import build_session, scratch_folder
 from rankloom.sources.tables import read_table
 
 
@@ -69,8 +71,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the table of packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
 def _decided(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Each document beside its decision. Its own columns are wrapped in ``row``, where no name can clash."""
     as_operators_choose = F.struct(F.coalesce("text", F.lit("")), F.to_json(F.struct("*")))
     rows = one_row_per(docs.where(F.col("doc_id").isNotNull()), "doc_id", as_operators_choose)
     return rows.select("doc_id", F.struct("*").alias("row")).join(decisions, "doc_id", how)
+
+
+if __name__ == "__main__":
+    main()
