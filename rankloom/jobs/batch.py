@@ -20,8 +20,7 @@ from rankloom.operators.graph import collapse_edges, described_vertices
 from rankloom.operators.layout import LinkGraph
 from rankloom.operators.lineage import materialize, temporary_checkpoints
 from rankloom.operators.metrics import squared_errors
-from rankloom.operators.ordering import with_positions
-from rankloom.operators.pagerank import Scenario, pagerank_many, ranked_graph
+from rankloom.operators.pagerank import Scenario, rank_many, ranked_graph
 from rankloom.sources.store import Snapshot, TableStore
 
 
@@ -48,7 +47,7 @@ def rank_graph(source: GraphSource, output: TableStore, scenario: Scenario) -> S
 def evaluate_graph(source: GraphSource, output: TableStore, scenario: Scenario) -> Snapshot:
     """Publish the ranking's squared errors as the one-row table ``errors``."""
     graph = source.prepare(output, scenario.weights)
-    return output.publish({"errors": squared_errors(with_positions(pagerank_many(graph, [scenario])))})
+    return output.publish({"errors": squared_errors(rank_many(graph, [scenario]))})
 
 
 def fit_graph(
@@ -96,7 +95,6 @@ def publish_predictions(graph: LinkGraph, models: TableStore, output: TableStore
 
 def publish_set_rankings(graph: LinkGraph, weight_sets: Mapping[str, Weights], output: TableStore) -> DataFrame:
     """Publish one table per named set of weights, leaving other sets' tables alone. Returns all stored sets."""
-    scores = pagerank_many(graph, [Scenario(weights) for weights in weight_sets.values()], keep=[])
-    rankings = with_positions(scores, ["scenario"], graph.vertex_count * len(weight_sets))
+    rankings = rank_many(graph, [Scenario(weights) for weights in weight_sets.values()], keep=[])
     named = rankings.select(pick(weight_sets, "scenario").cast("string").alias("set_name"), "*")
     return output.publish_split(named, "scenario", list(weight_sets)).read_all(named.drop("scenario").schema)

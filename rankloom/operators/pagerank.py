@@ -25,6 +25,7 @@ from rankloom.functions.columns import pick
 from rankloom.functions.weights import Weights, relative_weights, require_valid
 from rankloom.operators.layout import LinkGraph, PlacedLinks
 from rankloom.operators.lineage import as_planned, cut_plan, discard, materialize
+from rankloom.operators.ordering import with_positions
 from rankloom.operators.skew import lookup_join
 
 DEFAULT_TOL = 0.01
@@ -129,6 +130,11 @@ def pagerank_many(graph: LinkGraph, scenarios: Sequence[Scenario], keep: Sequenc
     return reduce(DataFrame.unionByName, scores)
 
 
+def rank_many(graph: LinkGraph, scenarios: Sequence[Scenario], keep: Sequence[str] = ("true_rank",)) -> DataFrame:
+    """The result of ``pagerank_many`` with each vertex's ``position``, sorted in as many partitions as it needs."""
+    return with_positions(pagerank_many(graph, scenarios, keep), ["scenario"], graph.vertex_count * len(scenarios))
+
+
 def scenario_passes(graph: LinkGraph, scenarios: Sequence[Scenario]) -> list[list[list[int]]]:
     """Divide scenarios into even passes. Each column of a pass lists the indexes of the scenarios it serves."""
     twins: dict[tuple, list[int]] = {}

@@ -15,8 +15,8 @@ from rankloom.operators.graph import collapse_edges
 from rankloom.operators.layout import LinkGraph, prepare_graph
 from rankloom.operators.lineage import materialize
 from rankloom.operators.metrics import position_spread, side_by_side
-from rankloom.operators.ordering import first_rows, with_approximate_positions, with_positions
-from rankloom.operators.pagerank import RankedGraph, Scenario, pagerank, pagerank_many, propagate
+from rankloom.operators.ordering import first_rows, with_approximate_positions
+from rankloom.operators.pagerank import RankedGraph, Scenario, pagerank, pagerank_many, propagate, rank_many
 from rankloom.plans.inputs import (
     CURRENT,
     CURRENT_WEIGHTS,
@@ -55,7 +55,7 @@ def rank_stored_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_positions(spark: SparkSession, folder: str) -> DataFrame:
     """All vertices numbered from 1 in one order by score."""
-    return with_positions(current_scores(spark, folder).select("id", "score"))
+    return rank_many(stored_graph(spark, folder), [CURRENT], keep=[]).drop("scenario")
 
 
 def approx_rank_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +85,8 @@ def rank_by_weight_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_shift_from_equal_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How many places each vertex gains when edge types are weighted instead of treated alike."""
-    scores = pagerank_many(stored_graph(spark, folder), [Scenario(equal_weights(EDGE_TYPES)), CURRENT], keep=[])
-    both = side_by_side(with_positions(scores, ["scenario"]), ["plain_", ""])
+    rankings = rank_many(stored_graph(spark, folder), [Scenario(equal_weights(EDGE_TYPES)), CURRENT], keep=[])
+    both = side_by_side(rankings, ["plain_", ""])
     gained = (F.col("plain_position") - F.col("position")).alias("places_gained")
     return both.select("id", "plain_score", "score", "plain_position", "position", gained)
 
@@ -95,8 +95,8 @@ def position_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How far each vertex could move if one weight were a fifth too high or too low, and which weight that is."""
     nudged = [(edge_type, factor) for edge_type in sorted(EDGE_TYPES) for factor in NUDGE_FACTORS]
     scenarios = [Scenario({**CURRENT_WEIGHTS, t: CURRENT_WEIGHTS[t] * factor}) for t, factor in nudged]
-    scores = pagerank_many(stored_graph(spark, folder), [CURRENT, *scenarios], keep=[])
-    spread = position_spread(with_positions(scores, ["scenario"]), len(scenarios))
+    rankings = rank_many(stored_graph(spark, folder), [CURRENT, *scenarios], keep=[])
+    spread = position_spread(rankings, len(scenarios))
     deciding_type = pick([None, *(edge_type for edge_type, _ in nudged)], "farthest_scenario")
     return spread.withColumn("deciding_type", deciding_type).drop("farthest_scenario")
 
@@ -104,7 +104,7 @@ def position_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def single_type_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """A ranking of all vertices by each edge type alone."""
     alone = [Scenario({t: float(t == kept) for t in EDGE_TYPES}) for kept in EDGE_TYPES]
-    rankings = with_positions(pagerank_many(stored_graph(spark, folder), alone, keep=[]), ["scenario"])
+    rankings = rank_many(stored_graph(spark, folder), alone, keep=[])
     return rankings.select(pick(EDGE_TYPES, "scenario").alias("edge_type"), "id", "score", "position")
 
 
@@ -114,8 +114,8 @@ def simple_graph_ranking(spark: SparkSession, folder: str) -> DataFrame:
     edges = collapse_edges(stored_edges(spark, folder, EDGE_TYPES)).withColumn("simple", counted_once)
     graph = prepare_graph(edges, stored_vertices(spark, folder), EDGE_TYPES, versions=["copies", "simple"])
     scenarios = [CURRENT, Scenario(CURRENT_WEIGHTS, version="simple")]
-    scores = pagerank_many(graph.with_common_vertices(), scenarios, keep=[])
-    both = side_by_side(with_positions(scores, ["scenario"]), ["", "simple_"])
+    rankings = rank_many(graph.with_common_vertices(), scenarios, keep=[])
+    both = side_by_side(rankings, ["", "simple_"])
     lost = (F.col("simple_position") - F.col("position")).alias("places_lost")
     return both.select("id", "position", "simple_score", "simple_position", lost)
 
