@@ -28,6 +28,9 @@ ROWS_PER_STEP = 512
 # However small a shard, this many vectors per wanted neighbour are reranked.
 LEAST_RERANKED = 20
 
+# Footrules cannot order a crowd of near copies, so all vectors within this share of the greatest one are reranked.
+CROWD_SHARE = 0.5
+
 
 @dataclass(frozen=True, eq=False)
 class PermutationIndex:
@@ -42,8 +45,8 @@ class PermutationIndex:
         """The ``k`` nearest vectors found for each ``(vec_id, embedding)`` of ``queries``, other than its own id.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine; ties go to the smaller
-        id. Each shard reranks ``rerank_share`` of its vectors, so 1 makes the search exact. Queries follow the same
-        rules as the indexed rows; an unusable one has no result.
+        id. Each shard reranks at least ``rerank_share`` of its vectors, so 1 makes the search exact. Queries follow
+        the same rules as the indexed rows; an unusable one has no result.
         """
         pivots, prefix, dimension = self.pivots, self.prefix, self.pivots.shape[1]
 
@@ -137,14 +140,15 @@ def _search_shard(block: pa.Table, shard: pa.Table, dimension: int, k: int, rera
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(block):
         ids, file_bounds, postings = (shard[name][0].values.to_numpy() for name in ("ids", "file_bounds", "postings"))
-        vectors, rows = unit_vectors(shard["vectors"], dimension), np.arange(len(ids))
+        vectors, prefix = unit_vectors(shard["vectors"], dimension), len(postings) // len(ids)
+        crowd = CROWD_SHARE * prefix * (prefix + 1)
         reranked = min(len(ids), max(math.ceil(rerank_share * len(ids)), LEAST_RERANKED * k))
         orders = block["nearest"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
         queries = unit_vectors(block["embedding"], dimension)
         for query_id, query, nearest in zip(block["vec_id"].to_numpy(), queries, orders):
-            keys = footrule_distances(nearest, file_bounds, postings) * len(ids) + rows
-            close = np.sort(np.partition(keys, reranked - 1)[:reranked] % len(ids))
-            close = close[ids[close] != query_id]
+            distances = footrule_distances(nearest, file_bounds, postings)
+            limit = max(np.partition(distances, reranked - 1)[reranked - 1], crowd)
+            close = np.flatnonzero((distances <= limit) & (ids != query_id))
             scores = (vectors[close] * query).sum(axis=1)
             best = np.argsort(-scores, kind="stable")[:k]
             found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))

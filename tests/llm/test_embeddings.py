@@ -70,6 +70,14 @@ def test_the_search_finds_nine_tenths_of_the_true_neighbours_without_clusters_to
     assert 0.9 <= recall == pytest.approx(index.recall(queries))
 
 
+def test_a_query_in_a_crowd_of_near_copies_gets_its_true_neighbours(spark):
+    vectors = np.random.default_rng(2).standard_normal((3000, 32))
+    vectors[::3] = vectors[0] + 0.01 * vectors[::3]
+    table, exact = vector_table(spark, vectors), cosines(vectors)
+    found = rows_of(build_index(table).search(table.where("vec_id % 150 = 0")), "query_id", "rank", "vec_id")
+    assert np.mean([other == np.argsort(-exact[query])[rank - 1] for query, rank, other in found]) >= 0.95
+
+
 def test_ties_go_to_the_smaller_id_and_few_candidates_are_all_returned(spark):
     table = vector_table(spark, [[1.0, 0.0], [0.0, 1.0], [2.0, 0.0], [1.0, 0.0], [-1.0, 0.0], None], "float")
     found = build_index(table).search(table.where("vec_id IN (3, 5)"))
