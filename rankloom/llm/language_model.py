@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.llm.arrays import bounds_of
@@ -46,6 +46,11 @@ class LanguageModel:
     tries: ShardedModel
     words: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """Open the model that ``fit_language_model`` stored in ``folder``."""
+        return cls(ShardedModel.load(spark, f"{folder}/tries", walk_trie), spark.read.parquet(f"{folder}/words"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every document. Its tokens are its words, split at white space with A-Z lower-cased, and an end.
 
@@ -112,16 +117,17 @@ def fit_language_model(
     Documents are read as in ``LanguageModel.score``. A model of no documents gives every text the probability 1.
     """
     docs, spark = documents(docs), docs.sparkSession
-    words = settle(count_words(docs))
+    folder = folder or scratch_folder(spark, "language-model")
     with temporary_checkpoints():
+        words = settle(count_words(docs))
+        words.write.parquet(f"{folder}/words")
         vocabulary = choose_vocabulary(words, docs.count(), vocabulary_size)
         masses, total_mass = _add_one_masses(vocabulary)
         columns = {"key": np.arange(len(vocabulary)), "count": vocabulary.counts, "prob": masses / total_mass}
         single = settle(spark.createDataFrame(pa.table(columns).slice(BOUNDARY)))
         estimates = _discounted(single, settle(count_ngrams(docs, vocabulary, order, min_count)), order)
-        folder = folder or scratch_folder(spark, "ngram-tries")
-        tries = ShardedModel.store(gains(estimates), vocabulary, order, folder, build_trie, walk_trie)
-    return LanguageModel(tries, words)
+        ShardedModel.store(gains(estimates), vocabulary, order, f"{folder}/tries", build_trie, walk_trie)
+    return LanguageModel.load(spark, folder)
 
 
 def _add_one_masses(vocabulary: Vocabulary) -> tuple[np.ndarray, int]:

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.columns import sum_or_zero
@@ -42,7 +42,10 @@ MIN_SHARDS = 4
 # Scores are added up in whole units of this size, so that their sum does not depend on its order.
 SCORE_UNIT = 1e-7
 
+HEADER_FILE = "vocabulary.arrow"
+
 Arrays = Mapping[str, np.ndarray]
+LookUp = Callable[[Arrays, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -188,7 +191,7 @@ class ShardedModel:
     order: int
     folder: str
     shards: int
-    look_up: Callable[[Arrays, np.ndarray], np.ndarray]
+    look_up: LookUp
 
     @classmethod
     def store(
@@ -198,7 +201,7 @@ class ShardedModel:
         order: int,
         folder: str,
         arrange: Callable[[np.ndarray, np.ndarray, np.ndarray, int], Arrays],
-        look_up: Callable[[Arrays, np.ndarray], np.ndarray],
+        look_up: LookUp,
     ) -> ShardedModel:
         """Write a table of ``gains``. ``arrange(word gains, sorted keys, their gains, order)`` lays out a shard."""
         table, folder = settle(table), HadoopPath(table.sparkSession, folder).qualified()
@@ -219,6 +222,18 @@ class ShardedModel:
         dealt = table.where(order_of() > 1).withColumn("shard", shard).groupBy("shard")
         numbers = table.sparkSession.range(shards).toDF("shard").groupBy("shard")
         settle(dealt.cogroup(numbers).applyInArrow(write, "shard bigint"))
+        settings = np.array([order, shards, vocabulary.rare_words, vocabulary.repeats_are_rare])
+        header = {"hashes": vocabulary.hashes.to_numpy(), "counts": vocabulary.counts, "settings": settings}
+        save_arrays(f"{folder}/{HEADER_FILE}", header)
+        return cls(vocabulary, order, folder, shards, look_up)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, look_up: LookUp) -> ShardedModel:
+        """Open what ``store`` wrote. The header is written last, so a half-written model is not found."""
+        folder = HadoopPath(spark, folder).qualified()
+        header = map_arrays(f"{folder}/{HEADER_FILE}")
+        order, shards, rare_words, repeats_are_rare = header["settings"].tolist()
+        vocabulary = Vocabulary(pd.Index(header["hashes"]), header["counts"], rare_words, bool(repeats_are_rare))
         return cls(vocabulary, order, folder, shards, look_up)
 
     def score(self, docs: DataFrame) -> DataFrame:
