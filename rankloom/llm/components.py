@@ -19,12 +19,12 @@ POINTERS = "id bigint, component bigint"
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for each id that can reach a smaller one; ``component`` is the smallest it can reach.
 
-    ``links`` has two columns of ids. Each step contracts the pointers of every partition into stars and then lets
-    every pointer skip its target, which halves the length of chains. Pointers are dealt by their larger end after
-    a contraction on the sending side, so no hub gathers its links in one task.
+    ``links`` is a stored table of two columns of ids. Each step contracts the pointers of every partition into stars
+    and then lets every pointer skip its target, which halves the length of chains. The first step deals the links
+    evenly, which leaves an id one pointer per partition at most, so no hub gathers its links in one task.
     """
-    saved = pointers = settle(links.toDF("id", "component").mapInArrow(_contract_batches, POINTERS))
-    partitions = partition_count(links.sparkSession, saved.count())
+    partitions = partition_count(links.sparkSession, links.count())
+    saved = pointers = settle(links.repartition(partitions).mapInArrow(_contract, POINTERS))
     while not _are_stars(saved):
         contracted = settle(pointers.repartition(partitions, "id").mapInArrow(_contract, POINTERS))
         discard(saved)
@@ -50,11 +50,6 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": ids, "component": smallest}).filter(ids != smallest)
 
 
-def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _contract([batch])
-
-
 def _skip_targets(pointers: DataFrame) -> DataFrame:
     onward = pointers.groupBy("id").agg(F.min("component")).toDF("component", "onward")
     return pointers.join(onward, "component", "left").select("id", F.coalesce("onward", "component").alias("component"))

@@ -55,7 +55,7 @@ class ChosenPathJoin:
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
-    leaf_size: int = 64
+    leaf_size: int = 250
     seed: int = 0
 
     def __post_init__(self) -> None:
