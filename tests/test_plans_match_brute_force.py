@@ -35,6 +35,18 @@ def filed(duck):
     return DenseGraph.from_sql(duck, PARSED_EDGES, LISTED_FILE_VERTICES, HALVES)
 
 
+@pytest.fixture(scope="module")
+def larger_tables(data_folder):
+    """For fits that need more labels than the smallest tables have."""
+    return f"{data_folder}/sf0.01"
+
+
+@pytest.fixture(scope="module")
+def larger_duck(larger_tables):
+    with duckdb_over(larger_tables) as connection:
+        yield connection
+
+
 def weights_of(rows):
     return {row.edge_type: row.weight for row in rows}
 
@@ -212,13 +224,13 @@ def test_refit_after_changes(spark, tables, duck, changed):
     assert_sound_fit(relabelled, CURRENT_WEIGHTS, learning.refit_after_changes(spark, tables).collect())
 
 
-def test_weekly_weight_drift(spark, tables, duck):
-    weeks, start = grouped(updates.weekly_weight_drift(spark, tables), "week_start"), CURRENT_WEIGHTS
+def test_weekly_weight_drift(spark, larger_tables, larger_duck):
+    weeks, start = grouped(updates.weekly_weight_drift(spark, larger_tables), "week_start"), CURRENT_WEIGHTS
     assert len(weeks) == 4
     for week, rows in sorted(weeks.items()):
         of_week = f"SELECT * EXCLUDE scenario FROM ({{}}) WHERE scenario = '{week}'"
         edges, labels = map(of_week.format, (WEEKLY_EDGES, WEEKLY_LABELS))
-        graph = DenseGraph.from_sql(duck, edges, labels, EDGE_TYPES)
+        graph = DenseGraph.from_sql(larger_duck, edges, labels, EDGE_TYPES)
         assert_sound_fit(graph, start, rows)
         assert graph.best_shift_gain(weights_of(rows), shift=0.01) <= 0.0001
         assert rows[0].labelled == np.count_nonzero(~np.isnan(graph.labels))
@@ -239,10 +251,9 @@ def test_learn_many_type_weights(spark, tables, duck):
     assert 0.998 <= rows[0].final_spearman == pytest.approx(graph.spearman(weights_of(rows)))
 
 
-def test_learn_weights_on_subgraph(spark, data_folder):
-    with duckdb_over(f"{data_folder}/sf0.01") as duck:
-        stored = DenseGraph.from_sql(duck, USABLE_EDGES, LISTED_VERTICES, EDGE_TYPES)
-    rows = learning.learn_weights_on_subgraph(spark, f"{data_folder}/sf0.01").collect()
+def test_learn_weights_on_subgraph(spark, larger_tables, larger_duck):
+    stored = DenseGraph.from_sql(larger_duck, USABLE_EDGES, LISTED_VERTICES, EDGE_TYPES)
+    rows = learning.learn_weights_on_subgraph(spark, larger_tables).collect()
     assert rows[0].sample_labelled == pytest.approx(np.count_nonzero(~np.isnan(stored.labels)) / 10, rel=0.2)
     assert rows[0].sample_links < rows[0].graph_links
     assert rows[0].start_spearman == pytest.approx(stored.spearman(EQUAL))
