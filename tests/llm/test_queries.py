@@ -77,8 +77,19 @@ def test_toxicity_scores(spark, tables, texts, labels):
     assert np.mean(right) >= 0.8
 
 
+def test_quality_verdicts(spark, tables, texts, labels):
+    kept = dict(rows_of(queries.quality_verdicts(spark, tables), "doc_id", "kept"))
+    assert list(kept) == list(texts)
+    assert np.mean([kept[doc_id] == label for doc_id, label in labels["quality"].items()]) >= 0.95
+
+
+def test_packed_pieces(spark, tables, texts, tokenizer_file):
+    assert_packed(queries.packed_pieces(spark, tables), texts.items(), tokenizer_file)
+
+
 def test_nearest_neighbours(spark, tables, duck):
-    ids, vectors = map(np.array, zip(*duck.sql("SELECT vec_id, embedding FROM embeddings ORDER BY vec_id").fetchall()))
+    rows = duck.sql("SELECT vec_id, embedding FROM embeddings WHERE embedding IS NOT NULL ORDER BY vec_id").fetchall()
+    ids, vectors = map(np.array, zip(*rows))
     nearest = zip(ids, ids[np.argsort(-cosines(vectors))[:, :5]])
     true = {(query, other) for query, others in nearest for other in others if query % 50 == 0}
     found = rows_of(queries.nearest_neighbours(spark, tables), "query_id", "vec_id")
@@ -100,7 +111,8 @@ def test_language_model_scores(spark, tables, texts):
 def test_mixed_words(spark, tables, texts):
     mix = queries.mixed_words(spark, tables).toPandas().set_index("doc_id").sort_index()
     assert mix["size"].to_dict() == {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
-    sources = mix.groupby("source").agg({"target": "max", "taken": "sum", "size": "max", "source_size": "max"})
+    totals = {"target": "max", "taken": "sum", "size": "max", "source_size": "max"}
+    sources = mix.groupby("source", dropna=False).agg(totals)
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert (sources.target <= 2 * sources.source_size).all() and (mix.taken <= 2 * mix["size"]).all()
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
