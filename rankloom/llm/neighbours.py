@@ -31,6 +31,9 @@ LEAST_RERANKED = 20
 # Footrules cannot order a crowd of near copies, so all vectors within this share of the greatest one are reranked.
 CROWD_SHARE = 0.5
 
+# Of pivots that are closer than this only one is kept, or a crowd's would fill the lists of all vectors near it.
+MAX_PIVOT_COSINE = 0.95
+
 
 @dataclass(frozen=True, eq=False)
 class PermutationIndex:
@@ -87,7 +90,8 @@ def build_index(
     rows, dimension = checked_vectors(embeddings)
     usable = rows.dropna()
     sample = hash_sample(usable, "vec_id", max_pivots).toArrow().sort_by("vec_id")
-    pivots = unit_vectors(sample["embedding"], dimension)
+    drawn = unit_vectors(sample["embedding"], dimension)
+    pivots = drawn[~np.triu(drawn @ drawn.T > MAX_PIVOT_COSINE, 1).any(axis=0)]
     prefix, shard_count = min(prefix, len(pivots)), max(2, math.ceil(usable.count() / shard_rows))
 
     def invert(shard: pa.Table) -> pa.Table:
