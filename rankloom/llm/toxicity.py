@@ -12,17 +12,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.columns import sum_or_zero
 from rankloom.llm.arrays import bounds_of, list_rows
+from rankloom.llm.files import map_arrays, save_arrays
 from rankloom.llm.frames import documents, hash_sample, settle
 from rankloom.llm.text import (
     PUNCTUATION,
@@ -35,6 +36,7 @@ from rankloom.llm.text import (
     text_slices,
 )
 from rankloom.operators.lineage import temporary_checkpoints
+from rankloom.sources.filesystem import HadoopPath
 
 SEPARATORS = WHITE_SPACE + PUNCTUATION
 
@@ -132,6 +134,25 @@ class ToxicityModel:
         judged = scanned.withColumn("passages", self.law.passages())
         return settle(judged.select("doc_id", score.alias("score"), "passages"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one file, to score later corpora without the labels."""
+        arrays = {
+            "hashes": self.lexicon.hashes.to_numpy(),
+            "scores": self.lexicon.scores.ravel(),
+            "ordinary": self.lexicon.ordinary,
+            "law": np.array(astuple(self.law)),
+            "curve": np.array([self.intercept, self.slope]),
+        }
+        save_arrays(HadoopPath(spark, path).qualified(), arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Open what ``save`` wrote."""
+        arrays = map_arrays(HadoopPath(spark, path).qualified())
+        scores = arrays["scores"].reshape(len(arrays["ordinary"]), -1)
+        lexicon = Lexicon(pd.Index(arrays["hashes"]), scores, arrays["ordinary"])
+        return cls(lexicon, ExtremeValueLaw(*arrays["law"].tolist()), *arrays["curve"].tolist())
+
 
 def fit_toxicity(
     docs: DataFrame,

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankloom.llm.toxicity import fit_toxicity, maximal_segments
+from rankloom.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments
 from rankloom.sources.tables import small_table
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose
@@ -63,6 +63,12 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     assert row.score > 0.8 and all(found.p_value < 0.001 for found in row.passages)
 
 
+def test_a_stored_model_scores_the_same(spark, model, tmp_path):
+    docs = corpus(spark, [insulting(random.Random(3), 50), *ODD_TEXTS])
+    model.save(spark, f"{tmp_path}/toxicity.arrow")
+    assert rows_of(ToxicityModel.load(spark, f"{tmp_path}/toxicity.arrow").score(docs)) == rows_of(model.score(docs))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = fit_toxicity(corpus(spark, []), small_table(spark, [], LABELS))
     ((_, score, passages),) = untrained.score(corpus(spark, ["blorf zwat"])).collect()
