@@ -5,22 +5,29 @@ and posted with its rank in the inverted file of each. A query reads only the fi
 what it finds by Spearman's footrule, and reranks the best by their true cosine (Amato and Savino, "Approximate
 Similarity Search in Metric Spaces Using Inverted Files", 2008).
 
-Vectors are dealt into shards by their id, so no crowd of similar vectors makes a file or a task large.
+The vectors that have the same nearest pivot form a cell, and the cells are packed into shards of even size. A query
+travels only to the shards of its nearest cells. How many cells that takes depends on how well the vectors cluster, so
+it is measured with an exact search for a sample of the queries.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankloom.llm.arrays import bounds_of, list_rows, ranges
+from rankloom.llm.files import map_arrays, save_arrays
 from rankloom.llm.frames import hash_sample, settle
 from rankloom.llm.vectors import checked_vectors, unit_vectors
+from rankloom.operators.lineage import discard, temporary_checkpoints
+from rankloom.operators.skew import lookup_join
+from rankloom.sources.filesystem import HadoopPath
 
 QUERIES_PER_BLOCK = 1 << 13
 ROWS_PER_STEP = 512
@@ -34,49 +41,125 @@ CROWD_SHARE = 0.5
 # Of pivots that are closer than this only one is kept, or a crowd's would fill the lists of all vectors near it.
 MAX_PIVOT_COSINE = 0.95
 
+HEADER_FILE = "pivots.arrow"
+
+
+@dataclass(frozen=True, eq=False)
+class Cells:
+    """The cells laid end to end, each from its entry of ``bounds``, and cut every ``shard_rows`` places.
+
+    Small cells share a shard and a crowded one spans many, so no crowd of similar vectors makes a task large.
+    """
+
+    bounds: np.ndarray
+    shard_rows: int
+
+    def shard(self) -> Column:
+        """The shard of a vector, whose place in its ``cell`` is drawn by its ``vec_id``."""
+        start, end = (F.get(F.lit(self.bounds), F.col("cell") + step) for step in (0, 1))
+        return F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / self.shard_rows).cast("int")
+
+    def shards_of(self, cells: np.ndarray) -> np.ndarray:
+        """The shards that hold some part of these cells."""
+        first, last = self.bounds[cells] // self.shard_rows, (self.bounds[cells + 1] - 1) // self.shard_rows
+        return np.unique(ranges(first, last - first + 1)).astype(np.int32)
+
 
 @dataclass(frozen=True, eq=False)
 class PermutationIndex:
-    """The ``pivots``, and a row of ``shards`` each with its vectors and its inverted files."""
+    """The ``pivots``, their ``cells``, and a row of ``shards`` each with its vectors and its inverted files."""
 
     pivots: np.ndarray
     prefix: int
+    cells: Cells
     shards: DataFrame
-    shard_count: int
 
-    def search(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.1) -> DataFrame:
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 5,
+        rerank_share: float = 0.1,
+        reach: float = 0.99,
+        max_trial_queries: int = 256,
+    ) -> DataFrame:
         """The ``k`` nearest vectors found for each ``(vec_id, embedding)`` of ``queries``, other than its own id.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine; ties go to the smaller
-        id. Each shard reranks at least ``rerank_share`` of its vectors, so 1 makes the search exact. Queries follow
-        the same rules as the indexed rows; an unusable one has no result.
+        id. Every query visits as many cells as it takes to ``reach`` that share of the true neighbours of a sample of
+        ``max_trial_queries``, and each shard reranks at least ``rerank_share`` of its vectors. With both shares at 1
+        the search is exact. Queries follow the same rules as the indexed rows; an unusable one has no result.
         """
-        pivots, prefix, dimension = self.pivots, self.prefix, self.pivots.shape[1]
+        if not (min(k, max_trial_queries) > 0 and 0 <= rerank_share <= 1 and 0 < reach <= 1):
+            raise ValueError(f"unusable counts {k}, {max_trial_queries} or shares {rerank_share}, {reach}")
+        usable = checked_vectors(queries, self.pivots.shape[1])[0].dropna()
+        visited = self._cells_to_visit(usable, k, reach, max_trial_queries) if reach < 1 else len(self.pivots)
+        return self._search(usable, k, rerank_share, visited).drop("cell")
 
-        def describe(batches):
+    def recall(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.1, reach: float = 0.99) -> float:
+        """The share of the true ``k`` nearest neighbours that a search finds; 1 if there are none."""
+        found = self.search(queries, k, rerank_share, reach).select("query_id", "vec_id", F.lit(1.0).alias("hit"))
+        exact = self.search(queries, k, rerank_share=1.0, reach=1.0).join(found, ["query_id", "vec_id"], "left")
+        return exact.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder. The pivots are written last, so a half-written index is not found."""
+        folder = HadoopPath(self.shards.sparkSession, folder).qualified()
+        self.shards.write.parquet(f"{folder}/shards")
+        settings = np.array([self.pivots.shape[1], self.prefix, self.cells.shard_rows])
+        header = {"pivots": self.pivots.ravel(), "bounds": self.cells.bounds, "settings": settings}
+        save_arrays(f"{folder}/{HEADER_FILE}", header)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PermutationIndex:
+        """Open what ``save`` wrote."""
+        folder = HadoopPath(spark, folder).qualified()
+        header = map_arrays(f"{folder}/{HEADER_FILE}")
+        dimension, prefix, shard_rows = header["settings"].tolist()
+        pivots, cells = header["pivots"].reshape(-1, dimension), Cells(header["bounds"], shard_rows)
+        return cls(pivots, prefix, cells, spark.read.parquet(f"{folder}/shards"))
+
+    def _cells_to_visit(self, queries: DataFrame, k: int, reach: float, max_trial_queries: int) -> int:
+        with temporary_checkpoints():
+            trial = hash_sample(queries, "vec_id", max_trial_queries)
+            exact = self._search(trial, k, 1.0, len(self.pivots))
+            pairs = exact.join(F.broadcast(trial.toDF("query_id", "embedding")), "query_id").toArrow()
+        if not len(pairs):
+            return len(self.pivots)
+        cosines = (unit_vectors(pairs["embedding"], self.pivots.shape[1]) @ self.pivots.T).astype(np.float32)
+        depths = (cosines >= np.take_along_axis(cosines, pairs["cell"].to_numpy()[:, None], 1)).sum(axis=1)
+        # Every cell holds its own pivot, so k + 1 cells give any query its k results.
+        return min(len(self.pivots), max(k + 1, int(np.quantile(depths, reach, method="higher"))))
+
+    def _route(self, queries: DataFrame, visited: int) -> DataFrame:
+        """Each query with its ``nearest`` pivots, once for every ``shard`` of its ``visited`` nearest cells."""
+        pivots, prefix, cells = self.pivots, self.prefix, self.cells
+
+        def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                nearest = _nearest_pivots(unit_vectors(batch["embedding"], dimension), pivots, prefix)
-                yield batch.append_column("nearest", list_rows(nearest))
+                order = _nearest_pivots(unit_vectors(batch["embedding"], pivots.shape[1]), pivots, max(prefix, visited))
+                shards = pa.array(map(cells.shards_of, order[:, :visited]), pa.list_(pa.int32()))
+                yield batch.append_column("nearest", list_rows(order[:, :prefix])).append_column("shard", shards)
+
+        schema = f"{queries.schema.toNullable().toDDL()}, nearest array<int>, shard array<int>"
+        return settle(queries.mapInArrow(describe, schema)).withColumn("shard", F.explode("shard"))
+
+    def _search(self, queries: DataFrame, k: int, rerank_share: float, visited: int) -> DataFrame:
+        """A shard that many queries ask for is copied to each block of them; one that none asks for stays put."""
+        dimension = self.pivots.shape[1]
 
         def search(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _search_shard(block, shard, dimension, k, rerank_share)
 
-        usable = checked_vectors(queries, dimension)[0].dropna()
-        described = settle(usable.mapInArrow(describe, f"{usable.schema.toNullable().toDDL()}, nearest array<int>"))
-        blocks = max(1, math.ceil(described.count() / QUERIES_PER_BLOCK))
-        asked = described.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(self.shard_count))
-        offered = self.shards.withColumn("block", _each_of(blocks))
-        meetings = asked.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
-        found = meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        routed = self._route(queries, visited)
+        loads = settle(routed.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks")))
+        asked = lookup_join(routed, loads, ["shard"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        offered = lookup_join(self.shards, loads, ["shard"]).withColumn("block", every_block)
+        blocks, shards = (side.drop("blocks").groupBy("shard", "block") for side in (asked, offered))
+        found = blocks.cogroup(shards).applyInArrow(search, "query_id bigint, vec_id bigint, score double, cell int")
 
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    def recall(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.1) -> float:
-        """The share of the true ``k`` nearest neighbours that a search finds; 1 if there are none."""
-        found = self.search(queries, k, rerank_share).select("query_id", "vec_id", F.lit(1.0).alias("hit"))
-        exact = self.search(queries, k, rerank_share=1.0).join(found, ["query_id", "vec_id"], "left")
-        return exact.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
 
 
 def build_index(
@@ -92,13 +175,19 @@ def build_index(
     sample = hash_sample(usable, "vec_id", max_pivots).toArrow().sort_by("vec_id")
     drawn = unit_vectors(sample["embedding"], dimension)
     pivots = drawn[~np.triu(drawn @ drawn.T > MAX_PIVOT_COSINE, 1).any(axis=0)]
-    prefix, shard_count = min(prefix, len(pivots)), max(2, math.ceil(usable.count() / shard_rows))
+    prefix = min(prefix, len(pivots))
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = _nearest_pivots(unit_vectors(batch["embedding"], dimension), pivots, 1)
+            yield batch.append_column("cell", pa.array(nearest.ravel()))
 
     def invert(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
         nearest = _nearest_pivots(unit_vectors(shard["embedding"], dimension), pivots, prefix).ravel()
         columns = {
             "ids": shard["vec_id"].combine_chunks(),
+            "cells": shard["cell"].combine_chunks(),
             "vectors": shard["embedding"].combine_chunks().flatten(),
             "file_bounds": bounds_of(np.bincount(nearest, minlength=len(pivots))),
             # A posting is a vector's row times the prefix length, plus the rank that the vector gives the pivot.
@@ -107,18 +196,17 @@ def build_index(
         lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
         return pa.table({"shard": shard["shard"][:1], **lists})
 
-    vector_type = usable.schema["embedding"].dataType.simpleString()
-    schema = f"shard int, ids array<bigint>, vectors {vector_type}, file_bounds array<bigint>, postings array<int>"
-    shards = usable.withColumn("shard", _dealt(shard_count)).groupBy("shard").applyInArrow(invert, schema)
-    return PermutationIndex(pivots, prefix, settle(shards), shard_count)
-
-
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
+    assigned = settle(usable.mapInArrow(assign, f"{usable.schema.toNullable().toDDL()}, cell int"))
+    sizes = dict(assigned.groupBy("cell").count().collect())
+    bounds = bounds_of(np.array([sizes.get(cell, 0) for cell in range(len(pivots))]))
+    shard_count = max(2, math.ceil(bounds[-1] / shard_rows))
+    cells = Cells(bounds, max(1, math.ceil(bounds[-1] / shard_count)))
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    vectors = f"ids array<bigint>, cells array<int>, vectors {usable.schema['embedding'].dataType.simpleString()}"
+    schema = f"shard int, {vectors}, file_bounds array<bigint>, postings array<int>"
+    shards = settle(assigned.withColumn("shard", cells.shard()).groupBy("shard").applyInArrow(invert, schema))
+    discard(assigned)
+    return PermutationIndex(pivots, prefix, cells, shards)
 
 
 def _nearest_pivots(units: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
@@ -141,9 +229,10 @@ def footrule_distances(nearest: np.ndarray, file_bounds: np.ndarray, postings: n
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, dimension: int, k: int, rerank_share: float) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int32))]
     if len(shard) and len(block):
-        ids, file_bounds, postings = (shard[name][0].values.to_numpy() for name in ("ids", "file_bounds", "postings"))
+        names = "ids", "cells", "file_bounds", "postings"
+        ids, cells, file_bounds, postings = (shard[name][0].values.to_numpy() for name in names)
         vectors, prefix = unit_vectors(shard["vectors"], dimension), len(postings) // len(ids)
         crowd = CROWD_SHARE * prefix * (prefix + 1)
         reranked = min(len(ids), max(math.ceil(rerank_share * len(ids)), LEAST_RERANKED * k))
@@ -155,5 +244,5 @@ def _search_shard(block: pa.Table, shard: pa.Table, dimension: int, k: int, rera
             close = np.flatnonzero((distances <= limit) & (ids != query_id))
             scores = (vectors[close] * query).sum(axis=1)
             best = np.argsort(-scores, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+            found.append((np.full(len(best), query_id), ids[close[best]], scores[best], cells[close[best]]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score", "cell"])

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from rankloom.llm import neighbours
 from rankloom.llm.arrays import bounds_of
 from rankloom.llm.embedding_duplicates import embedding_duplicates
-from rankloom.llm.neighbours import build_index, footrule_distances
+from rankloom.llm.neighbours import PermutationIndex, build_index, footrule_distances
 from tests.helpers import rows_of
 from tests.llm.corpora import components_of, vector_table
 
@@ -82,3 +83,35 @@ def test_ties_go_to_the_smaller_id_and_few_candidates_are_all_returned(spark):
     table = vector_table(spark, [[1.0, 0.0], [0.0, 1.0], [2.0, 0.0], [1.0, 0.0], [-1.0, 0.0], None], "float")
     found = build_index(table).search(table.where("vec_id IN (3, 5)"))
     assert rows_of(found) == [(3, 1, 0, 1.0), (3, 2, 2, 1.0), (3, 3, 1, 0.0), (3, 4, 4, -1.0)]
+
+
+def test_among_clusters_a_query_visits_few_shards_and_a_crowd_fills_many(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((80, 32))[draw.integers(80, size=6000)] + 0.4 * draw.standard_normal((6000, 32))
+    vectors[1::3] = vectors[1] + 0.01 * vectors[1::3]
+    table, exact = vector_table(spark, vectors), cosines(vectors)
+    index = build_index(table, max_pivots=300, prefix=32, shard_rows=100)
+    sizes = [size for (size,) in rows_of(index.shards.selectExpr("size(ids)"))]
+    assert sum(sizes) == len(vectors) and max(sizes) < 150
+
+    routes, route = [], PermutationIndex._route
+
+    def recorded_route(*arguments):
+        routed = route(*arguments)
+        routes.append(routed.count())
+        return routed
+
+    monkeypatch.setattr(PermutationIndex, "_route", recorded_route)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 20)
+    found = rows_of(index.search(table.where("vec_id % 15 = 0"), max_trial_queries=100), "query_id", "vec_id")
+    assert len(found) == 400 * 5 and routes[-1] < 400 * len(sizes) / 4
+    assert np.mean([other in np.argsort(-exact[query])[:5] for query, other in found]) >= 0.95
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_stored_index_finds_the_same(spark, tmp_path, count):
+    table = vector_table(spark, np.random.default_rng(4).standard_normal((count, 8)), "float")
+    index = build_index(table, max_pivots=40, shard_rows=50)
+    index.save(str(tmp_path))
+    found = rows_of(PermutationIndex.load(spark, str(tmp_path)).search(table))
+    assert len(found) == 5 * count and found == rows_of(index.search(table))
