@@ -32,18 +32,23 @@ from rankloom.operators.ordering import with_row_numbers
 GRID = 1 << 10
 FINE_GRID = 1 << 20
 
+# A step of the sweep takes this many rows, or fewer if in a crowd they could make more than this many pairs.
 STRIP_ROWS = 64
+STRIP_PAIRS = 1 << 21
+
+# A task holds two pages several times over, so pages are sized by their coordinates, whatever the dimension.
+PAGE_VALUES = 1 << 21
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, threshold: float = 0.9, block_size: int = 8, page_rows: int = 1 << 14, seed: int = 0
+    embeddings: DataFrame, threshold: float = 0.9, block_size: int = 8, page_rows: int | None = None, seed: int = 0
 ) -> DataFrame:
     """Link all vectors whose cosine is at least ``threshold``; no link is missed, whatever the other settings.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id reachable) and
     ``kept`` (whether that is the vector's own). Equal vectors are linked. A vector that is null, zero, of an unusual
     length, or has a null or non-finite component is linked with nothing. Rows without an id are left out, rows that
-    share one count once, and other columns are ignored.
+    share one count once, and other columns are ignored. By default ``page_rows`` follows the dimension.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold must lie in [-1, 1], got {threshold}")
@@ -52,7 +57,7 @@ def embedding_duplicates(
     points = settle(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
 
     subspaces = _Subspaces.draw(dimension, block_size, threshold, seed)
-    pages = _pages(points, subspaces, page_rows)
+    pages = _pages(points, subspaces, page_rows or math.ceil(PAGE_VALUES / max(dimension, block_size)))
     meetings = _meetings(pages, subspaces)
     tiles = pages.select("id", "block", "page").join(points, "id").join(meetings, ["block", "page"])
     schema = "id bigint, links bigint, root bigint"
@@ -131,8 +136,9 @@ class _Subspaces:
         axis = ends[:, self.block_size - 1]
         left, right = (rows[np.argsort(axis[rows], kind="stable")] for rows in (left, right))
         targets, along = ends[right], axis[right]
-        for offset in range(0, len(left), STRIP_ROWS):
-            strip = left[offset : offset + STRIP_ROWS]
+        strip_rows = min(STRIP_ROWS, math.ceil(STRIP_PAIRS / len(right)))
+        for offset in range(0, len(left), strip_rows):
+            strip = left[offset : offset + strip_rows]
             reach = np.float32([axis[strip[0]] - self.radius, axis[strip[-1]] + self.radius + 1])
             low, high = np.searchsorted(along, reach)
             low = offset if same_page else low
