@@ -6,13 +6,16 @@ vertex receives is its next increment. A score is the sum of all its vertex's in
 are kept but never sent, dead ends pass nothing on, and scores are not normalized.
 
 Several scenarios run side by side as columns, so they share one scan, one join and one shuffle per round.
+
+Late in a run, score circles among a few vertices. Those rounds read only the links of vertices that sent lately. Should
+any other vertex turn out to have something to send, the rounds are run again on all links, so no message is lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from decimal import ROUND_FLOOR, Decimal
 from functools import reduce
@@ -41,6 +44,12 @@ MAX_SCENARIOS_PER_PASS = 20
 MAX_ROUNDS_PER_CHECKPOINT = 10
 MAX_VALUES_PER_CHECKPOINT = 10**10
 
+# A vertex is awake until it has had nothing to send for this many rounds. Once no more than this share of the vertices
+# is awake, their links are cached apart, if enough rounds lie ahead to repay the scan that finds them.
+ROUNDS_AWAKE = 4
+MAX_AWAKE_SHARE = 0.25
+MIN_ROUNDS_APART = 3
+
 
 @dataclass(frozen=True)
 class Scenario:
@@ -207,79 +216,108 @@ def propagate(
     their size counts. With ``settled_below`` the run is also finished once all increments are smaller.
     """
     pending = [f"pending_{i}" for i in range(len(scenarios))]
-    with graph.pinned(), _sender(graph, scenarios) as run_rounds:
+    with graph.pinned(), _cached(_carrying_links(graph, scenarios)) as all_links:
         if start is None:
-            start = _seeds(graph, scenarios)
-            activity = _Activity(graph.vertex_count, [scenario.reset_prob for scenario in scenarios])
+            start = _seeds(graph, scenarios).withColumn("idle", F.lit(0))
+            resets = [scenario.reset_prob for scenario in scenarios]
+            activity = _Activity(graph.vertex_count, graph.vertex_count, resets)
         else:
-            start = materialize(start.withColumn("last_step", F.lit(0)))
+            start = materialize(start.withColumns({name: F.lit(value) for name, value in _BOOKKEEPING.items()}))
             activity = _activity(start, scenarios)
         history = [start.select(F.lit(0).alias("round_no"), "id", *pending)]
         state, saved, rounds = cut_plan(start.repartition(graph.partitions, "id")), None, 0
+        few_awake = MAX_AWAKE_SHARE * graph.vertex_count
 
         while (ahead := _rounds_ahead(scenarios, activity, settled_below)) and rounds < max_rounds:
             stretch = min(ahead, max_rounds - rounds, _affordable_rounds(graph, activity))
-            received = run_rounds(state, stretch)
-            if keep_increments:
-                history.append(materialize(received.selectExpr(f"int(step) + {rounds} AS round_no", "id", *pending)))
-            state = materialize(_add_receipts(state, received, stretch, len(scenarios)))
+            apart = activity.awake <= few_awake and stretch >= MIN_ROUNDS_APART
+            with _cached(_awake_links(all_links, state)) if apart else nullcontext(all_links) as links:
+                received = _run_rounds(links, scenarios, state, stretch)
+                outcome = materialize(_add_receipts(state, received, stretch, scenarios))
+                after = _activity(outcome, scenarios)
+                complete = not (apart and after.woken)
+                if complete and keep_increments:
+                    numbered = received.selectExpr(f"int(step) + {rounds} AS round_no", "id", *pending)
+                    history.append(materialize(numbered))
             # Garbage collection alone would leave these shuffle files on the executors for a long time.
             received.rdd.cleanShuffleDependencies()
+            if not complete:
+                discard(outcome)
+                few_awake = activity.awake / 2
+                continue
             if saved is not None:
                 discard(saved)
-            saved, activity = state, _activity(state, scenarios)
+            state, saved, activity = outcome, outcome, after
             rounds += activity.last_step
 
     increments = reduce(DataFrame.union, history) if keep_increments else None
-    return Propagation(state.drop("last_step"), rounds, finished=not ahead, increments=increments)
+    return Propagation(state.drop(*_BOOKKEEPING), rounds, finished=not ahead, increments=increments)
+
+
+# What a run notes of each vertex, with the values at its start: the last step of the latest stretch in which it
+# received, for how many rounds it has had nothing to send, and whether it was asleep before that stretch yet had to
+# send in it.
+_BOOKKEEPING = {"last_step": 0, "idle": 0, "woken": False}
 
 
 class _Activity(NamedTuple):
-    """How many vertices have something to send, each scenario's largest increment, and the last step that sent."""
+    """The vertices that have something to send and that are awake, each scenario's largest increment, and of the
+    latest stretch, the last step that sent and the vertices that it woke."""
 
     senders: int
+    awake: int
     largest: list[float]
     last_step: int = 0
+    woken: int = 0
 
 
-@contextmanager
-def _sender(graph: LinkGraph, scenarios: Sequence[Scenario]) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
-    """Yield a function that plans some rounds from the increments held, and returns all their receipts by ``step``.
+def _carrying_links(graph: LinkGraph, scenarios: Sequence[Scenario]) -> PlacedLinks:
+    """The links that carry score, with their shares.
 
-    The links stay cached in place. Sorted by target, they fill the map-side sums one target at a time, and
-    however many links point at a vertex, each partition sends it one row.
+    Sorted by target, they fill the map-side sums one target at a time, and however many links point at a vertex,
+    each partition sends it one row.
     """
-    indexes = range(len(scenarios))
 
-    def cached(part: DataFrame) -> DataFrame:
+    def in_order(part: DataFrame) -> DataFrame:
         needed = [name for name in part.columns if name in ("src", "slice", "dst") or name.startswith("share_")]
-        carrying = part.select(needed).where(" OR ".join(f"share_{i} > 0" for i in indexes))
-        in_order = cut_plan(carrying.sortWithinPartitions("dst"))
-        as_planned(in_order).persist()
-        return in_order
+        carrying = part.select(needed).where(" OR ".join(f"share_{i} > 0" for i in range(len(scenarios))))
+        return carrying.sortWithinPartitions("dst")
+
+    return link_shares(graph, scenarios).each(in_order)
 
-    links = link_shares(graph, scenarios).each(cached)
-    active = _sending_conditions(scenarios)
-    sent = [f"if({active[i]}, pending_{i} * {_double(scenarios[i].damping)}, 0D) AS sent_{i}" for i in indexes]
-    any_active, target = F.expr(" OR ".join(active)), F.expr("dst AS id")
-    sending = [F.expr(column) for column in ("id AS src", *sent)]
-    sums = [F.expr(f"sum(sent_{i} * share_{i}) AS pending_{i}") for i in indexes]
 
-    def run_rounds(held: DataFrame, count: int) -> DataFrame:
-        receipts = []
-        for step in range(1, count + 1):
-            messages = links.join_sources(held.where(any_active).select(sending)).rows()
-            # A number would be inlined in the generated code, which would then be compiled anew for each step.
-            held = cut_plan(messages.groupBy(target).agg(F.expr(f"'{step}' AS step"), *sums))
-            receipts.append(held)
-        return reduce(DataFrame.union, receipts)
+def _awake_links(links: PlacedLinks, state: DataFrame) -> PlacedLinks:
+    return links.join_sources(state.where(F.col("idle") < ROUNDS_AWAKE).selectExpr("id AS src"))
 
+
+@contextmanager
+def _cached(links: PlacedLinks) -> Iterator[PlacedLinks]:
+    """Keep links cached in their partitions for the length of a block."""
+    links = links.each(cut_plan)
+    links.each(lambda part: as_planned(part).persist())
     try:
-        yield run_rounds
+        yield links
     finally:
         links.each(lambda part: part.unpersist())
 
 
+def _run_rounds(links: PlacedLinks, scenarios: Sequence[Scenario], held: DataFrame, count: int) -> DataFrame:
+    """Plan ``count`` rounds from the increments ``held``, and return all their receipts by ``step``."""
+    indexes, active = range(len(scenarios)), _sending_conditions(scenarios)
+    sent = [f"if({active[i]}, pending_{i} * {_double(scenarios[i].damping)}, 0D) AS sent_{i}" for i in indexes]
+    any_active, target = F.expr(" OR ".join(active)), F.expr("dst AS id")
+    sending = [F.expr(column) for column in ("id AS src", *sent)]
+    sums = [F.expr(f"sum(sent_{i} * share_{i}) AS pending_{i}") for i in indexes]
+
+    receipts = []
+    for step in range(1, count + 1):
+        messages = links.join_sources(held.where(any_active).select(sending)).rows()
+        # A number would be inlined in the generated code, which would then be compiled anew for each step.
+        held = cut_plan(messages.groupBy(target).agg(F.expr(f"'{step}' AS step"), *sums))
+        receipts.append(held)
+    return reduce(DataFrame.union, receipts)
+
+
 def _seeds(graph: LinkGraph, scenarios: Sequence[Scenario]) -> DataFrame:
     seeds = [
         f"{_double(scenario.reset_prob)} AS {name}_{i}"
@@ -289,20 +327,27 @@ def _seeds(graph: LinkGraph, scenarios: Sequence[Scenario]) -> DataFrame:
     return graph.vertices.selectExpr("id", *seeds)
 
 
-def _add_receipts(state: DataFrame, received: DataFrame, last_step: int, width: int) -> DataFrame:
-    so_far = state.selectExpr("id", "'0' AS step", *[f"score_{i} AS amount_{i}" for i in range(width)])
+def _add_receipts(state: DataFrame, received: DataFrame, last_step: int, scenarios: Sequence[Scenario]) -> DataFrame:
+    """The state after a stretch. A row's ``ready`` is the step, if any, that left its vertex something to send."""
+    indexes = range(len(scenarios))
+    so_far = state.selectExpr("id", "'0' AS step", *[f"score_{i} AS amount_{i}" for i in indexes], "-idle AS ready")
+    since = received.selectExpr("*", f"if({' OR '.join(_sending_conditions(scenarios))}, int(step), NULL)")
+    was_asleep = f"count_if(step = '0' AND ready > -{ROUNDS_AWAKE}) = 0"
     totals = [
-        *[f"sum(amount_{i}) AS score_{i}" for i in range(width)],
-        *[f"sum(if(step = '{last_step}', amount_{i}, 0D)) AS pending_{i}" for i in range(width)],
+        *[f"sum(amount_{i}) AS score_{i}" for i in indexes],
+        *[f"sum(if(step = '{last_step}', amount_{i}, 0D)) AS pending_{i}" for i in indexes],
         "max(int(step)) AS last_step",
+        f"{last_step} - max(ready) AS idle",
+        f"{was_asleep} AND count_if(ready > 0 AND step != '{last_step}') > 0 AS woken",
     ]
-    return so_far.union(received).groupBy("id").agg(*map(F.expr, totals))
+    return so_far.union(since).groupBy("id").agg(*map(F.expr, totals))
 
 
 def _activity(state: DataFrame, scenarios: Sequence[Scenario]) -> _Activity:
-    senders = f"count_if({' OR '.join(_sending_conditions(scenarios))})"
+    counts = f"count_if({' OR '.join(_sending_conditions(scenarios))})", f"count_if(idle < {ROUNDS_AWAKE})"
     largest = ", ".join(f"coalesce(max(abs(pending_{i})), 0D)" for i in range(len(scenarios)))
-    return _Activity(*state.selectExpr(senders, f"array({largest})", "coalesce(max(last_step), 0)").first())
+    of_stretch = "coalesce(max(last_step), 0)", "count_if(woken)"
+    return _Activity(*state.selectExpr(*counts, f"array({largest})", *of_stretch).first())
 
 
 def _rounds_ahead(scenarios: Sequence[Scenario], activity: _Activity, settled_below: float) -> int:

@@ -207,6 +207,46 @@ def test_with_a_hub_only_its_own_row_is_shuffled_a_second_time(spark, monkeypatc
     assert rows_of(graph.vertices.selectExpr("id AS src").where(graph.placed.slices.isNotNull())) == [(0,)]
 
 
+@pytest.fixture
+def links_read(monkeypatch):
+    """How many links each stretch of rounds is given."""
+    counts, run_rounds = [], pagerank_module._run_rounds
+
+    def counting(links, *arguments):
+        counts.append(links.rows().count())
+        return run_rounds(links, *arguments)
+
+    monkeypatch.setattr(pagerank_module, "_run_rounds", counting)
+    return counts
+
+
+def test_late_rounds_read_only_the_links_of_a_ring_and_shuffle_no_more(spark, links_read, plans):
+    edges = [(0, 1, "1"), (1, 2, "2"), (2, 0, "1"), *((leaf, 0, "1") for leaf in range(3, 15))]
+    dense, run = DenseGraph.of(edges), propagate(graph_of(spark, edges), [Scenario(HALVES)])
+    assert by_id(run.state, "score_0") == pytest.approx(dense.keyed(dense.scores(HALVES)))
+    assert links_read[:3] == [len(edges), 3, 3]
+    assert not re.search(r"Exchange hashpartitioning\(src", "".join(plans))
+
+
+def test_score_that_reaches_a_sleeping_vertex_late_is_still_sent_on(spark, links_read):
+    edges = [*((step, step + 1, "1") for step in range(18)), *((leaf, 0, "2") for leaf in range(19, 60))]
+    edges += [(step, 99, "2") for step in range(18)]
+    scenario = Scenario({"1": 50, "2": 1}, tol=0.14)
+    dense, run = DenseGraph.of(edges), propagate(graph_of(spark, edges), [scenario], keep_increments=True)
+    expected = pytest.approx(dense.keyed(dense.scores(scenario.weights, tol=scenario.tol)))
+    assert by_id(run.state, "score_0") == expected
+    assert by_id(run.increments.groupBy("id").agg(F.sum("pending_0").alias("score")), "score") == expected
+    assert [count == len(edges) for count in links_read] == [True, True, False, True]
+
+
+def test_a_hub_that_stays_awake_keeps_its_slices(spark, monkeypatch, links_read):
+    monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 10)
+    edges = [(0, 0, "1"), *((0, leaf, "2") for leaf in range(1, 60)), (60, 0, "1"), (61, 60, "1")]
+    weights, graph, dense = {"1": 1000, "2": 1}, graph_of(spark, edges), DenseGraph.of(edges)
+    assert by_id(pagerank(graph, weights), "score") == pytest.approx(dense.keyed(dense.scores(weights)))
+    assert graph.placed.sliced is not None and links_read[:2] == [62, 60]
+
+
 def test_the_links_are_kept_in_the_shared_folder(six):
     assert six.links._jdf.logicalPlan().rdd().isCheckpointed()
 
