@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.operators.graph import unweighted_types, usable_edges
+from rankloom.operators.graph import collapse_edges, has_both_ends, unweighted_types, usable_edges
 from rankloom.operators.layout import LinkGraph, prepare_graph, restore_graph
+from rankloom.operators.lineage import cut_plan
 from rankloom.sources.store import Snapshot, TableStore
 from rankloom.sources.tables import read_parquet
 from rankloom.sources.text_files import read_edges, read_vertices
@@ -52,8 +53,19 @@ class ParquetTables(GraphSource):
     edge_path: str
 
     def read(self, output: TableStore, edge_types: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
-        edges = read_parquet(output.spark, self.edge_path, "typed_edges")
-        return keep_weighted(edges, edge_types, output), read_parquet(output.spark, self.vertex_path, "graph_vertices")
+        return keep_weighted(self._edges(output), edge_types, output), self._vertices(output)
+
+    def prepare(self, output: TableStore, edge_types: Collection[str]) -> LinkGraph:
+        """Scan the edges once: the report on their types reads the shuffle that collapses them."""
+        links = cut_plan(collapse_edges(self._edges(output).where(has_both_ends())))
+        weighted = keep_weighted(links, edge_types, output)
+        return prepare_graph(weighted, self._vertices(output), edge_types, collapsed=True)
+
+    def _edges(self, output: TableStore) -> DataFrame:
+        return read_parquet(output.spark, self.edge_path, "typed_edges")
+
+    def _vertices(self, output: TableStore) -> DataFrame:
+        return read_parquet(output.spark, self.vertex_path, "graph_vertices")
 
 
 @dataclass(frozen=True)

@@ -176,3 +176,16 @@ def test_a_week_has_the_labels_of_its_end(spark):
     revisions = rank_changes(spark, [(1, 10, 1, 6.0), (2, 17, 1, None)])
     labels = weekly_labels(vertices, revisions, [date(2025, 3, day) for day in (3, 10, 17)])
     assert [label for *_, label in rows_of(labels)] == [5.0, 6.0, None]
+
+
+def test_preparing_tables_scans_the_edges_once_and_still_reports_their_types(spark, store, tmp_path, monkeypatch):
+    edges = [*SIX_EDGES, (1, 2, "x"), (1, 2, "x"), (7, 8, None), (None, 2, "x")]
+    table(spark, "graph_vertices", SIX_VERTICES).write.parquet(f"{tmp_path}/vertices")
+    source, scanned = table(spark, "typed_edges", edges), spark.sparkContext.accumulator(0)
+    counting = source.mapInArrow(lambda batches: (scanned.add(len(rows)) or rows for rows in batches), source.schema)
+    monkeypatch.setattr(ParquetTables, "_edges", lambda *_: counting)
+
+    graph = ParquetTables(f"{tmp_path}/vertices", "edges").prepare(store, HALVES)
+    assert by_id(pagerank.pagerank(graph, HALVES), "score")[1] == pytest.approx(0.690329948)
+    assert rows_of(store.read("unweighted_types")) == [(None, 1), ("x", 2)]
+    assert graph.vertex_count == 6 and scanned.value == len(edges)
