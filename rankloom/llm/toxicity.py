@@ -46,6 +46,11 @@ STEM_BYTES = (5, 4)
 # Calibration scores each fold of the labelled documents with the lexicon of the other folds.
 FOLDS = 4
 
+# With few labels, the full bar for a telling word hides insults that were seen only a few times. So it is lowered
+# through these shares of its height until the folds' log loss grows. Smaller changes of that loss than this are noise.
+BARS = (1.0, 0.7, 0.5, 0.35)
+LOSS_MARGIN = 2.0
+
 # An ordinary word costs at least this much, so that passages end.
 LEAST_DRIFT = 0.01
 
@@ -180,11 +185,16 @@ def fit_toxicity(
 
         hashes, counts = _telling_words(sample, max_words)
         whole = counts.sum(axis=0, keepdims=True)
-        held_out = settle(Lexicon(hashes, *_log_odds(whole - counts, prior)).segments(sample))
-        law = _fit_law(held_out.where("toxic = 0"), significance)
-        judged = held_out.withColumn("passages", law.passages())
-        histogram = judged.groupBy(F.round(law.evidence(), 2), "toxic").agg(F.sum("weight")).collect()
-    return ToxicityModel(Lexicon(hashes, *_log_odds(whole, prior)), law, *_fit_logistic(sorted(histogram)))
+        least_loss = math.inf
+        for bar in BARS:
+            law, curve, loss = _calibrate(Lexicon(hashes, *_log_odds(whole - counts, prior, bar)), sample, significance)
+            if loss > least_loss + LOSS_MARGIN:
+                break
+            if loss < least_loss - LOSS_MARGIN:
+                # With the last fold added, the support of a true insult grows in proportion, and so may the bar.
+                lexicon = Lexicon(hashes, *_log_odds(whole, prior, min(1.0, bar * FOLDS / (FOLDS - 1))))
+                model, least_loss = ToxicityModel(lexicon, law, *curve), loss
+    return model
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -262,7 +272,7 @@ def _telling_words(sample: DataFrame, max_words: int) -> tuple[pd.Index, np.ndar
     return pd.Index(top["word"].to_numpy()), counts.reshape(FOLDS, 2, -1)
 
 
-def _log_odds(counts: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def _log_odds(counts: np.ndarray, prior: float, bar: float) -> tuple[np.ndarray, np.ndarray]:
     """The scores of telling and of ordinary words, from ``counts[variant, class, word]``.
 
     A word tells if it passes a likelihood-ratio test, whose bar rises with the amount of text as the number of words
@@ -272,7 +282,7 @@ def _log_odds(counts: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]
     shares = sizes / sizes.sum(axis=1, keepdims=True)
     expected = shares * counts.sum(axis=1, keepdims=True)
     support = (counts * np.log((counts + 1e-6) / (expected + 1e-6))).sum(axis=1)
-    telling = support > np.log(sizes.sum(axis=1))
+    telling = support > bar * np.log(sizes.sum(axis=1))
     telling[:, -1] = False
 
     own = np.log((counts + prior * shares) / sizes)
@@ -280,6 +290,20 @@ def _log_odds(counts: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]
     return np.where(telling, own[:, 1] - own[:, 0], np.nan), np.minimum(np.diff(ordinary)[:, 0], -LEAST_DRIFT)
 
 
+def _calibrate(
+    folds: Lexicon, sample: DataFrame, significance: float
+) -> tuple[ExtremeValueLaw, tuple[float, float], float]:
+    """The law and the logistic curve that suit labelled documents which their lexicon never saw, and the log loss."""
+    with temporary_checkpoints():
+        held_out = settle(folds.segments(sample))
+        law = _fit_law(held_out.where("toxic = 0"), significance)
+        judged = held_out.withColumn("passages", law.passages())
+        histogram = sorted(judged.groupBy(F.round(law.evidence(), 2), "toxic").agg(F.sum("weight")).collect())
+    intercept, slope = curve = _fit_logistic(histogram)
+    evidence, labels, weights = np.array(histogram).reshape(-1, 3).T
+    return law, curve, float(weights @ np.logaddexp(0, (1 - 2 * labels) * (intercept + slope * evidence)))
+
+
 def _fit_law(clean: DataFrame, significance: float) -> ExtremeValueLaw:
     """Fit by maximum likelihood, with one made-up segment of score 1: the decay that exact log-odds would have."""
     total = F.aggregate("segments.score", F.lit(0.0), lambda so_far, score: so_far + score)

@@ -63,6 +63,16 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     assert row.score > 0.8 and all(found.p_value < 0.001 for found in row.passages)
 
 
+def test_few_labels_suffice_for_insults_seen_a_few_times_each(spark):
+    draw, rare = random.Random(4), [f"{letter}xq{letter}" for letter in "abcdefghijkl"]
+    toxic = [" ".join([prose(draw, 30), *rare[start : start + 3]]) for start in [0, 3, 6, 9] * 4]
+    labels = small_table(spark, [(i, int(i < len(toxic))) for i in range(120)], LABELS)
+    model = fit_toxicity(corpus(spark, [*toxic, *(prose(draw, 33) for _ in range(104))]), labels)
+    unseen = [f"{prose(draw, 30)} {rare[0]} {rare[5]} {rare[10]}", *(prose(draw, 33) for _ in range(50))]
+    scores = [score for _, score in rows_of(model.score(corpus(spark, unseen)), "doc_id", "score")]
+    assert scores[0] > 0.5 > max(scores[1:])
+
+
 def test_a_stored_model_scores_the_same(spark, model, tmp_path):
     docs = corpus(spark, [insulting(random.Random(3), 50), *ODD_TEXTS])
     model.save(spark, f"{tmp_path}/toxicity.arrow")
