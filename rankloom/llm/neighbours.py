@@ -219,13 +219,19 @@ def _nearest_pivots(units: np.ndarray, pivots: np.ndarray, prefix: int) -> np.nd
     return nearest
 
 
-def footrule_distances(nearest: np.ndarray, file_bounds: np.ndarray, postings: np.ndarray) -> np.ndarray:
-    """From one ordered list of pivots to those of all posted vectors. An absent pivot ranks just after the last."""
-    prefix = len(nearest)
-    lengths = file_bounds[nearest + 1] - file_bounds[nearest]
-    rows, ranks = np.divmod(postings[ranges(file_bounds[nearest], lengths)], prefix)
-    saved = prefix - np.maximum(ranks, np.repeat(np.arange(prefix), lengths))
-    return prefix * (prefix + 1) - 2 * np.bincount(rows, saved, len(postings) // prefix).astype(np.int64)
+def footrule_distances(orders: np.ndarray, file_bounds: np.ndarray, postings: np.ndarray) -> Iterator[np.ndarray]:
+    """From each ordered list of pivots to those of all posted vectors. An absent pivot ranks just after the last.
+
+    The files are unpacked once into rows of credits: how far ahead of an absent pivot each vector ranks theirs.
+    """
+    prefix = orders.shape[1]
+    greatest, (rows, ranks) = prefix * (prefix + 1), np.divmod(postings, prefix)
+    own = np.arange(prefix, 0, -1).astype(np.min_scalar_type(prefix))
+    files = np.zeros((len(file_bounds) - 1, len(postings) // prefix), own.dtype)
+    files[np.repeat(np.arange(len(files)), np.diff(file_bounds)), rows] = own[ranks]
+    for nearest in orders:
+        saved = np.minimum(files[nearest], own[:, None]).sum(axis=0, dtype=np.min_scalar_type(greatest))
+        yield greatest - 2 * saved.astype(np.int64)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, dimension: int, k: int, rerank_share: float) -> pa.Table:
@@ -238,11 +244,11 @@ def _search_shard(block: pa.Table, shard: pa.Table, dimension: int, k: int, rera
         reranked = min(len(ids), max(math.ceil(rerank_share * len(ids)), LEAST_RERANKED * k))
         orders = block["nearest"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
         queries = unit_vectors(block["embedding"], dimension)
-        for query_id, query, nearest in zip(block["vec_id"].to_numpy(), queries, orders):
-            distances = footrule_distances(nearest, file_bounds, postings)
+        footrules = footrule_distances(orders, file_bounds, postings)
+        for query_id, query, distances in zip(block["vec_id"].to_numpy(), queries, footrules):
             limit = max(np.partition(distances, reranked - 1)[reranked - 1], crowd)
             close = np.flatnonzero((distances <= limit) & (ids != query_id))
-            scores = (vectors[close] * query).sum(axis=1)
+            scores = np.einsum("ij,j->i", vectors[close], query)
             best = np.argsort(-scores, kind="stable")[:k]
             found.append((np.full(len(best), query_id), ids[close[best]], scores[best], cells[close[best]]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score", "cell"])

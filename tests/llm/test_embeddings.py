@@ -55,7 +55,8 @@ def test_inverted_files_give_the_footrule_of_the_full_lists():
     def ranks(nearest):
         return np.array([nearest.tolist().index(pivot) if pivot in nearest else 5 for pivot in range(12)])
 
-    found = footrule_distances(query, bounds_of(np.bincount(posted, minlength=12)), np.argsort(posted, kind="stable"))
+    file_bounds, postings = bounds_of(np.bincount(posted, minlength=12)), np.argsort(posted, kind="stable")
+    (found,) = footrule_distances(query[None], file_bounds, postings)
     assert found.tolist() == [np.abs(ranks(query) - ranks(other)).sum() for other in lists]
 
 
