@@ -83,6 +83,14 @@ def test_quality_verdicts(spark, tables, texts, labels):
     assert np.mean([kept[doc_id] == label for doc_id, label in labels["quality"].items()]) >= 0.95
 
 
+def test_quality_verdicts_hold_in_a_language_with_few_trusted_documents(spark, data_folder):
+    folder = f"{data_folder}/sf0.01"
+    labelled = queries.quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").toPandas()
+    kept_share = labelled.groupby(["quality", "lang"]).kept.mean()
+    assert kept_share[1].min() >= 0.95 and kept_share[0]["en"] <= 0.05
+    assert labelled[labelled.quality == 0].kept.mean() <= 0.05
+
+
 def test_packed_pieces(spark, tables, texts, tokenizer_file):
     assert_packed(queries.packed_pieces(spark, tables), texts.items(), tokenizer_file)
 
