@@ -1,8 +1,10 @@
 """Score texts with a back-off n-gram model that is counted on a whole corpus and stored as Elias-Fano tries.
 
-Single words have add-one probabilities. Longer n-grams are discounted absolutely, and what a context saves or
-loses to pruning goes to the words not seen after it. In those, words outside a bounded vocabulary form one class,
-whose probability they share by their own add-one counts; so no word goes uncounted however large the corpus.
+Single words have add-one probabilities. Longer n-grams are discounted absolutely, and what a context saves goes to
+the words not seen after it. Every word has its own id, and every n-gram is stored.
+
+A text's score is a sum of gains, as in ``ngrams.gains``. Those of single words lie in the lexicon. In the tries, a
+path spells a word, the one before it and the one after it: a bigram, and below it the trigrams that continue it.
 """
 
 from __future__ import annotations
@@ -16,40 +18,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm.arrays import bounds_of
+from rankloom.llm.arrays import bounds_of, rows_by_key, run_starts
+from rankloom.llm.files import map_arrays, save_arrays
 from rankloom.llm.frames import documents, settle
-from rankloom.llm.ngram_trie import build_trie, walk_trie
+from rankloom.llm.lexicon import Lexicon
+from rankloom.llm.ngram_trie import WORD_BITS, build_trie, walk_trie
 from rankloom.llm.ngrams import (
     BOUNDARY,
-    RARE,
+    MAX_ORDER,
+    MIN_SHARDS,
+    NOTHING,
+    SLICE_BYTES,
+    Arrays,
     ShardedModel,
-    Vocabulary,
-    choose_vocabulary,
-    context_of,
-    count_ngrams,
     count_words,
-    gains,
-    order_of,
-    suffix_of,
+    pack,
+    shard_file,
+    shard_of,
+    unpack,
+    write_shards,
 )
-from rankloom.llm.text import split_words, text_slices
-from rankloom.operators.lineage import discard, temporary_checkpoints
+from rankloom.llm.text import slice_groups, text_slices
+from rankloom.operators.lineage import temporary_checkpoints
 from rankloom.session import scratch_folder
+from rankloom.sources.filesystem import HadoopPath
 
 DISCOUNT = 0.75
+TOKENS_PER_SHARD = 1 << 20
+
+SETTINGS_FILE = "settings.arrow"
+PACKETS = "kind string, shard bigint, ids binary, counts binary"
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The ``tries`` of the n-grams, and the table of all training ``words`` with their counts."""
+    """The ``tries`` of the n-grams, and the ``lexicon`` of all training words with their counts."""
 
     tries: ShardedModel
-    words: DataFrame
+    lexicon: Lexicon
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
-        """Open the model that ``fit_language_model`` stored in ``folder``."""
-        return cls(ShardedModel.load(spark, f"{folder}/tries", walk_trie), spark.read.parquet(f"{folder}/words"))
+        """Open what ``fit_language_model`` stored. The settings are written last, so half a model is not found."""
+        folder = HadoopPath(spark, folder).qualified()
+        order, shards = map_arrays(f"{folder}/{SETTINGS_FILE}")["settings"].tolist()
+        lexicon = Lexicon.load(f"{folder}/words")
+        return cls(ShardedModel(lexicon, order, f"{folder}/tries", shards, _look_up), lexicon)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every document. Its tokens are its words, split at white space with A-Z lower-cased, and an end.
@@ -59,89 +73,173 @@ class LanguageModel:
         wordless text is just an end. Rows without an id are left out, rows that share one count once, and other
         columns are ignored.
         """
-        docs, vocabulary = documents(docs), self.tries.vocabulary
-        by_words = self._count_tokens(docs)
-        by_ngrams = settle(self.tries.score(docs))
-
-        masses, total_mass = _add_one_masses(vocabulary)
-        ends = int(vocabulary.counts[BOUNDARY])
-        log_masses = F.col("common_mass") + F.col("rare_mass") + math.log10(ends + 1)
+        docs = documents(docs)
+        base_score = F.col("log_masses") - F.col("n_tokens") * math.log10(_total_mass(self.lexicon))
+        by_ngrams, by_words = settle(self.tries.score(docs)), settle(self._sum_words(docs))
         return by_ngrams.join(by_words, "doc_id").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - F.col("unseen") - int(ends == 0)).alias("n_known"),
-            F.lit(int(vocabulary.counts.sum())).cast("bigint").alias("train_tokens"),
-            (log_masses - F.col("n_tokens") * math.log10(total_mass)).alias("base_score"),
-            (F.col("log10_prob") + F.col("rare_mass") - F.col("rare") * math.log10(masses[RARE])).alias("score"),
+            "n_known",
+            F.lit(self.lexicon.tokens).cast("bigint").alias("train_tokens"),
+            base_score.alias("base_score"),
+            (base_score + F.col("backoffs") + F.col("log10_prob")).alias("score"),
         )
 
-    def _count_tokens(self, docs: DataFrame) -> DataFrame:
-        """Per document, the sums of log10(count + 1) over its common and its rare words, and how many are rare.
-
-        Common words are looked up in the task. Only the rare ones are joined with the counts, so no key is hot.
-        """
-        vocabulary = self.tries.vocabulary
+    def _sum_words(self, docs: DataFrame) -> DataFrame:
+        """Per document, the number of known tokens and the sums of log10(count + 1) and of back-off weights."""
+        lexicon = self.lexicon
 
         def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            log_masses = np.log10(vocabulary.counts + 1)
-            log_masses[RARE] = 0
             for batch in text_slices(batches):
-                words = split_words(batch["text"])
-                ids, owners = vocabulary.ids(words), np.repeat(np.arange(len(batch)), words.counts)
-                bounds = bounds_of(np.bincount(owners[ids == RARE], minlength=len(batch))).astype(np.int32)
+                ids, lengths = lexicon.token_ids(batch["text"])
+                counts, starts = lexicon.counts(ids), bounds_of(lengths)[:-1]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
-                        "common_mass": np.bincount(owners, log_masses[ids], len(batch)).astype(np.float64),
-                        "others": pa.ListArray.from_arrays(bounds, words.hashes[ids == RARE].view(np.int64)),
+                        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                        "log_masses": np.add.reduceat(np.log10(counts + 1), starts),
+                        "backoffs": np.add.reduceat(lexicon.values("backoffs", ids), starts),
                     }
                 )
 
-        split = settle(docs.mapInArrow(look_up, "doc_id bigint, common_mass double, others array<bigint>"))
-        counted = split.select("doc_id", F.explode("others").alias("word")).join(self.words, "word", "left")
-        rare = counted.groupBy("doc_id").agg(
-            F.count("*").alias("rare"),
-            F.count_if(F.col("count").isNull()).alias("unseen"),
-            F.sum(F.log10(F.col("count") + 1)).alias("rare_mass"),
-        )
-        totals = settle(split.drop("others").join(rare, "doc_id", "left").fillna(0))
-        discard(split)
-        return totals
+        return docs.mapInArrow(look_up, "doc_id bigint, n_known bigint, log_masses double, backoffs double")
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, min_count: int = 4, vocabulary_size: int = 250_000, folder: str | None = None
+    docs: DataFrame, order: int = 3, min_count: int = 1, vocabulary_size: int = 250_000, folder: str | None = None
 ) -> LanguageModel:
-    """Count all documents and keep the n-grams seen ``min_count`` times in ``folder``, by default a new shared one.
+    """Count all documents and store all their n-grams in the new ``folder``, by default a shared one.
 
-    Documents are read as in ``LanguageModel.score``. A model of no documents gives every text the probability 1.
+    A ``min_count`` above 1 prunes the n-grams seen less often. ``vocabulary_size`` limits nothing: it says how many of
+    the commonest words get short ids. Documents are read as in ``LanguageModel.score``. A model of no documents gives
+    every text the probability 1.
     """
+    if not 2 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must lie between 2 and {MAX_ORDER}, got {order}")
     docs, spark = documents(docs), docs.sparkSession
-    folder = folder or scratch_folder(spark, "language-model")
+    folder = HadoopPath(spark, folder or scratch_folder(spark, "language-model")).qualified()
+    if HadoopPath(spark, f"{folder}/words").children():
+        raise FileExistsError(f"{folder} holds a model already")
+    with temporary_checkpoints():
+        lexicon = Lexicon.store(settle(count_words(docs)), docs.count(), vocabulary_size, f"{folder}/words")
+    shards = max(MIN_SHARDS, math.ceil(lexicon.tokens / TOKENS_PER_SHARD))
+
+    def write_backoffs(page: int, packets: pa.Table) -> None:
+        ((places,), sums), counts = _received(packets, 1, 3), lexicon.page_counts(page)
+        followers, seen, masses = (np.bincount(places, row, len(counts)) for row in sums)
+        backoffs = _backoff((seen - DISCOUNT * followers) / np.maximum(counts, 1), masses / _total_mass(lexicon))
+        lexicon.save_values("backoffs", page, backoffs.astype(np.float32))
+
+    def write_trie(shard: int, packets: pa.Table) -> None:
+        paths, gains = _gains(*_added_up(*_received(packets, 3, 2)), lexicon, min_count)
+        roots = np.union1d(np.uint32(NOTHING), paths[0, run_starts(paths[0])])
+        paths[0] = np.searchsorted(roots, paths[0])
+        trie = build_trie(np.zeros(len(roots), np.int8), paths[:order], gains)
+        save_arrays(shard_file(f"{folder}/tries", shard), {"roots": roots, **trie})
+
     with temporary_checkpoints():
-        words = settle(count_words(docs))
-        words.write.parquet(f"{folder}/words")
-        vocabulary = choose_vocabulary(words, docs.count(), vocabulary_size)
-        masses, total_mass = _add_one_masses(vocabulary)
-        columns = {"key": np.arange(len(vocabulary)), "count": vocabulary.counts, "prob": masses / total_mass}
-        single = settle(spark.createDataFrame(pa.table(columns).slice(BOUNDARY)))
-        estimates = _discounted(single, settle(count_ngrams(docs, vocabulary, order, min_count)), order)
-        ShardedModel.store(gains(estimates), vocabulary, order, f"{folder}/tries", build_trie, walk_trie)
+        counted = settle(_count(docs, lexicon, order, min_count, shards))
+        write_shards(counted.where("kind = 'followers'"), lexicon.pages + 1, write_backoffs)
+        write_shards(counted.where("kind = 'paths'"), shards, write_trie)
+    save_arrays(f"{folder}/{SETTINGS_FILE}", {"settings": np.array([order, shards])})
     return LanguageModel.load(spark, folder)
 
 
-def _add_one_masses(vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
-    """Each id's count plus one per word that it stands for, and the sum of them; unseen words are one more word."""
-    masses = vocabulary.counts + 1
-    masses[RARE] += vocabulary.rare_words
-    return masses, int(masses[BOUNDARY:].sum() - (vocabulary.counts[BOUNDARY] == 0))
+def _count(docs: DataFrame, lexicon: Lexicon, order: int, min_count: int, shards: int) -> DataFrame:
+    """Count the n-grams where their last two words meet, and address the counts to their contexts.
+
+    Packets of ``paths`` go to the tries, with each trigram's count and that of its suffix; a bigram that nothing
+    continues travels by itself. Packets of ``followers`` go to the lexicon's pages, with how many words follow a word,
+    how often they do, and their add-one masses.
+    """
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slices in slice_groups(text_slices(batches), SLICE_BYTES):
+            (last, before), _ = lexicon.histories(slices, 2)
+            earliest = np.where((before == BOUNDARY) | (order == 2), NOTHING, np.roll(before, 1))
+            grams, counts = _added_up(np.stack([last, before, earliest]), np.ones((1, len(last)), np.int64))
+            yield pa.RecordBatch.from_pylist(_packets("grams", _shards_of(grams, shards), grams, counts))
+
+    def forward(packets: pa.Table) -> pa.Table:
+        grams, (counts,) = _added_up(*_received(packets, 3, 1))
+        first = run_starts(*grams[:2])
+        pairs, pair_counts = grams[:2].compress(first, axis=1), np.add.reduceat(counts, np.flatnonzero(first))
+        whole, ending = grams[2] != NOTHING, (pairs[0] == BOUNDARY) | (order == 2)
+        paths = np.hstack([np.roll(grams.compress(whole, axis=1), -1, axis=0), _padded(pairs[:, ending])])
+        both_counts = np.hstack([[counts[whole], pair_counts[np.cumsum(first)[whole] - 1]], [pair_counts[ending]] * 2])
+        to_tries = _packets("paths", _shards_of(paths, shards), paths, both_counts)
+
+        kept = pair_counts >= min_count
+        masses = lexicon.counts(pairs[0, kept]).astype(np.int64) + 1
+        words, sums = _added_up(pairs[1:, kept], np.stack([np.ones_like(masses), pair_counts[kept], masses]))
+        pages, places = lexicon.locate(words[0])
+        return pa.Table.from_pylist(to_tries + _packets("followers", pages, places[None].astype(np.uint32), sums))
+
+    return docs.select("text").mapInArrow(send, PACKETS).groupBy("shard").applyInArrow(forward, PACKETS)
+
+
+def _gains(paths: np.ndarray, counts: np.ndarray, lexicon: Lexicon, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The paths of a shard's bigrams, then those of its trigrams, and the gains of them all."""
+    first = run_starts(*paths[:2])
+    pairs, totals = paths[:2].compress(first, axis=1), np.add.reduceat(counts[0], np.flatnonzero(first))
+    last_counts, before_counts = map(lexicon.counts, pairs)
+    whole = (paths[2] != NOTHING) & (counts[0] >= min_count)
+    pair_of = np.cumsum(first)[whole] - 1
+
+    probs, lower = (counts[0, whole] - DISCOUNT) / totals[pair_of], (counts[1, whole] - DISCOUNT) / last_counts[pair_of]
+    backoffs = _backoff(np.bincount(pair_of, probs, len(totals)), np.bincount(pair_of, lower, len(totals)))
+    ratios = (totals - DISCOUNT) / before_counts * _total_mass(lexicon) / (last_counts + 1)
+    pair_gains, kept = np.log10(ratios) - lexicon.values("backoffs", pairs[1]) + backoffs, totals >= min_count
+    gains = np.concatenate([pair_gains[kept], np.log10(probs / lower) - backoffs[pair_of]], dtype=np.float32)
+    return np.hstack([_padded(pairs.compress(kept, axis=1)), paths.compress(whole, axis=1)]), gains
+
+
+def _backoff(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The log10 weights of contexts whose followers have these probabilities after them and after their suffixes."""
+    return np.log10(np.maximum(1 - seen, 1e-12) / np.maximum(1 - lower, 1e-12))
+
+
+def _total_mass(lexicon: Lexicon) -> int:
+    """The sum of all add-one counts. The end mark is a word once it is seen, and unseen words are one more."""
+    return lexicon.tokens + lexicon.words + (lexicon.tokens > 0) + 1
+
+
+def _look_up(trie: Arrays, paths: np.ndarray) -> np.ndarray:
+    """Walk a shard's trie, whose first level has only its own ``roots``. Other words start at the childless root 0."""
+    words, word_of = np.unique(paths[0], return_inverse=True)
+    places = np.searchsorted(trie["roots"][:-1], words)
+    return walk_trie(trie, [np.where(trie["roots"][places] == words, places, 0)[word_of], *paths[1:]])
+
+
+def _added_up(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``ids`` in ascending order, and the sums of their columns of ``counts``."""
+    keys = ids[0].astype(np.uint64)
+    for depth, row in enumerate(ids[1:]):
+        ranks = np.unique(keys, return_inverse=True)[1].astype(np.uint64) if depth else keys
+        keys = ranks << WORD_BITS | row
+    in_order = np.argsort(keys)
+    starts = np.flatnonzero(run_starts(keys[in_order]))
+    return ids.take(in_order[starts], axis=1), np.add.reduceat(counts.take(in_order, axis=1), starts, axis=1)
+
+
+def _padded(pairs: np.ndarray) -> np.ndarray:
+    return np.vstack([pairs, np.full_like(pairs[0], NOTHING)])
+
+
+def _shards_of(ids: np.ndarray, shards: int) -> np.ndarray:
+    return shard_of(*ids[:2].astype(np.int64), shards)
+
+
+def _packets(kind: str, shards: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> list[dict]:
+    return [
+        {"kind": kind, "shard": shard, "ids": pack(ids.take(rows, axis=1)), "counts": pack(counts.take(rows, axis=1))}
+        for shard, rows in rows_by_key(shards)
+    ]
 
 
-def _discounted(single: DataFrame, longer: DataFrame, order: int) -> DataFrame:
-    """The estimates for ``gains``. An n-gram has a partner per word at most, so neither join has a hot key."""
-    contexts = single.select("key", "count").union(longer.where(order_of() < order)).toDF("context", "total")
-    prob = ((F.col("count") - DISCOUNT) / F.col("total")).alias("prob")
-    probs = settle(longer.join(contexts, context_of() == F.col("context")).select("key", prob))
-    suffixes = single.select("key", "prob").union(probs.where(order_of() < order)).toDF("suffix", "lower")
-    with_lower = probs.join(suffixes, suffix_of() == F.col("suffix")).drop("suffix")
-    return settle(with_lower.union(single.select("key", "prob", F.lit(1.0))))
+def _received(packets: pa.Table, id_rows: int, count_rows: int) -> list[np.ndarray]:
+    """The ids and the counts of any number of packets, side by side."""
+    return [
+        np.hstack([np.zeros((rows, 0), dtype), *(unpack(packet.as_py(), dtype, rows) for packet in packets[name])])
+        for name, dtype, rows in (("ids", np.uint32, id_rows), ("counts", np.int64, count_rows))
+    ]

@@ -1,50 +1,60 @@
 """One shard of a language model as a trie of Elias-Fano levels (Pibiri and Venturini, "Efficient Data Structures
 for Massive N-Gram Datasets", SIGIR 2017).
 
-A path starts at the predicted word and goes back through its context. In each level, ``pointers`` says where the
+A path spells an n-gram, each step adding a word to a shorter one. In each level, ``pointers`` says where the
 children of every parent begin. ``words`` holds each child's id plus the last value before its parent's range, which
 makes the whole level ascend: finding a word in a context is one successor search. Gains take a byte each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from rankloom.llm.arrays import bounds_of, run_starts
 from rankloom.llm.elias_fano import EliasFano
-from rankloom.llm.ngrams import ID_BITS, ID_MASK, Arrays
+from rankloom.llm.ngrams import NOTHING, Arrays
 
 CODES = 256
+WORD_BITS = 32
+WORD_MASK = (1 << WORD_BITS) - 1
+
 
+def build_trie(word_gains: np.ndarray, paths: np.ndarray, gains: np.ndarray) -> Arrays:
+    """Lay out n-grams of two or more words, each a column of ids in ``paths`` that is filled up with ``NOTHING``.
 
-def build_trie(word_gains: np.ndarray, keys: np.ndarray, gains: np.ndarray, order: int) -> Arrays:
-    """Lay out the sorted ``keys`` of n-grams of two or more words. The suffix of each must be among them or a word."""
-    arrays, parents = {"1.gains": word_gains}, np.arange(len(word_gains))
-    cuts = np.searchsorted(keys, [1 << (ID_BITS * words) for words in range(2, order)])
-    for level, (children, values) in enumerate(zip(np.split(keys, cuts), np.split(gains, cuts)), 2):
-        pointers = np.append(np.searchsorted(children, parents << ID_BITS), len(children))
-        ids, sizes = np.append(0, children & ID_MASK), np.diff(pointers)
+    Those of one length must ascend, and each must continue a word or another of them.
+    """
+    arrays, parents = {"1.gains": word_gains}, len(word_gains)
+    nodes, lengths = paths[0].astype(np.int64), np.count_nonzero(paths != NOTHING, axis=0)
+    for level, words in enumerate(paths[1:], 2):
+        steps = nodes << WORD_BITS | words
+        children, values = steps[lengths == level], gains[lengths == level]
+        pointers = bounds_of(np.bincount(children >> WORD_BITS, minlength=parents))
+        ids, sizes = np.append(0, children & WORD_MASK), np.diff(pointers)
         bases = bounds_of(np.where(sizes > 0, ids[pointers[1:]], 0))[:-1]
         ids[1:] += np.repeat(bases, sizes)
         for name, sequence in (("pointers", pointers), ("words", ids)):
             arrays |= {f"{level}.{name}.{field}": part for field, part in EliasFano.encode(sequence)._asdict().items()}
         arrays[f"{level}.codes"], arrays[f"{level}.codebook"] = quantise(values)
-        parents = children
+        if level < len(paths):
+            nodes, parents = np.searchsorted(children, steps), len(children)
     return arrays
 
 
-def walk_trie(arrays: Arrays, histories: np.ndarray) -> np.ndarray:
-    """Sum the gains along the longest path that each token and the words before it spell."""
+def walk_trie(arrays: Arrays, histories: Sequence[np.ndarray]) -> np.ndarray:
+    """Sum the gains along the longest path that each column of ids spells."""
     totals = arrays["1.gains"][histories[0]].astype(np.float64)
     rows, nodes = np.arange(len(totals)), histories[0].astype(np.int64)
     for level, earlier in enumerate(histories[1:], 2):
         pointers, words = (_sequence(arrays, f"{level}.{name}") for name in ("pointers", "words"))
-        steps, step_of = np.unique(nodes << ID_BITS | earlier[rows], return_inverse=True)
-        first = run_starts(steps >> ID_BITS)
-        parents, parent_of = steps[first] >> ID_BITS, np.cumsum(first) - 1
+        steps, step_of = np.unique(nodes << WORD_BITS | earlier[rows], return_inverse=True)
+        first = run_starts(steps >> WORD_BITS)
+        parents, parent_of = steps[first] >> WORD_BITS, np.cumsum(first) - 1
 
         starts, stops = pointers.at(parents), pointers.at(parents + 1)
-        places, equal = words.successor(words.at(starts)[parent_of] + (steps & ID_MASK))
+        places, equal = words.successor(words.at(starts)[parent_of] + (steps & WORD_MASK))
         found = (equal & (places > starts[parent_of]) & (places <= stops[parent_of]))[step_of]
         rows, nodes = rows[found], places[step_of[found]] - 1
         totals[rows] += arrays[f"{level}.codebook"][arrays[f"{level}.codes"][nodes]]

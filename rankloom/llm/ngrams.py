@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
@@ -48,6 +49,12 @@ Arrays = Mapping[str, np.ndarray]
 LookUp = Callable[[Arrays, np.ndarray], np.ndarray]
 
 
+class TokenReader(Protocol):
+    """Gives ``order`` rows of ids to look up: the tokens of some texts, those before them, and any further ones."""
+
+    def histories(self, slices: Iterable[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]: ...
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The most frequent words of some texts, and the ``counts`` of all ids there.
@@ -126,7 +133,7 @@ def choose_vocabulary(
     return Vocabulary(pd.Index(top["word"].to_numpy()), counts, distinct - len(top), repeats_are_rare)
 
 
-def count_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int, min_count: int = 1) -> DataFrame:
+def count_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
     """``(key, count)`` for the n-grams of two to ``order`` tokens in the texts that ``vocabulary`` was counted on.
 
     Each slice of text counts its own n-grams first, and they are dealt by their hash, so no shard is hot.
@@ -144,19 +151,17 @@ def count_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int, min_count:
                 found.append(keys[earlier != NOTHING])
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             packets = {
-                shard: _pack(np.stack([np.diff(keys[rows].view(np.int64), prepend=0), counts[rows]]))
+                shard: pack(np.stack([np.diff(keys[rows].view(np.int64), prepend=0), counts[rows]]))
                 for shard, rows in rows_by_key(mix(keys) % shards)
             }
             yield pa.record_batch({"shard": list(packets), "packet": list(packets.values())})
 
     def add_up(shard: pa.Table) -> pa.Table:
-        packets = (_unpack(packet.as_py(), np.int64, 2) for packet in shard["packet"])
+        packets = (unpack(packet.as_py(), np.int64, 2) for packet in shard["packet"])
         keys, counts = np.hstack([[np.cumsum(steps), counts] for steps, counts in packets])
         in_order = np.argsort(keys)
         starts = np.flatnonzero(run_starts(keys[in_order]))
-        totals = np.add.reduceat(counts[in_order], starts)
-        kept = totals >= min_count
-        return pa.table({"key": keys[in_order[starts[kept]]], "count": totals[kept]})
+        return pa.table({"key": keys[in_order[starts]], "count": np.add.reduceat(counts[in_order], starts)})
 
     packets = docs.select("text").mapInArrow(send, "shard bigint, packet binary")
     return packets.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint")
@@ -187,7 +192,7 @@ class ShardedModel:
     lies in one shard. ``look_up(arrays, histories)`` gives the summed gains of tokens from a shard's arrays.
     """
 
-    vocabulary: Vocabulary
+    vocabulary: TokenReader
     order: int
     folder: str
     shards: int
@@ -210,18 +215,15 @@ class ShardedModel:
         word_gains = np.zeros(len(vocabulary), np.float32)
         word_gains[words["key"].to_numpy()] = words["gain"].to_numpy()
 
-        def write(key: Sequence[pa.Scalar], ngrams: pa.Table, number: pa.Table) -> pa.Table:
+        def write(shard: int, ngrams: pa.Table) -> None:
             keys, values = (ngrams[name].to_numpy() for name in ("key", "gain"))
             in_order = np.argsort(keys)
             arrays = arrange(word_gains, keys[in_order], values[in_order], order)
-            save_arrays(_shard_file(folder, key[0].as_py()), arrays)
-            return number
+            save_arrays(shard_file(folder, shard), arrays)
 
         pair = F.call_function("shiftright", F.col("key"), (order_of() - 2) * ID_BITS)
-        shard = _shard_of(F.shiftright(pair, ID_BITS), pair.bitwiseAND(ID_MASK), shards)
-        dealt = table.where(order_of() > 1).withColumn("shard", shard).groupBy("shard")
-        numbers = table.sparkSession.range(shards).toDF("shard").groupBy("shard")
-        settle(dealt.cogroup(numbers).applyInArrow(write, "shard bigint"))
+        shard = shard_of(F.shiftright(pair, ID_BITS), pair.bitwiseAND(ID_MASK), shards)
+        write_shards(table.where(order_of() > 1).withColumn("shard", shard), shards, write)
         settings = np.array([order, shards, vocabulary.rare_words, vocabulary.repeats_are_rare])
         header = {"hashes": vocabulary.hashes.to_numpy(), "counts": vocabulary.counts, "settings": settings}
         save_arrays(f"{folder}/{HEADER_FILE}", header)
@@ -247,10 +249,10 @@ class ShardedModel:
             for slices in map(list, slice_groups(text_slices(batches), SLICE_BYTES)):
                 histories, counts = vocabulary.histories(slices, order)
                 owners, packets = np.repeat(np.concatenate([part["doc_id"] for part in slices]), counts), []
-                for shard, rows in rows_by_key(_shard_of(histories[0].astype(np.int64), histories[1], shards)):
+                for shard, rows in rows_by_key(shard_of(*histories[:2].astype(np.int64), shards)):
                     starts = np.flatnonzero(run_starts(owners[rows]))
                     runs = np.stack([owners[rows[starts]], np.diff(starts, append=len(rows))])
-                    packets.append({"shard": shard, "runs": _pack(runs), "ids": _pack(histories.take(rows, axis=1))})
+                    packets.append({"shard": shard, "runs": pack(runs), "ids": pack(histories.take(rows, axis=1))})
                 yield pa.RecordBatch.from_pylist(packets)
 
         def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,9 +260,9 @@ class ShardedModel:
             for batch in batches:
                 for shard, runs, ids in zip(*batch.columns):
                     if shard.as_py() != opened:
-                        opened, arrays = shard.as_py(), map_arrays(_shard_file(folder, shard.as_py()))
-                    doc_ids, counts = _unpack(runs.as_py(), np.int64, 2)
-                    units = np.rint(look_up(arrays, _unpack(ids.as_py(), np.uint32, order)) / SCORE_UNIT)
+                        opened, arrays = shard.as_py(), map_arrays(shard_file(folder, shard.as_py()))
+                    doc_ids, counts = unpack(runs.as_py(), np.int64, 2)
+                    units = np.rint(look_up(arrays, unpack(ids.as_py(), np.uint32, order)) / SCORE_UNIT)
                     totals = np.add.reduceat(units.astype(np.int64), np.cumsum(counts) - counts)
                     yield pa.record_batch({"doc_id": doc_ids, "tokens": counts, "units": totals})
 
@@ -272,19 +274,30 @@ class ShardedModel:
         )
 
 
-def _shard_of(last: np.ndarray | Column, before: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+def write_shards(rows: DataFrame, shards: int, write: Callable[[int, pa.Table], None]) -> None:
+    """Have a task call ``write`` with the number and the rows of each ``shard``, even if it has none."""
+
+    def run(key: Sequence[pa.Scalar], table: pa.Table, number: pa.Table) -> pa.Table:
+        write(key[0].as_py(), table)
+        return number
+
+    numbers = rows.sparkSession.range(shards).toDF("shard").groupBy("shard")
+    settle(rows.groupBy("shard").cogroup(numbers).applyInArrow(run, "shard bigint"))
+
+
+def shard_of(last: np.ndarray | Column, before: np.ndarray | Column, shards: int) -> np.ndarray | Column:
     return (last * 1_000_003 + before * 7_919) % 2_147_483_647 % shards
 
 
-def _shard_file(folder: str, shard: int) -> str:
+def shard_file(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.arrow"
 
 
-def _pack(matrix: np.ndarray) -> bytes:
+def pack(matrix: np.ndarray) -> bytes:
     """Compress rows of small integers. Bytes of like weight are laid together, which leaves long runs of zeros."""
     return zstandard.compress(matrix.view(np.uint8).reshape(*matrix.shape, -1).transpose(0, 2, 1).tobytes(), 1)
 
 
-def _unpack(packet: bytes, dtype: type, rows: int) -> np.ndarray:
+def unpack(packet: bytes, dtype: type, rows: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(rows, np.dtype(dtype).itemsize, -1)
     return np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(dtype)[:, :, 0]
