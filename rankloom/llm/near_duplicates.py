@@ -2,7 +2,7 @@
 
 A tree sends a document down the paths spelt by minwise tokens that each node chooses for itself, so similar
 documents tend to share a node. Small nodes are compared exhaustively, large ones branch again, and enough
-independent trees are grown to reach the wanted recall (Christiani, Pagh and Sivertsen, "Scalable and Robust Set
+trees are grown to reach the wanted recall (Christiani, Pagh and Sivertsen, "Scalable and Robust Set
 Similarity Join", ICDE 2018).
 
 Only the classes are wanted, so members of one class are not compared with each other. Equal sets are merged at the
@@ -14,6 +14,7 @@ of full sets and return only the links that join classes.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -61,6 +62,8 @@ class ChosenPathJoin:
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and min(self.shingle_words, self.leaf_size) > 0):
             raise ValueError(f"unusable settings: {self}")
+        if (1 - self.threshold) ** TOKENS >= 1 - self.recall:
+            raise ValueError(f"too many pairs at the threshold share none of the {TOKENS} tokens: {self}")
 
     @property
     def fan_out(self) -> int:
@@ -70,10 +73,21 @@ class ChosenPathJoin:
     @property
     def trees(self) -> int:
         """Enough that a pair at the threshold shares a node at full depth with probability ``recall``."""
-        together = 1.0
-        for _ in range(MAX_STEPS):
-            together = 1 - (1 - together * self.threshold**TOKENS_PER_STEP) ** self.fan_out
-        return 1 if together == 1 else math.ceil(math.log(1 - self.recall, 1 - together))
+        enough = 1
+        while self._miss_rate(enough) > 1 - self.recall:
+            enough *= 2
+        return bisect_left(range(enough), True, lo=1, key=lambda trees: self._miss_rate(trees) <= 1 - self.recall)
+
+    def _miss_rate(self, trees: int) -> float:
+        """All trees draw from the same tokens, so they are independent only given how many of those a pair shares."""
+        rate = 0.0
+        for shared in range(TOKENS + 1):
+            together = 1.0
+            for _ in range(MAX_STEPS):
+                together = 1 - (1 - together * (shared / TOKENS) ** TOKENS_PER_STEP) ** self.fan_out
+            chance = math.comb(TOKENS, shared) * self.threshold**shared * (1 - self.threshold) ** (TOKENS - shared)
+            rate += chance * (1 - together) ** trees
+        return rate
 
 
 def near_duplicates(docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin()) -> DataFrame:

@@ -103,6 +103,16 @@ def test_no_documents_give_no_classes(spark):
     assert rows_of(near_duplicates(corpus(spark, []))) == []
 
 
+def test_trees_that_share_their_tokens_reach_the_recall_at_full_depth():
+    join, reaches_leaf = ChosenPathJoin(), 1.0
+    agreeing = np.random.default_rng(0).binomial(join_module.TOKENS, join.threshold, 4_000_000) / join_module.TOKENS
+    for _ in range(join_module.MAX_STEPS):
+        reaches_leaf = 1 - (1 - reaches_leaf * agreeing**join_module.TOKENS_PER_STEP) ** join.fan_out
+    assert np.mean((1 - reaches_leaf) ** join.trees) <= 1 - join.recall
+    with pytest.raises(ValueError, match="share none"):
+        ChosenPathJoin(threshold=0.05)
+
+
 def test_a_higher_recall_takes_more_trees():
     loose, strict = ChosenPathJoin(recall=0.9), ChosenPathJoin(recall=0.9999)
     assert loose.trees < strict.trees
