@@ -40,9 +40,10 @@ INCREMENT_PRECISION = Decimal("1e-12")
 # More columns than this would outgrow whole-stage code generation.
 MAX_SCENARIOS_PER_PASS = 20
 
-# Rounds run as one job between checkpoints; fewer if they would shuffle more than this many values.
+# Rounds run as one job between checkpoints; fewer if they could shuffle more than this many values of eight bytes,
+# since their shuffle files all stay on disk until the checkpoint is written.
 MAX_ROUNDS_PER_CHECKPOINT = 10
-MAX_VALUES_PER_CHECKPOINT = 10**10
+MAX_VALUES_PER_CHECKPOINT = 10**9
 
 # A vertex is awake until it has had nothing to send for this many rounds. Once no more than this share of the vertices
 # is awake, their links are cached apart, if enough rounds lie ahead to repay the scan that finds them.
@@ -272,18 +273,13 @@ class _Activity(NamedTuple):
 
 
 def _carrying_links(graph: LinkGraph, scenarios: Sequence[Scenario]) -> PlacedLinks:
-    """The links that carry score, with their shares.
+    """The links that carry score, with their shares, in the order that the graph keeps them in."""
 
-    Sorted by target, they fill the map-side sums one target at a time, and however many links point at a vertex,
-    each partition sends it one row.
-    """
-
-    def in_order(part: DataFrame) -> DataFrame:
+    def carrying(part: DataFrame) -> DataFrame:
         needed = [name for name in part.columns if name in ("src", "slice", "dst") or name.startswith("share_")]
-        carrying = part.select(needed).where(" OR ".join(f"share_{i} > 0" for i in range(len(scenarios))))
-        return carrying.sortWithinPartitions("dst")
+        return part.select(needed).where(" OR ".join(f"share_{i} > 0" for i in range(len(scenarios))))
 
-    return link_shares(graph, scenarios).each(in_order)
+    return link_shares(graph, scenarios).each(carrying)
 
 
 def _awake_links(links: PlacedLinks, state: DataFrame) -> PlacedLinks:
@@ -362,7 +358,8 @@ def _rounds_ahead(scenarios: Sequence[Scenario], activity: _Activity, settled_be
 
 
 def _affordable_rounds(graph: LinkGraph, activity: _Activity) -> int:
-    values_per_round = graph.link_count * len(activity.largest) * activity.senders // max(graph.vertex_count, 1)
+    messages = graph.link_count * activity.senders // max(graph.vertex_count, 1)
+    values_per_round = messages * (1 + len(activity.largest))
     return max(1, min(MAX_ROUNDS_PER_CHECKPOINT, MAX_VALUES_PER_CHECKPOINT // max(values_per_round, 1)))
 
 

@@ -2,6 +2,7 @@
 
 import math
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -247,6 +248,19 @@ def test_a_hub_that_stays_awake_keeps_its_slices(spark, monkeypatch, links_read)
     assert graph.placed.sliced is not None and links_read[:2] == [62, 60]
 
 
+def test_many_scenarios_on_a_large_graph_keep_one_round_of_messages_on_disk(six, links_read):
+    scenarios = [Scenario({"1": 1, "2": weight}) for weight in range(1, 14)]
+    propagate(replace(six, link_count=50_000_000), scenarios, max_rounds=2)
+    assert len(links_read) == 2
+
+
+def test_a_ranking_does_not_sort_the_links_again(six, plans):
+    propagate(six, [Scenario(HALVES)], max_rounds=1)
+    assert "Sort" not in "".join(plans)
+    stored = six.links.select(F.spark_partition_id(), "dst").collect()
+    assert stored == sorted(stored)
+
+
 def test_the_links_are_kept_in_the_shared_folder(six):
     assert six.links._jdf.logicalPlan().rdd().isCheckpointed()
 
