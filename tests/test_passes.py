@@ -2,7 +2,7 @@
 
 from unittest.mock import Mock
 
-from rankloom.learning import agreement
+from rankloom.learning import agreement, loss
 from rankloom.operators import pagerank
 
 CANDIDATES = [{"1": 1, "2": 4}, {"1": 4, "2": 1}, {"1": 1, "2": 1}]
@@ -18,3 +18,11 @@ def test_correlations_sort_one_pass_at_a_time(six, monkeypatch):
     apart = outcome()
     assert (apart.spearman, apart.covariance.tolist()) == (together.spearman, together.covariance.tolist())
     assert [call.args[2] for call in sort.call_args_list] == [12, 6]
+
+
+def test_losses_keep_one_pass_at_a_time(six, monkeypatch):
+    together, collect = loss.SquaredError(six, tol=0.1).losses(CANDIDATES), Mock(wraps=loss.collect_losses)
+    monkeypatch.setattr(pagerank, "MAX_SCENARIOS_PER_PASS", 2)
+    monkeypatch.setattr(loss, "collect_losses", collect)
+    assert loss.SquaredError(six, tol=0.1).losses(CANDIDATES) == together
+    assert [call.args[1] for call in collect.call_args_list] == [12, 6]
