@@ -261,6 +261,14 @@ def test_a_ranking_does_not_sort_the_links_again(six, plans):
     assert stored == sorted(stored)
 
 
+def test_size_estimates_gain_only_a_few_digits_per_round(spark):
+    edges = [(0, 1, "1"), (1, 0, "1"), *((leaf, 0, "1") for leaf in range(2, 15))]
+    run = propagate(graph_of(spark, edges), [Scenario(HALVES)], max_rounds=30)
+    statistics = run.state._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    digits = re.search(r"E\+(\d+)", statistics)
+    assert run.rounds == 30 and (digits is None or int(digits[1]) < 20 * run.rounds)
+
+
 def test_the_links_are_kept_in_the_shared_folder(six):
     assert six.links._jdf.logicalPlan().rdd().isCheckpointed()
 
