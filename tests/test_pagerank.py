@@ -269,6 +269,11 @@ def test_size_estimates_gain_only_a_few_digits_per_round(spark):
     assert run.rounds == 30 and (digits is None or int(digits[1]) < 20 * run.rounds)
 
 
+def test_the_messages_of_a_round_are_added_up_once(six, plans):
+    propagate(six, [Scenario(HALVES)], max_rounds=3)
+    assert plans[-1].count("InMemoryTableScan") == 3
+
+
 def test_the_links_are_kept_in_the_shared_folder(six):
     assert six.links._jdf.logicalPlan().rdd().isCheckpointed()
 
