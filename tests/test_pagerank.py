@@ -274,6 +274,21 @@ def test_the_messages_of_a_round_are_added_up_once(six, plans):
     assert plans[-1].count("InMemoryTableScan") == 3
 
 
+def test_late_rounds_take_only_the_tasks_that_their_links_need(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 10)
+    monkeypatch.setattr(layout, "MAX_PARTITION_ROWS", 20)
+    edges = [(0, 1, "1"), (1, 0, "1"), *((2, leaf, "2") for leaf in range(3, 40))]
+    graph, dense, tasks, run_rounds = graph_of(spark, edges), DenseGraph.of(edges), [], pagerank_module._run_rounds
+
+    def counting(links, *arguments):
+        tasks.append(links.rows().rdd.getNumPartitions())
+        return run_rounds(links, *arguments)
+
+    monkeypatch.setattr(pagerank_module, "_run_rounds", counting)
+    assert by_id(pagerank(graph, HALVES), "score") == pytest.approx(dense.keyed(dense.scores(HALVES)))
+    assert tasks == [2 * graph.partitions, 2]
+
+
 def test_the_links_are_kept_in_the_shared_folder(six):
     assert six.links._jdf.logicalPlan().rdd().isCheckpointed()
 
