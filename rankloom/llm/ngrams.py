@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Protocol
 
 import numpy as np
@@ -40,6 +41,12 @@ COUNTED_PER_SHARD = 1 << 21
 STORED_PER_SHARD = 1 << 19
 MIN_SHARDS = 4
 
+# Texts are scored in lanes of several shards, and a document gets one partial score from each lane. There are enough
+# lanes to keep a few cores busy, and more only so that a task never opens more shards than this.
+MIN_LANES = 16
+MAX_SHARDS_PER_LANE = 64
+BLOCK_TOKENS = 1 << 19
+
 # Scores are added up in whole units of this size, so that their sum does not depend on its order.
 SCORE_UNIT = 1e-7
 
@@ -241,33 +248,33 @@ class ShardedModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, log10_prob)``, by joining the n-grams of all documents with their shards.
 
-        Spark splits the packets of a busy shard over as many tasks as they need; each reads the shard's file.
+        Spark splits the packets of a busy lane over as many tasks as they need; each reads the files of that lane.
         """
         vocabulary, order, folder, shards, look_up = self.vocabulary, self.order, self.folder, self.shards, self.look_up
+        lanes = max(MIN_LANES, math.ceil(shards / MAX_SHARDS_PER_LANE))
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slices in map(list, slice_groups(text_slices(batches), SLICE_BYTES)):
                 histories, counts = vocabulary.histories(slices, order)
                 owners, packets = np.repeat(np.concatenate([part["doc_id"] for part in slices]), counts), []
-                for shard, rows in rows_by_key(shard_of(*histories[:2].astype(np.int64), shards)):
+                for lane, rows in rows_by_key(shard_of(*histories[:2].astype(np.int64), shards) % lanes):
                     starts = np.flatnonzero(run_starts(owners[rows]))
                     runs = np.stack([owners[rows[starts]], np.diff(starts, append=len(rows))])
-                    packets.append({"shard": shard, "runs": pack(runs), "ids": pack(histories.take(rows, axis=1))})
+                    packets.append({"lane": lane, "runs": pack(runs), "ids": pack(histories.take(rows, axis=1))})
                 yield pa.RecordBatch.from_pylist(packets)
 
         def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            opened = arrays = None
-            for batch in batches:
-                for shard, runs, ids in zip(*batch.columns):
-                    if shard.as_py() != opened:
-                        opened, arrays = shard.as_py(), map_arrays(shard_file(folder, shard.as_py()))
-                    doc_ids, counts = unpack(runs.as_py(), np.int64, 2)
-                    units = np.rint(look_up(arrays, unpack(ids.as_py(), np.uint32, order)) / SCORE_UNIT)
-                    totals = np.add.reduceat(units.astype(np.int64), np.cumsum(counts) - counts)
-                    yield pa.record_batch({"doc_id": doc_ids, "tokens": counts, "units": totals})
-
-        packets = docs.select("doc_id", "text").mapInArrow(send, "shard bigint, runs binary, ids binary")
-        dealt = packets.hint("rebalance", "shard").sortWithinPartitions("shard")
+            opened = lru_cache(math.ceil(shards / lanes))(map_arrays)
+            for (doc_ids, counts), histories in _blocks(batches, order):
+                units = np.zeros(histories.shape[1], np.int64)
+                for shard, rows in rows_by_key(shard_of(*histories[:2].astype(np.int64), shards)):
+                    found = look_up(opened(shard_file(folder, shard)), histories.take(rows, axis=1))
+                    units[rows] = np.rint(found / SCORE_UNIT)
+                totals = np.add.reduceat(units, np.cumsum(counts) - counts)
+                yield pa.record_batch({"doc_id": doc_ids, "tokens": counts, "units": totals})
+
+        packets = docs.select("doc_id", "text").mapInArrow(send, "lane bigint, runs binary, ids binary")
+        dealt = packets.hint("rebalance", "lane").sortWithinPartitions("lane")
         shares = dealt.mapInArrow(join, "doc_id bigint, tokens bigint, units bigint")
         return shares.groupBy("doc_id").agg(
             F.sum("tokens").alias("n_tokens"), (F.sum("units") * SCORE_UNIT).alias("log10_prob")
@@ -301,3 +308,17 @@ def pack(matrix: np.ndarray) -> bytes:
 def unpack(packet: bytes, dtype: type, rows: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(rows, np.dtype(dtype).itemsize, -1)
     return np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(dtype)[:, :, 0]
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The runs and the ids of consecutive packets, side by side in blocks of about ``BLOCK_TOKENS`` tokens."""
+    runs, ids, tokens = [], [], 0
+    for batch in batches:
+        for packet in batch.to_pylist():
+            runs.append(unpack(packet["runs"], np.int64, 2))
+            ids.append(unpack(packet["ids"], np.uint32, order))
+            if (tokens := tokens + ids[-1].shape[1]) >= BLOCK_TOKENS:
+                yield np.hstack(runs), np.hstack(ids)
+                runs, ids, tokens = [], [], 0
+    if runs:
+        yield np.hstack(runs), np.hstack(ids)

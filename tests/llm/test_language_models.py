@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rankloom.llm import language_model
 from rankloom.llm.elias_fano import EliasFano
 from rankloom.llm.frames import documents
 from rankloom.llm.language_model import DISCOUNT, LanguageModel, fit_language_model
@@ -150,6 +151,22 @@ def test_words_beyond_the_vocabulary_keep_their_own_probabilities_in_a_stored_mo
     assert [row.score for row in rows] == pytest.approx([row.base_score for row in rows], rel=1e-6)
 
 
+def test_a_model_of_more_shards_gives_a_document_no_more_partial_scores(spark, monkeypatch):
+    docs, frames = documents(corpus(spark, [prose(random.Random(7), 1999)])), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def recording(*arguments):
+        frames.append(map_in_arrow(*arguments))
+        return frames[-1]
+
+    def scored(shards):
+        monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 2000 // shards)
+        return rows_of(fit_language_model(docs).tries.score(docs)), frames[-1].count()
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recording)
+    assert scored(shards=100) == scored(shards=20)
+
+
 def test_a_model_of_nothing_gives_every_text_probability_one(spark):
     model = fit_language_model(corpus(spark, []))
     assert rows_of(model.score(corpus(spark, ["two words"]))) == [(0, 3, 0, 0, 0.0, 0.0)]
