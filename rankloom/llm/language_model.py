@@ -3,7 +3,7 @@
 Single words have add-one probabilities. Longer n-grams are discounted absolutely, and what a context saves goes to
 the words not seen after it. Every word has its own id, and every n-gram is stored.
 
-A text's score is a sum of gains, as in ``ngrams.gains``. Those of single words lie in the lexicon. In the tries, a
+A text's score is a sum of gains, as in ``ngrams``. Those of single words lie in the lexicon. In the tries, a
 path spells a word, the one before it and the one after it: a bigram, and below it the trigrams that continue it.
 """
 

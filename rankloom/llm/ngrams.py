@@ -1,7 +1,8 @@
 """What the n-gram models share: a vocabulary, distributed counts, additive scores and the sharded join.
 
-An n-gram is one integer ``key`` that holds its word ids with the last word in the highest bits. Dropping the low
-word gives its *suffix*, and dropping the high word its *context*. No id is 0, so the size of a key tells its order.
+A text's log10 probability is the sum of its n-grams' *gains*. An n-gram pays at once for backing off from it, and a
+longer one that continues it takes the payment back. So each token is scored in one shard, without knowing how its
+neighbours fared (after Heafield, Koehn and Lavie, "Language Model Rest Costs and Space-Efficient Storage", 2012).
 
 There are as many n-grams as words, too many to shuffle as rows. They travel in compressed packets, one from each
 slice of text to each shard.
@@ -19,11 +20,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.columns import sum_or_zero
-from rankloom.llm.arrays import mix, rows_by_key, run_starts
+from rankloom.llm.arrays import rows_by_key, run_starts
 from rankloom.llm.files import map_arrays, save_arrays
 from rankloom.llm.frames import settle
 from rankloom.llm.text import Words, slice_groups, split_words, text_slices
@@ -37,8 +38,6 @@ MAX_ORDER = 63 // ID_BITS
 NOTHING, BOUNDARY, RARE, FIRST_WORD = range(4)
 
 SLICE_BYTES = 1 << 22
-COUNTED_PER_SHARD = 1 << 21
-STORED_PER_SHARD = 1 << 19
 MIN_SHARDS = 4
 
 # Texts are scored in lanes of several shards, and a document gets one partial score from each lane. There are enough
@@ -85,31 +84,14 @@ class Vocabulary:
         return np.where(places < 0, RARE, places + FIRST_WORD).astype(np.uint32)
 
     def histories(self, slices: Iterable[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all tokens of some texts, below them those that precede them, and each text's number of tokens.
+        """The ids of all tokens, those before them and, at order 3, those after them; and each text's tokens.
 
         A text's tokens are its words and an end mark.
         """
         parts = [split_words(part["text"]) for part in slices]
-        rows = [np.concatenate([np.insert(self.ids(words), np.cumsum(words.counts), BOUNDARY) for words in parts])]
-        for back in range(1, order):
-            earlier = np.roll(rows[-1], 1)
-            rows.append(earlier if back == 1 else np.where(rows[-1] > BOUNDARY, earlier, NOTHING))
-        return np.stack(rows), np.concatenate([words.counts for words in parts]) + 1
-
-
-def order_of(key: str = "key") -> Column:
-    """The number of words in an n-gram."""
-    return 1 + sum((F.col(key) >= 1 << (ID_BITS * words)).cast("int") for words in range(1, MAX_ORDER))
-
-
-def context_of(key: str = "key") -> Column:
-    """The key of an n-gram without its last word; 0 for a single word."""
-    return F.col(key) % F.call_function("shiftleft", F.lit(1).cast("bigint"), (order_of(key) - 1) * ID_BITS)
-
-
-def suffix_of(key: str = "key") -> Column:
-    """The key of an n-gram without its first word; 0 for a single word."""
-    return F.shiftright(key, ID_BITS)
+        ids = np.concatenate([np.insert(self.ids(words), np.cumsum(words.counts), BOUNDARY) for words in parts])
+        rows = [ids, np.roll(ids, 1), np.where(ids == BOUNDARY, NOTHING, np.roll(ids, -1))]
+        return np.stack(rows[:order]), np.concatenate([words.counts for words in parts]) + 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -140,63 +122,12 @@ def choose_vocabulary(
     return Vocabulary(pd.Index(top["word"].to_numpy()), counts, distinct - len(top), repeats_are_rare)
 
 
-def count_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    """``(key, count)`` for the n-grams of two to ``order`` tokens in the texts that ``vocabulary`` was counted on.
-
-    Each slice of text counts its own n-grams first, and they are dealt by their hash, so no shard is hot.
-    """
-    if not 2 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must lie between 2 and {MAX_ORDER}, got {order}")
-    shards = max(MIN_SHARDS, math.ceil(vocabulary.counts.sum() * (order - 1) / COUNTED_PER_SHARD))
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slices in slice_groups(text_slices(batches), SLICE_BYTES):
-            histories, _ = vocabulary.histories(slices, order)
-            keys, found = histories[0].astype(np.uint64), []
-            for earlier in histories[1:]:
-                keys = keys << ID_BITS | earlier
-                found.append(keys[earlier != NOTHING])
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            packets = {
-                shard: pack(np.stack([np.diff(keys[rows].view(np.int64), prepend=0), counts[rows]]))
-                for shard, rows in rows_by_key(mix(keys) % shards)
-            }
-            yield pa.record_batch({"shard": list(packets), "packet": list(packets.values())})
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        packets = (unpack(packet.as_py(), np.int64, 2) for packet in shard["packet"])
-        keys, counts = np.hstack([[np.cumsum(steps), counts] for steps, counts in packets])
-        in_order = np.argsort(keys)
-        starts = np.flatnonzero(run_starts(keys[in_order]))
-        return pa.table({"key": keys[in_order[starts]], "count": np.add.reduceat(counts[in_order], starts)})
-
-    packets = docs.select("text").mapInArrow(send, "shard bigint, packet binary")
-    return packets.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint")
-
-
-def gains(estimates: DataFrame) -> DataFrame:
-    """Turn a smoothed model into ``(key, gain)``: a text's log10 probability is the sum of its n-grams' gains.
-
-    ``estimates`` has each n-gram's ``key``, its ``prob`` and that of its suffix, ``lower``; 1 for a single word.
-    An n-gram pays at once for backing off from it, and a longer one that continues it takes the payment back. So
-    each token is scored in one shard, without knowing how its neighbours fared (after Heafield, Koehn and Lavie,
-    "Language Model Rest Costs and Space-Efficient Storage", 2012).
-    """
-    left_over = [F.log10(F.greatest(1 - F.sum(name), F.lit(1e-12))) for name in ("prob", "lower")]
-    estimates = estimates.withColumn("context", context_of())
-    backoffs = settle(estimates.where("context > 0").groupBy("context").agg(left_over[0] - left_over[1]))
-    ratios = estimates.select("key", "context", F.log10(F.col("prob") / F.col("lower")).alias("gain"))
-    refunded = ratios.join(backoffs.toDF("context", "backoff"), "context", "left")
-    terms = refunded.select("key", (F.col("gain") - F.coalesce("backoff", F.lit(0.0))).alias("gain")).union(backoffs)
-    return terms.groupBy("key").agg(F.sum("gain").cast("float").alias("gain"))
-
-
 @dataclass(frozen=True, eq=False)
 class ShardedModel:
     """An n-gram model stored as one file per shard.
 
-    N-grams are dealt by their last two words, and every shard has all single words, so all that a token can match
-    lies in one shard. ``look_up(arrays, histories)`` gives the summed gains of tokens from a shard's arrays.
+    A bigram lies with the trigrams that continue it, so all that a token can match lies in one shard.
+    ``look_up(arrays, histories)`` gives the summed gains of tokens from a shard's arrays.
     """
 
     vocabulary: TokenReader
@@ -208,29 +139,17 @@ class ShardedModel:
     @classmethod
     def store(
         cls,
-        table: DataFrame,
+        rows: DataFrame,
+        shards: int,
         vocabulary: Vocabulary,
         order: int,
         folder: str,
-        arrange: Callable[[np.ndarray, np.ndarray, np.ndarray, int], Arrays],
+        arrange: Callable[[pa.Table], Arrays],
         look_up: LookUp,
     ) -> ShardedModel:
-        """Write a table of ``gains``. ``arrange(word gains, sorted keys, their gains, order)`` lays out a shard."""
-        table, folder = settle(table), HadoopPath(table.sparkSession, folder).qualified()
-        shards = max(MIN_SHARDS, math.ceil(table.count() / STORED_PER_SHARD))
-        words = table.where(order_of() == 1).toArrow()
-        word_gains = np.zeros(len(vocabulary), np.float32)
-        word_gains[words["key"].to_numpy()] = words["gain"].to_numpy()
-
-        def write(shard: int, ngrams: pa.Table) -> None:
-            keys, values = (ngrams[name].to_numpy() for name in ("key", "gain"))
-            in_order = np.argsort(keys)
-            arrays = arrange(word_gains, keys[in_order], values[in_order], order)
-            save_arrays(shard_file(folder, shard), arrays)
-
-        pair = F.call_function("shiftright", F.col("key"), (order_of() - 2) * ID_BITS)
-        shard = shard_of(F.shiftright(pair, ID_BITS), pair.bitwiseAND(ID_MASK), shards)
-        write_shards(table.where(order_of() > 1).withColumn("shard", shard), shards, write)
+        """Write a model of that many ``shards``. ``arrange`` lays out the ``rows`` of one ``shard``."""
+        folder = HadoopPath(rows.sparkSession, folder).qualified()
+        write_shards(rows, shards, lambda shard, table: save_arrays(shard_file(folder, shard), arrange(table)))
         settings = np.array([order, shards, vocabulary.rare_words, vocabulary.repeats_are_rare])
         header = {"hashes": vocabulary.hashes.to_numpy(), "counts": vocabulary.counts, "settings": settings}
         save_arrays(f"{folder}/{HEADER_FILE}", header)
@@ -292,7 +211,7 @@ def write_shards(rows: DataFrame, shards: int, write: Callable[[int, pa.Table],
     settle(rows.groupBy("shard").cogroup(numbers).applyInArrow(run, "shard bigint"))
 
 
-def shard_of(last: np.ndarray | Column, before: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+def shard_of(last: np.ndarray, before: np.ndarray, shards: int) -> np.ndarray:
     return (last * 1_000_003 + before * 7_919) % 2_147_483_647 % shards
 
 

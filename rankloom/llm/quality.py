@@ -3,39 +3,54 @@
 Smoothing is interpolated modified Kneser-Ney (Chen and Goodman, "An Empirical Study of Smoothing Techniques for
 Language Modeling", 1998). A word that directly follows itself is read as an unknown word, since stuttering text
 would otherwise look as fluent as any.
+
+An n-gram is one integer key of word ids. A bigram has its last word in the high bits, and a stored trigram is the key
+of its first two words followed by its last. No id is 0, so the size of a key tells its order.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.columns import pick, unit_hash
-from rankloom.llm.frames import documents, hash_sample, settle
+from rankloom.llm.arrays import rows_by_key, run_starts
+from rankloom.llm.frames import documents, settle
 from rankloom.llm.ngrams import (
     BOUNDARY,
     ID_BITS,
     ID_MASK,
+    MAX_ORDER,
+    MIN_SHARDS,
+    NOTHING,
     RARE,
+    SLICE_BYTES,
     Arrays,
     ShardedModel,
+    Vocabulary,
     choose_vocabulary,
-    context_of,
-    count_ngrams,
     count_words,
-    gains,
-    order_of,
-    suffix_of,
+    pack,
+    shard_of,
+    unpack,
 )
+from rankloom.llm.text import slice_groups, text_slices
 from rankloom.operators.lineage import temporary_checkpoints
 from rankloom.operators.skew import lookup_join
 from rankloom.session import scratch_folder
-from rankloom.sources.tables import small_table
+
+TOKENS_PER_SHARD = 1 << 19
+FIRST_TRIGRAM = 1 << 2 * ID_BITS
+PACKETS = "shard bigint, packet binary"
+
+# Discounts depend on how many n-grams have each count up to four; all higher counts are tallied as this one.
+MANY = 5
 
 # Discounts for counts of one, two and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -48,38 +63,41 @@ def classify_quality(
     docs: DataFrame,
     trusted: DataFrame,
     quantile: float = 0.995,
-    max_training_documents: int = 5_000,
     order: int = 3,
     vocabulary_size: int = 60_000,
 ) -> DataFrame:
     """Keep the documents that are no more perplexing than trusted text of their ``lang`` usually is.
 
-    ``trusted`` lists ids of good documents. Half of them, but at most ``max_training_documents``, train the model.
-    All the others set the thresholds. A language's is its own median perplexity times a margin: the ``quantile``,
-    over all languages, of how far these documents lie above their language's median. So a few documents are enough
+    ``trusted`` lists ids of good documents, all of which serve both to train and to set thresholds. A model finds its
+    own training text far too fluent, so documents fall into two folds by the hash of their text, and each fold is
+    judged by a model of the other's trusted documents.
+
+    A language's threshold under a model is the median perplexity of its trusted documents times a margin: the
+    ``quantile``, over all trusted documents, of how far they lie above their median. So a few documents are enough
     to place a threshold. A language with none takes the median of its untrusted documents. Null is a language like
     any other.
 
     Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``. A document right at the
-    threshold is kept, a null or wordless text never is, and without trusted documents the threshold is null and
-    keeps all others. Rows without an id are left out, rows that share one count once, and other columns are ignored.
+    threshold is kept, a null or wordless text never is, and unless both folds have trusted documents the threshold is
+    null and keeps all others. Rows without an id are left out, rows that share one count once, and other columns are
+    ignored.
     """
     if not 0 < quantile <= 1:
         raise ValueError(f"the quantile must lie in (0, 1], got {quantile}")
     docs = documents(docs, F.col("lang").cast("string"))
     trusted = settle(docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi"))
-    training = hash_sample(trusted.where(unit_hash("doc_id") < 0.5), "doc_id", max_training_documents)
-    with temporary_checkpoints():
-        sample = settle(docs.join(F.broadcast(training), "doc_id").select("text").hint("rebalance"))
-        model = fit_kneser_ney(sample, order, vocabulary_size)
+    fold, folds, calibrating = F.pmod(F.xxhash64("text"), F.lit(2)), [], trusted.withColumn("trusted", F.lit(True))
+    for number in range(2):
+        with temporary_checkpoints():
+            texts = settle(docs.where(fold != number).join(trusted, "doc_id", "left_semi").select("text"))
+            model = fit_kneser_ney(texts, order, vocabulary_size)
+        if not model.vocabulary.counts.any():
+            calibrating = calibrating.limit(0)
+        scores = model.score(docs.where(fold == number)).join(docs.select("doc_id", "lang"), "doc_id")
+        folds.append(settle(scores.withColumn("language", F.xxhash64("lang", F.lit(number)))))
 
-    scored = settle(
-        model.score(docs)
-        .join(docs.select("doc_id", "lang"), "doc_id")
-        .withColumns({"cost": -F.col("log10_prob") / F.col("n_tokens"), "language": F.xxhash64("lang")})
-    )
-    unseen = scored.where(F.col("n_tokens") > 1).join(F.broadcast(training), "doc_id", "left_anti")
-    by_language = _limits(unseen.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"), quantile)
+    scored = reduce(DataFrame.union, folds).withColumn("cost", -F.col("log10_prob") / F.col("n_tokens"))
+    by_language = _limits(scored.where(F.col("n_tokens") > 1).join(calibrating, "doc_id", "left"), quantile)
 
     limit = F.col("limit")
     return lookup_join(scored, by_language, ["language"], "left").select(
@@ -100,24 +118,16 @@ def fit_kneser_ney(
     Words seen once stay outside the vocabulary, which teaches the model how often to expect an unknown word. That
     probability is spread evenly over as many unknown words as the texts have distinct ones.
     """
+    if not 2 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must lie between 2 and {MAX_ORDER}, got {order}")
     with temporary_checkpoints():
         words = settle(count_words(texts))
         vocabulary = choose_vocabulary(words, texts.count(), vocabulary_size, min_count=2, repeats_are_rare=True)
-        counts = settle(_adjusted_counts(settle(count_ngrams(texts, vocabulary, order)), len(vocabulary), order))
-        spectrum = counts.where("count <= 4").groupBy(order_of(), "count").agg(F.count("*")).collect()
-
-        uniform = 1 / (len(vocabulary) - 1)
-        levels, shorter = [], small_table(texts.sparkSession, [(0, uniform)], "key bigint, prob double")
-        for length in range(1, order + 1):
-            discounts = modified_discounts({count: ngrams for words, count, ngrams in spectrum if words == length})
-            levels.append(settle(_interpolate(counts.where(order_of() == length), shorter, discounts)))
-            shorter = levels[-1].select("key", "prob")
-
-        table = gains(reduce(DataFrame.union, levels[1:], levels[0].withColumn("lower", F.lit(1.0))))
-        share = F.when(F.col("key") == RARE, math.log10(words.count() + 1)).otherwise(0.0)
-        table = table.withColumn("gain", (F.col("gain") - share).cast("float"))
+        shards = max(MIN_SHARDS, math.ceil(vocabulary.counts.sum() / TOKENS_PER_SHARD))
+        counts = settle(_adjusted_counts(texts, vocabulary, order, shards))
+        smoothing = _Smoothing.of(counts, len(vocabulary), unknown_words=words.count() + 1)
         folder = folder or scratch_folder(texts.sparkSession, "kneser-ney")
-        return ShardedModel.store(table, vocabulary, order, folder, _sorted_table, _merge_join)
+        return ShardedModel.store(counts, shards, vocabulary, order, folder, smoothing.sorted_table, _merge_join)
 
 
 def modified_discounts(spectrum: Mapping[int, int]) -> tuple[float, ...]:
@@ -132,7 +142,7 @@ def modified_discounts(spectrum: Mapping[int, int]) -> tuple[float, ...]:
 def _limits(scored: DataFrame, quantile: float) -> DataFrame:
     """Each ``language``'s ``limit`` of cost: its median, plus the margin that keeps this share of the ``trusted``.
 
-    Of two middle values the higher is the median, since a copy of a training text costs next to nothing.
+    Of two middle values the higher is the median, since a near copy of a training text costs next to nothing.
     """
     binned = settle(scored.select("language", "trusted", (F.floor(F.col("cost") * BINS_PER_DECADE) + 1).alias("bin")))
     median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY bin DESC)"
@@ -143,31 +153,144 @@ def _limits(scored: DataFrame, quantile: float) -> DataFrame:
     return centres.select("language", ((F.col("centre") + F.lit(margin)) / BINS_PER_DECADE).alias("limit"))
 
 
-def _adjusted_counts(raw: DataFrame, ids: int, order: int) -> DataFrame:
-    """Below the highest order, an n-gram counts the distinct words before it, unless it opens a text."""
-    as_seen = raw.where((order_of() == order) | (F.col("key").bitwiseAND(ID_MASK) == BOUNDARY))
-    every_word = raw.sparkSession.range(BOUNDARY, ids).select("id", F.lit(0))
-    terms = as_seen.union(raw.select(suffix_of(), F.lit(1))).union(every_word)
-    return terms.groupBy("key").agg(F.sum("count").alias("count"))
+def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary, order: int, shards: int) -> DataFrame:
+    """Packets of every n-gram's key, its count and that of its last two words, for the shard that will store it.
+
+    N-grams are counted where their last two words meet. Below the highest order, an n-gram counts the distinct words
+    before it, unless it opens a text.
+    """
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slices in slice_groups(text_slices(batches), SLICE_BYTES):
+            last, before = vocabulary.histories(slices, 2)[0].astype(np.int64)
+            earliest = np.where((before == BOUNDARY) | (order == 2), NOTHING, np.roll(before, 1))
+            keys, counts = np.unique((last << ID_BITS | before) << ID_BITS | earliest, return_counts=True)
+            yield pa.RecordBatch.from_pylist(_packets(keys >> ID_BITS, shards, keys, counts))
+
+    def forward(packets: pa.Table) -> pa.Table:
+        keys, counts = _received(packets, 2)
+        starts = np.flatnonzero(run_starts(keys))
+        keys, counts = keys[starts], np.add.reduceat(counts, starts)
+        first, whole = run_starts(keys >> ID_BITS), keys & ID_MASK != NOTHING
+        pairs, pair_counts = keys[first] >> ID_BITS, np.add.reduceat(np.where(whole, 1, counts), np.flatnonzero(first))
+        last, contexts = np.divmod(keys[whole], FIRST_TRIGRAM)
+        suffix_counts = pair_counts[np.cumsum(first)[whole] - 1]
+        triples = _packets(contexts, shards, contexts << ID_BITS | last, counts[whole], suffix_counts)
+        return pa.Table.from_pylist(_packets(pairs, shards, pairs, pair_counts, pair_counts) + triples)
+
+    return texts.select("text").mapInArrow(send, PACKETS).groupBy("shard").applyInArrow(forward, PACKETS)
+
+
+def _tallies(counts: DataFrame, ids: int) -> list[np.ndarray]:
+    """Sums over all shards, a few for each id.
+
+    They are: the distinct words before each word; the total count of the bigrams that it starts; how many of those
+    have each count up to ``MANY``; and how many trigrams do.
+    """
+    *cuts, size = np.cumsum([ids, ids, ids * (MANY + 1), MANY + 1])
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size, np.int64)
+        preceded, totals, bigrams, trigrams = np.split(sums, cuts)
+        for batch in batches:
+            for packet in batch["packet"]:
+                keys, seen, _ = _unpacked(packet, 3)
+                short, capped = keys < FIRST_TRIGRAM, np.minimum(seen, MANY)
+                last, before = keys[short] >> ID_BITS, keys[short] & ID_MASK
+                np.add.at(preceded, last, 1)
+                np.add.at(totals, before, seen[short])
+                np.add.at(bigrams, before * (MANY + 1) + capped[short], 1)
+                np.add.at(trigrams, capped[~short], 1)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "total": sums[sums > 0]})
+
+    partial = counts.mapInArrow(tally, "place bigint, total bigint")
+    found, sums = settle(partial.groupBy("place").agg(F.sum("total").alias("total"))).toArrow(), np.zeros(size, int)
+    sums[found["place"].to_numpy()] = found["total"].to_numpy()
+    return np.split(sums, cuts)
+
+
+@dataclass(frozen=True, eq=False)
+class _Smoothing:
+    """What every shard needs to turn its counts into gains.
+
+    Each word has its probability and gain, and as a context, the ``total`` count after it and what discounting
+    ``saved`` of that. Discounts are listed by count, from 0 to ``MANY``.
+    """
+
+    word_probs: np.ndarray
+    word_gains: np.ndarray
+    total: np.ndarray
+    saved: np.ndarray
+    bigram_discounts: np.ndarray
+    trigram_discounts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: DataFrame, ids: int, unknown_words: int) -> _Smoothing:
+        preceded, total, bigrams, trigrams = _tallies(counts, ids)
+        bigrams, capped = bigrams.reshape(ids, -1), np.minimum(preceded, MANY)
+        taken, probs = _discounts(np.bincount(capped))[capped], np.full(ids, 1 / (ids - 1))
+        if preceded.any():
+            probs = (preceded - taken + taken.sum() * probs) / preceded.sum()
+        bigram_discounts = _discounts(bigrams.sum(axis=0))
+        saved = bigrams @ bigram_discounts
+        gains = np.log10(probs) + _backoff(saved, total)
+        gains[RARE] -= math.log10(unknown_words)
+        return cls(probs, gains.astype(np.float32), total, saved, bigram_discounts, _discounts(trigrams))
+
+    def sorted_table(self, packets: pa.Table) -> Arrays:
+        """A shard's n-grams with their gains. What a context saves is shared by the shorter n-grams' probabilities."""
+        keys, counts, suffix_counts = _received(packets, 3)
+        short = keys < FIRST_TRIGRAM
+        pairs, triples, seen = keys[short], keys[~short], counts[~short]
+        context, taken = np.searchsorted(pairs, triples >> ID_BITS), self.trigram_discounts[np.minimum(seen, MANY)]
+        saved, total = (np.bincount(context, values, len(pairs)) for values in (taken, seen))
+        lower = self._bigram_probs(triples & ID_MASK, triples >> 2 * ID_BITS, suffix_counts[~short])
+        triple_gains = np.log10(1 + (seen - taken) / (saved[context] * lower))
+
+        last, before = pairs >> ID_BITS, pairs & ID_MASK
+        ratios = self._bigram_probs(last, before, counts[short]) / self.word_probs[last]
+        pair_gains = np.log10(ratios) - _backoff(self.saved[before], self.total[before]) + _backoff(saved, total)
+        gains, beyond_all_keys = np.concatenate([pair_gains, triple_gains, [0]]), np.iinfo(np.int64).max
+        return {"words": self.word_gains, "keys": np.append(keys, beyond_all_keys), "gains": gains.astype(np.float32)}
+
+    def _bigram_probs(self, last: np.ndarray, before: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        left = counts - self.bigram_discounts[np.minimum(counts, MANY)]
+        return (left + self.saved[before] * self.word_probs[last]) / self.total[before]
+
+
+def _discounts(spectrum: np.ndarray) -> np.ndarray:
+    return np.array([0.0, *modified_discounts(dict(enumerate(spectrum.tolist())))]).take(range(MANY + 1), mode="clip")
+
+
+def _backoff(saved: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The log10 share that contexts leave to shorter ones: all, if nothing was seen after them."""
+    return np.log10(np.where(total > 0, saved / np.maximum(total, 1), 1))
+
+
+def _packets(pairs: np.ndarray, shards: int, keys: np.ndarray, *counts: np.ndarray) -> list[dict]:
+    """Address keys and their counts to the shards of their ``pairs``. Keys travel as the steps between them."""
+    packets = []
+    for shard, rows in rows_by_key(shard_of(pairs >> ID_BITS, pairs & ID_MASK, shards)):
+        rows = rows[np.argsort(keys[rows])]
+        columns = [np.diff(keys[rows], prepend=0), *(column[rows] for column in counts)]
+        packets.append({"shard": shard, "packet": pack(np.stack(columns))})
+    return packets
 
 
-def _interpolate(level: DataFrame, shorter: DataFrame, discounts: tuple[float, ...]) -> DataFrame:
-    """Discount each count, and share what a context saves by the probabilities of the ``shorter`` n-grams."""
-    discount = pick([0.0, *discounts], F.least("count", F.lit(3)).cast("int"))
-    level = level.withColumn("context", context_of())
-    contexts = settle(level.groupBy("context").agg(F.sum("count").alias("total"), F.sum(discount).alias("saved")))
-    prob = F.coalesce(F.try_divide(F.col("count") - discount + F.col("saved") * F.col("lower"), "total"), "lower")
-    with_lower = level.join(contexts, "context").join(shorter.toDF("suffix", "lower"), suffix_of() == F.col("suffix"))
-    return with_lower.select("key", prob.alias("prob"), "lower")
+def _unpacked(packet: pa.Scalar, rows: int) -> np.ndarray:
+    matrix = unpack(packet.as_py(), np.int64, rows)
+    matrix[0] = np.cumsum(matrix[0])
+    return matrix
 
 
-def _sorted_table(word_gains: np.ndarray, keys: np.ndarray, values: np.ndarray, order: int) -> Arrays:
-    beyond_all_keys = np.iinfo(np.int64).max
-    return {"words": word_gains, "keys": np.append(keys, beyond_all_keys), "gains": np.append(values, np.float32(0))}
+def _received(packets: pa.Table, rows: int) -> np.ndarray:
+    """The keys of any number of packets in ascending order, and below them their counts."""
+    matrix = np.hstack([np.zeros((rows, 0), np.int64), *(_unpacked(packet, rows) for packet in packets["packet"])])
+    return matrix.take(np.argsort(matrix[0]), axis=1)
 
 
 def _merge_join(table: Arrays, histories: np.ndarray) -> np.ndarray:
-    """Match ever longer n-grams with the table; only those whose suffix is there can be."""
+    """Match ever longer n-grams with the table; only those whose context is there can be."""
     totals = table["words"][histories[0]].astype(np.float64)
     rows, keys = np.arange(len(totals)), histories[0].astype(np.int64)
     for earlier in histories[1:]:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankloom.llm import language_model
+from rankloom.llm import language_model, quality
 from rankloom.llm.elias_fano import EliasFano
 from rankloom.llm.frames import documents
 from rankloom.llm.language_model import DISCOUNT, LanguageModel, fit_language_model
@@ -217,6 +217,27 @@ def test_a_language_with_a_hundredth_of_the_trusted_text_or_none_keeps_its_clean
     assert sum(kept[2000:2100]) >= 95 and all(kept[2100:2120]) and not any(kept[2120:])
 
 
+def test_every_trusted_document_is_counted_and_none_is_judged_by_its_own_counts(spark, monkeypatch):
+    draw, models = random.Random(8), []
+    texts = [prose(draw, 12) for _ in range(13_000)]
+
+    def recording(*arguments):
+        models.append(fit_kneser_ney(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(quality, "fit_kneser_ney", recording)
+    verdicts = classify_quality(corpus(spark, texts + texts[:50]), spark.range(12_000).toDF("doc_id"))
+    perplexities = [perplexity for _, perplexity in rows_of(verdicts, "doc_id", "perplexity")]
+    assert sum(model.vocabulary.counts.sum() for model in models) == 12_000 * 13
+    assert np.median(perplexities[:12_000]) == pytest.approx(np.median(perplexities[12_000:13_000]), rel=0.1)
+    assert perplexities[13_000:] == perplexities[:50]
+
+
+def test_a_single_trusted_document_sets_no_threshold(spark):
+    docs = corpus(spark, [prose(random.Random(seed), 30) for seed in range(8)])
+    assert rows_of(classify_quality(docs, spark.range(1).toDF("doc_id")), "threshold", "kept") == [(None, True)] * 8
+
+
 @pytest.mark.parametrize("texts", [[], ["some words", None]])
 def test_without_trusted_text_every_document_with_words_stays(spark, texts):
     verdicts = classify_quality(corpus(spark, texts), spark.range(0).toDF("doc_id"))
