@@ -43,6 +43,10 @@ INCREMENT_PRECISION = Decimal("1e-12")
 # More columns than this would outgrow whole-stage code generation.
 MAX_SCENARIOS_PER_PASS = 20
 
+# Tiles take more, but what a pass keeps on disk grows with its scores: so as many as give this many, within bounds.
+MAX_SCORES_PER_PASS = 24_000_000
+MIN_TILED_SCENARIOS, MAX_TILED_SCENARIOS = 4, 40
+
 # Rounds run as one job between checkpoints; fewer if they could shuffle more than this many values of eight bytes,
 # since their shuffle files all stay on disk until the checkpoint is written.
 MAX_ROUNDS_PER_CHECKPOINT = 10
@@ -149,13 +153,20 @@ def rank_many(graph: LinkGraph, scenarios: Sequence[Scenario], keep: Sequence[st
     return with_positions(pagerank_many(graph, scenarios, keep), ["scenario"], graph.vertex_count * len(scenarios))
 
 
+def pass_width(graph: LinkGraph) -> int:
+    """How many scenarios one pass over the graph takes at most."""
+    if graph.tiled is None:
+        return MAX_SCENARIOS_PER_PASS
+    return max(MIN_TILED_SCENARIOS, min(MAX_TILED_SCENARIOS, MAX_SCORES_PER_PASS // graph.vertex_count))
+
+
 def scenario_passes(graph: LinkGraph, scenarios: Sequence[Scenario]) -> list[list[list[int]]]:
     """Divide scenarios into even passes. Each column of a pass lists the indexes of the scenarios it serves."""
     twins: dict[tuple, list[int]] = {}
     for index, scenario in enumerate(scenarios):
         twins.setdefault(scenario.signature(graph.edge_types), []).append(index)
     columns = list(twins.values())
-    passes = math.ceil(len(columns) / MAX_SCENARIOS_PER_PASS)
+    passes = math.ceil(len(columns) / pass_width(graph))
     return [columns[first::passes] for first in range(passes)]
 
 

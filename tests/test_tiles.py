@@ -87,3 +87,10 @@ def test_a_hop_shuffles_a_few_packets_per_block_and_no_links(spark, monkeypatch)
     tiled, plain = (propagate(form, [scenario], max_rounds=2) for form in (graph, replace(graph, tiled=None)))
     assert graph.placed.sliced is not None and len(re.findall("Exchange", plans[-1])) == 2
     assert_close_rows(tiled.state, plain.state)
+
+
+@pytest.mark.parametrize(("vertices", "widths"), [(300_000, [24]), (3_000_000, [8] * 3), (30_000_000, [4] * 6)])
+def test_passes_narrow_as_the_graph_grows(spark, vertices, widths):
+    graph = replace(graph_of(spark, SIX_EDGES), vertex_count=vertices)
+    scenarios = [Scenario({"1": 1, "2": weight}) for weight in range(24)]
+    assert [len(columns) for columns in pagerank_module.scenario_passes(graph, scenarios)] == widths
