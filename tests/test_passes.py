@@ -1,9 +1,12 @@
 """Many candidates are evaluated pass by pass, with the results that they have in a single pass."""
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 from rankloom.learning import agreement, loss
 from rankloom.operators import pagerank
+from rankloom.session import shared_folder
 
 CANDIDATES = [{"1": 1, "2": 4}, {"1": 4, "2": 1}, {"1": 1, "2": 1}]
 
@@ -26,3 +29,19 @@ def test_losses_keep_one_pass_at_a_time(six, monkeypatch):
     monkeypatch.setattr(loss, "collect_losses", collect)
     assert loss.SquaredError(six, tol=0.1).losses(CANDIDATES) == together
     assert [call.args[1] for call in collect.call_args_list] == [12, 6]
+
+
+def test_correlations_release_each_pass_before_the_next(spark, six, monkeypatch):
+    trials = [agreement.Trial(CANDIDATES), agreement.Trial([{"1": 9, "2": 1}, {"1": 1, "2": 9}, {"1": 2, "2": 8}])]
+    together = agreement.RankAgreement(six, tol=0.1).evaluate(trials, leading=1)
+    objective, on_disk = agreement.RankAgreement(six, tol=0.1), []
+
+    def listing(*arguments, **options):
+        on_disk.append(set(Path(urlparse(shared_folder(spark)).path).iterdir()))
+        return pagerank.pagerank_many(*arguments, **options)
+
+    monkeypatch.setattr(pagerank, "MAX_SCENARIOS_PER_PASS", 2)
+    monkeypatch.setattr(agreement, "pagerank_many", listing)
+    for apart, expected in zip(objective.evaluate(trials, leading=1), together):
+        assert (apart.spearman, apart.covariance.tolist()) == (expected.spearman, expected.covariance.tolist())
+    assert len(on_disk) == 3 and on_disk[2] <= on_disk[1] <= on_disk[0]
