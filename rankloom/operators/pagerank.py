@@ -32,7 +32,7 @@ from rankloom.operators.layout import MIN_PARTITIONS, LinkGraph, PlacedLinks
 from rankloom.operators.lineage import as_planned, cut_plan, discard, materialize
 from rankloom.operators.ordering import with_positions
 from rankloom.operators.skew import lookup_join
-from rankloom.operators.tiles import PENDING, SCORES, Sending
+from rankloom.operators.tiles import PACKETS, PENDING, SCORES, Sending
 
 DEFAULT_TOL = 0.01
 DEFAULT_RESET_PROB = 0.15
@@ -233,7 +233,11 @@ def propagate(
     """
     if graph.tiled is not None:
         with graph.pinned():
-            return _propagate_tiled(graph, scenarios, start, max_rounds, settled_below, keep_increments)
+            tiles = as_planned(graph.tiled.tiles).persist()
+            try:
+                return _propagate_tiled(graph, scenarios, start, max_rounds, settled_below, keep_increments)
+            finally:
+                tiles.unpersist()
     pending = [f"pending_{i}" for i in range(len(scenarios))]
     with graph.pinned(), _cached(_carrying_links(graph, scenarios)) as all_links:
         if start is None:
@@ -311,25 +315,35 @@ def _propagate_tiled(
         start = materialize(start.withColumns({name: F.lit(value) for name, value in _BOOKKEEPING.items()}))
         state, activity = cut_plan(tiled.packets(start.drop(*_BOOKKEEPING), columns)), _activity(start, scenarios)
     history, saved, rounds = [start.select(F.lit(0).alias("round_no"), "id", *pending)], None, 0
+    few_awake = MAX_AWAKE_SHARE * graph.vertex_count
 
     while (ahead := _rounds_ahead(scenarios, activity, settled_below)) and rounds < max_rounds:
         sums = min(graph.vertex_count * grid.rows, graph.link_count * activity.senders // graph.vertex_count)
         affordable = MAX_TILED_VALUES_PER_CHECKPOINT // max(1, (activity.senders * grid.columns + sums) * count)
         stretch = min(ahead, max_rounds - rounds, MAX_ROUNDS_PER_CHECKPOINT, max(1, affordable))
-        held, receipts = grid.by_block(state.where(F.col("step") == PENDING)), []
+        apart = saved is not None and activity.awake <= few_awake and stretch >= MIN_ROUNDS_APART
+        links = tiled.of_awake(state) if apart else tiled
+        held, receipts = grid.by_block(state.where(F.col("step") == PENDING).select(PACKETS.names)), []
         for step in range(1, stretch + 1):
-            held = tiled.hop(held, rules)
+            held = links.hop(held, rules)
             receipts.append(held.selectExpr("*", f"{step} AS step"))
         received = reduce(DataFrame.union, receipts)
-        if keep_increments:
-            numbered = tiled.step_rows(materialize(tiled.summed(received, count)), pending)
-            history.append(numbered.selectExpr(f"step + {rounds} AS round_no", "id", *pending))
-        state = materialize(tiled.add_receipts(state, received, stretch, count), free_shuffles=True)
+        kept = [materialize(tiled.summed(received, count))] if keep_increments else []
+        outcome = materialize(links.add_receipts(state, received, stretch, rules, ROUNDS_AWAKE), free_shuffles=True)
+        after = _tiled_activity(outcome, count)
+        if apart:
+            discard(links.tiles)
+        if apart and after.woken:
+            for incomplete in (outcome, *kept):
+                discard(incomplete)
+            few_awake = activity.awake / 2
+            continue
+        for packets in kept:
+            history.append(tiled.step_rows(packets, pending).selectExpr(f"step + {rounds} AS round_no", "id", *pending))
         if saved is not None:
             discard(saved)
-        tops = ", ".join(f"max(largest[{i}])" for i in range(count))
-        holders, largest, last_step = state.selectExpr("sum(holders)", f"array({tops})", "max(last_step)").first()
-        saved, activity, rounds = state, _Activity(holders, holders, largest), rounds + last_step
+        state, saved, activity = outcome, outcome, after
+        rounds += activity.last_step
 
     outcome = materialize(tiled.vertex_rows(state, columns), free_shuffles=True)
     if saved is not None:
@@ -338,6 +352,12 @@ def _propagate_tiled(
     return Propagation(outcome, rounds, finished=not ahead, increments=increments)
 
 
+def _tiled_activity(state: DataFrame, scenarios: int) -> _Activity:
+    largest = ", ".join(f"max(largest[{i}])" for i in range(scenarios))
+    totals = "sum(senders)", "sum(awake)", f"array({largest})", "max(last_step)", "sum(woken)"
+    return _Activity(*state.select("activity.*").selectExpr(*totals).first())
+
+
 def _carrying_links(graph: LinkGraph, scenarios: Sequence[Scenario]) -> PlacedLinks:
     """The links that carry score, with their shares, in the order that the graph keeps them in."""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from rankloom.operators.lineage import cut_plan, materialize
@@ -37,8 +38,12 @@ MAX_TARGET_LINKS = 8_000_000
 PACKETS = pa.schema({"block": pa.int32(), "places": pa.binary(), "amounts": pa.binary()})
 PACKET_COLUMNS = "block int, places binary, amounts binary"
 
-# The ``step`` of packets that hold scores, and of those that hold the latest increments.
-SCORES, PENDING = 0, -1
+_COUNTS = dict.fromkeys(["senders", "awake", "last_step", "woken"], pa.int64())
+ACTIVITY = pa.struct({**_COUNTS, "largest": pa.list_(pa.float64())})
+STATE = pa.schema([*PACKETS, ("step", pa.int32()), ("activity", ACTIVITY)])
+
+# The ``step`` of packets that hold scores, the latest increments, and for how many more hops each vertex is awake.
+SCORES, PENDING, AWAKE = 0, -1, -2
 
 
 class Grid(NamedTuple):
@@ -56,6 +61,24 @@ class Grid(NamedTuple):
         """One partition per tile; so few keys would be spread unevenly by hash."""
         return frame.repartitionById(self.rows * self.columns, "tile")
 
+    def along_rows(self, packets: DataFrame) -> DataFrame:
+        """Bring each packet to every tile of its block's row."""
+        first = f"block % {self.rows} * {self.columns}"
+        tiles = f"explode(sequence({first}, {first} + {self.columns - 1})) AS tile"
+        return self.by_tile(packets.selectExpr(*PACKETS.names, tiles))
+
+    def row_amounts(self, packets: pa.Table, scenarios: int) -> tuple[np.ndarray, np.ndarray]:
+        """From one packet per block of a row: which of its sources have amounts, and the amounts of all."""
+        length = math.ceil(self.blocks / self.rows) * self.width
+        present, found = np.zeros(length, bool), np.zeros((scenarios, length))
+        for record in _records(packets):
+            places, amounts = _opened(record, scenarios)
+            places += record["block"] // self.rows * self.width
+            present[places] = True
+            for of_scenario, values in zip(found, amounts):
+                of_scenario[places] = values
+        return present, found
+
 
 class Sending(NamedTuple):
     """How one scenario sends: each type's weight, the version that counts copies, from what size, and how much."""
@@ -127,14 +150,7 @@ class TiledLinks:
             return pa.Table.from_pylist([_packet(packets["block"][0].as_py(), per_weight)], PACKETS)
 
         def multiply(tile: pa.Table, packets: pa.Table) -> pa.Table:
-            length = math.ceil(grid.blocks / grid.rows) * grid.width
-            sent, senders, receipts = np.zeros((len(rules), length)), np.zeros(length, bool), []
-            for record in _records(packets):
-                places, amounts = _opened(record, len(rules))
-                places += record["block"] // grid.rows * grid.width
-                senders[places] = True
-                for of_scenario, values in zip(sent, amounts):
-                    of_scenario[places] = values
+            (senders, sent), receipts = grid.row_amounts(packets, len(rules)), []
             for block, records in groupby(sorted(_records(tile), key=itemgetter("block")), itemgetter("block")):
                 sums = np.zeros((len(rules), grid.width))
                 for record in records:
@@ -147,33 +163,63 @@ class TiledLinks:
             return pa.Table.from_pylist(receipts, PACKETS)
 
         sent = self.profiles.groupBy("block").cogroup(held.groupBy("block")).applyInArrow(send, PACKET_COLUMNS)
-        first = f"block % {grid.rows} * {grid.columns}"
-        copied = sent.selectExpr("*", f"explode(sequence({first}, {first} + {grid.columns - 1})) AS tile")
-        met = self.tiles.groupBy("tile").cogroup(grid.by_tile(copied).groupBy("tile"))
+        met = self.tiles.groupBy("tile").cogroup(grid.along_rows(sent).groupBy("tile"))
         return cut_plan(grid.by_block(met.applyInArrow(multiply, PACKET_COLUMNS)))
 
-    def add_receipts(self, state: DataFrame, received: DataFrame, last_step: int, scenarios: int) -> DataFrame:
-        """The packets of scores and pending increments once those ``received`` by ``step`` are added.
+    def of_awake(self, state: DataFrame) -> TiledLinks:
+        """The links of the vertices that are awake in a ``state``, stored apart."""
+        grid = self.grid
 
-        With them come the block's ``largest`` pending increments, its ``holders`` of any, and its ``last_step``.
+        def keep(tile: pa.Table, packets: pa.Table) -> pa.Table:
+            (awake, _), kept = grid.row_amounts(packets, 1), []
+            for record in _records(tile):
+                links = _links_from(awake, record)
+                if size := len(links["source"]):
+                    arrays = {name: _narrowed(values).tobytes() for name, values in links.items()}
+                    kept.append({**record, **arrays, "size": size})
+            return pa.Table.from_pylist(kept, tile.schema)
+
+        marks = grid.along_rows(state.where(F.col("step") == AWAKE))
+        few = self.tiles.groupBy("tile").cogroup(marks.groupBy("tile")).applyInArrow(keep, self.tiles.schema)
+        return replace(self, tiles=materialize(grid.by_tile(few).sortWithinPartitions("tile"), free_shuffles=True))
+
+    def add_receipts(
+        self, state: DataFrame, received: DataFrame, last_step: int, rules: Sequence[Sending], hops_awake: int
+    ) -> DataFrame:
+        """The packets of the state once those ``received`` by ``step`` are added.
+
+        With the scores comes the block's ``activity``: its ``senders``, its vertices that are ``awake``, its
+        ``largest`` increments, the ``last_step`` that reached it, and the sleeping vertices ``woken`` to send.
         """
-        width = self.grid.width
+        width, scenarios, smallest = self.grid.width, len(rules), np.array([[rule.smallest] for rule in rules])
 
         def add(packets: pa.Table) -> pa.Table:
             records = list(_records(packets))
-            pending = _total((record for record in records if record["step"] == last_step), scenarios, width)
-            both = [_packet(records[0]["block"], amounts) for amounts in (_total(records, scenarios, width), pending)]
-            return (
-                pa.Table.from_pylist(both, PACKETS)
-                .append_column("step", pa.array([SCORES, PENDING], pa.int32()))
-                .append_column("largest", pa.array([None, np.abs(pending).max(axis=1).tolist()]))
-                .append_column("holders", pa.array([0, int(pending.any(axis=0).sum())]))
-                .append_column("last_step", pa.array([0, max(record["step"] for record in records)]))
-            )
-
-        so_far = self.grid.by_block(state.where(F.col("step") == SCORES).select(received.columns))
-        columns = f"{PACKET_COLUMNS}, step int, largest array<double>, holders bigint, last_step bigint"
-        return so_far.union(received).groupBy("block").applyInArrow(add, columns)
+
+            def at(step: int, height: int) -> np.ndarray:
+                return _total((record for record in records if record["step"] == step), height, width)
+
+            scores, awake, ready, woken = at(SCORES, scenarios), at(AWAKE, 1), np.zeros(width, bool), 0
+            was_asleep = awake[0] == 0
+            for step in range(1, last_step + 1):
+                woken += int((ready & was_asleep).sum())
+                pending = at(step, scenarios)
+                scores += pending
+                ready = (np.abs(pending) >= smallest).any(axis=0)
+                awake = np.where(ready, hops_awake, np.maximum(awake - 1, 0))
+            activity = {
+                "senders": int(ready.sum()),
+                "awake": int(np.count_nonzero(awake)),
+                "largest": np.abs(pending).max(axis=1).tolist(),
+                "last_step": max(record["step"] for record in records),
+                "woken": woken,
+            }
+            parts = {SCORES: scores, PENDING: pending, AWAKE: awake}
+            first, *others = ({**_packet(records[0]["block"], part), "step": step} for step, part in parts.items())
+            return pa.Table.from_pylist([{**first, "activity": activity}, *others], STATE)
+
+        so_far = self.grid.by_block(state.where(F.col("step") != PENDING).select(received.columns))
+        return so_far.union(received).groupBy("block").applyInArrow(add, from_arrow_schema(STATE))
 
     def summed(self, received: DataFrame, scenarios: int) -> DataFrame:
         """Add up packets to one per block and ``step``."""

@@ -94,3 +94,33 @@ def test_passes_narrow_as_the_graph_grows(spark, vertices, widths):
     graph = replace(graph_of(spark, SIX_EDGES), vertex_count=vertices)
     scenarios = [Scenario({"1": 1, "2": weight}) for weight in range(24)]
     assert [len(columns) for columns in pagerank_module.scenario_passes(graph, scenarios)] == widths
+
+
+@pytest.fixture
+def links_read(monkeypatch):
+    """How many links each stretch of hops is given."""
+    counts, add_receipts = [], tiles.TiledLinks.add_receipts
+
+    def counting(links, *arguments):
+        counts.append(links.tiles.agg(F.sum("size")).first()[0])
+        return add_receipts(links, *arguments)
+
+    monkeypatch.setattr(tiles.TiledLinks, "add_receipts", counting)
+    monkeypatch.setattr(pagerank_module, "MAX_ROUNDS_PER_CHECKPOINT", 3)
+    return counts
+
+
+def test_late_hops_read_only_the_packed_links_of_a_ring(spark, links_read):
+    edges = [(0, 1, "1"), (1, 2, "2"), (2, 0, "1"), *((leaf, 0, "1") for leaf in range(3, 15))]
+    dense, scores = DenseGraph.of(edges), pagerank(graph_of(spark, edges), HALVES, 0.1, 0.5)
+    assert by_id(scores, "score") == pytest.approx(dense.keyed(dense.scores(HALVES, tol=0.1, reset_prob=0.5)))
+    assert links_read[:2] == [len(edges), 3]
+
+
+def test_score_that_wakes_a_vertex_is_sent_on_over_all_tiles(spark, links_read):
+    edges = [*((step, step + 1, "1") for step in range(7)), *((leaf, 0, "2") for leaf in range(8, 108))]
+    dense, run = DenseGraph.of(edges), propagate(graph_of(spark, edges), [Scenario(HALVES, 0.14)], keep_increments=True)
+    expected = pytest.approx(dense.keyed(dense.scores(HALVES, tol=0.14)))
+    assert by_id(run.state, "score_0") == expected
+    assert by_id(run.increments.groupBy("id").agg(F.sum("pending_0").alias("score")), "score") == expected
+    assert links_read[:3] == [len(edges), 2, len(edges)] and run.rounds == 8
