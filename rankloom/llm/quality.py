@@ -44,6 +44,7 @@ from rankloom.llm.text import slice_groups, text_slices
 from rankloom.operators.lineage import temporary_checkpoints
 from rankloom.operators.skew import lookup_join
 from rankloom.session import scratch_folder
+from rankloom.sources.filesystem import HadoopPath
 
 TOKENS_PER_SHARD = 1 << 19
 FIRST_TRIGRAM = 1 << 2 * ID_BITS
@@ -95,6 +96,8 @@ def classify_quality(
             calibrating = calibrating.limit(0)
         scores = model.score(docs.where(fold == number)).join(docs.select("doc_id", "lang"), "doc_id")
         folds.append(settle(scores.withColumn("language", F.xxhash64("lang", F.lit(number)))))
+        # The fit made this folder for this fold alone, and a model takes about as much room as its text.
+        HadoopPath(docs.sparkSession, model.folder).delete()
 
     scored = reduce(DataFrame.union, folds).withColumn("cost", -F.col("log10_prob") / F.col("n_tokens"))
     by_language = _limits(scored.where(F.col("n_tokens") > 1).join(calibrating, "doc_id", "left"), quantile)

@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -233,6 +235,22 @@ def test_every_trusted_document_is_counted_and_none_is_judged_by_its_own_counts(
     assert perplexities[13_000:] == perplexities[:50]
 
 
+def test_the_model_of_a_fold_is_removed_before_the_next_is_fitted(spark, monkeypatch):
+    draw, folders = random.Random(9), []
+
+    def recording(*arguments):
+        assert not any(folder.exists() for folder in folders)
+        model = fit_kneser_ney(*arguments)
+        folders.append(Path(urlparse(model.folder).path))
+        assert folders[-1].exists()
+        return model
+
+    monkeypatch.setattr(quality, "fit_kneser_ney", recording)
+    verdicts = classify_quality(corpus(spark, [prose(draw, 12) for _ in range(40)]), spark.range(30).toDF("doc_id"))
+    assert [folder.exists() for folder in folders] == [False, False]
+    assert verdicts.where("perplexity > 1").count() == 40
+
+
 def test_a_single_trusted_document_sets_no_threshold(spark):
     docs = corpus(spark, [prose(random.Random(seed), 30) for seed in range(8)])
     assert rows_of(classify_quality(docs, spark.range(1).toDF("doc_id")), "threshold", "kept") == [(None, True)] * 8
