@@ -1,12 +1,15 @@
 """Many candidates are evaluated pass by pass, with the results that they have in a single pass."""
 
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+from rankloom.jobs import refresh
 from rankloom.learning import agreement, loss
 from rankloom.operators import pagerank
 from rankloom.session import shared_folder
+from tests.helpers import HALVES, table
 
 CANDIDATES = [{"1": 1, "2": 4}, {"1": 4, "2": 1}, {"1": 1, "2": 1}]
 
@@ -45,3 +48,13 @@ def test_correlations_release_each_pass_before_the_next(spark, six, monkeypatch)
     for apart, expected in zip(objective.evaluate(trials, leading=1), together):
         assert (apart.spearman, apart.covariance.tolist()) == (expected.spearman, expected.covariance.tolist())
     assert len(on_disk) == 3 and on_disk[2] <= on_disk[1] <= on_disk[0]
+
+
+def test_weekly_fits_share_one_graph_and_count_only_the_vertices_of_their_week(spark, store, monkeypatch):
+    first, second = datetime(2024, 1, 3), datetime(2024, 1, 10)
+    edges, vertices = table(spark, "typed_edges", [(1, 2, "1")]), table(spark, "graph_vertices", [(1, 3.0), (2, 2.0)])
+    changes = table(spark, "edge_changes", [(1, second, second, "add", 2, 3, "2")])
+    revisions = table(spark, "rank_changes", [(1, first, first, 3, 1.0)])
+    monkeypatch.setattr(refresh, "prepare_graph", prepare := Mock(wraps=refresh.prepare_graph))
+    fits = refresh.relearn_weekly(edges, vertices, changes, revisions, HALVES, store)
+    assert [(fit.labelled, fit.model.final_spearman) for fit in fits] == [(2, 1), (3, 1)] and prepare.call_count == 1
