@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.columns import stable_sum
 from rankloom.learning.prediction import predict_ranks
-from rankloom.operators import metrics, sequences, skew
+from rankloom.operators import metrics, ordering, sequences, skew
 from rankloom.operators.ordering import with_approximate_positions, with_positions, with_true_positions
 from rankloom.session import sql_settings
 from rankloom.sources.tables import small_table
@@ -134,3 +136,15 @@ def test_a_long_group_gets_the_same_successors_from_blocks(spark, monkeypatch):
     from_one_window = successors()
     monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 10)
     assert successors() == from_one_window
+
+
+@pytest.mark.parametrize("group", ["scenario", "date_from_unix_date(scenario)"])
+def test_groups_are_sorted_by_a_first_key_that_tells_scores_apart(spark, monkeypatch, group):
+    values = [None, math.nan, math.inf, -math.inf, 1e290, -2.5, -0.0, 0.0, 0.15, 0.15 + 1e-9, 4e6, 4e6 + 1e-9]
+    rows = [(i, score, scenario) for i, score in enumerate(values * 2) for scenario in (-1, 0, 20_000)]
+    scores = small_table(spark, rows, "id bigint, score double, scenario int").withColumn("scenario", F.expr(group))
+    monkeypatch.setattr(ordering, "materialize", stored := Mock(wraps=ordering.materialize))
+    exact = F.row_number().over(Window.partitionBy("scenario").orderBy(F.desc("score"), "id"))
+    found = rows_of(with_positions(scores, ["scenario"], len(rows)).select("position", exact))
+    assert len(found) == len(rows) and all(position == expected for position, expected in found)
+    assert not re.search(r"Sort \[scenario", executed_plan(stored.call_args.args[0]))
