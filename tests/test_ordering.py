@@ -148,3 +148,10 @@ def test_groups_are_sorted_by_a_first_key_that_tells_scores_apart(spark, monkeyp
     found = rows_of(with_positions(scores, ["scenario"], len(rows)).select("position", exact))
     assert len(found) == len(rows) and all(position == expected for position, expected in found)
     assert not re.search(r"Sort \[scenario", executed_plan(stored.call_args.args[0]))
+
+
+def test_labels_without_ties_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(F, "broadcast", broadcast := Mock(wraps=F.broadcast))
+    renumbered = with_true_positions(spark.range(1000).selectExpr("id", "double(greatest(id, 1)) AS true_rank"))
+    assert by_id(renumbered, "mean_position") == {0: 1.5, 1: 1.5, **{i: i + 1 for i in range(2, 1000)}}
+    assert max(call.args[0].count() for call in broadcast.call_args_list) <= 8
