@@ -155,3 +155,10 @@ def test_labels_without_ties_are_not_broadcast(spark, monkeypatch):
     renumbered = with_true_positions(spark.range(1000).selectExpr("id", "double(greatest(id, 1)) AS true_rank"))
     assert by_id(renumbered, "mean_position") == {0: 1.5, 1: 1.5, **{i: i + 1 for i in range(2, 1000)}}
     assert max(call.args[0].count() for call in broadcast.call_args_list) <= 8
+
+
+def test_stable_sums_outgrow_a_bigint_without_adding_decimals_row_by_row(spark):
+    total = spark.range(2**14).agg(stable_sum(F.col("id") * 0.0 + (2.0**50 - 1)).alias("total"))
+    assert total.first()[0] == 2.0**64 - 2**14
+    partial_sums = [line for line in executed_plan(total).splitlines() if "partial_sum" in line]
+    assert partial_sums and not any("decimal" in line for line in partial_sums)
