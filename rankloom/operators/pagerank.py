@@ -239,11 +239,12 @@ def propagate(
     """
     if graph.tiled is not None:
         with graph.pinned():
-            tiles = as_planned(graph.tiled.tiles).persist()
+            bands = [as_planned(band).persist() for band in graph.tiled.bands]
             try:
                 return _propagate_tiled(graph, scenarios, start, max_rounds, settled_below, keep_increments)
             finally:
-                tiles.unpersist()
+                for band in bands:
+                    band.unpersist()
     pending = [f"pending_{i}" for i in range(len(scenarios))]
     with graph.pinned(), _cached(_carrying_links(graph, scenarios)) as all_links:
         if start is None:
@@ -338,7 +339,7 @@ def _propagate_tiled(
             to_tail = (max(hops, 2) for hops, senders in enumerate(activity.outlook, 1) if senders <= few_senders)
             ahead = min(ahead, next(to_tail, ahead))
         sums = min(graph.vertex_count * grid.rows, graph.link_count * activity.senders // graph.vertex_count)
-        affordable = room // max(1, (activity.senders * grid.columns + sums) * count)
+        affordable = room // max(1, (activity.senders * grid.band_columns + sums) * count)
         stretch = min(ahead, max_rounds - rounds, MAX_ROUNDS_PER_CHECKPOINT, max(1, affordable))
         apart = saved is not None and activity.awake <= few_awake and stretch >= MIN_ROUNDS_APART
         links = tiled.of_awake(state) if apart else tiled
@@ -351,7 +352,8 @@ def _propagate_tiled(
         outcome = materialize(links.add_receipts(state, received, stretch, rules, ROUNDS_AWAKE), free_shuffles=True)
         after = _tiled_activity(outcome, count)
         if apart:
-            discard(links.tiles)
+            for band in links.bands:
+                discard(band)
         if apart and after.woken:
             for incomplete in (outcome, *kept):
                 discard(incomplete)

@@ -10,6 +10,7 @@ outcome is dropped and the vertices in doubt join the core.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from operator import itemgetter
 
 import numpy as np
@@ -102,7 +103,7 @@ def _core_links(tiled: TiledLinks, core: DataFrame) -> DataFrame:
     schema = pa.schema({"size": pa.int64(), **dict.fromkeys(names, pa.binary())})
 
     def keep(key: tuple, tile: pa.Table, packets: pa.Table) -> pa.Table:
-        row, inside, kept = key[0].as_py() // grid.columns, np.zeros((grid.blocks, grid.width), bool), []
+        row, inside, kept = key[0].as_py() // grid.band_columns, np.zeros((grid.blocks, grid.width), bool), []
         for record in packed.records(packets):
             inside[record["block"], packed.places_in(record)] = True
         sources = inside[row :: grid.rows].ravel()
@@ -115,10 +116,11 @@ def _core_links(tiled: TiledLinks, core: DataFrame) -> DataFrame:
                 kept.append({"size": size, **packed.encoded(links)})
         return pa.Table.from_pylist(kept, schema)
 
-    everywhere = core.selectExpr("block", "places", f"explode(sequence(0, {grid.rows * grid.columns - 1})) AS tile")
-    crossing = f"tile DIV {grid.columns} = block % {grid.rows} OR tile % {grid.columns} = block % {grid.columns}"
-    met = tiled.tiles.groupBy("tile").cogroup(grid.by_tile(everywhere.where(crossing)).groupBy("tile"))
-    return met.applyInArrow(keep, from_arrow_schema(schema))
+    across = grid.band_columns
+    everywhere = core.selectExpr("block", "places", f"explode(sequence(0, {grid.rows * across - 1})) AS tile")
+    crossing = f"tile DIV {across} = block % {grid.rows} OR tile % {across} = {grid.band_column('block')}"
+    marks = grid.by_tile(everywhere.where(crossing))
+    return reduce(DataFrame.union, tiled.at_tiles(marks, keep, from_arrow_schema(schema)))
 
 
 def _sent(tiled: TiledLinks, core: DataFrame, links: DataFrame, rules: Sequence[Sending]) -> DataFrame:

@@ -4,13 +4,17 @@ Vertices fall into blocks by hash and have a place in theirs. The blocks are dea
 columns of a grid, and a link lies in the tile at its source's row and its target's column. In a hop, each block's
 increments go to the tiles of its row, and their sums come back from the tiles of its column. Links never move, a hub's
 are spread over a whole row or column, and nothing that is stored depends on the weights.
+
+The columns of a very large graph are dealt out over several bands. Increments are shuffled to the tiles of one band
+only, and all bands read that same shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -23,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from rankloom.operators import packed
-from rankloom.operators.lineage import cut_plan, materialize
+from rankloom.operators.lineage import cut_plan, discard, materialize
 from rankloom.operators.packed import Sending
 from rankloom.operators.skew import lookup_join
 
@@ -32,6 +36,10 @@ BLOCK_VERTICES = 1 << 15
 MAX_TILE_LINKS = 16_000_000
 MAX_ROW_VERTICES = 5_000_000
 
+# Every band lengthens the plan of a hop, which pays from this many links on.
+MIN_BANDED_LINKS = 16_000_000
+MAX_BANDS = 8
+
 # A task packs this many links at a time, and is not left alone with a target that has more than this many.
 PACKED_LINKS = 3_000_000
 MAX_TARGET_LINKS = 8_000_000
@@ -50,24 +58,36 @@ SCORES, PENDING, AWAKE = 0, -1, -2
 
 
 class Grid(NamedTuple):
-    """So many ``blocks`` of up to ``width`` vertices, dealt out over the ``rows`` and the ``columns``."""
+    """So many ``blocks`` of up to ``width`` vertices, dealt out over the ``rows`` and the ``columns``.
+
+    Each of the ``bands`` numbers its own tiles, row by row.
+    """
 
     blocks: int
     width: int
     rows: int
     columns: int
+    bands: int = 1
+
+    @property
+    def band_columns(self) -> int:
+        return self.columns // self.bands
+
+    def band_column(self, block: str) -> str:
+        """An expression for the column that a block has in its band."""
+        return f"({block} % {self.columns} DIV {self.bands})"
 
     def by_block(self, frame: DataFrame) -> DataFrame:
         return frame.repartition(self.rows * self.columns, "block")
 
     def by_tile(self, frame: DataFrame) -> DataFrame:
-        """One partition per tile; so few keys would be spread unevenly by hash."""
-        return frame.repartitionById(self.rows * self.columns, "tile")
+        """One partition per tile of a band; so few keys would be spread unevenly by hash."""
+        return frame.repartitionById(self.rows * self.band_columns, "tile")
 
     def along_rows(self, packets: DataFrame) -> DataFrame:
         """Bring each packet to every tile of its block's row."""
-        first = f"block % {self.rows} * {self.columns}"
-        tiles = f"explode(sequence({first}, {first} + {self.columns - 1})) AS tile"
+        first = f"block % {self.rows} * {self.band_columns}"
+        tiles = f"explode(sequence({first}, {first} + {self.band_columns - 1})) AS tile"
         return self.by_tile(packets.selectExpr(*PACKETS.names, tiles))
 
     def row_amounts(self, packets: pa.Table, scenarios: int) -> np.ndarray:
@@ -81,14 +101,24 @@ class Grid(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class TiledLinks:
-    """``places`` has each ``id``'s ``block`` and ``place``, ``tiles`` the packed links, and ``profiles`` the packed
+    """``places`` has each ``id``'s ``block`` and ``place``, ``bands`` the packed links, and ``profiles`` the packed
     copies by source and type. All methods are to be planned without adaptive execution, which would move them."""
 
     grid: Grid
     places: DataFrame
-    tiles: DataFrame
+    bands: Sequence[DataFrame]
     profiles: DataFrame
 
+    @property
+    def tiles(self) -> DataFrame:
+        return reduce(DataFrame.union, self.bands)
+
+    def at_tiles(self, packets: DataFrame, function: Callable, schema: str | StructType) -> list[DataFrame]:
+        """For each band, apply a function to every tile and the ``packets`` that were brought there."""
+        shared = packets if len(self.bands) == 1 else cut_plan(packets)
+        met = (band.groupBy("tile").cogroup(shared.groupBy("tile")) for band in self.bands)
+        return [groups.applyInArrow(function, schema) for groups in met]
+
     def packets(self, rows: DataFrame, steps: dict[int, Sequence[str]]) -> DataFrame:
         """Pack one row per ``id`` into a packet per block and ``step``, from the columns listed for that step."""
         width = self.grid.width
@@ -140,8 +170,8 @@ class TiledLinks:
             return pa.Table.from_pylist(receipts, PACKETS)
 
         sent = self.profiles.groupBy("block").cogroup(held.groupBy("block")).applyInArrow(send, PACKET_COLUMNS)
-        met = self.tiles.groupBy("tile").cogroup(grid.along_rows(sent).groupBy("tile"))
-        return cut_plan(grid.by_block(met.applyInArrow(multiply, PACKET_COLUMNS)))
+        received = self.at_tiles(grid.along_rows(sent), multiply, PACKET_COLUMNS)
+        return cut_plan(grid.by_block(reduce(DataFrame.union, received)))
 
     def of_awake(self, state: DataFrame) -> TiledLinks:
         """The links of the vertices that are awake in a ``state``, stored apart."""
@@ -156,8 +186,7 @@ class TiledLinks:
             return pa.Table.from_pylist(kept, tile.schema)
 
         marks = grid.along_rows(state.where(F.col("step") == AWAKE))
-        few = self.tiles.groupBy("tile").cogroup(marks.groupBy("tile")).applyInArrow(keep, self.tiles.schema)
-        return replace(self, tiles=materialize(grid.by_tile(few).sortWithinPartitions("tile"), free_shuffles=True))
+        return replace(self, bands=_stored_bands(grid, self.at_tiles(marks, keep, self.bands[0].schema)))
 
     def add_receipts(
         self, state: DataFrame, received: DataFrame, last_step: int, rules: Sequence[Sending], hops_awake: int
@@ -252,8 +281,11 @@ def number_vertices(vertices: DataFrame, count: int, links: int, partitions: int
     blocks = partitions * math.ceil(count / (partitions * BLOCK_VERTICES))
     cores = vertices.sparkSession.sparkContext.defaultParallelism
     tiles = cores * math.ceil(links / (cores * MAX_TILE_LINKS))
-    rows = max(2, math.isqrt(tiles), math.ceil(count / MAX_ROW_VERTICES))
-    grid = Grid(blocks, 0, rows, max(rows, tiles // rows))
+    most_bands = MAX_BANDS if links >= MIN_BANDED_LINKS else 1
+    # With bands, a column costs only a read of the increments, so there are more columns than rows.
+    rows = max(2, math.isqrt(tiles // min(most_bands, 2)), math.ceil(count / MAX_ROW_VERTICES))
+    columns = max(rows, tiles // rows)
+    grid = Grid(blocks, 0, rows, columns, max(bands for bands in range(1, most_bands + 1) if columns % bands == 0))
     in_blocks = grid.by_block(vertices.select("id", F.pmod(F.hash("id"), F.lit(blocks)).alias("block")))
     place = F.row_number().over(Window.partitionBy("block").orderBy("id")) - 1
     places = materialize(in_blocks.withColumn("place", place), free_shuffles=True)
@@ -281,12 +313,22 @@ def tile_links(
         "_dst_place AS target",
         *weighed,
     )
-    tile = F.expr(f"int(cell DIV {grid.blocks} * {grid.columns} + cell % {grid.blocks} % {grid.columns})")
-    tiles = _packed(cells).withColumns({"tile": tile, "block": F.col("cell") % grid.blocks}).drop("cell")
+    tile = F.expr(f"int(cell DIV {grid.blocks} * {grid.band_columns} + {grid.band_column('block')})")
+    tiles = _packed(cells).withColumn("block", F.col("cell") % grid.blocks).withColumn("tile", tile).drop("cell")
     profiles = _packed(type_counts.selectExpr("_src_block AS cell", "_src_place AS target", *weighed))
     profiles = grid.by_block(profiles.withColumnRenamed("cell", "block")).sortWithinPartitions("block")
-    tiles = materialize(grid.by_tile(tiles).sortWithinPartitions("tile"), free_shuffles=True)
-    return TiledLinks(grid, places, tiles, materialize(profiles, free_shuffles=True))
+    if grid.bands > 1:
+        tiles = materialize(tiles, free_shuffles=True)
+    bands = _stored_bands(grid, [tiles.where(F.col("block") % grid.bands == band) for band in range(grid.bands)])
+    if grid.bands > 1:
+        discard(tiles)
+    return TiledLinks(grid, places, bands, materialize(profiles, free_shuffles=True))
+
+
+def _stored_bands(grid: Grid, bands: Sequence[DataFrame]) -> list[DataFrame]:
+    """Checkpoint each band in its tiles. The shuffles that they share are freed with the last."""
+    placed = [grid.by_tile(band).sortWithinPartitions("tile") for band in bands]
+    return [materialize(band, free_shuffles=band is placed[-1]) for band in placed]
 
 
 def _packed(rows: DataFrame) -> DataFrame:

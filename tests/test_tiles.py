@@ -124,3 +124,17 @@ def test_score_that_wakes_a_vertex_is_sent_on_over_all_tiles(spark, links_read):
     assert by_id(run.state, "score_0") == expected
     assert by_id(run.increments.groupBy("id").agg(F.sum("pending_0").alias("score")), "score") == expected
     assert links_read[:3] == [len(edges), 2, len(edges)] and run.rounds == 8
+
+
+@pytest.mark.parametrize(("most_bands", "tol", "keep_increments"), [(2, 0.01, False), (8, 0.1, True)])
+def test_bands_share_one_copy_of_the_increments(spark, monkeypatch, most_bands, tol, keep_increments):
+    monkeypatch.setattr(tiles, "MIN_BANDED_LINKS", 1)
+    monkeypatch.setattr(tiles, "MAX_BANDS", most_bands)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(pagerank_module, "MAX_ROUNDS_PER_CHECKPOINT", 3)
+    edges = [(0, 1, "1"), (1, 2, "2"), (2, 0, "1"), (2, 3, "2"), *((leaf, leaf % 3, "1") for leaf in range(4, 150))]
+    graph, dense = graph_of(spark, edges), DenseGraph.of(edges)
+    run = propagate(graph, [Scenario(HALVES, tol, 0.5)], keep_increments=keep_increments)
+    assert by_id(run.state, "score_0") == pytest.approx(dense.keyed(dense.scores(HALVES, tol=tol, reset_prob=0.5)))
+    grid, packets = graph.tiled.grid, graph.tiled.even_packets([1.0], [tiles.PENDING])
+    assert grid.columns == 4 and grid.along_rows(packets).count() == grid.blocks * max(4 // most_bands, 1)
