@@ -164,8 +164,8 @@ def top_score_contributors(spark: SparkSession, folder: str) -> DataFrame:
 def convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Each round's senders, messages and receivers, and the score that flows on or stays behind."""
     graph = stored_graph(spark, folder)
-    increments = propagate(graph, [CURRENT], keep_increments=True).increments
-    return flows.round_trace(graph, [CURRENT], increments).drop("scenario")
+    run = propagate(graph, [CURRENT], keep_increments=True)
+    return flows.round_trace(graph, [CURRENT], run.increments, run.packets).drop("scenario")
 
 
 def _linked_graph(spark: SparkSession, folder: str) -> LinkGraph:

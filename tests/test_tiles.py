@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from rankloom.operators import layout, tiles
+from rankloom.operators import flows, layout, tiles
 from rankloom.operators import pagerank as pagerank_module
 from rankloom.operators.graph import collapse_edges, described_vertices
 from rankloom.operators.layout import prepare_graph, restore_graph
@@ -138,3 +138,12 @@ def test_bands_share_one_copy_of_the_increments(spark, monkeypatch, most_bands,
     assert by_id(run.state, "score_0") == pytest.approx(dense.keyed(dense.scores(HALVES, tol=tol, reset_prob=0.5)))
     grid, packets = graph.tiled.grid, graph.tiled.even_packets([1.0], [tiles.PENDING])
     assert grid.columns == 4 and grid.along_rows(packets).count() == grid.blocks * max(4 // most_bands, 1)
+
+
+def test_the_trace_of_packets_equals_that_of_rows_without_reading_any(spark, monkeypatch):
+    monkeypatch.setattr(pagerank_module, "MAX_ROUNDS_PER_CHECKPOINT", 2)
+    graph = graph_of(spark, skewed_edges(), [(-1, 1.0)])
+    scenarios = [Scenario(HALVES, tol, 0.5) for tol in (0.5, 0.2, 0.1)]
+    run = propagate(graph, scenarios, max_rounds=3, keep_increments=True)
+    expected = flows.round_trace(graph, scenarios, run.increments)
+    assert_close_rows(flows.round_trace(graph, scenarios, run.increments.limit(0), run.packets), expected)
