@@ -147,3 +147,12 @@ def test_the_trace_of_packets_equals_that_of_rows_without_reading_any(spark, mon
     run = propagate(graph, scenarios, max_rounds=3, keep_increments=True)
     expected = flows.round_trace(graph, scenarios, run.increments)
     assert_close_rows(flows.round_trace(graph, scenarios, run.increments.limit(0), run.packets), expected)
+
+
+def test_flows_on_tiles_need_no_row_per_vertex_and_round(spark, monkeypatch):
+    step_rows = tiles.TiledLinks.step_rows
+    monkeypatch.setattr(tiles.TiledLinks, "step_rows", lambda *arguments: step_rows(*arguments).limit(0))
+    monkeypatch.setattr(pagerank_module, "MAX_ROUNDS_PER_CHECKPOINT", 2)
+    graph, scenario = graph_of(spark, SIX_EDGES, SIX_VERTICES), Scenario(HALVES, 0.1, 0.5)
+    tiled, plain = (flows.flow_by_type(form, scenario) for form in (graph, replace(graph, tiled=None)))
+    assert_close_rows(*(shares.withColumn("edge_type", F.col("edge_type").cast("int")) for shares in (tiled, plain)))
