@@ -273,20 +273,24 @@ class TiledLinks:
         return met.applyInArrow(unpack, StructType([*fields, *(StructField(name, DoubleType()) for name in columns)]))
 
 
-def number_vertices(vertices: DataFrame, count: int, links: int, partitions: int) -> tuple[Grid, DataFrame]:
-    """The grid for that many vertices and links, and each ``id``'s ``block`` and ``place``.
+def plan_grid(count: int, links: int, partitions: int, cores: int) -> Grid:
+    """The grid for that many vertices and links. Its ``width`` is known only once the vertices are numbered.
 
     Blocks subdivide the ``partitions`` of a join on ids, so that one task packs all the links into a block.
     """
     blocks = partitions * math.ceil(count / (partitions * BLOCK_VERTICES))
-    cores = vertices.sparkSession.sparkContext.defaultParallelism
     tiles = cores * math.ceil(links / (cores * MAX_TILE_LINKS))
     most_bands = MAX_BANDS if links >= MIN_BANDED_LINKS else 1
     # With bands, a column costs only a read of the increments, so there are more columns than rows.
     rows = max(2, math.isqrt(tiles // min(most_bands, 2)), math.ceil(count / MAX_ROW_VERTICES))
     columns = max(rows, tiles // rows)
-    grid = Grid(blocks, 0, rows, columns, max(bands for bands in range(1, most_bands + 1) if columns % bands == 0))
-    in_blocks = grid.by_block(vertices.select("id", F.pmod(F.hash("id"), F.lit(blocks)).alias("block")))
+    return Grid(blocks, 0, rows, columns, max(bands for bands in range(1, most_bands + 1) if columns % bands == 0))
+
+
+def number_vertices(vertices: DataFrame, count: int, links: int, partitions: int) -> tuple[Grid, DataFrame]:
+    """The grid for that many vertices and links, and each ``id``'s ``block`` and ``place``."""
+    grid = plan_grid(count, links, partitions, vertices.sparkSession.sparkContext.defaultParallelism)
+    in_blocks = grid.by_block(vertices.select("id", F.pmod(F.hash("id"), F.lit(grid.blocks)).alias("block")))
     place = F.row_number().over(Window.partitionBy("block").orderBy("id")) - 1
     places = materialize(in_blocks.withColumn("place", place), free_shuffles=True)
     return grid._replace(width=places.agg(F.max("place")).first()[0] + 1), places
@@ -301,7 +305,6 @@ def tile_links(
     grid: Grid, places: DataFrame, links: DataFrame, type_counts: DataFrame, versions: Sequence[str], most_incoming: int
 ) -> TiledLinks:
     """Pack and store ``links`` and their ``type_counts`` by source, both of which were joined ``as_sources``."""
-    weighed = ["type_index", *(f"coalesce(double(`{version}`), 0D) AS `copies_{version}`" for version in versions)]
     targets = places.selectExpr("id AS dst", "block AS _dst_block", "place AS _dst_place")
     if most_incoming > MAX_TARGET_LINKS:
         links = lookup_join(links, targets, ["dst"])
@@ -311,12 +314,22 @@ def tile_links(
         f"_src_block % {grid.rows} * {grid.blocks} + _dst_block AS cell",
         f"int(_src_block DIV {grid.rows} * {grid.width} + _src_place) AS source",
         "_dst_place AS target",
-        *weighed,
+        *_weighed(versions),
     )
     tile = F.expr(f"int(cell DIV {grid.blocks} * {grid.band_columns} + {grid.band_column('block')})")
     tiles = _packed(cells).withColumn("block", F.col("cell") % grid.blocks).withColumn("tile", tile).drop("cell")
-    profiles = _packed(type_counts.selectExpr("_src_block AS cell", "_src_place AS target", *weighed))
-    profiles = grid.by_block(profiles.withColumnRenamed("cell", "block")).sortWithinPartitions("block")
+    return stored_tiles(grid, places, tiles, packed_profiles(type_counts, versions))
+
+
+def packed_profiles(type_counts: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """Each ``block``'s records of the ``type_counts``, which were joined ``as_sources``."""
+    cells = type_counts.selectExpr("_src_block AS cell", "_src_place AS target", *_weighed(versions))
+    return _packed(cells).withColumnRenamed("cell", "block")
+
+
+def stored_tiles(grid: Grid, places: DataFrame, tiles: DataFrame, profiles: DataFrame) -> TiledLinks:
+    """Checkpoint the records of links in their tiles, and those of profiles in their blocks."""
+    profiles = grid.by_block(profiles).sortWithinPartitions("block")
     if grid.bands > 1:
         tiles = materialize(tiles, free_shuffles=True)
     bands = _stored_bands(grid, [tiles.where(F.col("block") % grid.bands == band) for band in range(grid.bands)])
@@ -325,6 +338,10 @@ def tile_links(
     return TiledLinks(grid, places, bands, materialize(profiles, free_shuffles=True))
 
 
+def _weighed(versions: Sequence[str]) -> list[str]:
+    return ["type_index", *(f"coalesce(double(`{version}`), 0D) AS `copies_{version}`" for version in versions)]
+
+
 def _stored_bands(grid: Grid, bands: Sequence[DataFrame]) -> list[DataFrame]:
     """Checkpoint each band in its tiles. The shuffles that they share are freed with the last."""
     placed = [grid.by_tile(band).sortWithinPartitions("tile") for band in bands]

@@ -12,7 +12,7 @@ from rankloom.functions.columns import pick
 from rankloom.functions.weights import Weights
 from rankloom.learning.search import SearchOptions, learn_weights
 from rankloom.learning.validation import planted_agreement
-from rankloom.operators.graph import usable_edges
+from rankloom.operators.graph import collapse_edges, usable_edges
 from rankloom.operators.layout import prepare_graph
 from rankloom.operators.lineage import materialize
 from rankloom.operators.ordering import with_positions
@@ -75,7 +75,7 @@ def trade_nation_ranking(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("l_orderkey", "dst", F.col("l_linestatus").alias("edge_type"))
         .agg(F.count("*").alias("copies"))
     )
-    edges = sales.join(buyers, "l_orderkey")
+    edges = collapse_edges(sales.join(buyers, "l_orderkey"))
     nations = read_table(spark, folder, "nation").selectExpr("bigint(n_nationkey) AS id", "n_name")
     ranking = _ranking(edges, nations, LINE_STATUS_WEIGHTS)
     return ranking.join(nations, "id", "left").select("id", "n_name", "score", "position")

@@ -65,6 +65,10 @@ class Snapshot:
             return rule.shown(self._read(self.folders(table), schema))
         return rule.shown(rule.overlay(self._base(table), appended, self.tables[table]["buckets"]))
 
+    def read_unmerged(self, table: str) -> DataFrame:
+        """The rows of a keyed table's base and increments as written, for a reader that merges them anyway."""
+        return self._read(self.folders(table), self._schema(table))
+
     def look_up(self, table: str, wanted: DataFrame) -> DataFrame:
         """The rows of a keyed table for the distinct keys of ``wanted``, with counts below 0 as they are."""
         schema, rule = self._schema(table), self.rule(table)

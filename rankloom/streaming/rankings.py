@@ -26,8 +26,8 @@ RESIDUAL_SCHEMA = (
 )
 
 
-def _scores(edges: DataFrame, vertices: DataFrame, scenario: Scenario, collapsed: bool = False) -> DataFrame:
-    graph = prepare_graph(usable_edges(edges, scenario.weights), vertices, scenario.weights, collapsed=collapsed)
+def _scores(edges: DataFrame, vertices: DataFrame, scenario: Scenario) -> DataFrame:
+    graph = prepare_graph(usable_edges(edges, scenario.weights), vertices, scenario.weights)
     return pagerank_many(graph, [scenario]).select("id", "score")
 
 
@@ -79,12 +79,12 @@ class TopRankingStream(StreamJob):
 
     def process(self, batch: DataFrame, stored: Snapshot) -> dict[str, DataFrame]:
         net = materialize(collapse_edges(batch.select(*EDGE_KEY, signed_copies())))
-        return {"balances": net, "top": self._top(stored.read("balances", plus=net))}
+        return {"balances": net, "top": self._top(stored.read_unmerged("balances").unionByName(net))}
 
     def result(self) -> DataFrame:
         stored = self.store.snapshot()
-        return stored.read("top") if "top" in stored.tables else self._top(stored.read("balances"))
+        return stored.read("top") if "top" in stored.tables else self._top(stored.read_unmerged("balances"))
 
     def _top(self, balances: DataFrame) -> DataFrame:
-        scores = _scores(balances, self.vertices, self.scenario, collapsed=True)
-        return first_rows(scores, best_score_first(), self.size)
+        """The rows of an edge are netted off as the graph is prepared."""
+        return first_rows(_scores(balances, self.vertices, self.scenario), best_score_first(), self.size)

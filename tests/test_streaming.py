@@ -105,3 +105,11 @@ def test_the_top_list_is_published_after_every_batch(spark, inbox, store):
     assert rows_of(store.read("top"), "position", "id") == [(1, 3)]
     land(job, edge_changes(spark, [(1, "add", 2, 3, "1"), (2, "remove", 2, 3, "1"), (3, "add", 2, 4, "other")]))
     assert rows_of(store.read("top"), "position", "id") == [(1, 2)]
+
+
+def test_a_job_that_only_catches_up_leaves_no_changelog_to_replay(spark, store, tmp_path):
+    edge_changes(spark, [(1, "add", 1, 2, "1")]).write.parquet(f"{tmp_path}/inbox/first")
+    job = HourlyChangeStream(f"{tmp_path}/inbox", store)
+    job.start(state_partitions=1).awaitTermination()
+    saved = {path.suffix for path in tmp_path.glob("store/progress/state/**/*")}
+    assert ".zip" in saved and ".changelog" not in saved
