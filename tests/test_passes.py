@@ -5,8 +5,10 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import numpy as np
+
 from rankloom.jobs import refresh
-from rankloom.learning import agreement, loss
+from rankloom.learning import agreement, loss, search
 from rankloom.operators import pagerank
 from rankloom.session import shared_folder
 from tests.helpers import HALVES, table
@@ -58,3 +60,20 @@ def test_weekly_fits_share_one_graph_and_count_only_the_vertices_of_their_week(s
     monkeypatch.setattr(refresh, "prepare_graph", prepare := Mock(wraps=refresh.prepare_graph))
     fits = refresh.relearn_weekly(edges, vertices, changes, revisions, HALVES, store)
     assert [(fit.labelled, fit.model.final_spearman) for fit in fits] == [(2, 1), (3, 1)] and prepare.call_count == 1
+
+
+def test_a_search_over_many_types_ranks_no_probes_at_its_last_point(monkeypatch):
+    types, traits = [str(number) for number in range(25)], np.random.default_rng(0).normal(size=(25, 200))
+    truth, sizes = np.sqrt(np.arange(1, 26)) @ traits, []
+
+    def evaluate(trials, leading=0):
+        (trial,) = trials
+        sizes.append(len(trial.candidates))
+        series = np.array([truth, *(np.sqrt(list(weights.values())) @ traits for weights in trial.candidates)])
+        return [agreement.Outcome(np.corrcoef(series)[0, 1:].tolist(), np.cov(series[: leading + 1]))]
+
+    objective, options = Mock(graph=Mock(edge_types=types), evaluate=evaluate), search.SearchOptions.for_types(25)
+    model = search.learn_weights(objective, options=options)
+    assert sizes == [25, 1]
+    monkeypatch.setattr(search, "MAX_SCENARIOS_PER_PASS", 25)
+    assert search.learn_weights(objective, options=options) == model and sizes[2:] == [25, 25]
