@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.columns import best_label_first
 from rankloom.functions.weights import Weights
 from rankloom.operators.layout import LinkGraph
+from rankloom.operators.lineage import materialize
 from rankloom.operators.ordering import with_row_numbers
 from rankloom.operators.pagerank import DEFAULT_RESET_PROB, Scenario, link_shares, propagate
 
@@ -62,17 +63,23 @@ def fixed_point(
 def _restart(graph: LinkGraph, scenario: Scenario, previous: DataFrame) -> DataFrame:
     """Apply the equation once to the previous scores; the change that this makes is what remains to be sent."""
     guess = previous.select(F.col("id").alias("src"), F.col("score").alias("guess"))
-    inflow = (
-        link_shares(graph, [scenario])
-        .join_sources(guess)
-        .rows()
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.sum(F.col("guess") * F.col("share_0")).alias("inflow"))
-    )
+    inflow = _inflow(graph, scenario, guess)
     known = graph.vertices.join(inflow, "id", "left").join(guess.withColumnRenamed("src", "id"), "id", "left")
     score = scenario.reset_prob + scenario.damping * F.coalesce("inflow", F.lit(0.0))
     return _state(known, score=score, pending=score - F.coalesce("guess", F.lit(0.0)))
 
 
+def _inflow(graph: LinkGraph, scenario: Scenario, guess: DataFrame) -> DataFrame:
+    """``(id, inflow)`` when every ``src`` passes on all of its ``guess``. On tiles that is a single hop."""
+    if (tiled := graph.tiled) is None:
+        messages = link_shares(graph, [scenario]).join_sources(guess).rows()
+        return messages.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("guess") * F.col("share_0")).alias("inflow"))
+    everything = scenario.sending(graph.edge_types)._replace(smallest=0.0, damping=1.0)
+    with graph.pinned():
+        held = tiled.grid.by_block(tiled.packets(guess.withColumnRenamed("src", "id"), {0: ["guess"]}))
+        received = tiled.hop(held.drop("step"), [everything]).withColumn("step", F.lit(0))
+        return materialize(tiled.vertex_rows(received, {0: ["inflow"]}), free_shuffles=True)
+
+
 def _state(vertices: DataFrame, score: Column, pending: Column) -> DataFrame:
     return vertices.select("id", score.alias("score_0"), pending.alias("pending_0"))

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from rankloom.operators import layout, tiles
+from rankloom.operators import layout, seeded, tiles
 from rankloom.operators.layout import prepare_graph
 from rankloom.operators.lineage import temporary_checkpoints
 from rankloom.operators.pagerank import Scenario, propagate
@@ -52,3 +52,10 @@ def test_links_that_are_placed_late_outlive_the_block_that_asked_for_them(spark,
     with temporary_checkpoints():
         graph.placed.rows().count()
     assert rows_of(graph.placed.rows()) == rows_of(six.links) and placing.call_count == 1
+
+
+def test_a_refresh_starts_from_a_hop_on_the_tiles(spark, six, placing):
+    previous = small_table(spark, [(1, 40.0), (2, -1e-14), (3, 0.0), (5, None), (99, 5.0)], "id bigint, score double")
+    graphs = graph_of(spark, SIX_EDGES, SIX_VERTICES), six
+    tiled, plain = (rows_of(seeded._restart(graph, Scenario(HALVES), previous)) for graph in graphs)
+    assert tiled == [pytest.approx(row, rel=1e-12) for row in plain] and not placing.called
