@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -36,6 +36,9 @@ BLOCK_VERTICES = 1 << 15
 MAX_TILE_LINKS = 16_000_000
 MAX_ROW_VERTICES = 5_000_000
 
+# A task takes up to this many tiles of a column in turn and adds up their sums, so further rows shuffle no more.
+MAX_STACK = 3
+
 # Every band lengthens the plan of a hop, which pays from this many links on.
 MIN_BANDED_LINKS = 16_000_000
 MAX_BANDS = 8
@@ -60,7 +63,7 @@ SCORES, PENDING, AWAKE = 0, -1, -2
 class Grid(NamedTuple):
     """So many ``blocks`` of up to ``width`` vertices, dealt out over the ``rows`` and the ``columns``.
 
-    Each of the ``bands`` numbers its own tiles, row by row.
+    Each of the ``bands`` numbers its own tiles, row by row. A task has a ``stack`` of tiles from one column.
     """
 
     blocks: int
@@ -68,6 +71,7 @@ class Grid(NamedTuple):
     rows: int
     columns: int
     bands: int = 1
+    stack: int = 1
 
     @property
     def band_columns(self) -> int:
@@ -81,8 +85,8 @@ class Grid(NamedTuple):
         return frame.repartition(self.rows * self.columns, "block")
 
     def by_tile(self, frame: DataFrame) -> DataFrame:
-        """One partition per tile of a band; so few keys would be spread unevenly by hash."""
-        return frame.repartitionById(self.rows * self.band_columns, "tile")
+        """One partition per stack of a band; so few keys would be spread unevenly by hash."""
+        return frame.repartitionById(self.rows // self.stack * self.band_columns, "tile")
 
     def along_rows(self, packets: DataFrame) -> DataFrame:
         """Bring each packet to every tile of its block's row."""
@@ -169,8 +173,17 @@ class TiledLinks:
                     receipts.append(packet)
             return pa.Table.from_pylist(receipts, PACKETS)
 
+        def add_stack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for record in chain.from_iterable(map(packed.records, batches)):
+                sums[record["block"]] = packed.total([record], len(rules), grid.width) + sums.get(record["block"], 0)
+            while sums:
+                yield pa.RecordBatch.from_pylist([packed.packet(*sums.popitem())], PACKETS)
+
         sent = self.profiles.groupBy("block").cogroup(held.groupBy("block")).applyInArrow(send, PACKET_COLUMNS)
         received = self.at_tiles(grid.along_rows(sent), multiply, PACKET_COLUMNS)
+        if grid.stack > 1:
+            received = [band.mapInArrow(add_stack, PACKET_COLUMNS) for band in received]
         return cut_plan(grid.by_block(reduce(DataFrame.union, received)))
 
     def of_awake(self, state: DataFrame) -> TiledLinks:
@@ -279,12 +292,14 @@ def plan_grid(count: int, links: int, partitions: int, cores: int) -> Grid:
     Blocks subdivide the ``partitions`` of a join on ids, so that one task packs all the links into a block.
     """
     blocks = partitions * math.ceil(count / (partitions * BLOCK_VERTICES))
-    tiles = cores * math.ceil(links / (cores * MAX_TILE_LINKS))
-    most_bands = MAX_BANDS if links >= MIN_BANDED_LINKS else 1
-    # With bands, a column costs only a read of the increments, so there are more columns than rows.
-    rows = max(2, math.isqrt(tiles // min(most_bands, 2)), math.ceil(count / MAX_ROW_VERTICES))
-    columns = max(rows, tiles // rows)
-    return Grid(blocks, 0, rows, columns, max(bands for bands in range(1, most_bands + 1) if columns % bands == 0))
+    tasks = cores * math.ceil(links / (cores * MAX_TILE_LINKS * MAX_STACK))
+    most_bands, lines = MAX_BANDS if links >= MIN_BANDED_LINKS else 1, math.ceil(count / MAX_ROW_VERTICES)
+    # With bands, a column costs only a read of the increments, so there are more columns than stacks in each.
+    stacks = max(2, math.isqrt(tasks // min(most_bands, 2)), math.ceil(lines / MAX_STACK))
+    columns = max(stacks, tasks // stacks, lines)
+    stack = math.ceil(max(lines / stacks, links / (stacks * columns * MAX_TILE_LINKS)))
+    bands = max(bands for bands in range(1, most_bands + 1) if columns % bands == 0)
+    return Grid(blocks, 0, stacks * stack, columns, bands, stack)
 
 
 def number_vertices(vertices: DataFrame, count: int, links: int, partitions: int) -> tuple[Grid, DataFrame]:

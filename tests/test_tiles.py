@@ -156,3 +156,18 @@ def test_flows_on_tiles_need_no_row_per_vertex_and_round(spark, monkeypatch):
     graph, scenario = graph_of(spark, SIX_EDGES, SIX_VERTICES), Scenario(HALVES, 0.1, 0.5)
     tiled, plain = (flows.flow_by_type(form, scenario) for form in (graph, replace(graph, tiled=None)))
     assert_close_rows(*(shares.withColumn("edge_type", F.col("edge_type").cast("int")) for shares in (tiled, plain)))
+
+
+def test_stacked_tiles_shuffle_one_sum_per_task_and_not_per_row(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_ROW_VERTICES", 45)
+    monkeypatch.setattr(tiles, "MIN_BANDED_LINKS", 1)
+    monkeypatch.setattr(tiles, "MAX_BANDS", 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(pagerank_module, "MAX_ROUNDS_PER_CHECKPOINT", 2)
+    edges = [(0, 1, "1"), (1, 2, "2"), (2, 0, "1"), (2, 3, "2"), *((leaf, leaf % 3, "1") for leaf in range(4, 150))]
+    graph, dense = graph_of(spark, edges), DenseGraph.of(edges)
+    grid, held = graph.tiled.grid, graph.tiled.even_packets([1.0], [tiles.PENDING]).drop("step")
+    with graph.pinned():
+        received = graph.tiled.hop(grid.by_block(held), [Scenario(HALVES).sending(graph.edge_types)])
+    assert grid.rows == 4 and set(rows_of(received.groupBy("block").count(), "count")) == {(2,)}
+    assert by_id(pagerank(graph, HALVES), "score") == pytest.approx(dense.keyed(dense.scores(HALVES)), rel=1e-12)
