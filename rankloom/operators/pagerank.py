@@ -136,7 +136,9 @@ class RankedGraph(NamedTuple):
         """The transitions with the ``src_score`` and ``dst_score`` of their ends."""
         links = self.transitions
         for end in ("src", "dst"):
-            links = lookup_join(links, self.scores.selectExpr(f"id AS {end}", f"score AS {end}_score"), [end])
+            scores = self.scores.selectExpr(f"id AS {end}", f"score AS {end}_score")
+            sizes = self.transitions.groupBy(end).agg(F.count("*").alias("group_rows"))
+            links = lookup_join(links, scores, [end], sizes=sizes, hashed=True)
         return links.select(*self.transitions.columns, "src_score", "dst_score")
 
 

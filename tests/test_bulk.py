@@ -5,12 +5,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from rankloom.operators import layout, seeded, tiles
+from rankloom.operators import layout, seeded, skew, tiles
 from rankloom.operators.layout import prepare_graph
 from rankloom.operators.lineage import temporary_checkpoints
-from rankloom.operators.pagerank import Scenario, propagate
+from rankloom.operators.pagerank import Scenario, propagate, ranked_graph
 from rankloom.sources.tables import small_table
-from tests.helpers import HALVES, SIX_EDGES, SIX_VERTICES, graph_of, rows_of, skewed_edges, table
+from tests.helpers import HALVES, SIX_EDGES, SIX_VERTICES, executed_plan, graph_of, rows_of, skewed_edges, table
 
 
 @pytest.fixture(autouse=True)
@@ -59,3 +59,12 @@ def test_a_refresh_starts_from_a_hop_on_the_tiles(spark, six, placing):
     graphs = graph_of(spark, SIX_EDGES, SIX_VERTICES), six
     tiled, plain = (rows_of(seeded._restart(graph, Scenario(HALVES), previous)) for graph in graphs)
     assert tiled == [pytest.approx(row, rel=1e-12) for row in plain] and not placing.called
+
+
+def test_links_meet_the_scores_of_their_ends_without_a_sort(six, monkeypatch):
+    ranked = ranked_graph(six, Scenario(HALVES, 0.1))
+    expected = rows_of(ranked.scored_links())
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    links = ranked.scored_links()
+    assert "Sort" not in executed_plan(links) and rows_of(links) == expected
