@@ -157,13 +157,16 @@ def side_by_side(rankings: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     return rankings.groupBy("id").agg(*columns)
 
 
-def position_spread(rankings: DataFrame, variants: int) -> DataFrame:
+def position_spread(rankings: DataFrame, variants: int, rows: int | None = None) -> DataFrame:
     """Each vertex's ``position`` in scenario 0, and its best and worst over that and the next ``variants``.
 
-    ``farthest_scenario`` is the first that moves it the most, so 0 if none moves it.
+    ``farthest_scenario`` is the first that moves it the most, so 0 if none moves it. A vertex's ``rows`` seldom share a
+    partition, so they are shuffled as they are: partial results would be as many, and a column per scenario wide.
     """
     positions = [F.max(F.when(F.col("scenario") == scenario, F.col("position"))) for scenario in range(variants + 1)]
-    gathered = rankings.groupBy("id").agg(positions[0].alias("position"), F.array(*positions).alias("positions"))
+    partitions = [] if rows is None else [partition_count(rankings.sparkSession, rows)]
+    by_vertex = rankings.repartition(*partitions, "id").groupBy("id")
+    gathered = by_vertex.agg(positions[0].alias("position"), F.array(*positions).alias("positions"))
     moves = F.transform("positions", lambda position: F.abs(position - F.col("position")))
     return gathered.select(
         "id",

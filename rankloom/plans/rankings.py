@@ -95,8 +95,9 @@ def position_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How far each vertex could move if one weight were a fifth too high or too low, and which weight that is."""
     nudged = [(edge_type, factor) for edge_type in sorted(EDGE_TYPES) for factor in NUDGE_FACTORS]
     scenarios = [Scenario({**CURRENT_WEIGHTS, t: CURRENT_WEIGHTS[t] * factor}) for t, factor in nudged]
-    rankings = rank_many(stored_graph(spark, folder), [CURRENT, *scenarios], keep=[])
-    spread = position_spread(rankings, len(scenarios))
+    graph = stored_graph(spark, folder)
+    rankings = rank_many(graph, [CURRENT, *scenarios], keep=[])
+    spread = position_spread(rankings, len(scenarios), graph.vertex_count * (len(scenarios) + 1))
     deciding_type = pick([None, *(edge_type for edge_type, _ in nudged)], "farthest_scenario")
     return spread.withColumn("deciding_type", deciding_type).drop("farthest_scenario")
 

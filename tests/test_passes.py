@@ -9,9 +9,9 @@ import numpy as np
 
 from rankloom.jobs import refresh
 from rankloom.learning import agreement, loss, search
-from rankloom.operators import pagerank
+from rankloom.operators import metrics, pagerank
 from rankloom.session import shared_folder
-from tests.helpers import HALVES, table
+from tests.helpers import HALVES, executed_plan, rows_of, table
 
 CANDIDATES = [{"1": 1, "2": 4}, {"1": 4, "2": 1}, {"1": 1, "2": 1}]
 
@@ -77,3 +77,10 @@ def test_a_search_over_many_types_ranks_no_probes_at_its_last_point(monkeypatch)
     assert sizes == [25, 1]
     monkeypatch.setattr(search, "MAX_SCENARIOS_PER_PASS", 25)
     assert search.learn_weights(objective, options=options) == model and sizes[2:] == [25, 25]
+
+
+def test_positions_are_shuffled_before_they_are_set_side_by_side(spark):
+    rankings = spark.range(0, 6, 1, 2).selectExpr("id % 2 AS id", "int(id DIV 2) AS scenario", "id * id AS position")
+    spread = metrics.position_spread(rankings, 2)
+    assert executed_plan(spread).index("partial_max") < executed_plan(spread).index("Exchange")
+    assert rows_of(spread) == [(0, 0, 0, 16, 2), (1, 1, 1, 25, 2)]
