@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.operators.graph import collapse_edges, has_both_ends, unweighted_types, usable_edges
+from rankloom.operators.graph import has_both_ends, unweighted_types, usable_edges
 from rankloom.operators.layout import LinkGraph, prepare_graph, restore_graph
-from rankloom.operators.lineage import cut_plan
+from rankloom.operators.lineage import discard, materialize
 from rankloom.sources.store import Snapshot, TableStore
 from rankloom.sources.tables import read_parquet
 from rankloom.sources.text_files import read_edges, read_vertices
@@ -56,10 +56,12 @@ class ParquetTables(GraphSource):
         return keep_weighted(self._edges(output), edge_types, output), self._vertices(output)
 
     def prepare(self, output: TableStore, edge_types: Collection[str]) -> LinkGraph:
-        """Scan the edges once: the report on their types reads the shuffle that collapses them."""
-        links = cut_plan(collapse_edges(self._edges(output).where(has_both_ends())))
-        weighted = keep_weighted(links, edge_types, output)
-        return prepare_graph(weighted, self._vertices(output), edge_types, collapsed=True)
+        """Scan the edges once: the report on their types and the graph both read a checkpoint of them."""
+        edges = materialize(self._edges(output).where(has_both_ends()))
+        try:
+            return prepare_graph(keep_weighted(edges, edge_types, output), self._vertices(output), edge_types)
+        finally:
+            discard(edges)
 
     def _edges(self, output: TableStore) -> DataFrame:
         return read_parquet(output.spark, self.edge_path, "typed_edges")

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from rankloom.jobs import inputs
 from rankloom.operators import layout, seeded, skew, tiles
 from rankloom.operators.layout import prepare_graph
 from rankloom.operators.lineage import temporary_checkpoints
@@ -68,3 +69,13 @@ def test_links_meet_the_scores_of_their_ends_without_a_sort(six, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     links = ranked.scored_links()
     assert "Sort" not in executed_plan(links) and rows_of(links) == expected
+
+
+def test_edge_tables_are_collapsed_in_their_tiles_alone(spark, six, store, tmp_path, monkeypatch):
+    table(spark, "typed_edges", [*SIX_EDGES, (1, 2, "x")]).write.parquet(f"{tmp_path}/edges")
+    table(spark, "graph_vertices", SIX_VERTICES).write.parquet(f"{tmp_path}/vertices")
+    given, deal = [], layout.deal_links
+    monkeypatch.setattr(layout, "deal_links", lambda edges, *rest: given.append(edges.count()) or deal(edges, *rest))
+    graph = inputs.ParquetTables(f"{tmp_path}/vertices", f"{tmp_path}/edges").prepare(store, HALVES)
+    assert given == [len(SIX_EDGES)] and rows_of(graph.placed.rows()) == rows_of(six.links)
+    assert rows_of(store.read("unweighted_types")) == [("x", 1)]
